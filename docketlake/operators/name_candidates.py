@@ -1,0 +1,162 @@
+"""Finding the pairs of names worth scoring, by joining on signatures instead of comparing a group with itself.
+
+``exact_candidates`` misses no match. ``hashed_signatures`` misses a few and compares about a tenth as many pairs.
+Either way, crowded signatures are split over tasks, and the join drops every pair whose letter counts are too far
+apart, so that about one pair in a thousand leaves it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from docketlake.functions import similarity
+from docketlake.functions.names import code_points, name_position
+from docketlake.functions.numbers import quotient
+from docketlake.operators.joins import broadcast_if_small, bucket_join, split_hot_buckets
+from docketlake.workspace import measured_checkpoint
+
+_FEATURES = ("order", "name", "side", "length", "position", "letters_0", "letters_1")
+
+
+@dataclass(frozen=True)
+class Limits:
+    """Bounds on the work that one task or step takes on. They change how work is divided, never a result."""
+
+    #: Names of one length in a group above which they are indexed by segment.
+    crowded_length: int = 1000
+    #: Rows on either side of one signature above which it is split over tasks.
+    shard_rows: int = 4000
+    #: Names whose signatures make up one task of the join.
+    names_per_task: int = 20_000
+    #: Names per group in the first wave of resolution, and how many times larger each further wave is.
+    first_wave: int = 4096
+    wave_growth: int = 16
+    #: Links of one group that a single task may settle by itself.
+    local_links: int = 1_000_000
+
+
+LIMITS = Limits()
+
+
+def describe_names(names: DataFrame, keys: Sequence[str], order: str, side: int = 0) -> DataFrame:
+    """The group keys of each ``clean_name``, with all that candidate pairs are screened by."""
+    points = F.col("_points")
+    return names.withColumn("_points", code_points(F.col("clean_name"))).select(
+        *keys,
+        F.col(order).alias("order"),
+        F.col("clean_name").alias("name"),
+        F.lit(side).alias("side"),
+        F.length("clean_name").alias("length"),
+        name_position(points).alias("position"),
+        *(similarity.letter_counts(points, word).alias(f"letters_{word}") for word in range(2)),
+    )
+
+
+def exact_candidates(described: DataFrame, keys: Sequence[str], limits: Limits = LIMITS) -> DataFrame:
+    """Each pair of a group that might match, once, as columns ``a_*`` and ``b_*``.
+
+    Names of side 0 pair with each other, and those of side 1 with those of side -1.
+
+    A name looks for partners among the names of each possible greater or equal length. Where those are many, it
+    uses the pigeonhole filter of Pass-Join (Li et al., 2011): cut into one more segment than there may be edits, a
+    partner has an untouched segment ``i`` with exactly ``i`` edits ahead of it. So each count of deletions and
+    insertions gives one substring to look up.
+    """
+    length, side = F.col("length"), F.col("side")
+    sizes = described.groupBy(*keys, "side", "length").count()
+    # Looking up segments has to cost less than screening all names of that length, which matters for long names.
+    is_crowded = F.col("count") > limits.crowded_length * F.greatest(F.lit(1), F.pow(_segments(length) / 10, 2))
+    sizes, found = measured_checkpoint(
+        sizes, names=F.sum("count"), largest=F.max("count"), crowded=F.count_if(is_crowded)
+    )
+    tasks = task_count(described, found["names"], limits)
+    if found["crowded"]:
+        crowded = sizes.where(is_crowded).groupBy(*keys).agg(F.collect_list(F.xxhash64(side, length)).alias("_crowded"))
+        described = described.repartition(tasks, "name").join(broadcast_if_small(crowded, found["crowded"]), list(keys), "left")
+    else:
+        described = described.withColumn("_crowded", F.lit(None).cast("array<bigint>"))
+
+    def if_crowded(value: Column) -> Column:
+        return F.when(F.array_contains("_crowded", F.xxhash64("_side", "_length")), value.cast("int")).otherwise(0)
+
+    def counting(df: DataFrame, name: str, most: Column) -> DataFrame:
+        return df.withColumn(name, F.explode(F.sequence(F.lit(0), if_crowded(most))))
+
+    def signed(df: DataFrame, segment: Column, shift: Column) -> DataFrame:
+        start, end = (quotient(edge * F.col("_length"), _segments(F.col("_length"))) for edge in (segment, segment + 1))
+        text = F.substr("name", (start + shift + 1).cast("int"), if_crowded(end - start))
+        return df.withColumn("signature", F.xxhash64(*keys, "_side", "_length", segment, text))
+
+    indexed = described.withColumns({"_side": side, "_length": length})
+    index = signed(counting(indexed, "_segment", _segments(length) - 1), F.col("_segment"), F.lit(0))
+
+    probing = described.withColumn("_side", -side)
+    probing = probing.withColumn("_length", F.explode(F.sequence(length, similarity.longest_partner(length))))
+    common = similarity.least_matched(length + F.col("_length"))
+    probing = counting(counting(probing, "_deleted", F.col("_length") - common), "_inserted", length - common)
+    probes = signed(probing, F.col("_deleted") + F.col("_inserted"), F.col("_inserted") - F.col("_deleted"))
+
+    may_be_hot = (found["largest"] or 0) > limits.shard_rows
+    pairs = join_on_signature(index, probes, keys, tasks, limits.shard_rows if may_be_hot else None)
+    once = pairs.where((F.col("a_length") > F.col("b_length")) | a_comes_first())
+    return once.distinct() if found["crowded"] else once
+
+
+def hashed_signatures(described: DataFrame, keys: Sequence[str], bands: int = 40, pairs_per_band: int = 3) -> DataFrame:
+    """Add ``signatures``: for each of ``bands`` hash orders, the name's first few pairs of adjacent characters.
+
+    This is MinHash. Two names at the threshold share about half their pairs, and so a signature 99 times in 100.
+    """
+    padded = F.concat(F.lit("^"), "name", F.lit("$"))
+    adjacent = F.transform(F.sequence(F.lit(1), F.col("length") + 1), lambda at: F.xxhash64(F.substr(padded, at, F.lit(2))))
+
+    def signature(band: Column) -> Column:
+        shuffled = F.sort_array(F.transform("_adjacent", lambda pair: F.xxhash64(pair, band)))
+        return F.xxhash64(*keys, F.slice(shuffled, 1, pairs_per_band))
+
+    signatures = F.transform(F.sequence(F.lit(1), F.lit(bands)), signature)
+    return described.withColumn("_adjacent", F.array_distinct(adjacent)).select(*described.columns, signatures.alias("signatures"))
+
+
+def join_on_signature(
+    index: DataFrame, probes: DataFrame, keys: Sequence[str], tasks: int, shard_rows: int | None
+) -> DataFrame:
+    """Pairs of an indexed name ``a_*`` and a probing name ``b_*`` that share a ``signature`` and enough letters.
+
+    Signatures with more than ``shard_rows`` rows are split; pass None if there can be none.
+    """
+
+    def columns(prefix: str) -> list[Column]:
+        return [F.col("signature"), *(F.col(name).alias(f"{prefix}_{name}") for name in (*keys, *_FEATURES))]
+
+    index, probes = index.select(columns("a")), probes.select(columns("b"))
+    if shard_rows is not None:
+        index, probes = split_hot_buckets(index, probes, "signature", shard_rows)
+    differing = [F.bit_count(F.col(f"a_letters_{word}").bitwiseXOR(F.col(f"b_letters_{word}"))) for word in range(2)]
+    alike = differing[0] + differing[1] <= similarity.most_edits(F.col("a_length") + F.col("b_length"))
+    same_group = F.lit(True)
+    for key in keys:
+        same_group &= F.col(f"a_{key}") == F.col(f"b_{key}")
+    # Signatures already include the group, so it is only confirmed for the few pairs that are alike.
+    pairs = bucket_join(index, probes, "signature", tasks).where(F.when(alike, same_group))
+    return pairs.drop("signature", *(f"b_{key}" for key in keys)).withColumnsRenamed({f"a_{key}": key for key in keys})
+
+
+def a_comes_first() -> Column:
+    """Whether a candidate pair's name ``a`` is the earlier one."""
+    return F.when(F.col("a_side") == F.col("b_side"), F.col("a_order") < F.col("b_order")).otherwise(
+        F.col("a_side") < F.col("b_side")
+    )
+
+
+def task_count(df: DataFrame, names: int | None, limits: Limits) -> int:
+    """Enough tasks to occupy the cluster and to keep each one's share of ``names`` small."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, (names or 0) // limits.names_per_task)
+
+
+def _segments(length: Column) -> Column:
+    return similarity.most_edits_to_shorter(length) + 1
