@@ -77,10 +77,11 @@ def matched_characters(earlier: Column, later: Column, scorer: Column) -> Column
     Spark has neither measure built in. The mark of nondeterminism only keeps the optimizer from running the
     function again for each filter on its result.
     """
-    return F.pandas_udf(_matched, LongType()).asNondeterministic()(earlier, later, scorer == GESTALT)
+    return F.pandas_udf(count_matches, LongType()).asNondeterministic()(earlier, later, scorer == GESTALT)
 
 
-def _matched(earlier: pd.Series, later: pd.Series, gestalt: pd.Series) -> pd.Series:
+def count_matches(earlier: pd.Series, later: pd.Series, gestalt: pd.Series) -> pd.Series:
+    """``matched_characters`` for a batch of pairs."""
     first, second, by_gestalt = earlier.to_numpy(), later.to_numpy(), gestalt.to_numpy(bool)
     fits_word = np.array([len(a) <= _WORD_BITS and "\0" not in a + b for a, b in zip(first, second)], bool)
     matched = np.zeros(len(first), np.int64)

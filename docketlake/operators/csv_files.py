@@ -61,11 +61,11 @@ def read_records(files: DataFrame, *, null_tokens: Sequence[str] = (), keep_empt
     """One row per data record of opened files: ``record_no`` from 1, and ``cells`` as long as the header.
 
     Empty cells are null, and so are any ``null_tokens``, such as ``NA``. With ``keep_empty_files``, a file without
-    records has one row in which both columns are null.
+    records has one row of null cells and no number.
     """
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
     records = files.select("*", explode(csv_text.data_records(F.col("text"))).alias("_index", "_record"))
-    cells = csv_text.cells_of(F.col("_record"), F.size("header"))
+    cells = csv_text.cells_of(F.coalesce("_record", F.lit("")), F.size("header"))
     if null_tokens:
         cells = F.transform(cells, lambda cell: F.when(~cell.isin(*null_tokens), cell))
     numbered = records.withColumns({"record_no": F.col("_index").cast("long") + 1, "cells": cells})
