@@ -77,19 +77,15 @@ def clean_name(
     return F.array_join(abbreviate_names(drop_stopwords(tokens, stopwords), abbreviations), " ")
 
 
-def code_points(name: Column) -> Column:
-    """A name's characters as numbers."""
-    return F.when(name != "", F.transform(F.split(name, ""), F.ascii)).otherwise(F.array())
+def letter_sum(name: Column) -> Column:
+    """The sum of a name's letter values."""
+    code_points = F.aggregate(F.split(name, ""), F.lit(0).cast("long"), lambda total, letter: total + F.ascii(letter))
+    return code_points - F.length(name).cast("long") * LETTER_ORIGIN
 
 
-def letter_sum(points: Column) -> Column:
-    """The sum of the letter values of ``code_points``."""
-    return F.aggregate(points, F.lit(0).cast("long"), lambda total, point: total + (point - LETTER_ORIGIN))
-
-
-def name_position(points: Column) -> Column:
+def name_position(name: Column) -> Column:
     """Where a name lies on the line along which only neighbours are compared."""
-    return letter_sum(points) + F.size(points).cast("long") * LENGTH_WEIGHT
+    return letter_sum(name) + F.length(name).cast("long") * LENGTH_WEIGHT
 
 
 def band_of(position: Column) -> tuple[Column, Column]:

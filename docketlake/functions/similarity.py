@@ -1,13 +1,14 @@
-"""How alike two names are, and cheap bounds that rule out most pairs before they are scored.
+"""How alike two names are, and what that implies about their lengths.
 
 Both scores are twice the matched characters over the summed lengths. The ``edit`` score matches the longest common
 subsequence and is a whole percentage; the ``gestalt`` score matches by the Ratcliff/Obershelp rule, which never
-finds more. Every bound for the first therefore holds for the second.
+finds more. So every gestalt match is among the edit matches.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from fractions import Fraction
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,33 +19,24 @@ from docketlake.functions.numbers import nearest_integer, quotient
 EDIT = "edit"
 GESTALT = "gestalt"
 
-_WORD_BITS = 64
-_PAIRS_AT_A_TIME = 4096
-
-
-def least_matched(total_length: Column) -> Column:
-    """The matched characters that two names need for an edit score that rounds to 80, that is 79.5 or more."""
-    return quotient(total_length.cast("long") * 159 + 399, 400)
+# The share of the summed lengths that has to be matched for a score of 80%. An edit score of 79.5 rounds up to 80.
+EDIT_SHARE = Fraction(159, 400)
+GESTALT_SHARE = Fraction(2, 5)
 
 
-def most_edits(total_length: Column) -> Column:
-    """The most insertions and deletions that can separate two matching names."""
-    return total_length - 2 * least_matched(total_length)
+def least_matched(total_length: Column, share: Fraction = EDIT_SHARE) -> Column:
+    """The matched characters that two names need."""
+    return quotient(total_length.cast("long") * share.numerator + (share.denominator - 1), share.denominator)
 
 
 def longest_partner(length: Column) -> Column:
     """The greatest length of a name that can match one of ``length``."""
-    return quotient(length.cast("long") * 241, 159).cast("int")
+    return _scaled(length, 1 / EDIT_SHARE - 1)
 
 
 def most_edits_to_shorter(length: Column) -> Column:
-    """An upper bound on ``most_edits`` between a name of ``length`` and any name that is no longer."""
-    return quotient(length.cast("long") * 41, 100).cast("int")
-
-
-def is_match(matched: Column, total_length: Column, scorer: Column) -> Column:
-    """Whether a pair reaches its scorer's threshold of 80%."""
-    return F.when(scorer == GESTALT, 5 * matched >= 2 * total_length).otherwise(matched >= least_matched(total_length))
+    """The most insertions and deletions between a name of ``length`` and a matching one that is no longer."""
+    return _scaled(length, 2 - 4 * EDIT_SHARE)
 
 
 def ratio(matched: Column, total_length: Column) -> Column:
@@ -57,66 +49,16 @@ def whole_percent(matched: Column, total_length: Column) -> Column:
     return nearest_integer(200 * matched, total_length).cast("int")
 
 
-def letter_counts(points: Column, word: int) -> Column:
-    """One of two 64-bit words that count a name's characters: 32 classes, each with a tally of up to four bits.
+def gestalt_matched(earlier: Column, later: Column) -> Column:
+    """The characters that the Ratcliff/Obershelp rule matches, which depends on the order; null if ``earlier`` is.
 
-    An insertion or deletion flips at most one bit, so the bits in which two names differ bound their distance.
+    The mark of nondeterminism only keeps the optimizer from running the function again for a filter on its result.
     """
 
-    def tally(bits: Column, point: Column) -> Column:
-        lowest = F.call_function("shiftleft", F.lit(1).cast("long"), point % 16 * 4)
-        raised = F.shiftleft(bits, 1).bitwiseAND(F.call_function("shiftleft", F.lit(14).cast("long"), point % 16 * 4))
-        return F.when(F.shiftright(point, 4) % 2 == word, bits.bitwiseOR(raised).bitwiseOR(lowest)).otherwise(bits)
-
-    return F.aggregate(points, F.lit(0).cast("long"), tally)
+    def count(first: pd.Series, second: pd.Series) -> pd.Series:
+        return pd.Series([None if pd.isna(a) else gestalt_matches(a, b) for a, b in zip(first, second)], dtype="Int64")
 
-
-def matched_characters(earlier: Column, later: Column, scorer: Column) -> Column:
-    """The characters that ``scorer`` matches between two names. For ``gestalt`` their order matters.
-
-    Spark has neither measure built in. The mark of nondeterminism only keeps the optimizer from running the
-    function again for each filter on its result.
-    """
-    return F.pandas_udf(count_matches, LongType()).asNondeterministic()(earlier, later, scorer == GESTALT)
-
-
-def count_matches(earlier: pd.Series, later: pd.Series, gestalt: pd.Series) -> pd.Series:
-    """``matched_characters`` for a batch of pairs."""
-    first, second, by_gestalt = earlier.to_numpy(), later.to_numpy(), gestalt.to_numpy(bool)
-    fits_word = np.array([len(a) <= _WORD_BITS and "\0" not in a + b for a, b in zip(first, second)], bool)
-    matched = np.zeros(len(first), np.int64)
-    short = np.flatnonzero(fits_word & ~by_gestalt)
-    for start in range(0, len(short), _PAIRS_AT_A_TIME):
-        rows = short[start : start + _PAIRS_AT_A_TIME]
-        matched[rows] = _short_subsequence_lengths(first[rows], second[rows])
-    for row in np.flatnonzero(by_gestalt | ~fits_word):
-        matched[row] = (gestalt_matches if by_gestalt[row] else subsequence_length)(first[row], second[row])
-    return pd.Series(matched)
-
-
-def subsequence_length(a: str, b: str) -> int:
-    """The length of the longest common subsequence, by the bit-vector method of Crochemore et al. (2001)."""
-    places: dict[str, int] = {}
-    for index, character in enumerate(a):
-        places[character] = places.get(character, 0) | 1 << index
-    unmatched = -1
-    for character in b:
-        hits = unmatched & places.get(character, 0)
-        unmatched = (unmatched + hits) | (unmatched - hits)
-    return (~unmatched).bit_count()
-
-
-def _short_subsequence_lengths(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """``subsequence_length`` for many pairs at once, with one machine word per pair and zero as padding."""
-    a, b = (names.astype(str).view(np.uint32).reshape(len(names), -1) for names in (first, second))
-    places = np.zeros((len(a), _WORD_BITS // 8), np.uint8)
-    unmatched = ~np.zeros(len(a), np.uint64)
-    for characters in b.T:
-        packed = np.packbits(a == characters[:, None], axis=1, bitorder="little")
-        places[:, : packed.shape[1]] = packed
-        hits = (unmatched & places.view("<u8")[:, 0]) * (characters != 0)
-        unmatched = (unmatched + hits) | (unmatched - hits)
-    return np.bitwise_count(~unmatched)
+    return F.pandas_udf(count, LongType()).asNondeterministic()(earlier, later)
 
 
 def gestalt_matches(a: str, b: str) -> int:
@@ -133,3 +75,7 @@ def gestalt_matches(a: str, b: str) -> int:
             pending += [(a[:start], before), (a[start + size :], after)]
             matched += size
     return matched
+
+
+def _scaled(length: Column, factor: Fraction) -> Column:
+    return quotient(length.cast("long") * factor.numerator, factor.denominator).cast("int")

@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.workspace import measured_checkpoint
-
 BROADCAST_ROWS = 500_000
 
 
@@ -27,36 +25,3 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow frame for broadcast if its counted ``rows`` allow that; otherwise it is shuffled as usual."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
-def bucket_join(index: DataFrame, probes: DataFrame, key: str, tasks: int) -> DataFrame:
-    """A many-to-many hash join in a fixed number of tasks.
-
-    Its cost lies in the pairs and not in the bytes, so Spark must not merge partitions that merely look small.
-    """
-    return probes.repartition(tasks, key).join(index.repartition(tasks, key).hint("shuffle_hash"), key)
-
-
-def split_hot_buckets(index: DataFrame, probes: DataFrame, key: str, shard_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Rekey both sides of a join on a hash ``key`` so that none has much more than ``shard_rows`` rows per key.
-
-    A crowded bucket becomes a grid: each row belongs to one shard of its own side and is copied once per shard of
-    the other, so every pair still meets exactly once.
-    """
-    sides = union_all([index.select(key, F.lit(True).alias("_indexed")), probes.select(key, F.lit(False).alias("_indexed"))])
-    grids = sides.groupBy(key).agg(
-        F.ceil(F.count_if("_indexed") / shard_rows).alias("_across"),
-        F.ceil(F.count_if(~F.col("_indexed")) / shard_rows).alias("_down"),
-    )
-    hot, found = measured_checkpoint(grids.where(F.greatest("_across", "_down") > 1), rows=F.count("*"))
-    if not found["rows"]:
-        return index, probes
-
-    def rekey(side: DataFrame, own: str, other: str) -> DataFrame:
-        shards = {name: F.greatest(name, F.lit(1)) for name in (own, other)}
-        placed = side.join(broadcast_if_small(hot, found["rows"]), key, "left")
-        placed = placed.withColumn(own, F.pmod(F.xxhash64(*side.columns), shards[own]))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), shards[other] - 1)))
-        return copied.withColumn(key, F.xxhash64(key, "_across", "_down")).select(side.columns)
-
-    return rekey(index, "_across", "_down"), rekey(probes, "_down", "_across")

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketlake.functions.names import band_of, code_points, letter_sum, name_position
+from docketlake.functions.names import band_of, letter_sum, name_position
 from docketlake.functions.numbers import quotient
 from docketlake.operators.ordering import number_rows
 from docketlake.operators.similar_names import ORDER
@@ -27,7 +27,7 @@ def count_band_candidates(names: DataFrame, block_names: int = 20_000) -> DataFr
         quotient(F.col("place") - 1, block_names).alias("block"),
         "place",
         "clean_name",
-        name_position(code_points(F.col("clean_name"))).alias("position"),
+        name_position(F.col("clean_name")).alias("position"),
     )
     low, high = band_of(F.col("position"))
     blocks = placed.withColumns({"low": low, "high": high}).groupBy(*_BLOCK)
@@ -39,7 +39,7 @@ def count_band_candidates(names: DataFrame, block_names: int = 20_000) -> DataFr
 def fit_position_weight(names: DataFrame) -> DataFrame:
     """Per jurisdiction, the least-squares line of letter sum on name length. Its slope is the weight to use."""
     points = names.select(
-        "jurisdiction", F.length("clean_name").alias("x"), letter_sum(code_points(F.col("clean_name"))).alias("y")
+        "jurisdiction", F.length("clean_name").alias("x"), letter_sum(F.col("clean_name")).alias("y")
     )
     x_varies, y_varies = (F.min(axis) < F.max(axis) for axis in "xy")
     return points.groupBy("jurisdiction").agg(

@@ -18,7 +18,7 @@ from docketlake.functions.similarity import EDIT, GESTALT
 from docketlake.functions.text import recode
 from docketlake.operators.graphs import claim_in_order, connected_components
 from docketlake.operators.joins import union_all
-from docketlake.operators.name_candidates import LIMITS, Limits
+from docketlake.operators.limits import LIMITS, GroupSizes, Limits, measure_groups
 from docketlake.operators.ordering import number_rows
 from docketlake.operators.similar_names import ORDER, similar_names, similar_names_between
 from docketlake.workspace import checkpoint
@@ -90,11 +90,11 @@ def assign_leaders(
     the rest are compared with each other. A filer's thousands of spellings are thus never paired among themselves.
     """
     claims, leaders = [], []
-    for wave in _waves(names.select(*keys, "clean_name", ORDER), keys, limits):
+    for wave, sizes in _waves(names.select(*keys, "clean_name", ORDER), keys, limits):
         if leaders:
             claims.append(checkpoint(_earliest(similar_names_between(union_all(leaders), wave, keys, scorer, limits), keys)))
             wave = checkpoint(_unclaimed(wave, claims[-1], keys))
-        links = similar_names(wave, keys, scorer, limits).drop("matched", "total_length")
+        links = similar_names(wave, keys, scorer, limits, sizes).drop("matched", "total_length")
         claims.append(checkpoint(_as_claims(claim_in_order(links, keys, limits.local_links), keys)))
         leaders.append(_unclaimed(wave, claims[-1], keys))
     return names.join(union_all(claims), [*keys, "clean_name"], "left").withColumns(
@@ -188,16 +188,16 @@ def chain_groups(names: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     return members.join(checkpoint(groups), component).select(*NAME, "group_name", "group_size", "group_leaders")
 
 
-def _waves(names: DataFrame, keys: Sequence[str], limits: Limits) -> Iterator[DataFrame]:
-    """Consecutive stretches of every group's names that together cover them all."""
-    largest = names.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest <= limits.first_wave:
-        yield names
+def _waves(names: DataFrame, keys: Sequence[str], limits: Limits) -> Iterator[tuple[DataFrame, GroupSizes | None]]:
+    """Consecutive stretches of every group's names that together cover them all, with their sizes if known."""
+    sizes = measure_groups(names, keys)
+    if sizes.largest <= limits.first_wave:
+        yield names, sizes
         return
     placed = checkpoint(number_rows(names, keys, [ORDER], "_place"))
     done, end = 0, limits.first_wave
-    while done < largest:
-        yield placed.where(F.col("_place").between(done + 1, end)).drop("_place")
+    while done < sizes.largest:
+        yield placed.where(F.col("_place").between(done + 1, end)).drop("_place"), None
         done, end = end, end * limits.wave_growth
 
 

@@ -3,23 +3,25 @@
 import random
 from itertools import combinations
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docketlake.functions import similarity
+from docketlake.functions.spellings import Spellings
 from docketlake.operators import resolution
 from docketlake.operators.graphs import claim_in_order, connected_components
+from docketlake.operators.limits import LIMITS, Limits
 from docketlake.operators.name_bands import count_band_candidates
-from docketlake.operators.name_candidates import LIMITS, Limits
 from docketlake.operators.resolution import JURISDICTION
 from docketlake.operators.similar_names import similar_names, similar_names_blocked
 from docketlake.sources.tables import SCHEMAS
 from tests.models import names as model
 from tests.support import assert_same_rows, rows_of
 
-TINY = Limits(crowded_length=2, shard_rows=5, names_per_task=100, first_wave=20, wave_growth=5, local_links=150)
+TINY = Limits(crowded_length=2, shard_rows=5, rows_per_task=10_000, first_wave=20, wave_growth=5, local_links=150)
 
 
 def mutate(name: str, chance: random.Random, alphabet: str) -> str:
@@ -98,10 +100,17 @@ def test_a_long_chain_and_a_clique(spark, local_links):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.text("ab c\0é𝒜", max_size=80)] * 2, st.booleans()), min_size=1, max_size=8))
-def test_scorers_agree_with_the_textbook(pairs):
-    expected = [(model.gestalt if gestalt else model.subsequence)(a, b) for a, b, gestalt in pairs]
-    assert similarity.count_matches(*map(pd.Series, zip(*pairs))).tolist() == expected
+@given(st.lists(st.tuples(*[st.text("ab c\0é𝒜", max_size=80)] * 2), min_size=1, max_size=8))
+def test_scorers_agree_with_the_textbook_and_tallies_never_overstate_a_distance(pairs):
+    spellings = Spellings(pa.array([name for pair in pairs for name in pair]))
+    first = np.arange(len(pairs)) * 2
+    common = spellings.common_subsequences(first, first + 1)
+    assert common.tolist() == [model.subsequence(a, b) for a, b in pairs]
+    assert [similarity.gestalt_matches(a, b) for a, b in pairs] == [model.gestalt(a, b) for a, b in pairs]
+
+    tallies, lengths = spellings.letter_tallies(), spellings.lengths
+    differing = np.bitwise_count(tallies[:, first] ^ tallies[:, first + 1]).sum(axis=0)
+    assert (differing <= lengths[first] + lengths[first + 1] - 2 * common).all()
 
 
 def test_the_gestalt_score_depends_on_order():
