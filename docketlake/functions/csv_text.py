@@ -6,16 +6,21 @@ differ. Here each file is a row with its own header and encoding, and the work s
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docketlake.functions.text import empty_as_null
+
 UTF_8 = "UTF-8"
 FALLBACK_ENCODING = "ISO-8859-1"
 
-# RFC 4180. Possessive quantifiers keep matching linear and off the stack, however long a cell is.
+# RFC 4180, where a quote only opens at the start of a cell, and a CR without LF is ordinary text.
+# Possessive quantifiers keep matching off the stack, however long a cell is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
 
 
 def encoding_of(content: Column) -> Column:
@@ -25,41 +30,53 @@ def encoding_of(content: Column) -> Column:
 
 def decode(content: Column) -> Column:
     """The text of a file, without a byte-order mark."""
-    unmarked = F.when(F.startswith(content, F.lit(b"\xef\xbb\xbf")), F.substr(content, F.lit(4))).otherwise(content)
-    return F.when(encoding_of(content) == UTF_8, unmarked.cast("string")).otherwise(F.decode(content, FALLBACK_ENCODING))
+    marked = F.substring(content, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
+    as_utf8 = F.substr(content, F.when(marked, len(BOM_UTF8) + 1).otherwise(1)).cast("string")
+    return F.when(encoding_of(content) == UTF_8, as_utf8).otherwise(F.decode(content, FALLBACK_ENCODING))
+
+
+def records_of(text: Column) -> Column:
+    """The still unsplit records, header first. Empty lines are not records."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def header_of(text: Column) -> Column:
     """The names in the first record; an empty list for a file without records."""
     first = F.regexp_extract(text, _RECORD, 0)
-    return F.when(first != "", _split_record(first)).otherwise(F.array())
+    return F.when(first != "", fields_of(first)).otherwise(F.array())
+
+
+def fields_of(record: Column) -> Column:
+    """A record's values without their quoting."""
+    unquoted = F.transform(_quoted_fields(record), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def data_records(text: Column) -> Column:
-    """The still unsplit records after the header. Empty lines are not records."""
-    return F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 0), lambda _, index: index > 0)
+def width_of(record: Column) -> Column:
+    """The number of values in a record."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(_quoted_fields(record))).otherwise(commas + 1)
 
 
-def record_width(record: Column) -> Column:
-    """The number of cells in a record."""
-    return F.size(_split_record(record))
+def fit_cells(fields: Column, width: Column) -> Column:
+    """``fields`` cut or padded with nulls to ``width``, and with nulls for the empty ones."""
+    padded = F.slice(F.concat(fields, F.array_repeat(F.lit(""), width)), 1, width)
+    fits = (F.size(fields) == width) & ~F.array_contains(fields, "")
+    return F.when(fits, fields).otherwise(F.transform(padded, empty_as_null))
 
 
-def cells_of(record: Column, width: Column) -> Column:
-    """A record's values, cut or padded with nulls to ``width``. Empty cells are null."""
-    padded = F.concat(_split_record(record), F.array_repeat(F.lit(""), width))
-    return F.transform(F.slice(padded, 1, width), lambda cell: F.when(cell != "", cell))
+def render_record(cells: Column) -> Column:
+    """A record with every cell quoted."""
+    return F.array_join(F.transform(cells, _quote), ",")
 
 
-def render_file(header: Column, rows: Column) -> Column:
-    """The UTF-8 bytes of a CSV file with ``header`` and ``rows``, a list of lists of cells."""
-    lines = F.transform(F.concat(F.array(header), rows), lambda cells: F.array_join(F.transform(cells, _quote), ","))
-    return F.concat(F.array_join(lines, "\n"), F.lit("\n")).cast("binary")
+def render_file(records: Column) -> Column:
+    """The UTF-8 bytes of a file with these records."""
+    return F.concat(F.array_join(records, "\n"), F.lit("\n")).cast("binary")
 
 
-def _split_record(record: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
+def _quoted_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
 
 
 def _unquote(field: Column) -> Column:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketlake.functions.text import empty_as_null
+from docketlake.operators.relations import lookup_table
+
 ADDRESS_FIELDS = ("street_address", "city", "state", "zip_code")
 
 _TOKEN = r"#|[^\p{IsWhite_Space},;#]+"
@@ -15,7 +18,7 @@ _NUMBER = r"(?<![^ ])\p{N}++(?![^ ])"
 _STREET = rf"\A(?:(?:{_NUMBER}|[^ \p{{L}}]*+\p{{L}}[^ ]*+) ?)*+"
 
 # City lookups are narrowed down by this many final characters.
-_ENDING = 3
+_FRAGMENT = 3
 
 
 def known_states(gazetteer: DataFrame) -> list[str]:
@@ -24,43 +27,42 @@ def known_states(gazetteer: DataFrame) -> list[str]:
 
 
 def match_cities(addresses: DataFrame, gazetteer: DataFrame, column: str = "party_address") -> DataFrame:
-    """Add ``state``, ``zip_code``, ``city`` and the ``street_tokens`` ahead of the city.
+    """Add ``state``, ``zip_code`` and ``city``, and the ``tokens_before`` the city with their ``text_before``.
 
     The last two tokens are the state and ZIP code; an address under three tokens gets empty fields. In a known
     state the city is the longest run of final tokens that occurs inside one of its city names, so ``Ridge`` is
     found in ``oak ridge``. Elsewhere it is simply the token before the state.
     """
-    tokens = F.col("_tokens")
-    usable = F.size(tokens) >= 3
-    split = addresses.withColumn("_tokens", F.regexp_extract_all(column, F.lit(_TOKEN), 0)).withColumns(
-        {
-            "state": F.when(usable, F.try_element_at(tokens, F.lit(-2))).otherwise(""),
-            "zip_code": F.when(usable, F.try_element_at(tokens, F.lit(-1))).otherwise(""),
-            "_tokens": F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0))),
-        }
+    tokens, count, length = F.col("_tokens"), F.col("_count"), F.col("_length")
+    parts = {
+        "state": F.when(count > 0, F.get(tokens, count)).otherwise(""),
+        "zip_code": F.when(count > 0, F.get(tokens, count + 1)).otherwise(""),
+        "_rest": F.array_join(F.slice(tokens, 1, count), " "),
+    }
+    keyed = (
+        addresses.withColumn("_tokens", F.regexp_extract_all(column, F.lit(_TOKEN), 0))
+        .withColumn("_count", F.greatest(F.size(tokens) - 2, F.lit(0)))
+        .withColumns(parts)
+        .withColumn("_bare", F.regexp_replace("_rest", _BRACKETS, ""))
+        .withColumn("_lowered", F.lower("_bare"))
+        .withColumn("_fragment", _whole_fragment(F.substring(_words("_lowered", F.lit(-1)), -_FRAGMENT, _FRAGMENT)))
     )
 
-    def suffix(length: Column) -> Column:
-        return F.regexp_replace(F.array_join(F.slice(tokens, F.size(tokens) - length + 1, length), " "), _BRACKETS, "")
-
-    def extend(found: Column, length: Column) -> Column:
+    def extend(found: Column, size: Column) -> Column:
         # Whatever contains a suffix also contains the shorter ones, so nothing is tested after the first miss.
-        return F.when((found == length - 1) & F.col("_cities").contains(F.lower(suffix(length))), length).otherwise(found)
-
-    last_token = F.lower(F.regexp_replace(F.try_element_at(tokens, F.lit(-1)), _BRACKETS, ""))
-    keyed = split.withColumn("_ending", F.right(last_token, F.lit(_ENDING)))
-    looked_up = keyed.join(_cities_by_fragment(gazetteer), ["state", "_ending"], "left")
+        hits = (found == size - 1) & F.col("_cities").contains(_words("_lowered", -size))
+        return F.when(hits, size).otherwise(found)
 
     is_known = F.col("state").isin(known_states(gazetteer))
-    longest = F.aggregate(F.sequence(F.lit(1), F.size(tokens)), F.lit(0), extend)
-    measured = looked_up.withColumn("_length", F.when(is_known, longest).otherwise(F.least(F.size(tokens), F.lit(1))))
-    city = F.when(is_known, suffix(F.col("_length"))).otherwise(F.try_element_at(tokens, F.lit(-1)))
-    return measured.select(
+    longest = F.aggregate(F.sequence(F.lit(1), count), F.lit(0), extend)
+    looked_up = keyed.join(lookup_table(_cities_by_fragment(gazetteer)), ["state", "_fragment"], "left")
+    return looked_up.withColumn("_length", F.when(is_known, longest).otherwise(F.least(count, F.lit(1)))).select(
         *(name for name in addresses.columns if name not in ADDRESS_FIELDS),
         "state",
         "zip_code",
-        F.coalesce(city, F.lit("")).alias("city"),
-        F.slice(tokens, 1, F.size(tokens) - F.col("_length")).alias("street_tokens"),
+        F.when(is_known, _words("_bare", -length)).otherwise(_words("_rest", -length)).alias("city"),
+        (count - length).alias("tokens_before"),
+        _words("_rest", count - length).alias("text_before"),
     )
 
 
@@ -74,12 +76,14 @@ def structure_addresses(
     ``house_number="first"`` gives ``12 Main St Apt``.
     """
     place = {"first": 1, "last": -1}[house_number]
-    located = match_cities(addresses.dropna(subset=column), gazetteer, column)
-    street = F.regexp_extract(F.array_join("street_tokens", " "), _STREET, 0)
-    number = F.try_element_at(F.regexp_extract_all("street_address", F.lit(_NUMBER), 0), F.lit(place))
-    name = F.trim(F.regexp_replace("street_address", f"{_NUMBER} ?", ""))
-    joined = F.coalesce(F.when(name != "", F.concat(number, F.lit(" "), name)), F.lit(""))
-    return located.withColumn("street_address", street).withColumn("street_address", joined).drop("street_tokens")
+    located = match_cities(addresses.where(F.isnotnull(column)), gazetteer, column)
+    number = F.try_element_at(F.regexp_extract_all("_street", F.lit(_NUMBER), 0), F.lit(place))
+    name = empty_as_null(F.trim(F.regexp_replace("_street", f"{_NUMBER} ?", "")))
+    return (
+        located.withColumn("_street", F.regexp_extract("text_before", _STREET, 0))
+        .withColumn("street_address", F.coalesce(F.concat(number, F.lit(" "), name), F.lit("")))
+        .drop("_street", "tokens_before", "text_before")
+    )
 
 
 def parse_status(gazetteer: DataFrame) -> Column:
@@ -94,16 +98,24 @@ def parse_status(gazetteer: DataFrame) -> Column:
 
 
 def _cities_by_fragment(gazetteer: DataFrame) -> DataFrame:
-    """Per state and fragment of up to ``_ENDING`` characters, the city names that contain it, one per line.
+    """Per state and fragment, the city names that contain it, one per line. The empty fragment has them all.
 
     An address then needs a single lookup and no regrouping, and is tested against a handful of names.
     """
     cities = gazetteer.unpivot([], None, "state", "city").dropna()
-    starts = F.sequence(F.lit(1), F.length("city") + 1)
+    starts = F.sequence(F.lit(1), F.greatest(F.length("city") - _FRAGMENT + 2, F.lit(1)))
+    fragment = _whole_fragment(F.substr("city", "start", F.lit(_FRAGMENT)))
+    return (
+        cities.withColumn("start", F.explode(starts))
+        .groupBy(F.upper("state").alias("state"), fragment.alias("_fragment"))
+        .agg(F.concat_ws("\n", F.collect_list("city")).alias("_cities"))
+    )
+
+
+def _whole_fragment(text: Column) -> Column:
+    return F.when(F.length(text) == _FRAGMENT, text).otherwise("")
 
-    def of_size(size: int) -> Column:
-        return F.transform(starts, lambda start: F.substr("city", start, F.lit(size)))
 
-    fragments = F.array_distinct(F.concat(*map(of_size, range(1, _ENDING + 1))))
-    indexed = cities.select(F.upper("state").alias("state"), "city", F.explode(fragments).alias("_ending"))
-    return indexed.groupBy("state", "_ending").agg(F.concat_ws("\n", F.collect_set("city")).alias("_cities"))
+def _words(column: str, count: Column) -> Column:
+    """The first ``count`` space-separated words, or for a negative count the last."""
+    return F.call_function("substring_index", F.col(column), F.lit(" "), count)

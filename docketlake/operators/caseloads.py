@@ -17,7 +17,7 @@ _PERIOD = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) - ([0-9]{1,2})/([0-9]{1,2})/(
 def county_period_totals(reports: DataFrame, counties: Sequence[str]) -> DataFrame:
     """Cases added for each of ``counties`` in every period that any county reported; 0 where it reported nothing."""
     county = F.when(F.col("county").isin(*counties), F.col("county")).alias("county")
-    sums = reports.dropna(subset="date_range").groupBy("date_range", county).agg(_cases_added().alias("added"))
+    sums = reports.where(F.isnotnull("date_range")).groupBy("date_range", county).agg(_cases_added().alias("added"))
     entry = F.when(F.col("county").isNotNull(), F.struct("county", "added"))
     periods = sums.groupBy("date_range").agg(F.map_from_entries(F.collect_list(entry)).alias("by_county"))
     return periods.withColumn("county", F.explode(F.array_distinct(F.lit(list(counties))))).select(

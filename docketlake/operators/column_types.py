@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docketlake.functions.numbers import finite_decimal
 from docketlake.functions.text import empty_as_null
 from docketlake.operators.csv_files import read_records, spaces_as_underscores
+from docketlake.operators.relations import filter_in_place
 
 # Per column, what turns its text into a value, or into null if it cannot. None keeps the text as it is.
 Schema = Mapping[str, Callable[[Column], Column] | None]
@@ -43,7 +44,7 @@ def read_typed(files: DataFrame, schema: Schema = STATISTICS_SCHEMA) -> DataFram
     names = spaces_as_underscores(F.col("header"))
     fits = F.sort_array(F.filter(names, lambda name: name.isin(*schema))) == F.sort_array(wanted)
     places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int"))
-    records = read_records(files.where(fits).withColumn("places", places))
+    records = read_records(filter_in_place(files, fits).withColumn("places", places))
     texts = records.select(
         "path",
         "record_no",
@@ -59,13 +60,14 @@ def read_typed(files: DataFrame, schema: Schema = STATISTICS_SCHEMA) -> DataFram
 
 def infer_types(files: DataFrame) -> DataFrame:
     """Per folder and column name, the narrowest type that holds every value, and the filled and missing cells."""
-    cells = read_records(files, keep_empty_files=True).select(
+    cells = read_records(files, with_headers=True).select(
         "folder", "record_no", F.inline(F.arrays_zip("header", "cells")).alias("column_name", "cell")
     )
-    text = F.trim("cell")
-    needs = F.when(text.rlike(r"\A[+-]?[0-9]{1,18}\z"), 0).when(finite_decimal(text).isNotNull(), 1).when(text != "", 2)
-    return cells.withColumn("needs", needs).groupBy("folder", "column_name").agg(
+    is_data, text = F.col("record_no") > 0, F.trim("cell")
+    needs = F.when(text.rlike(r"\A[+-]?[0-9]{1,18}\z"), 0).when(finite_decimal(text).isNotNull(), 1).otherwise(2)
+    judged = cells.withColumn("needs", F.when(is_data & (text != ""), needs))
+    return judged.groupBy("folder", "column_name").agg(
         F.coalesce(F.get(F.lit(list(_TYPES)), F.max("needs")), F.lit(_TYPES[-1])).alias("inferred_type"),
         F.count("needs").alias("filled"),
-        (F.count("record_no") - F.count("needs")).alias("missing"),
+        (F.count_if(is_data) - F.count("needs")).alias("missing"),
     )

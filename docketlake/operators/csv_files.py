@@ -50,26 +50,29 @@ def open_csv_files(objects: DataFrame) -> DataFrame:
 
 
 def manifest(files: DataFrame) -> DataFrame:
-    """Opened files without their text, but with the number of data ``records`` and the ``widest`` one's cells."""
-    measured = files.withColumn("widths", F.transform(csv_text.data_records(F.col("text")), csv_text.record_width))
-    return measured.withColumns({"records": F.array_size("widths").cast("long"), "widest": F.array_max("widths")}).drop(
-        "text", "widths"
-    )
+    """Opened files without their text, but with the number of data ``records`` and the cells in the ``widest``."""
+    widths = F.transform(csv_text.records_of(F.col("text")), csv_text.width_of)
+    sizes = {"records": F.greatest(F.size("widths") - 1, F.lit(0)).cast("long"), "widest": F.array_max("widths")}
+    return files.withColumn("widths", widths).withColumns(sizes).drop("text", "widths")
 
 
-def read_records(files: DataFrame, *, null_tokens: Sequence[str] = (), keep_empty_files: bool = False) -> DataFrame:
+def read_records(files: DataFrame, *, null_tokens: Sequence[str] = (), with_headers: bool = False) -> DataFrame:
     """One row per data record of opened files: ``record_no`` from 1, and ``cells`` as long as the header.
 
-    Empty cells are null, and so are any ``null_tokens``, such as ``NA``. With ``keep_empty_files``, a file without
-    records has one row of null cells and no number.
+    Empty cells are null, and so are any ``null_tokens``, such as ``NA``. ``with_headers`` adds each file's header as
+    record 0, so that a file without data still shows.
     """
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    records = files.select("*", explode(csv_text.data_records(F.col("text"))).alias("_index", "_record"))
-    cells = csv_text.cells_of(F.coalesce("_record", F.lit("")), F.size("header"))
+    records = files.select("*", F.posexplode(csv_text.records_of(F.col("text"))).alias("record_no", "record"))
+    if not with_headers:
+        records = records.where(F.col("record_no") > 0)
+    cells = csv_text.fit_cells(F.col("fields"), F.size("header"))
     if null_tokens:
         cells = F.transform(cells, lambda cell: F.when(~cell.isin(*null_tokens), cell))
-    numbered = records.withColumns({"record_no": F.col("_index").cast("long") + 1, "cells": cells})
-    return numbered.drop("text", "_index", "_record")
+    return (
+        records.withColumn("fields", csv_text.fields_of(F.col("record")))
+        .withColumns({"record_no": F.col("record_no").cast("long"), "cells": cells})
+        .drop("text", "record", "fields")
+    )
 
 
 def sanitize_columns(header: Column) -> Column:
@@ -92,17 +95,25 @@ def scrub_cells(cells: Column, header: Column) -> Column:
     return F.transform(_without_index(cells, header), scrub_line_breaks)
 
 
-def rewrite_files(files: DataFrame, *, scrub: bool = False) -> DataFrame:
-    """Opened files as objects again, now in UTF-8 and one dialect so that a single table can span them."""
-    header = F.col("header")
+def transcode_files(files: DataFrame) -> DataFrame:
+    """Opened files as objects again, all in UTF-8 and with LF line ends so that a single table can span them."""
+    content = csv_text.render_file(csv_text.records_of(F.col("text")))
+    return files.select("path", "modified_at", content.alias("content"))
+
 
-    def row(record: Column) -> Column:
-        cells = csv_text.cells_of(record, F.size(header))
-        return scrub_cells(cells, header) if scrub else cells
+def scrub_files(files: DataFrame) -> DataFrame:
+    """Like ``transcode_files``, with sanitized headers and with scrubbed records that all have their full width."""
+    header, names = F.col("header"), F.col("names")
 
-    rows = F.transform(csv_text.data_records(F.col("text")), row)
-    content = csv_text.render_file(sanitize_columns(header) if scrub else header, rows)
-    return files.select("path", "modified_at", content.alias("content"))
+    def scrubbed(record: Column, number: Column) -> Column:
+        cells = scrub_cells(csv_text.fit_cells(csv_text.fields_of(record), F.size(header)), header)
+        is_plain = ~record.contains('"') & ~record.contains("\r")
+        is_clean = is_plain & (F.size(names) == F.size(header)) & (csv_text.width_of(record) == F.size(header))
+        rendered = csv_text.render_record(F.when(number == 0, names).otherwise(cells))
+        return F.when((number > 0) & is_clean, record).otherwise(rendered)
+
+    content = csv_text.render_file(F.transform(csv_text.records_of(F.col("text")), scrubbed))
+    return files.withColumn("names", sanitize_columns(header)).select("path", "modified_at", content.alias("content"))
 
 
 def _without_index(values: Column, header: Column) -> Column:

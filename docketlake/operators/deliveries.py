@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 from docketlake.functions.text import display_header
 from docketlake.operators.csv_files import open_csv_files, read_records, under
 from docketlake.operators.ordering import sort_evenly
+from docketlake.operators.relations import filter_in_place
 
 DELIVERED = "delivered"
 KEY = "surrogate_key"
@@ -28,12 +29,12 @@ def history_files(objects: DataFrame, recipients: Sequence[str] | None = None) -
 
 def files_without_key(history: DataFrame) -> DataFrame:
     """The history files that cannot say what they delivered."""
-    return history.where(F.col("key_place") == 0).select("recipient", "path", "header")
+    return filter_in_place(history, F.col("key_place") == 0).select("recipient", "path", "header")
 
 
 def delivered_records(history: DataFrame) -> DataFrame:
     """One row per delivered record with its key, found by column name wherever that stands."""
-    records = read_records(history.where(F.col("key_place") > 0))
+    records = read_records(filter_in_place(history, F.col("key_place") > 0))
     return records.select("recipient", "path", "modified_at", F.element_at("cells", F.col("key_place")).alias(KEY))
 
 
@@ -62,7 +63,7 @@ def flatten_for_delivery(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*map(flat, columns))
 
 
-def delivery_order(columns: Sequence[str] = SORT_COLUMNS) -> list[Column]:
+def delivery_order(columns: Iterable[str] = SORT_COLUMNS) -> list[Column]:
     """Ascending, with nulls last."""
     return [F.asc_nulls_last(column) for column in columns]
 

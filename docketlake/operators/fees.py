@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docketlake.functions.dates import in_years
 from docketlake.functions.numbers import money
-from docketlake.operators.joins import join_with_nulls
+from docketlake.operators.relations import join_with_nulls, lookup_table
 from docketlake.operators.ordering import exact_median
 from docketlake.workspace import checkpoint
 
@@ -90,7 +90,7 @@ def attorney_fee_cases(cases: DataFrame, parties: DataFrame, scrapes: DataFrame,
     Lists are built last and only for cases that qualify, so a huge case that fails a test is never collected.
     """
     kept = checkpoint(residential_fees(cases, parties, scrapes, state, year))
-    lists = collect_defendants(parties.join(kept, "case_key", "left_semi"))
+    lists = collect_defendants(parties.join(lookup_table(kept.select("case_key")), "case_key", "left_semi"))
     return kept.join(lists, "case_key").select(
         *cases.columns, "eviction_type", "eviction_type_certainty", *_DEFENDANT_LISTS, "attorney_fees"
     )

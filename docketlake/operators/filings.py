@@ -34,9 +34,9 @@ class DocketProfile:
         tests = [F.substring(self.column, self.court_position, len(court)) == court for court in self.courts]
         return reduce(operator.or_, tests) if tests else F.lit(True)
 
-    def is_eviction(self) -> Column:
-        """Whether the row is an eviction in one of the profile's courts."""
-        return self.in_wanted_court() & F.col(self.column).contains(self.marker)
+    def has_marker(self) -> Column:
+        """Whether the row's text names an eviction."""
+        return F.col(self.column).contains(self.marker)
 
     def case_id(self) -> Column:
         """The text from the first identifier up to the next comma; null without an identifier."""
@@ -61,7 +61,7 @@ def filter_courts(filings: DataFrame, profiles: Profiles = PROFILES) -> DataFram
 def extract_filings(filings: DataFrame, profiles: Profiles = PROFILES) -> DataFrame:
     """The eviction rows, with ``case_id`` and ``filing_date`` added; either is null where it cannot be read."""
     case_ids = [F.when(F.col("state") == state, profile.case_id()) for state, profile in profiles.items()]
-    evictions = filings.where(_holds(profiles, DocketProfile.is_eviction))
+    evictions = filings.where(_is_eviction(profiles))
     return evictions.withColumns({"case_id": F.coalesce(*case_ids), "filing_date": _filing_date()})
 
 
@@ -79,7 +79,7 @@ def tally_dockets(filings: DataFrame, profiles: Profiles = PROFILES) -> DataFram
     state has a profile.
     """
     tally = filings.groupBy(*COUNTY, "year", "month", "day").agg(
-        F.count("*").alias("rows"), F.count_if(_holds(profiles, DocketProfile.is_eviction)).alias("filings")
+        F.count("*").alias("rows"), F.count_if(_is_eviction(profiles)).alias("filings")
     )
     covered = F.col("state").isin(*profiles).alias("covered")
     return tally.select(*COUNTY, "year", _filing_date().alias("filing_date"), covered, "rows", "filings")
@@ -106,6 +106,10 @@ def posting_lag(filings: DataFrame, load_weekday: str = "Thu") -> DataFrame:
     return counties.where(F.col("filings") > 0)
 
 
+def _is_eviction(profiles: Profiles) -> Column:
+    return _holds(profiles, DocketProfile.has_marker) & _holds(profiles, DocketProfile.in_wanted_court)
+
+
 def _holds(profiles: Profiles, test: Callable[[DocketProfile], Column]) -> Column:
     """Whether ``test`` holds under the profile of the row's state."""
     return reduce(operator.or_, ((F.col("state") == state) & test(profile) for state, profile in profiles.items()))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from docketlake.functions.csv_text import FALLBACK_ENCODING
 from docketlake.functions.paths import ancestors_of, file_name, is_csv, is_folder_marker
 from docketlake.operators.csv_files import PRODUCTION, STAGING, sanitize_columns, spaces_as_underscores
-from docketlake.operators.joins import union_all
+from docketlake.operators.ordering import top_per_group
+from docketlake.operators.relations import lookup_table, union_all
 
 CHECKS = ("staging_header", "staging_folder", "prod_header", "prod_folder")
 ACCEPTED = "accepted"
@@ -40,7 +41,8 @@ def canonical_headers(files: DataFrame) -> DataFrame:
 def find_deviant_files(files: DataFrame) -> DataFrame:
     """The files whose header differs from their folder's ``baseline``, with the first difference."""
     pairs = F.zip_with("baseline", "header", F.equal_null)
-    deviants = files.join(_baselines(files), "folder").where(F.col("header") != F.col("baseline"))
+    baselines = canonical_headers(files).select("folder", "oldest_path", F.col("header").alias("baseline"))
+    deviants = files.join(lookup_table(baselines), "folder").where(F.col("header") != F.col("baseline"))
     return deviants.withColumn("first_position", F.array_position(pairs, False).cast("int")).withColumns(
         {
             "expected": F.try_element_at("baseline", "first_position"),
@@ -51,16 +53,22 @@ def find_deviant_files(files: DataFrame) -> DataFrame:
 
 
 def folder_standards(files: DataFrame) -> DataFrame:
-    """Per folder, all that a new upload is checked against: the baseline and who first departed from it."""
-    files = files.where(is_csv(F.col("path")))
-    deviates = F.col("header") != F.col("baseline")
-    variants = files.groupBy("folder", "header").agg(F.min(file_age()).alias("first"), F.count("*").alias("files"))
+    """Per folder, all that an upload is checked against: the ``baseline`` header of ``oldest_path``, the age of the
+    ``first_deviant`` file, and whether there are ``more_deviants``. A folder's three oldest headers settle that."""
+    variants = (
+        files.where(is_csv(F.col("path")))
+        .groupBy("folder", "header")
+        .agg(F.min(file_age()).alias("first"), F.count("*").alias("files"))
+    )
+    deviates = F.col("place") > 1
     return (
-        variants.join(_baselines(files), "folder")
-        .groupBy("folder", "oldest_path", "baseline")
+        top_per_group(variants, ["folder"], ["first"], 3, "place")
+        .groupBy("folder")
         .agg(
+            F.min("first")["path"].alias("oldest_path"),
+            F.min_by("header", "place").alias("baseline"),
             F.min(F.when(deviates, F.col("first"))).alias("first_deviant"),
-            F.sum(F.when(deviates, F.col("files")).otherwise(0)).alias("deviants"),
+            (F.sum(F.when(deviates, F.col("files")).otherwise(0)) > 1).alias("more_deviants"),
         )
     )
 
@@ -83,7 +91,7 @@ def check_incoming_headers(uploads: DataFrame, staging: DataFrame, production: D
         _outcome(has_elder, spaces_as_underscores(header) != spaces_as_underscores(here["baseline"])),
         _outcome(has_elder, here["first_deviant"] < file_age()),
         _outcome(has_twin, sanitize_columns(header) != there["baseline"]),
-        _outcome(has_twin, (there["deviants"] > 1) | ~replaces_deviant),
+        _outcome(has_twin, there["more_deviants"] | ~replaces_deviant),
     )
     return paired.withColumns(dict(zip(CHECKS, outcomes))).drop("_staging", "_production")
 
@@ -152,10 +160,6 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _baselines(files: DataFrame) -> DataFrame:
-    return canonical_headers(files).select("folder", "oldest_path", F.col("header").alias("baseline"))
-
-
 def _outcome(has_baseline: Column, differs: Column) -> Column:
     return F.when(has_baseline, F.when(differs, "mismatch").otherwise("match")).otherwise("no_baseline")
 

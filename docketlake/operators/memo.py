@@ -11,9 +11,10 @@ from docketlake.functions.numbers import percent
 from docketlake.functions.text import days_text, dollars_text, percent_text
 from docketlake.operators import representation
 from docketlake.operators.evictions import has_writ
-from docketlake.operators.joins import union_all
-from docketlake.operators.representation import TOTAL, UNKNOWN_CLASS
+from docketlake.operators.relations import union_all
+from docketlake.operators.representation import TOTAL
 
+UNKNOWN_CLASS = "NA"
 NO_FIGURE = "n/a"
 
 

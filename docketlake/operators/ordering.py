@@ -16,9 +16,15 @@ from docketlake.workspace import checkpoint
 Order = Sequence[Column | str]
 
 
+def spread_in_order(df: DataFrame, order: Order, tasks: int | None = None) -> DataFrame:
+    """Partition by ranges of ``order``. Tied rows stay apart by their input partition, so a common value spans tasks."""
+    ranges = [*order, "_origin"] if tasks is None else [tasks, *order, "_origin"]
+    return df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ranges).drop("_origin")
+
+
 def sort_evenly(df: DataFrame, order: Order) -> DataFrame:
-    """Sort the whole table. Tied rows stay apart by their input partition, so a common value spans tasks."""
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    """Sort the whole table, without putting all copies of a common value into one task."""
+    return spread_in_order(df, order).sortWithinPartitions(*order)
 
 
 def first_rows(df: DataFrame, order: Order, size: int | None = None) -> DataFrame:

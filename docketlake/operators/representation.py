@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from docketlake.functions.dates import in_years
 from docketlake.functions.numbers import percent, thousandths
 from docketlake.operators.evictions import REPRESENTATION_CLASSES, Years, has_writ
-from docketlake.operators.joins import join_with_nulls
+from docketlake.operators.relations import join_with_nulls
 from docketlake.operators.ordering import exact_median
 
 TOTAL = "Total"
-UNKNOWN_CLASS = "NA"
 JUDGMENT_YEARS = Years(2016, 2022)
 QUARTILES = (0, 25, 50, 75, 100)
 
@@ -69,12 +68,12 @@ def representation_shares(closed: DataFrame) -> DataFrame:
     return counts.withColumns({"percent": percent(F.col("cases"), county_cases), "place": _place("cases", "county")})
 
 
-def representation_shares_wide(shares: DataFrame) -> DataFrame:
+def representation_shares_wide(closed: DataFrame) -> DataFrame:
     """``representation_shares`` transposed: per county a ``cases`` and a ``percent`` row, with a column per class."""
-    named = shares.fillna({"representation": UNKNOWN_CLASS})
-    cells = named.unpivot(["county", "representation"], ["cases", "percent"], "measure", "value")
-    classes = [*REPRESENTATION_CLASSES.values(), UNKNOWN_CLASS]
-    return cells.groupBy("county", "measure").pivot("representation", classes).sum("value").fillna(0)
+    cells = representation_shares(closed).unpivot(["county", "representation"], ["cases", "percent"], "measure", "value")
+    classes = list(REPRESENTATION_CLASSES.values())
+    wide = cells.groupBy("county", "measure").pivot("representation", [*classes, None]).sum("value").fillna(0)
+    return wide.toDF("county", "measure", *(name.lower().replace(" ", "_") for name in classes), "representation_unknown")
 
 
 def yearly_representation(closed: DataFrame) -> DataFrame:
@@ -87,10 +86,11 @@ def yearly_representation_total(closed: DataFrame) -> DataFrame:
     return _by_year_with_total(closed, _side_measures())
 
 
-def yearly_representation_long(yearly: DataFrame) -> DataFrame:
+def yearly_representation_long(closed: DataFrame) -> DataFrame:
     """``yearly_representation`` in chart form: a row per county, year and side."""
-    sides = yearly.withColumnsRenamed({"landlord_rep_rate": "Landlord", "tenant_rep_rate": "Tenant"})
-    return sides.unpivot(["county", "year_disposed"], ["Landlord", "Tenant"], "party_type", "percent_represented")
+    sides = [F.col("landlord_rep_rate").alias("Landlord"), F.col("tenant_rep_rate").alias("Tenant")]
+    yearly = yearly_representation(closed)
+    return yearly.unpivot(["county", "year_disposed"], sides, "party_type", "percent_represented")
 
 
 def duration_by_representation(closed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from docketlake.functions.names import ABBREVIATIONS, STOPWORDS, clean_name
 from docketlake.functions.similarity import EDIT, GESTALT
 from docketlake.functions.text import recode
 from docketlake.operators.graphs import claim_in_order, connected_components
-from docketlake.operators.joins import union_all
+from docketlake.operators.relations import lookup_table, union_all
 from docketlake.operators.limits import LIMITS, GroupSizes, Limits, measure_groups
 from docketlake.operators.ordering import number_rows
 from docketlake.operators.similar_names import ORDER, similar_names, similar_names_between
@@ -105,7 +105,7 @@ def assign_leaders(
 def label_rows(cleaned: DataFrame, scorer: str = EDIT, limits: Limits = LIMITS) -> DataFrame:
     """Add to every cleaned party row the leader of its name."""
     assigned = assign_leaders(distinct_names(cleaned), JURISDICTION, scorer, limits)
-    return cleaned.join(checkpoint(assigned.drop(ORDER)), list(NAME))
+    return cleaned.join(lookup_table(assigned.drop(ORDER)), list(NAME))
 
 
 def roll_up_parties(assigned: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def chain_groups(names: DataFrame, limits: Limits = LIMITS) -> DataFrame:
         F.count("*").alias("group_size"),
         F.count_if(F.isnull("earlier")).alias("group_leaders"),
     )
-    return members.join(checkpoint(groups), component).select(*NAME, "group_name", "group_size", "group_leaders")
+    return members.join(lookup_table(groups), component).select(*NAME, "group_name", "group_size", "group_leaders")
 
 
 def _waves(names: DataFrame, keys: Sequence[str], limits: Limits) -> Iterator[tuple[DataFrame, GroupSizes | None]]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from docketlake.operators import addresses, geocodes
 from docketlake.operators.addresses import ADDRESS_FIELDS
+from docketlake.operators.relations import filter_in_place
 from docketlake.sources.csv import scan_csv
 from docketlake.sources.output import Output
 from docketlake.sources.tables import read_table, read_tables
@@ -23,8 +24,9 @@ def match_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city of every distinct party address in a known state, found as its longest ending in the gazetteer."""
     parties, gazetteer = read_tables(spark, data_dir, "parties", "gazetteer")
     distinct = parties.where(F.isnotnull("party_address")).groupBy("party_address").agg(F.count("*").alias("mentions"))
-    matched = addresses.match_cities(distinct, gazetteer).where(F.col("state").isin(addresses.known_states(gazetteer)))
-    return matched.select("party_address", "state", "city", F.size("street_tokens").alias("tokens_before"), "mentions")
+    matched = addresses.match_cities(distinct, gazetteer)
+    known = filter_in_place(matched, F.col("state").isin(addresses.known_states(gazetteer)))
+    return known.select("party_address", "state", "city", "tokens_before", "mentions")
 
 
 def structure_addresses(spark: SparkSession, data_dir: str, *, house_number: str = "last") -> DataFrame:

@@ -18,7 +18,7 @@ from docketlake.functions.paths import file_name
 from docketlake.operators import deliveries
 from docketlake.operators.csv_files import under
 from docketlake.operators.deliveries import DELIVERED, KEY, SORT_COLUMNS
-from docketlake.operators.joins import union_all
+from docketlake.operators.relations import union_all
 from docketlake.operators.ordering import number_rows
 from docketlake.sources.catalog import find_tables, scan_table
 from docketlake.sources.csv import scan_csv

@@ -1,14 +1,5 @@
--- uses: classify_evictions collect_defendants default_hearing_fees
-SELECT DISTINCT court_cases.*, eviction_type, eviction_type_certainty, defendants, party_labels, party_label_scores,
-       attorney_fees
-FROM court_cases
-JOIN classify_evictions USING (case_key)
+-- uses: residential_defaults collect_defendants default_hearing_fees
+SELECT *
+FROM residential_defaults
 JOIN collect_defendants USING (case_key)
-JOIN default_hearing_fees USING (case_key)
-WHERE state = 'SC'
-  AND clean_case_type = 'eviction'
-  AND disposition = 'default judgment'
-  AND year(date_disposed) = 2022
-  AND eviction_type = 'non-commercial'
-  AND eviction_type_certainty = 'certain'
-  AND attorney_fees > 0
+JOIN (SELECT DISTINCT case_key, attorney_fees FROM default_hearing_fees WHERE attorney_fees > 0) USING (case_key)

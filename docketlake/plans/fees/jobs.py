@@ -74,6 +74,13 @@ def default_hearing_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.default_hearing_fees(read_table(spark, data_dir, "raw_cases"))
 
 
+def residential_defaults(
+    spark: SparkSession, data_dir: str, *, state: str = STATE, year: int = YEAR, certainty: float = CERTAINTY
+) -> DataFrame:
+    """A state's certainly residential default evictions of one year, with or without attorney fees."""
+    return fees.residential_defaults(*read_tables(spark, data_dir, "court_cases", "parties"), state, year, certainty)
+
+
 def residential_default_funnel(spark: SparkSession, data_dir: str, *, certainty: float = CERTAINTY) -> DataFrame:
     """Per state and year, how many evictions pass each test on the way to certainly residential defaults."""
     return fees.residential_default_funnel(*read_tables(spark, data_dir, "court_cases", "parties"), certainty)

@@ -19,6 +19,9 @@ from docketlake.streaming.filings import DailyFilingCounts
 from docketlake.streaming.runner import backfill
 from docketlake.workspace import checkpoint, run_together
 
+WINDOW_START = date(2020, 2, 22)
+WINDOW_END = date(2020, 4, 15)
+
 VERIFIED_COUNTIES = (
     "Oskaminster",
     "Hesenwood",
@@ -43,6 +46,11 @@ def extract_filings(
     return filings.extract_filings(dockets, profiles).select(*COUNTY, "case_id", "filing_date")
 
 
+def filter_courts(spark: SparkSession, data_dir: str, *, profiles: Profiles = PROFILES) -> DataFrame:
+    """The docket rows, of any case type, from the states and courts that the eviction series cover."""
+    return filings.filter_courts(read_table(spark, data_dir, "filings"), profiles)
+
+
 def daily_filing_counts(
     spark: SparkSession, data_dir: str, *, cutoff: date | None = date(2020, 9, 30), profiles: Profiles = PROFILES
 ) -> DataFrame:
@@ -117,20 +125,34 @@ def weekly_filing_counts(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_date: date = date(2020, 2, 22),
-    last_date: date = date(2020, 4, 15),
+    first_date: date = WINDOW_START,
+    last_date: date = WINDOW_END,
     cutoff: date | None = None,
     profiles: Profiles = PROFILES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Each county's weekly eviction filings in a window, beside the same weeks of other years. Also writes the days."""
     output, tally = Output.of(spark, "weekly_filing_counts", output_dir), _tally(spark, data_dir, profiles)
-    window = checkpoint(timeseries.slice_dates(timeseries.align_years(tally, cutoff), first_date, last_date))
+    window = checkpoint(_window(tally, first_date, last_date, cutoff))
     days = timeseries.daily_series(window)
     run_together(spark, [lambda: _chart(output, "daily", days, "calendar_date", "filings"), lambda: _report(output, tally)])
     return timeseries.weekly_counts(window, first_date)
 
 
+def daily_filing_window(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_date: date = WINDOW_START,
+    last_date: date = WINDOW_END,
+    cutoff: date | None = None,
+    profiles: Profiles = PROFILES,
+) -> DataFrame:
+    """Each county's eviction filings on every day of a window, for every year and the earlier years' average."""
+    tally = filings.tally_dockets(read_table(spark, data_dir, "filings"), profiles)
+    return timeseries.daily_series(_window(tally, first_date, last_date, cutoff))
+
+
 def daily_filings_with_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's daily series of evictions filed, with the evictions disposed on the same days attached."""
     evictions = read_table(spark, data_dir, "court_cases").where(
@@ -154,7 +176,7 @@ def county_period_totals(
 ) -> DataFrame:
     """The officially reported new civil cases of the given counties in every reporting period, also written as CSV."""
     totals = caseloads.county_period_totals(read_table(spark, data_dir, "court_reports"), counties)
-    return Output.of(spark, "county_period_totals", output_dir).deliver(totals, "totals", sort_files_by=["county", "timeframe"])
+    return Output.of(spark, "county_period_totals", output_dir).deliver(totals, "totals", order=["county", "timeframe"])
 
 
 def verify_scrape_coverage(spark: SparkSession, data_dir: str, *, state: str = "TX") -> DataFrame:
@@ -168,10 +190,14 @@ def _tally(spark: SparkSession, data_dir: str, profiles: Profiles) -> DataFrame:
     return checkpoint(filings.tally_dockets(read_table(spark, data_dir, "filings"), profiles))
 
 
+def _window(tally: DataFrame, first_date: date, last_date: date, cutoff: date | None) -> DataFrame:
+    return timeseries.slice_dates(timeseries.align_years(tally, cutoff, include_dec31=True), first_date, last_date)
+
+
 def _report(output: Output, tally: DataFrame) -> None:
     output.export_csv(filings.uncounted_rows(tally), "uncounted_rows")
 
 
 def _chart(output: Output, name: str, series: DataFrame, period: str, measure: str, prefix: str = "") -> None:
     wide = timeseries.series_as_columns(series, period, measure, prefix)
-    output.export_csv(wide, name, folder_per=COUNTY, sort_files_by=[period])
+    output.export_csv(wide, name, order=[period], folder_per=COUNTY, small_folders=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from docketlake.functions.names import ABBREVIATIONS, STOPWORDS
 from docketlake.functions.similarity import EDIT, GESTALT, ratio, whole_percent
 from docketlake.operators import filers, name_bands, resolution, similar_names
+from docketlake.operators.ordering import first_rows
 from docketlake.operators.resolution import JURISDICTION, NAME, RULES, NameRules
 from docketlake.sources.output import Output
 from docketlake.sources.state import Versions
@@ -31,14 +32,16 @@ def resolve_parties(
     stopwords: Collection[str] = STOPWORDS,
     remove_digits: bool = True,
     scorer: str = EDIT,
+    trial_rows: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Group differently spelled names into parties, each with its aliases, attributes and number of cases.
 
-    Writes the parties as CSV, and in ``merges`` how many rows were merged exactly and by similarity.
+    Writes the parties as CSV, and in ``merges`` how many rows were merged exactly and by similarity. All rows
+    are resolved, unless ``trial_rows`` asks to try the options on just the first few.
     """
-    rules = NameRules(abbreviations, stopwords, remove_digits, scorer)
-    names = checkpoint(resolution.merge_exact_names(_cleaned(spark, data_dir, rules)))
+    cleaned = _cleaned(spark, data_dir, NameRules(abbreviations, stopwords, remove_digits, scorer))
+    names = checkpoint(resolution.merge_exact_names(first_rows(cleaned, ["row_id"], trial_rows)))
     assigned = resolution.assign_leaders(names, scorer=scorer)
     output = Output.of(spark, "resolve_parties", output_dir) / scorer
     parties, _ = run_together(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docketlake.operators import estimates, filers, labels
 from docketlake.sources.output import Output
 from docketlake.sources.tables import read_table, read_tables
-from docketlake.workspace import checkpoint, measured_checkpoint, run_together
+from docketlake.workspace import measured_checkpoint, run_together
 
 
 def label_parties(
@@ -41,7 +41,7 @@ def learn_party_labels(
     names, counts = measured_checkpoint(labels.known_labels(read_table(spark, data_dir, "parties")), **examples)
 
     def score() -> DataFrame:
-        predictions = checkpoint(labels.predict_labels(names, model))
+        predictions = labels.predict_labels(names, model)
         output.export_csv(labels.held_out_recall(predictions), "recall")
         return predictions
 
@@ -55,7 +55,9 @@ def learn_party_labels(
 def build_party_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Tally cases per spelling, role, address, case type and year, as name resolution needs, in a CSV export per county."""
     tallies = filers.build_party_counts(*read_tables(spark, data_dir, "parties", "court_cases"))
-    return Output.of(spark, "build_party_counts", output_dir).deliver(tallies, "tallies", folder_per=["state", "county"])
+    output = Output.of(spark, "build_party_counts", output_dir)
+    busiest_first = [F.desc("party_count"), "party_name"]
+    return output.deliver(tallies, "tallies", order=busiest_first, folder_per=["state", "county"])
 
 
 def cases_by_plaintiff(spark: SparkSession, data_dir: str, *, least_cases: int = 10) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docketlake.operators import evictions, memo, representation
 from docketlake.operators.evictions import REPORT_YEARS, Years
-from docketlake.operators.joins import union_all
+from docketlake.operators.relations import union_all
 from docketlake.sources.output import Output
 from docketlake.sources.tables import read_table
 from docketlake.workspace import checkpoint, run_together
@@ -44,13 +44,13 @@ def representation_report(
     closed = checkpoint(representation.condense(_closed(spark, data_dir, county, years)))
     attachments = {
         "representation_headline": representation.representation_headline(closed),
-        "representation_shares_wide": representation.representation_shares_wide(representation.representation_shares(closed)),
-        "yearly_representation_long": representation.yearly_representation_long(representation.yearly_representation(closed)),
+        "representation_shares_wide": representation.representation_shares_wide(closed),
+        "yearly_representation_long": representation.yearly_representation_long(closed),
         "writ_time_by_year_and_representation": representation.writ_time_by_year_and_representation(closed),
         "writ_time_quartiles": representation.writ_time_quartiles(closed),
     }
     folder = _dated(spark, "representation_report", run_date, output_dir)
-    exports = [partial(folder.export_csv, table, name, sort_files_by=table.columns[:2]) for name, table in attachments.items()]
+    exports = [partial(folder.export_csv, table, name, order=table.columns[:2]) for name, table in attachments.items()]
     cells, *_ = run_together(spark, [lambda: checkpoint(memo.representation_cells(closed)), *exports])
     return cells.withColumnRenamed("table_name", "section")
 
@@ -83,7 +83,7 @@ def full_eviction_report(
     layout = ["county", "section", "table_name", "row_label", "measure"]
     report = union_all(run_together(spark, [partial(build, title) for title in sections])).select(*layout, "cell")
     folder = _dated(spark, "full_eviction_report", run_date, output_dir)
-    folder.export_csv(report, "report", folder_per=["county"], sort_files_by=layout)
+    folder.export_csv(report, "report", order=layout, folder_per=["county"], small_folders=True)
     return report
 
 
@@ -101,6 +101,13 @@ def representation_shares(
     return representation.representation_shares(_closed(spark, data_dir, county, years))
 
 
+def representation_shares_wide(
+    spark: SparkSession, data_dir: str, *, county: str | None = None, years: Years = REPORT_YEARS
+) -> DataFrame:
+    """The shares as the memo prints them: a ``cases`` and a ``percent`` row per county, and a column per class."""
+    return representation.representation_shares_wide(_closed(spark, data_dir, county, years))
+
+
 def yearly_representation(
     spark: SparkSession, data_dir: str, *, county: str | None = None, years: Years = REPORT_YEARS
 ) -> DataFrame:
@@ -112,8 +119,7 @@ def yearly_representation_long(
     spark: SparkSession, data_dir: str, *, county: str | None = None, years: Years = REPORT_YEARS
 ) -> DataFrame:
     """Yearly representation rates in chart form, one row per county, year and side."""
-    yearly = representation.yearly_representation(_closed(spark, data_dir, county, years))
-    return representation.yearly_representation_long(yearly)
+    return representation.yearly_representation_long(_closed(spark, data_dir, county, years))
 
 
 def duration_by_representation(
@@ -149,7 +155,7 @@ def writ_time_by_year_and_representation(
     """The days to a writ by county, year and class, also written as CSV to a dated folder."""
     times = representation.writ_time_by_year_and_representation(_closed(spark, data_dir, county, years))
     folder = _dated(spark, "writ_time_by_year_and_representation", run_date, output_dir)
-    return folder.deliver(times, "writ_times", sort_files_by=["county", "year_disposed", "place"])
+    return folder.deliver(times, "writ_times", order=["county", "year_disposed", "place"])
 
 
 def writ_time_quartiles(
@@ -164,7 +170,7 @@ def writ_time_quartiles(
     """The exact quartiles of the days to a writ per county and year, also written as CSV to a dated folder."""
     quartiles = representation.writ_time_quartiles(_closed(spark, data_dir, county, years))
     folder = _dated(spark, "writ_time_quartiles", run_date, output_dir)
-    return folder.deliver(quartiles, "quartiles", sort_files_by=["county", "year_disposed"])
+    return folder.deliver(quartiles, "quartiles", order=["county", "year_disposed"])
 
 
 def judgment_mix(

@@ -24,7 +24,7 @@ from docketlake.operators.csv_files import (
     scrub_cells,
     under,
 )
-from docketlake.operators.joins import union_all
+from docketlake.operators.relations import union_all
 from docketlake.sources.objects import read_objects
 from docketlake.sources.output import Output
 from docketlake.sources.production import ProductionStore, planned_tables
@@ -89,12 +89,18 @@ def audit_lake(
     data_dir: str,
     *,
     lake_root: str | None = None,
+    folder: str | None = None,
     ignore_prefixes: Sequence[str] = UNAUDITED_PREFIXES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """List files that are not CSV or not UTF-8, headers that differ within a folder, and folders that hold both
-    files and subfolders. The findings replace the previous report; no audited file is touched."""
-    audited = _lake(spark, data_dir, lake_root).where(~is_folder_marker(F.col("path")) & ~has_prefix(ignore_prefixes))
+    """List stray and non-UTF-8 files, headers that differ within a folder, and folders that mix files and subfolders.
+
+    The audit covers the whole store or one ``folder`` of it. Its findings replace the previous report, and no
+    audited file is touched.
+    """
+    objects = _lake(spark, data_dir, lake_root)
+    files = objects.where(~is_folder_marker(F.col("path")) & ~has_prefix(ignore_prefixes))
+    audited = files if folder is None else under(files, folder)
     findings = headers.audit_files(checkpoint(open_objects(audited).drop("text")))
     return Output.of(spark, "audit_lake", output_dir).store(findings, "findings")
 

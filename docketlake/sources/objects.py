@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlake.operators.joins import union_all
+from docketlake.operators.relations import union_all
 from docketlake.workspace import measured_checkpoint
 
 # What Hadoop would read as a pattern, a scheme, a partition or a hidden file, or a file system as a way upwards.
@@ -64,6 +64,18 @@ def read_objects(spark: SparkSession, root: str) -> DataFrame:
     return files.mapInArrow(read_files, "path string, modified_at timestamp, content binary")
 
 
+def stream_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The files below ``<root>/<folder>`` as they arrive, with paths relative to ``root``.
+
+    This is Spark's file source: it passes over empty and hidden files, and sees each path only once.
+    """
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(f"{root}/{folder}")
+    base = posixpath.normpath(posixpath.join(_open_store(root)[1], folder))
+    below = F.substr("path", F.instr("path", base) + len(base))
+    return files.select(F.concat(F.lit(folder), below).alias("path"), F.col("modificationTime").alias("modified_at"), "content")
+
+
 def write_objects(objects: DataFrame, root: str) -> None:
     """Write each object's ``content`` to its ``stored_path``.
 

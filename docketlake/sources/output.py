@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.functions.paths import folder_label
+from docketlake.operators.ordering import sort_evenly, spread_in_order
 from docketlake.sources.csv import csv_writer
 from docketlake.workspace import checkpoint, shared_folder
 
@@ -68,21 +69,26 @@ class Output:
         df: DataFrame,
         name: str,
         *,
-        header: bool = True,
+        order: Sequence[Column | str] = (),
         folder_per: Sequence[str] = (),
-        sort_files_by: Sequence[str] = (),
+        small_folders: bool = False,
+        header: bool = True,
         rows_per_file: int = ROWS_PER_CSV_FILE,
     ) -> str:
-        """Write ``df`` as CSV files and return their folder.
+        """Write ``df`` as CSV files and return their folder. ``order`` holds across the files, taken by name.
 
         ``folder_per`` gives each value of those columns a subfolder ``by_<column>=<value>``, and the columns stay
-        in the files. A value with many rows is written by several tasks.
+        in the files. Several tasks share a subfolder's rows, unless ``small_folders`` promises that they are few.
         """
         labels = {f"by_{column}".lower().replace(" ", "_"): folder_label(F.col(column)) for column in folder_per}
         if labels:
-            df = df.withColumns(labels).hint("rebalance", *labels)
-        if sort_files_by:
-            df = df.sortWithinPartitions(*labels, *sort_files_by)
+            # Many small folders take time out of all proportion to their bytes, so the tasks are not merged.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.withColumns(labels)
+            df = df.repartition(tasks, *labels) if small_folders else spread_in_order(df, [*labels, *order], tasks)
+            df = df.sortWithinPartitions(*labels, *order)
+        elif order:
+            df = sort_evenly(df, order)
         writer = csv_writer(df, header=header).option("maxRecordsPerFile", rows_per_file)
         writer.save(self.path(name), mode="overwrite", partitionBy=list(labels))
         return self.path(name)

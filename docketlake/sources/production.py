@@ -10,7 +10,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from docketlake.operators.csv_files import open_csv_files, rewrite_files
+from docketlake.operators.csv_files import open_csv_files, scrub_files, transcode_files
 from docketlake.operators.headers import production_twin
 from docketlake.sources.catalog import register_csv_table, scan_table
 from docketlake.sources.objects import stored_path, write_objects
@@ -29,12 +29,12 @@ class ProductionStore:
 
     def copy_in(self, existing: DataFrame) -> None:
         """Write production objects held elsewhere to the store, all in UTF-8 and one dialect."""
-        write_objects(rewrite_files(open_csv_files(existing)), self.root)
+        write_objects(transcode_files(open_csv_files(existing)), self.root)
 
     def promote_files(self, uploads: DataFrame, accepted: DataFrame) -> None:
         """Write the uploads whose paths are ``accepted``, scrubbed, each over any file of the same name."""
         chosen = uploads.join(accepted.select("path"), "path", "left_semi")
-        cleaned = rewrite_files(open_csv_files(chosen), scrub=True)
+        cleaned = scrub_files(open_csv_files(chosen))
         write_objects(cleaned.withColumn("path", production_twin(F.col("path"))), self.root)
 
     def register(self, plan: DataFrame) -> None:

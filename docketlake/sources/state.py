@@ -67,12 +67,14 @@ class ChangeTable:
         self._fold = fold
         self._compact_every = compact_every
 
-    def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's changes and return them. A replayed batch keeps what it stored the first time."""
-        stored = self._changes.write_once(batch_id, changes)
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch's changes. A replayed batch keeps what it stored the first time."""
+        if batch_id in self._changes.numbers():
+            # Stateful operators upstream only commit their state if the batch is computed.
+            changes.write.save(format="noop", mode="append")
+        self._changes.write_once(batch_id, changes)
         if (batch_id + 1) % self._compact_every == 0:
             self._snapshots.write_once(batch_id, self.read())
-        return stored
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""

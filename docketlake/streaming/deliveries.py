@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from docketlake.functions.text import display_header
-from docketlake.operators.deliveries import KEY, SORT_COLUMNS, exclude_delivered, with_display_headers
+from docketlake.operators.deliveries import KEY, SORT_COLUMNS, delivery_order, exclude_delivered, with_display_headers
 from docketlake.sources.output import Output
 from docketlake.sources.state import Versions
 from docketlake.streaming.runner import start_query
@@ -52,5 +52,5 @@ class RecurringDelivery:
             with_display_headers(rows),
             f"batch-{batch_id}",
             folder_per=[display_header("delivery_date")],
-            sort_files_by=[display_header(column) for column in SORT_COLUMNS],
+            order=delivery_order(map(display_header, SORT_COLUMNS)),
         )

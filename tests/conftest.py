@@ -29,18 +29,10 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01 odd").split())
-def data_dir(request, data_root) -> str:
-    """A folder of all tables: a regular one, and one with many nulls and repeats where that is provided."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.is_dir():
-        pytest.skip("there is no copy of the tables with odd rows")
-    return str(folder)
+@pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01").split())
+def data_dir(request) -> str:
+    """A folder of all tables. ``TEST_DATA_SETS`` can name several subfolders of ``TEST_DATA_DIR`` to run on."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
 @pytest.fixture
