@@ -20,12 +20,13 @@ from docketlake.sources.output import Output
 Job = Callable[..., DataFrame]
 
 # How an option's text is read, by its annotation. Options of other types are for callers in Python.
+_JSON_TYPES = ("bool", "Years", "Sequence[str]", "Sequence[int]", "Collection[str]", "Mapping[str, str]")
 _READERS: dict[str, Callable[[str], object]] = {
     "str": str,
     "int": int,
     "float": float,
     "date": date.fromisoformat,
-    **dict.fromkeys(("bool", "Years", "Sequence[str]", "Sequence[int]", "Collection[str]", "Mapping[str, str]"), json.loads),
+    **dict.fromkeys(_JSON_TYPES, json.loads),
 }
 
 

@@ -102,10 +102,13 @@ def rescrape_changes(scrapes: DataFrame) -> DataFrame:
 def rescrape_queue(cases: DataFrame, scrapes: DataFrame, run_date: date, stale_after_days: int = 7) -> DataFrame:
     """Open evictions never scraped or gone stale by ``run_date``, numbered stalest first within each county."""
     open_evictions = cases.where((F.col("clean_case_type") == "eviction") & F.isnull("date_disposed"))
-    scraped_on = utc_date(F.col("scraped_at"))
-    visits = scrapes.where(scraped_on <= F.lit(run_date)).groupBy("case_key").agg(F.max(scraped_on).alias("last_scraped_on"))
-    aged = open_evictions.join(visits, "case_key", "left").select(
-        "case_key", "state", "county", "last_scraped_on", F.datediff(F.lit(run_date), "last_scraped_on").alias("stale_days")
+    visits = (
+        scrapes.withColumn("scraped_on", utc_date(F.col("scraped_at")))
+        .where(F.col("scraped_on") <= F.lit(run_date))
+        .groupBy("case_key")
+        .agg(F.max("scraped_on").alias("last_scraped_on"))
+        .withColumn("stale_days", F.datediff(F.lit(run_date), "last_scraped_on"))
     )
+    aged = open_evictions.select("case_key", "state", "county").join(visits, "case_key", "left")
     due = aged.where(F.isnull("stale_days") | (F.col("stale_days") >= stale_after_days))
     return number_rows(due, ["state", "county"], [F.asc_nulls_first("last_scraped_on"), "case_key"], "queue_no")

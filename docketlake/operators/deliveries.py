@@ -18,12 +18,11 @@ KEY = "surrogate_key"
 SORT_COLUMNS = ("date_filed", "case_number")
 
 
-def history_files(objects: DataFrame, recipients: Sequence[str] | None = None) -> DataFrame:
-    """The opened delivery files of ``recipients``, or of all, with ``key_place``: 0 if there is no key column."""
-    folders = [DELIVERED] if recipients is None else [f"{DELIVERED}/{recipient}" for recipient in recipients]
+def history_files(objects: DataFrame) -> DataFrame:
+    """The opened delivery files with their ``recipient`` and ``key_place``, which is 0 without a key column."""
     recipient = F.regexp_extract("path", rf"\A{DELIVERED}/([^/]+)/", 1)
     key_place = F.array_position("header", display_header(KEY)).cast("int")
-    files = open_csv_files(under(objects, *folders).where(recipient != ""))
+    files = open_csv_files(under(objects, DELIVERED).where(recipient != ""))
     return files.withColumns({"recipient": recipient, "key_place": key_place})
 
 

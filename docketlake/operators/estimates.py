@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.functions.numbers import nan_as_null
 from docketlake.operators.filers import plaintiffs
 from docketlake.operators.representation import TOTAL
 
@@ -22,11 +21,11 @@ _DISTINCT_PRECISION = 14
 
 def amount_quantiles(cases: DataFrame) -> DataFrame:
     """Per state and case type, the number of cases with an amount and its approximate percentiles."""
-    quantiles = F.percentile_approx("principal_amount", [point / 100 for point in AMOUNT_PERCENTILES], _QUANTILE_ACCURACY)
-    claims = cases.where(nan_as_null(F.col("principal_amount")).isNotNull())
-    return claims.groupBy("state", "clean_case_type").agg(
-        F.count("*").alias("cases"), *(quantiles[index].alias(f"q{point}") for index, point in enumerate(AMOUNT_PERCENTILES))
-    )
+    shares = [point / 100 for point in AMOUNT_PERCENTILES]
+    quantiles = F.percentile_approx("principal_amount", shares, _QUANTILE_ACCURACY)
+    columns = [quantiles[index].alias(f"q{point}") for index, point in enumerate(AMOUNT_PERCENTILES)]
+    claims = cases.where(F.isnotnull("principal_amount") & ~F.isnan("principal_amount"))
+    return claims.groupBy("state", "clean_case_type").agg(F.count("*").alias("cases"), *columns)
 
 
 def distinct_defendants(parties: DataFrame, cases: DataFrame) -> DataFrame:
@@ -34,8 +33,10 @@ def distinct_defendants(parties: DataFrame, cases: DataFrame) -> DataFrame:
     named = parties.where((F.col("party_type") == "defendant") & (F.trim("party_name") != ""))
     defendants = named.select("case_key", F.xxhash64(F.lower(F.trim("party_name"))).alias("name"))
     evictions = cases.where((F.col("clean_case_type") == "eviction") & F.isnotnull("date_filed"))
-    years = defendants.join(evictions, "case_key").groupBy("state", F.year("date_filed").alias("year")).agg(
-        F.count("*").alias("rows"), F.hll_sketch_agg("name", _DISTINCT_PRECISION).alias("sketch")
+    years = (
+        defendants.join(evictions, "case_key")
+        .groupBy("state", F.year("date_filed").alias("year"))
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("name", _DISTINCT_PRECISION).alias("sketch"))
     )
     periods = years.withColumn("year_filed", F.explode(F.array(F.format_string("%04d", "year"), F.lit(TOTAL))))
     return periods.groupBy("state", "year_filed").agg(
@@ -46,9 +47,10 @@ def distinct_defendants(parties: DataFrame, cases: DataFrame) -> DataFrame:
 def frequent_plaintiffs(parties: DataFrame, share: float = 0.002) -> DataFrame:
     """Every plaintiff spelling with at least ``share`` of the plaintiff rows, and none with under half of it.
 
-    The sketch's error is at most 3.5 rows per counter's share of the input, here under a fifth of ``share``.
+    A count is off by at most 3.5 times the rows over the counters, which here is under a fifth of ``share``.
     """
-    sketch = F.call_function("approx_top_k", F.col("party_name"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share)))
+    most_reported, counters = math.ceil(2 / share), math.ceil(20 / share)
+    sketch = F.call_function("approx_top_k", F.col("party_name"), F.lit(most_reported), F.lit(counters))
     summary = plaintiffs(parties).agg(sketch.alias("top"), F.count("*").alias("total_rows"))
     counted = summary.select(F.inline("top").alias("party_name", "estimated_rows"), "total_rows")
     return counted.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

@@ -79,7 +79,8 @@ def has_writ() -> Column:
 
 def flag_cohorts(cases: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
     """Add a never-null ``in_<cohort>`` flag for each cohort."""
-    return cases.withColumns({f"in_{name}": F.coalesce(test, F.lit(False)) for name, test in cohort_tests(years).items()})
+    flags = {f"in_{name}": F.coalesce(test, F.lit(False)) for name, test in cohort_tests(years).items()}
+    return cases.withColumns(flags)
 
 
 def select_county(cases: DataFrame, county: str | None = None) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from docketlake.functions.dates import in_years
 from docketlake.functions.numbers import money
-from docketlake.operators.relations import join_with_nulls, lookup_table
 from docketlake.operators.ordering import exact_median
+from docketlake.operators.relations import join_with_nulls, lookup_table
 from docketlake.workspace import checkpoint
 
 CERTAINTY = 0.9
@@ -20,7 +20,11 @@ CERTAINTY_PERCENTS = (50, 60, 70, 80, 85, 90, 95, 99)
 DEFAULT_DISPOSITION = "default judgment"
 DEFAULT_HEARING_RESULT = "Default Judgment"
 
-_DEFENDANT_LISTS = {"defendants": "party_name", "party_labels": "party_label", "party_label_scores": "party_label_score"}
+_DEFENDANT_LISTS = {
+    "defendants": "party_name",
+    "party_labels": "party_label",
+    "party_label_scores": "party_label_score",
+}
 
 
 def classify_evictions(parties: DataFrame, certainty: float = CERTAINTY) -> DataFrame:
@@ -67,7 +71,8 @@ def filter_last_hearing(scrapes: DataFrame, result: str = DEFAULT_HEARING_RESULT
 
 def extract_fees(scrapes: DataFrame) -> DataFrame:
     """Add the judgment's ``attorney_fees`` and ``costs`` as numbers."""
-    return scrapes.withColumns({name: money(F.col("judgment_information")[name]) for name in ("attorney_fees", "costs")})
+    judgment = F.col("judgment_information")
+    return scrapes.withColumns({"attorney_fees": money(judgment["attorney_fees"]), "costs": money(judgment["costs"])})
 
 
 def default_hearing_fees(scrapes: DataFrame) -> DataFrame:
@@ -142,8 +147,11 @@ def certainty_threshold_sweep(
         for percent in percents
     ]
     states = residential.groupBy("state").agg(F.count("*").alias("residential"), F.array(*trials).alias("trials"))
-    kept_share = (F.col("certain") / F.col("residential")).alias("kept_share")
-    return states.select("*", F.inline("trials")).select("state", "threshold_percent", "residential", "certain", kept_share)
+    return (
+        states.select("*", F.inline("trials"))
+        .select("state", "threshold_percent", "residential", "certain")
+        .withColumn("kept_share", F.col("certain") / F.col("residential"))
+    )
 
 
 def _evictions(cases: DataFrame) -> DataFrame:

@@ -90,7 +90,8 @@ def uncounted_rows(tally: DataFrame) -> DataFrame:
     covered = F.col("covered")
     lost = tally.where(~covered | (F.isnull("filing_date") & (F.col("filings") > 0)))
     problem = F.when(covered, "eviction_with_bad_date").otherwise("state_without_profile").alias("problem")
-    return lost.groupBy(*COUNTY, problem).agg(F.sum(F.when(covered, F.col("filings")).otherwise(F.col("rows"))).alias("rows"))
+    affected = F.when(covered, F.col("filings")).otherwise(F.col("rows"))
+    return lost.groupBy(*COUNTY, problem).agg(F.sum(affected).alias("rows"))
 
 
 def posting_lag(filings: DataFrame, load_weekday: str = "Thu") -> DataFrame:

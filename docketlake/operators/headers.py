@@ -156,7 +156,8 @@ def audit_files(files: DataFrame) -> DataFrame:
         ("not_utf8", files.where(F.col("encoding") == FALLBACK_ENCODING), F.lit(f"read as {FALLBACK_ENCODING}")),
     ]
     return union_all(
-        found.select("path", F.lit(finding).alias("finding"), detail.alias("detail")) for finding, found, detail in findings
+        found.select("path", F.lit(finding).alias("finding"), detail.alias("detail"))
+        for finding, found, detail in findings
     )
 
 

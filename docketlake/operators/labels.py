@@ -42,7 +42,9 @@ def label_parties(parties: DataFrame, terms: Mapping[float, Collection[str]] = C
     return parties.withColumn("_words", _words(F.col("party_name"))).withColumns(labels).drop("_words")
 
 
-def sample_for_inspection(parties: DataFrame, size: int = 20, bands: Sequence[int] = SCORE_BANDS, seed: int = 0) -> DataFrame:
+def sample_for_inspection(
+    parties: DataFrame, size: int = 20, bands: Sequence[int] = SCORE_BANDS, seed: int = 0
+) -> DataFrame:
     """Up to ``size`` different names from each label and score band.
 
     The names with the lowest hashes are drawn, so each has the same chance however often it occurs, and the same
@@ -79,11 +81,13 @@ def predict_labels(names: DataFrame, model: NaiveBayesModel | None) -> DataFrame
     """Add ``entity_probability`` and ``predicted_label``. Without a model, the commercial terms decide."""
     if model is None:
         certainty = F.coalesce("term_score", F.lit(PERSON_CERTAINTY))
-        scored, probability = label_parties(names), F.when(F.col("term_label") == ENTITY, certainty).otherwise(1 - certainty)
+        probability = F.when(F.col("term_label") == ENTITY, certainty).otherwise(1 - certainty)
+        scored = label_parties(names)
     else:
-        scored, probability = model.transform(_with_features(names)), vector_to_array(F.col("probability"))[1]
-    predicted = F.when(F.col("entity_probability") >= 0.5, ENTITY).otherwise(PERSON)
-    return scored.select(*names.columns, probability.alias("entity_probability")).withColumn("predicted_label", predicted)
+        probability = vector_to_array(F.col("probability"))[1]
+        scored = model.transform(_with_features(names))
+    rated = scored.select(*names.columns, probability.alias("entity_probability"))
+    return rated.withColumn("predicted_label", F.when(F.col("entity_probability") >= 0.5, ENTITY).otherwise(PERSON))
 
 
 def held_out_recall(predictions: DataFrame) -> DataFrame:

@@ -51,23 +51,32 @@ def fit_position_weight(names: DataFrame) -> DataFrame:
 
 
 def _positions_after_each_block(placed: DataFrame) -> DataFrame:
-    """Per block and position, the ``names`` in all later blocks."""
+    """Per block, how many ``names`` of all later blocks lie ``at`` each position."""
     last_first = Window.partitionBy("jurisdiction", "position").orderBy(F.desc("block"))
-    steps = placed.groupBy(*_BLOCK, "position").count().withColumns(
-        {"names": F.sum("count").over(last_first), "since": F.lead("block", 1, 0).over(last_first)}
+    # The count from a block onwards serves every block back to the previous one that has the position.
+    served = F.explode(F.sequence("previous", F.col("block") - 1))
+    return (
+        placed.groupBy(*_BLOCK, "position")
+        .count()
+        .withColumns({"names": F.sum("count").over(last_first), "previous": F.lead("block", 1, 0).over(last_first)})
+        .where(F.col("block") > 0)
+        .select("jurisdiction", served, "position", "names")
+        .toDF(*_BLOCK, "at", "names")
     )
-    served = F.explode(F.sequence("since", F.col("block") - 1)).alias("block")
-    return steps.where(F.col("block") > 0).select("jurisdiction", served, "position", "names").toDF(*_BLOCK, "at", "names")
 
 
 def _count_in_block(block: pd.DataFrame, after: pd.DataFrame) -> pd.DataFrame:
     block, after = block.sort_values("place", ascending=False), after.sort_values("at")
-    up_to = np.concatenate([[0], after["names"].cumsum()]).astype(np.int64)
-    beyond = up_to[after["at"].searchsorted(block["high"], "right")] - up_to[after["at"].searchsorted(block["low"])]
-    seen: list[int] = []
-    within = []
+    names_below = np.concatenate([[0], after["names"].cumsum()]).astype(np.int64)
+    first, past_last = after["at"].searchsorted(block["low"], "left"), after["at"].searchsorted(block["high"], "right")
+    in_later_blocks = names_below[past_last] - names_below[first]
+
+    later_positions: list[int] = []
+    in_this_block = []
     for position, low, high in block[["position", "low", "high"]].itertuples(index=False):
-        within.append(bisect_right(seen, high) - bisect_left(seen, low))
-        insort(seen, position)
+        in_this_block.append(bisect_right(later_positions, high) - bisect_left(later_positions, low))
+        insort(later_positions, position)
+
     # A negative position has its band's ends reversed, and nothing in between.
-    return block[["jurisdiction", "clean_name", "position"]].assign(candidates=np.maximum(beyond + within, 0))
+    candidates = np.maximum(in_later_blocks + in_this_block, 0)
+    return block[["jurisdiction", "clean_name", "position"]].assign(candidates=candidates)

@@ -17,7 +17,7 @@ Order = Sequence[Column | str]
 
 
 def spread_in_order(df: DataFrame, order: Order, tasks: int | None = None) -> DataFrame:
-    """Partition by ranges of ``order``. Tied rows stay apart by their input partition, so a common value spans tasks."""
+    """Partition by ranges of ``order``. Ties stay apart by their input partition, so a common value spans tasks."""
     ranges = [*order, "_origin"] if tasks is None else [tasks, *order, "_origin"]
     return df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*ranges).drop("_origin")
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from docketlake.functions.dates import in_years
 from docketlake.functions.numbers import percent, thousandths
 from docketlake.operators.evictions import REPRESENTATION_CLASSES, Years, has_writ
-from docketlake.operators.relations import join_with_nulls
 from docketlake.operators.ordering import exact_median
+from docketlake.operators.relations import join_with_nulls
 
 TOTAL = "Total"
 JUDGMENT_YEARS = Years(2016, 2022)
@@ -57,7 +57,8 @@ def representation_headline(closed: DataFrame) -> DataFrame:
     }
     measures = [F.sum("weight").alias("closed_cases")]
     for name, test in groups.items():
-        measures += [_cases(test).alias(f"{name}_cases"), percent(_cases(test), F.sum("weight")).alias(f"{name}_percent")]
+        measures.append(_cases(test).alias(f"{name}_cases"))
+        measures.append(percent(_cases(test), F.sum("weight")).alias(f"{name}_percent"))
     return closed.groupBy("county").agg(*measures)
 
 
@@ -70,10 +71,12 @@ def representation_shares(closed: DataFrame) -> DataFrame:
 
 def representation_shares_wide(closed: DataFrame) -> DataFrame:
     """``representation_shares`` transposed: per county a ``cases`` and a ``percent`` row, with a column per class."""
-    cells = representation_shares(closed).unpivot(["county", "representation"], ["cases", "percent"], "measure", "value")
+    shares = representation_shares(closed)
+    cells = shares.unpivot(["county", "representation"], ["cases", "percent"], "measure", "value")
     classes = list(REPRESENTATION_CLASSES.values())
     wide = cells.groupBy("county", "measure").pivot("representation", [*classes, None]).sum("value").fillna(0)
-    return wide.toDF("county", "measure", *(name.lower().replace(" ", "_") for name in classes), "representation_unknown")
+    names = [label.lower().replace(" ", "_") for label in classes]
+    return wide.toDF("county", "measure", *names, "representation_unknown")
 
 
 def yearly_representation(closed: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ from docketlake.functions.names import ABBREVIATIONS, STOPWORDS, clean_name
 from docketlake.functions.similarity import EDIT, GESTALT
 from docketlake.functions.text import recode
 from docketlake.operators.graphs import claim_in_order, connected_components
-from docketlake.operators.relations import lookup_table, union_all
 from docketlake.operators.limits import LIMITS, GroupSizes, Limits, measure_groups
 from docketlake.operators.ordering import number_rows
+from docketlake.operators.relations import lookup_table, union_all
 from docketlake.operators.similar_names import ORDER, similar_names, similar_names_between
 from docketlake.workspace import checkpoint
 
@@ -27,7 +27,12 @@ JURISDICTION = ("jurisdiction",)
 NAME = ("jurisdiction", "clean_name")
 
 # The attributes of a party row, and the lists in which a resolved party gathers them.
-ATTRIBUTE_LISTS = {"party_type": "party_types", "party_address": "addresses", "case_type": "case_types", "year": "years"}
+ATTRIBUTE_LISTS = {
+    "party_type": "party_types",
+    "party_address": "addresses",
+    "case_type": "case_types",
+    "year": "years",
+}
 
 
 @dataclass(frozen=True)
@@ -92,7 +97,8 @@ def assign_leaders(
     claims, leaders = [], []
     for wave, sizes in _waves(names.select(*keys, "clean_name", ORDER), keys, limits):
         if leaders:
-            claims.append(checkpoint(_earliest(similar_names_between(union_all(leaders), wave, keys, scorer, limits), keys)))
+            matches = similar_names_between(checkpoint(union_all(leaders)), wave, keys, scorer, limits)
+            claims.append(checkpoint(_earliest(matches, keys)))
             wave = checkpoint(_unclaimed(wave, claims[-1], keys))
         links = similar_names(wave, keys, scorer, limits, sizes).drop("matched", "total_length")
         claims.append(checkpoint(_as_claims(claim_in_order(links, keys, limits.local_links), keys)))
@@ -134,7 +140,9 @@ def resolution_stats(assigned: DataFrame, keys: Sequence[str] = JURISDICTION) ->
     )
 
 
-def compare_settings(rows: DataFrame, settings: Mapping[str, NameRules] = SETTINGS, limits: Limits = LIMITS) -> DataFrame:
+def compare_settings(
+    rows: DataFrame, settings: Mapping[str, NameRules] = SETTINGS, limits: Limits = LIMITS
+) -> DataFrame:
     """``resolution_stats`` under each of ``settings``. The setting is one more group key, so all share one run."""
     keys = ("setting", *JURISDICTION)
     spellings = [

@@ -93,8 +93,11 @@ def standardize_sources(parsed: DataFrame, layouts: Layouts = LAYOUTS) -> DataFr
     """Give parsed fields their types and standard values. ``invalid_fields`` names those that were lost."""
 
     def as_date(field: str) -> Column:
-        formats = {name: layout.date_format for name, layout in layouts.items()}
-        return F.coalesce(*(F.when(F.col("source") == name, parse_date(F.col(field), formats[name])) for name in formats))
+        readings = [
+            F.when(F.col("source") == name, parse_date(F.col(field), layout.date_format))
+            for name, layout in layouts.items()
+        ]
+        return F.coalesce(*readings)
 
     typed = {
         "date_filed": as_date("date_filed"),

@@ -56,7 +56,8 @@ def daily_series(aligned: DataFrame) -> DataFrame:
 
 def monthly_rates(aligned: DataFrame, households: DataFrame, per: int = 10_000) -> DataFrame:
     """Monthly filings per ``per`` renter households. The baseline divides by the prior years' mean households."""
-    months = aligned.groupBy(*_YEAR, F.last_day("calendar_date").alias("month_end")).agg(F.sum("filings").alias("filings"))
+    month_end = F.last_day("calendar_date").alias("month_end")
+    months = aligned.groupBy(*_YEAR, month_end).agg(F.sum("filings").alias("filings"))
     sized = months.join(households, [*COUNTY, "year"], "left")
     series = prior_year_baseline(sized, ["month_end"], ["filings", "renter_households"])
     rate = F.try_divide(F.col("filings") * per, F.col("renter_households"))
@@ -73,7 +74,9 @@ def slice_dates(aligned: DataFrame, first: date, last: date) -> DataFrame:
 def weekly_counts(window: DataFrame, first: date) -> DataFrame:
     """Filings per series in seven-day weeks that start on ``first``; ``days`` shows a short last week."""
     week_start = F.date_sub("calendar_date", F.datediff("calendar_date", F.lit(first)) % 7).alias("week_start")
-    weeks = window.groupBy(*_YEAR, week_start).agg(F.count("*").cast("int").alias("days"), F.sum("filings").alias("filings"))
+    weeks = window.groupBy(*_YEAR, week_start).agg(
+        F.count("*").cast("int").alias("days"), F.sum("filings").alias("filings")
+    )
     return prior_year_baseline(weeks, ["week_start", "days"], ["filings"])
 
 

@@ -57,7 +57,8 @@ def geocode_request_batches(
 def geocode_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per jurisdiction, how well addresses were parsed and how often each kind was then located."""
     tallies, gazetteer, answers = read_tables(spark, data_dir, "party_counts", "gazetteer", "geocodes")
-    parsed = addresses.structure_addresses(tallies, gazetteer).withColumn("parse_status", addresses.parse_status(gazetteer))
+    structured = addresses.structure_addresses(tallies, gazetteer)
+    parsed = structured.withColumn("parse_status", addresses.parse_status(gazetteer))
     return geocodes.match_rates(geocodes.attach_geocodes(parsed, answers))
 
 

@@ -5,31 +5,27 @@ A delivery is first staged for a person to check, and joins the recipient's hist
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
-from datetime import UTC, date, datetime, time
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.functions.dates import utc_date
-from docketlake.functions.paths import file_name
 from docketlake.operators import deliveries
 from docketlake.operators.csv_files import under
 from docketlake.operators.deliveries import DELIVERED, KEY, SORT_COLUMNS
-from docketlake.operators.relations import union_all
 from docketlake.operators.ordering import number_rows
+from docketlake.operators.relations import union_all
 from docketlake.sources.catalog import find_tables, scan_table
 from docketlake.sources.csv import scan_csv
 from docketlake.sources.output import Output
-from docketlake.sources.state import Versions
-from docketlake.sources.tables import SCHEMAS, read_table
+from docketlake.sources.recipients import Recipient
+from docketlake.sources.tables import read_table, read_tables
 from docketlake.streaming.deliveries import RecurringDelivery
-from docketlake.streaming.runner import backfill
-from docketlake.workspace import measured_checkpoint, run_together
-
-logger = logging.getLogger(__name__)
+from docketlake.streaming.runner import INSTALLMENTS, backfill
+from docketlake.workspace import run_together
 
 RUN_DATE = date(2023, 7, 3)
 
@@ -54,12 +50,11 @@ def weekly_delivery(
 
     Deliveries released into the same ``output_dir`` count as sent, and the history itself is left unchanged.
     """
-    output = Output.of(spark, "deliveries", output_dir)
-    staged = run_together(spark, [partial(_stage, output, data_dir, run_date, *request) for request in requests.items()])
-    return union_all(
-        rows.select(F.lit(recipient).alias("recipient"), *OUTREACH_COLUMNS, "judgment")
-        for recipient, rows in zip(requests, staged)
-    )
+
+    def stage(recipient: Recipient, requested: DataFrame) -> DataFrame:
+        return recipient.stage_delivery(requested, run_date).select(*OUTREACH_COLUMNS, "judgment")
+
+    return _for_each_request(spark, data_dir, requests, output_dir, stage)
 
 
 def release_delivery(
@@ -75,34 +70,35 @@ def release_delivery(
 
     Pass ``stage_first=False`` to release exactly the files that ``weekly_delivery`` staged and a person checked.
     """
-    output = Output.of(spark, "deliveries", output_dir)
 
-    def release(recipient: str, table: str) -> DataFrame:
-        history, number = _stored_history(output, recipient), _release_number(run_date)
-        if number not in history.numbers():
+    def release(recipient: Recipient, requested: DataFrame) -> DataFrame:
+        if not recipient.is_released(run_date):
             if stage_first:
-                _stage(output, data_dir, run_date, recipient, table)
-            history.write_once(0, under(read_table(spark, data_dir, "lake_files"), f"{DELIVERED}/{recipient}"))
-            history.write_once(number, _staged_files(output, recipient, run_date))
-        others = history.read([other for other in history.numbers() if other != number])
-        return union_all(
-            _records_of(files, recipient).withColumn("released", F.lit(released))
-            for files, released in ((others, False), (history.read([number]), True))
-        )
-
-    records = union_all(run_together(spark, [partial(release, *request) for request in requests.items()]))
+                recipient.stage_delivery(requested, run_date)
+            recipient.release(run_date)
+        return recipient.history()
+
+    records = _for_each_request(spark, data_dir, requests, output_dir, release)
     return records.groupBy("recipient", KEY).agg(
-        utc_date(F.min("modified_at")).alias("first_delivered_on"), F.count_if("released").alias("released_rows")
+        F.least(utc_date(F.min("modified_at")), F.min("released_on")).alias("first_delivered_on"),
+        F.count_if(F.col("released_on") == F.lit(run_date)).alias("released_rows"),
     )
 
 
 def deliver_once_stream(
-    spark: SparkSession, data_dir: str, *, recipient: str = "aid_north", installments: int = 2, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    recipient: str = "aid_north",
+    installments: int = INSTALLMENTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the weekly eviction loads to a recipient, never repeating a key, and return all that was sent."""
     output = Output.of(spark, "deliver_once_stream", output_dir) / f"to-{recipient}"
-    loads = read_table(spark, data_dir, "evictions").select(*OUTREACH_COLUMNS, "loaded_on")
-    delivery = RecurringDelivery(output, loads.schema, _records_of(read_table(spark, data_dir, "lake_files"), recipient))
+    evictions, lake = read_tables(spark, data_dir, "evictions", "lake_files")
+    loads = evictions.select(*OUTREACH_COLUMNS, "loaded_on")
+    earlier = deliveries.history_files(under(lake, f"{DELIVERED}/{recipient}"))
+    delivery = RecurringDelivery(output, loads.schema, deliveries.delivered_records(earlier))
     backfill(loads, "loaded_on", output, delivery.start, installments)
     return delivery.sent()
 
@@ -112,8 +108,9 @@ def delivered_keys(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
     Files without a key column are listed in the output.
     """
+    output = Output.of(spark, "delivered_keys", output_dir)
     history = deliveries.history_files(read_table(spark, data_dir, "lake_files"))
-    Output.of(spark, "delivered_keys", output_dir).export_csv(deliveries.files_without_key(history), "files_without_key")
+    output.export_csv(deliveries.files_without_key(history), "files_without_key")
     return deliveries.delivered_keys(history)
 
 
@@ -134,12 +131,14 @@ def extract_request_tables(
     tables = {name: scan_table(spark, name) for name in find_tables(spark, prefix, allowed)}
     if not tables:
         raise LookupError(f"None of the tables {list(allowed)} exists with the prefix {prefix!r}.")
-
     output = Output.of(spark, "extract_request_tables", output_dir)
-    exports = [partial(output.export_csv, deliveries.lay_out_delivery(table), name) for name, table in tables.items()]
-    lines = union_all(table.select(F.lit(name).alias("table_name"), *SORT_COLUMNS) for name, table in tables.items())
-    numbering = partial(number_rows, lines, ["table_name"], deliveries.delivery_order(), "line_no")
-    index, *_ = run_together(spark, [numbering, *exports])
+
+    def export(name: str) -> DataFrame:
+        output.export_csv(deliveries.lay_out_delivery(tables[name]), name)
+        lines = tables[name].select(F.lit(name).alias("table_name"), *SORT_COLUMNS)
+        return number_rows(lines, ["table_name"], deliveries.delivery_order(), "line_no")
+
+    index = union_all(run_together(spark, [partial(export, name) for name in tables]))
     return index.select("table_name", "line_no", *SORT_COLUMNS)
 
 
@@ -152,49 +151,18 @@ def export_parties_csv(
     return scan_csv(spark, folder, parties.schema)
 
 
-def _stage(output: Output, data_dir: str, run_date: date, recipient: str, table: str) -> DataFrame:
-    """Write one recipient's delivery and the reports that go with it, and return the delivered rows."""
-    spark, folder = output.spark, _staging_folder(output, recipient, run_date)
-    stored = _stored_history(output, recipient)
-    released = stored.read([number for number in stored.numbers() if number != _release_number(run_date)])
-    history = deliveries.history_files(read_table(spark, data_dir, "lake_files").unionByName(released), [recipient])
-
-    requested = read_table(spark, data_dir, table)
-    unsent = deliveries.exclude_delivered(requested, deliveries.delivered_records(history).select(KEY).distinct())
-
-    def write_delivery() -> DataFrame:
-        rows, counted = measured_checkpoint(unsent, rows=F.count("*"))
-        folder.export_csv(deliveries.lay_out_delivery(rows), "delivery")
-        logger.info("Staged %d rows of %s for %s", counted["rows"], table, recipient)
-        counts = requested.agg(F.count("*").alias("rows_before"), F.lit(counted["rows"]).alias("rows_after"))
-        folder.export_csv(counts, "row_counts")
-        return rows
-
-    report = partial(folder.export_csv, deliveries.files_without_key(history), "files_without_key")
-    return run_together(spark, [write_delivery, report])[0]
-
-
-def _staging_folder(output: Output, recipient: str, run_date: date) -> Output:
-    return output / f"to-{recipient}" / "staging" / run_date.isoformat()
-
-
-def _stored_history(output: Output, recipient: str) -> Versions:
-    """Delivery files as objects: those from before the first release as version 0, then a version per release."""
-    return Versions(output / f"to-{recipient}" / "history", SCHEMAS["lake_files"])
-
-
-def _release_number(run_date: date) -> int:
-    return int(run_date.strftime("%Y%m%d"))
-
-
-def _staged_files(output: Output, recipient: str, run_date: date) -> DataFrame:
-    files = output.spark.read.format("binaryFile").load(_staging_folder(output, recipient, run_date).path("delivery"))
-    return files.select(
-        F.concat(F.lit(f"{DELIVERED}/{recipient}/{run_date}/"), file_name(F.col("path"))).alias("path"),
-        F.lit(datetime.combine(run_date, time(), UTC)).alias("modified_at"),
-        "content",
-    )
+def _for_each_request(
+    spark: SparkSession,
+    data_dir: str,
+    requests: Mapping[str, str],
+    output_dir: str | None,
+    serve: Callable[[Recipient, DataFrame], DataFrame],
+) -> DataFrame:
+    """Serve all recipients side by side, and gather the results under a ``recipient`` column."""
+    output = Output.of(spark, "deliveries", output_dir)
 
+    def serve_one(name: str) -> DataFrame:
+        requested, lake = read_tables(spark, data_dir, requests[name], "lake_files")
+        return serve(Recipient(name, lake, output), requested).select(F.lit(name).alias("recipient"), "*")
 
-def _records_of(objects: DataFrame, recipient: str) -> DataFrame:
-    return deliveries.delivered_records(deliveries.history_files(objects, [recipient]))
+    return union_all(run_together(spark, [partial(serve_one, name) for name in requests]))

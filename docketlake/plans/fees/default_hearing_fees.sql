@@ -6,6 +6,8 @@ WITH texts AS (
     WHERE hearing_information[-1].result = 'Default Judgment'
 )
 SELECT scrape_id, case_key, hearings,
-       IF(fee SIMILAR TO '[-+.0-9eE]+' AND isfinite(TRY_CAST(fee AS DOUBLE)), TRY_CAST(fee AS DOUBLE), NULL) AS attorney_fees,
-       IF(cost SIMILAR TO '[-+.0-9eE]+' AND isfinite(TRY_CAST(cost AS DOUBLE)), TRY_CAST(cost AS DOUBLE), NULL) AS costs
+       IF(fee SIMILAR TO '[-+.0-9eE]+' AND isfinite(TRY_CAST(fee AS DOUBLE)), TRY_CAST(fee AS DOUBLE), NULL)
+           AS attorney_fees,
+       IF(cost SIMILAR TO '[-+.0-9eE]+' AND isfinite(TRY_CAST(cost AS DOUBLE)), TRY_CAST(cost AS DOUBLE), NULL)
+           AS costs
 FROM texts

@@ -16,7 +16,7 @@ from docketlake.operators.filings import COUNTY, PROFILES, Profiles
 from docketlake.sources.output import Output
 from docketlake.sources.tables import read_table, read_tables
 from docketlake.streaming.filings import DailyFilingCounts
-from docketlake.streaming.runner import backfill
+from docketlake.streaming.runner import INSTALLMENTS, backfill
 from docketlake.workspace import checkpoint, run_together
 
 WINDOW_START = date(2020, 2, 22)
@@ -59,7 +59,12 @@ def daily_filing_counts(
 
 
 def daily_filings_stream(
-    spark: SparkSession, data_dir: str, *, profiles: Profiles = PROFILES, installments: int = 2, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    profiles: Profiles = PROFILES,
+    installments: int = INSTALLMENTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the filings in order of posting into daily eviction counts per county, and return the stored counts."""
     output = Output.of(spark, "daily_filings_stream", output_dir)
@@ -91,11 +96,12 @@ def monthly_filing_rates(
     profiles: Profiles = PROFILES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Each county's monthly eviction filings per 10,000 renter households, for every year and the earlier years' average."""
-    output, tally = Output.of(spark, "monthly_filing_rates", output_dir), _tally(spark, data_dir, profiles)
+    """Each county's monthly eviction filings per 10,000 renter households, by year and for the earlier years' mean."""
+    output = Output.of(spark, "monthly_filing_rates", output_dir)
+    tally = _tally(spark, data_dir, profiles)
     aligned = timeseries.align_years(tally, cutoff, include_dec31)
     rates = checkpoint(timeseries.monthly_rates(aligned, read_table(spark, data_dir, "households")))
-    run_together(spark, [lambda: _chart(output, "monthly", rates, "month_end", "rate"), lambda: _report(output, tally)])
+    _write_chart(output, "monthly", timeseries.series_as_columns(rates, "month_end", "rate"), tally)
     return rates
 
 
@@ -108,16 +114,12 @@ def cumulative_filings(
     profiles: Profiles = PROFILES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Each county's running total of eviction filings through the year, for every year and the earlier years' average."""
-    output, tally = Output.of(spark, "cumulative_filings", output_dir), _tally(spark, data_dir, profiles)
+    """Each county's running total of eviction filings through the year, by year and for the earlier years' mean."""
+    output = Output.of(spark, "cumulative_filings", output_dir)
+    tally = _tally(spark, data_dir, profiles)
     totals = checkpoint(timeseries.cumulative_counts(timeseries.align_years(tally, cutoff, include_dec31)))
-    run_together(
-        spark,
-        [
-            lambda: _chart(output, "cumulative", totals, "calendar_date", "cumulative", prefix="cumulative_"),
-            lambda: _report(output, tally),
-        ],
-    )
+    chart = timeseries.series_as_columns(totals, "calendar_date", "cumulative", prefix="cumulative_")
+    _write_chart(output, "cumulative", chart, tally)
     return totals
 
 
@@ -132,10 +134,11 @@ def weekly_filing_counts(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Each county's weekly eviction filings in a window, beside the same weeks of other years. Also writes the days."""
-    output, tally = Output.of(spark, "weekly_filing_counts", output_dir), _tally(spark, data_dir, profiles)
+    output = Output.of(spark, "weekly_filing_counts", output_dir)
+    tally = _tally(spark, data_dir, profiles)
     window = checkpoint(_window(tally, first_date, last_date, cutoff))
     days = timeseries.daily_series(window)
-    run_together(spark, [lambda: _chart(output, "daily", days, "calendar_date", "filings"), lambda: _report(output, tally)])
+    _write_chart(output, "daily", timeseries.series_as_columns(days, "calendar_date", "filings"), tally)
     return timeseries.weekly_counts(window, first_date)
 
 
@@ -194,10 +197,13 @@ def _window(tally: DataFrame, first_date: date, last_date: date, cutoff: date |
     return timeseries.slice_dates(timeseries.align_years(tally, cutoff, include_dec31=True), first_date, last_date)
 
 
-def _report(output: Output, tally: DataFrame) -> None:
-    output.export_csv(filings.uncounted_rows(tally), "uncounted_rows")
-
-
-def _chart(output: Output, name: str, series: DataFrame, period: str, measure: str, prefix: str = "") -> None:
-    wide = timeseries.series_as_columns(series, period, measure, prefix)
-    output.export_csv(wide, name, order=[period], folder_per=COUNTY, small_folders=True)
+def _write_chart(output: Output, name: str, chart: DataFrame, tally: DataFrame) -> None:
+    """Write a chart table as one file per county, and beside it the rows that it leaves uncounted."""
+    period = chart.columns[len(COUNTY)]
+    run_together(
+        output.spark,
+        [
+            lambda: output.export_csv(chart, name, order=[period], folder_per=COUNTY, small_folders=True),
+            lambda: output.export_csv(filings.uncounted_rows(tally), "uncounted_rows"),
+        ],
+    )

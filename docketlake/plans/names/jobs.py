@@ -21,7 +21,8 @@ from docketlake.sources.tables import read_table
 from docketlake.workspace import checkpoint, run_together
 
 _LOAD_SCHEMA = """
-    jurisdiction string, clean_name string, first_load int, first_row_id bigint, party_count bigint, leader_name string"""
+    jurisdiction string, clean_name string, first_load int, first_row_id bigint, party_count bigint,
+    leader_name string"""
 
 
 def resolve_parties(

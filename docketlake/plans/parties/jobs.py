@@ -53,7 +53,7 @@ def learn_party_labels(
 
 
 def build_party_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Tally cases per spelling, role, address, case type and year, as name resolution needs, in a CSV export per county."""
+    """Tally cases per spelling, role, address, case type and year for name resolution, with an export per county."""
     tallies = filers.build_party_counts(*read_tables(spark, data_dir, "parties", "court_cases"))
     output = Output.of(spark, "build_party_counts", output_dir)
     busiest_first = [F.desc("party_count"), "party_name"]

@@ -18,17 +18,21 @@ WITH figures AS (
     FROM writ_time_by_year
     UNION ALL
     SELECT county, 'yearly', year_disposed,
-           unnest(['dispositions', 'landlords_represented', 'tenants_represented', 'landlord_rep_rate', 'tenant_rep_rate']),
+           unnest(['dispositions', 'landlords_represented', 'tenants_represented', 'landlord_rep_rate',
+               'tenant_rep_rate']),
            unnest([dispositions, landlords_represented, tenants_represented, landlord_rep_rate, tenant_rep_rate])
     FROM yearly_representation
 ), shown AS (
-    SELECT *, IF(measure = 'mean_days' OR (measure = 'median_days' AND label = 'Total'), round_even(figure, 0), figure) AS n
+    SELECT *,
+           IF(measure = 'mean_days' OR (measure = 'median_days' AND label = 'Total'), round_even(figure, 0), figure)
+               AS n
     FROM figures
 )
 SELECT county, section, coalesce(label, 'NA') AS row_label, measure,
        coalesce(
            IF(n = floor(n), n::BIGINT::VARCHAR, n::VARCHAR)
-               || CASE WHEN measure LIKE '%days' THEN ' days' WHEN measure SIMILAR TO 'percent|.*rate' THEN '%' ELSE '' END,
+               || IF(measure LIKE '%days', ' days', '')
+               || IF(measure SIMILAR TO 'percent|.*rate', '%', ''),
            'n/a'
        ) AS cell
 FROM shown

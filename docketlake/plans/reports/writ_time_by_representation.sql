@@ -5,6 +5,7 @@ FROM (
     UNION ALL
     SELECT county, 'Total', writ_days FROM closed_evictions
     UNION ALL
-    SELECT DISTINCT county, unnest((SELECT list(representation) FROM representation_classes)), NULL FROM closed_evictions
+    SELECT DISTINCT county, unnest((SELECT list(representation) FROM representation_classes)), NULL
+    FROM closed_evictions
 )
 GROUP BY ALL

@@ -11,12 +11,12 @@ from docketlake.operators.scrapes import LAYOUTS, Layouts
 from docketlake.sources.output import Output
 from docketlake.sources.state import Versions
 from docketlake.sources.tables import read_table
-from docketlake.streaming.runner import backfill
+from docketlake.streaming.runner import INSTALLMENTS, backfill
 from docketlake.streaming.scrapes import CaseUpserts, RawLanding
 
 
 def land_scrapes_stream(
-    spark: SparkSession, data_dir: str, *, installments: int = 2, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, installments: int = INSTALLMENTS, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the records into a raw table per source, each exactly once, and count what landed per source and day."""
     output = Output.of(spark, "land_scrapes_stream", output_dir)
@@ -57,7 +57,12 @@ def build_standard_cases(
 
 
 def upsert_cases_stream(
-    spark: SparkSession, data_dir: str, *, layouts: Layouts = LAYOUTS, installments: int = 2, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    layouts: Layouts = LAYOUTS,
+    installments: int = INSTALLMENTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the records into a case table that ends up as ``build_standard_cases`` would build it."""
     output = Output.of(spark, "upsert_cases_stream", output_dir)

@@ -6,6 +6,7 @@ The jobs read the store from the table ``lake_files``. Those that take ``lake_ro
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,12 @@ from docketlake.operators.csv_files import (
     scrub_cells,
     under,
 )
-from docketlake.operators.relations import union_all
+from docketlake.operators.relations import lookup_table
 from docketlake.sources.objects import read_objects
 from docketlake.sources.output import Output
-from docketlake.sources.production import ProductionStore, planned_tables
+from docketlake.sources.production import ProductionStore
 from docketlake.sources.tables import read_table
-from docketlake.streaming.runner import backfill
+from docketlake.streaming.runner import INSTALLMENTS, backfill
 from docketlake.streaming.uploads import UploadGate
 from docketlake.workspace import checkpoint, run_together
 
@@ -63,18 +64,28 @@ def ingest_uploads(
     accepted = verdicts.where(F.col("verdict") == headers.ACCEPTED)
     promoted = headers.as_promoted(accepted)
     store = ProductionStore(spark, lake_root or output.path("lake"), database)
-    steps = [lambda: output.store(headers.plan_tables(promoted), "tables"), lambda: store.promote_files(uploads, accepted)]
-    if lake_root is None:
-        neighbours = existing.join(promoted.select("folder"), "folder", "left_semi")
+
+    def copy_neighbours() -> None:
+        neighbours = existing.join(promoted.select("folder").distinct(), "folder", "left_semi")
         staying = neighbours.select("path").join(promoted.select("path"), "path", "left_anti")
-        steps.append(lambda: store.copy_in(production.join(output.store(staying, "copied"), "path", "left_semi")))
-    plan, *_ = run_together(spark, steps)
+        store.copy_in(production.join(lookup_table(staying), "path", "left_semi"))
+
+    steps = [
+        partial(output.store, headers.plan_tables(promoted), "tables"),
+        partial(store.promote_files, uploads, accepted),
+    ]
+    plan, *_ = run_together(spark, steps if lake_root else [*steps, copy_neighbours])
     store.register(plan)
     return verdicts.select(*_VERDICT_COLUMNS)
 
 
 def ingest_uploads_stream(
-    spark: SparkSession, data_dir: str, *, database: str = "default", installments: int = 2, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str = "default",
+    installments: int = INSTALLMENTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the staged objects through ``UploadGate`` in order of arrival, and return the same verdicts as a batch."""
     output = Output.of(spark, "ingest_uploads_stream", output_dir)
@@ -108,9 +119,9 @@ def audit_lake(
 def check_upload_headers(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Dry-run all four header checks on every staged CSV file, so that an uploader sees each problem at once."""
     files = _headers_of(_uploads(spark, data_dir, lake_root))
-    staged, existing = under(files, STAGING), under(files, PRODUCTION)
-    checked = headers.check_incoming_headers(staged, headers.folder_standards(staged), headers.folder_standards(existing))
-    return checked.select("path", *headers.CHECKS)
+    staged = under(files, STAGING)
+    staging, production = headers.folder_standards(staged), headers.folder_standards(under(files, PRODUCTION))
+    return headers.check_incoming_headers(staged, staging, production).select("path", *headers.CHECKS)
 
 
 def canonical_headers(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
@@ -135,9 +146,11 @@ def load_mixed_encoding(
 def scrub_uploads(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Every staged record as it would reach a table: no line breaks, no leaked index, no spaces in column names."""
     records = read_records(open_csv_files(under(_lake(spark, data_dir, lake_root), STAGING)))
-    header = F.col("header")
     return records.select(
-        "path", "record_no", sanitize_columns(header).alias("column_names"), scrub_cells(F.col("cells"), header).alias("cells")
+        "path",
+        "record_no",
+        sanitize_columns(F.col("header")).alias("column_names"),
+        scrub_cells(F.col("cells"), F.col("header")).alias("cells"),
     )
 
 
@@ -164,17 +177,10 @@ def register_csv_tables(
     output = Output.of(spark, "register_csv_tables", output_dir)
     production = under(_lake(spark, data_dir), PRODUCTION)
     store = ProductionStore(spark, output.path("lake"), database)
-    plan, _ = run_together(
-        spark,
-        [lambda: output.store(headers.plan_tables(_headers_of(production)), "tables"), lambda: store.copy_in(production)],
-    )
+    planned = headers.plan_tables(_headers_of(production))
+    plan, _ = run_together(spark, [partial(output.store, planned, "tables"), partial(store.copy_in, production)])
     store.register(plan)
-
-    counts = [_count_rows(plan.select("table_name", F.col("folder").alias("first")).limit(0))]
-    for tables in planned_tables(plan):
-        counts.append(checkpoint(_count_rows(union_all(_first_column(store, table.table_name) for table in tables))))
-    registered = plan.where(F.isnull("skipped")).drop("skipped")
-    return registered.join(union_all(counts), "table_name", "left").fillna(0)
+    return store.count_rows(plan)
 
 
 def _lake(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -187,13 +193,3 @@ def _uploads(spark: SparkSession, data_dir: str, lake_root: str | None) -> DataF
 
 def _headers_of(objects: DataFrame) -> DataFrame:
     return checkpoint(open_csv_files(objects).drop("text", "encoding"))
-
-
-def _first_column(store: ProductionStore, name: str) -> DataFrame:
-    table = store.table(name)
-    by_position = table.toDF("first", *(f"_{index}" for index in range(1, len(table.columns))))
-    return by_position.select(F.lit(name).alias("table_name"), "first")
-
-
-def _count_rows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("table_name").agg(F.count("*").alias("row_count"), F.countDistinct("first").alias("first_column_values"))

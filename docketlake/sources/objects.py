@@ -69,11 +69,16 @@ def stream_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
     This is Spark's file source: it passes over empty and hidden files, and sees each path only once.
     """
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
-    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(f"{root}/{folder}")
-    base = posixpath.normpath(posixpath.join(_open_store(root)[1], folder))
-    below = F.substr("path", F.instr("path", base) + len(base))
-    return files.select(F.concat(F.lit(folder), below).alias("path"), F.col("modificationTime").alias("modified_at"), "content")
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+        .load(f"{root}/{folder}")
+    )
+    _, base = _open_store(root)
+    watched = posixpath.join(base, folder)
+    path = F.concat(F.lit(folder), F.substr("path", F.instr("path", watched) + len(watched)))
+    return files.select(path.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
 
 
 def write_objects(objects: DataFrame, root: str) -> None:

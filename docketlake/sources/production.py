@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from docketlake.operators.csv_files import open_csv_files, scrub_files, transcode_files
 from docketlake.operators.headers import production_twin
+from docketlake.operators.relations import lookup_table, union_all
 from docketlake.sources.catalog import register_csv_table, scan_table
 from docketlake.sources.objects import stored_path, write_objects
-from docketlake.workspace import run_together
+from docketlake.workspace import checkpoint, run_together
 
 _TABLES_AT_A_TIME = 200
 
@@ -28,29 +29,47 @@ class ProductionStore:
     database: str = "default"
 
     def copy_in(self, existing: DataFrame) -> None:
-        """Write production objects held elsewhere to the store, all in UTF-8 and one dialect."""
+        """Write production objects held elsewhere to the store, all in UTF-8."""
         write_objects(transcode_files(open_csv_files(existing)), self.root)
 
     def promote_files(self, uploads: DataFrame, accepted: DataFrame) -> None:
         """Write the uploads whose paths are ``accepted``, scrubbed, each over any file of the same name."""
-        chosen = uploads.join(accepted.select("path"), "path", "left_semi")
+        chosen = uploads.join(lookup_table(accepted.select("path")), "path", "left_semi")
         cleaned = scrub_files(open_csv_files(chosen))
         write_objects(cleaned.withColumn("path", production_twin(F.col("path"))), self.root)
 
     def register(self, plan: DataFrame) -> None:
         """Create or replace the tables of a ``plan_tables`` result."""
-        for tables in planned_tables(plan):
+        for tables in _in_batches(plan):
             run_together(self.spark, [partial(self._register_table, table) for table in tables])
 
-    def table(self, name: str) -> DataFrame:
-        """A registered table."""
-        return scan_table(self.spark, f"{self.database}.{name}")
+    def count_rows(self, plan: DataFrame) -> DataFrame:
+        """A registered plan's tables with their ``row_count`` and distinct ``first_column_values``, read by name."""
+        planned = _planned(plan)
+        counts = [planned.select("table_name", F.lit(0).alias("rows"), F.lit(0).alias("values"))]
+        for tables in _in_batches(plan):
+            cells = union_all(map(self._first_column, tables))
+            totals = [F.count("*").alias("rows"), F.countDistinct("cell").alias("values")]
+            counts.append(checkpoint(cells.groupBy("table_name").agg(*totals)))
+        sums = [F.sum("rows").alias("row_count"), F.sum("values").alias("first_column_values")]
+        return planned.join(union_all(counts).groupBy("table_name").agg(*sums), "table_name")
 
     def _register_table(self, table: Row) -> None:
-        folder = stored_path(self.root, table.folder)
-        register_csv_table(self.spark, f"{self.database}.{table.table_name}", folder, table.column_names)
+        register_csv_table(self.spark, self._name(table), stored_path(self.root, table.folder), table.column_names)
 
+    def _first_column(self, table: Row) -> DataFrame:
+        quoted = "`" + table.column_names[0].replace("`", "``") + "`"
+        rows = scan_table(self.spark, self._name(table))
+        return rows.select(F.lit(table.table_name).alias("table_name"), F.col(quoted).alias("cell"))
 
-def planned_tables(plan: DataFrame) -> Iterator[tuple[Row, ...]]:
+    def _name(self, table: Row) -> str:
+        return f"{self.database}.{table.table_name}"
+
+
+def _planned(plan: DataFrame) -> DataFrame:
+    return plan.where(F.isnull("skipped")).drop("skipped")
+
+
+def _in_batches(plan: DataFrame) -> Iterator[tuple[Row, ...]]:
     """The definitions of a plan's tables, a bounded batch at a time, since the catalog takes them one by one."""
-    return batched(plan.where(F.isnull("skipped")).toLocalIterator(), _TABLES_AT_A_TIME)
+    return batched(_planned(plan).toLocalIterator(), _TABLES_AT_A_TIME)

@@ -16,7 +16,7 @@ _SCHEMA = "state string, county string, filing_date date, filings bigint, last_p
 
 
 class DailyFilingCounts:
-    """Counts each eviction on the day it was filed, however late it is posted. The state is a row per county and day."""
+    """Counts each eviction on its day of filing, however late it is posted. The state is a row per county and day."""
 
     def __init__(self, output: Output, profiles: Profiles = PROFILES) -> None:
         self._output = output
@@ -27,7 +27,8 @@ class DailyFilingCounts:
         """Handle a stream of docket rows, storing the changed counts after each batch."""
         evictions = extract_filings(filings, self._profiles).where(F.isnotnull("filing_date"))
         counts = evictions.groupBy(*_DAY).agg(F.count("*").alias("filings"), F.max("posted_at").alias("last_posted_at"))
-        return start_query(counts.writeStream.outputMode("update").foreachBatch(self._table.apply), self._output, interval)
+        writer = counts.writeStream.outputMode("update").foreachBatch(self._table.apply)
+        return start_query(writer, self._output, interval)
 
     def counts(self) -> DataFrame:
         """The current counts."""

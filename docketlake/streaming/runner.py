@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from docketlake.sources.output import Output
 from docketlake.sources.state import Versions
 
+INSTALLMENTS = 2
+
 # Nothing may be dropped for lateness, so no state ever expires. RocksDB keeps it on disk instead of the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

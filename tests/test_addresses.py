@@ -17,7 +17,9 @@ def cities(data_dir):
 @pytest.fixture
 def structured(data_dir, cities):
     rows = load(data_dir, "party_counts")
-    return {row["row_id"]: model.structure(row["party_address"], cities) for row in rows if row["party_address"] is not None}
+    return {
+        row["row_id"]: model.structure(row["party_address"], cities) for row in rows if row["party_address"] is not None
+    }
 
 
 @pytest.fixture
@@ -45,7 +47,9 @@ def test_geocode_addresses(spark, data_dir, structured, latest, out):
 
     files = csv_files(out / "geocode_addresses/requests")
     assert max(map(len, files)) <= 1000
-    assert sorted(line for file in files for line in file) == sorted([str(key), *rest] for key, rest in structured.items())
+    assert sorted(line for file in files for line in file) == sorted(
+        [str(key), *rest] for key, rest in structured.items()
+    )
 
 
 def test_request_batches_hold_each_unlocated_address_once(spark, data_dir, structured, latest, out):
@@ -69,7 +73,9 @@ def test_geocode_match_rates(spark, data_dir, structured, latest, cities):
     expected = []
     for group, answers in groups.items():
         outcomes = [bool(answer["matched"]) for answer in answers if answer]
-        expected.append((*group, len(answers), len(outcomes), sum(outcomes), sum(outcomes) / len(outcomes) if outcomes else None))
+        expected.append(
+            (*group, len(answers), len(outcomes), sum(outcomes), sum(outcomes) / len(outcomes) if outcomes else None)
+        )
     assert_same_rows(jobs.geocode_match_rates(spark, data_dir), expected)
 
 

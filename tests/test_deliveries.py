@@ -1,5 +1,5 @@
 from collections import Counter
-from datetime import date, timedelta
+from datetime import timedelta
 
 import pytest
 
@@ -23,7 +23,9 @@ def evictions(data_dir):
 
 
 def assert_sorted_with_nulls_last(lines: list[dict]) -> None:
-    keys = [(not line["Date Filed"], line["Date Filed"], not line["Case Number"], line["Case Number"]) for line in lines]
+    keys = [
+        (not line["Date Filed"], line["Date Filed"], not line["Case Number"], line["Case Number"]) for line in lines
+    ]
     assert keys == sorted(keys)
 
 
@@ -61,7 +63,9 @@ def test_delivered_keys(spark, data_dir, histories):
 
 
 def test_deliver_once_stream(spark, data_dir, histories, evictions, out):
-    first_loads = {row["surrogate_key"]: row["loaded_on"] for row in sorted(evictions, key=lambda r: r["loaded_on"])[::-1]}
+    first_loads = {
+        row["surrogate_key"]: row["loaded_on"] for row in sorted(evictions, key=lambda r: r["loaded_on"])[::-1]
+    }
     expected = [
         (row["loaded_on"] + timedelta(days=7 - row["loaded_on"].weekday()), *map(row.get, OUTREACH_COLUMNS))
         for row in evictions
@@ -96,6 +100,13 @@ def test_repeats_stay_nulls_are_keys_and_only_a_release_changes_history(spark, w
     assert_same_rows(following.select("recipient", "surrogate_key"), expected[3:])
 
 
+def test_an_empty_key_is_released_as_itself(spark, write_tables, out):
+    folder = write_tables(evictions=[dict(surrogate_key="", loaded_on=RUN_DATE)])
+    options = dict(requests={"aid_north": "evictions"}, output_dir=out)
+    assert rows_of(jobs.release_delivery(spark, folder, **options)) == [("aid_north", "", RUN_DATE, 1)]
+    assert jobs.weekly_delivery(spark, folder, **options).isEmpty()
+
+
 def test_request_tables_are_sorted_across_their_files(spark, data_dir, out, many_partitions):
     jobs.extract_request_tables(spark, data_dir, output_dir=out)
     folder = out / "extract_request_tables"
@@ -114,7 +125,9 @@ def test_a_request_without_tables_is_an_error(spark, write_tables):
 
 def test_messy_text_survives_an_export_and_other_dates_are_kept(spark, write_tables, out):
     texts = ["a\rb", "a\r\nb", "\n", " x ", "   ", '"', '""', "\\", 'a\\"b', ",", "N/A", "\t", "#x", "é𝒜", "null", None]
-    rows = [dict(case_key=n, party_name=text, party_address=text, party_label_score=n / 7) for n, text in enumerate(texts)]
+    rows = [
+        dict(case_key=n, party_name=text, party_address=text, party_label_score=n / 7) for n, text in enumerate(texts)
+    ]
     folder = write_tables(parties=rows)
     for day in (RUN_DATE, NEXT_WEEK, NEXT_WEEK):
         exported = jobs.export_parties_csv(spark, folder, run_date=day, output_dir=out)

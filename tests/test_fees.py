@@ -11,12 +11,15 @@ CONTINUED = dict(result="Continued")
 
 
 def case(key: int, **changes) -> dict:
-    qualifying = dict(state="SC", clean_case_type="eviction", disposition="default judgment", date_disposed=date(2022, 12, 31))
+    qualifying = dict(
+        state="SC", clean_case_type="eviction", disposition="default judgment", date_disposed=date(2022, 12, 31)
+    )
     return dict(case_key=key, updated_at=at(), **qualifying | changes)
 
 
 def party(key: int, **changes) -> dict:
-    return dict(case_key=key, party_type="defendant", party_name="A", party_label="person", party_label_score=0.9) | changes
+    tenant = dict(party_type="defendant", party_name="A", party_label="person", party_label_score=0.9)
+    return dict(case_key=key, **tenant | changes)
 
 
 def scrape(key: int, fee: str | None = "$1,250.50", hearings=(CONTINUED, DEFAULT), number: int = 0) -> dict:
@@ -34,9 +37,14 @@ def test_each_condition_of_an_attorney_fee_case(spark, write_tables):
         party(4, party_label_score=0.89),
         party(5, party_type="Defendant"),
     ]
-    scrapes = [scrape(key) for key in (1, 1, 2, 3, 4, 5, 8, 9)] + [scrape(1, "1250.5", number=1), scrape(2, "7", number=1)]
+    scrapes = [scrape(key) for key in (1, 1, 2, 3, 4, 5, 8, 9)] + [
+        scrape(1, "1250.5", number=1),
+        scrape(2, "7", number=1),
+    ]
     scrapes += [scrape(6, fee, number=n) for n, fee in enumerate(["$0.00", "-1", "n/a", "NaN", "5d", "25%", "", None])]
-    scrapes += [scrape(7, hearings=h, number=n) for n, h in enumerate([[DEFAULT, CONTINUED], [DEFAULT, None], [], None])]
+    scrapes += [
+        scrape(7, hearings=h, number=n) for n, h in enumerate([[DEFAULT, CONTINUED], [DEFAULT, None], [], None])
+    ]
     folder = write_tables(court_cases=cases, parties=parties, raw_cases=scrapes)
 
     found = jobs.attorney_fee_cases(spark, folder).select("case_key", "attorney_fees")

@@ -9,7 +9,8 @@ from tests.support import assert_same_rows, at, csv_files, csv_rows, rows_of
 
 def filing(year: int | None, month: int | None, day: int | None, **changes) -> dict:
     text = "{case_number=7, case_sub_type=Rule to Vacate}"
-    return dict(state="SC", county="A", year=year, month=month, day=day, case_information=text, posted_at=at()) | changes
+    eviction = dict(state="SC", county="A", case_information=text, posted_at=at())
+    return dict(year=year, month=month, day=day, **eviction | changes)
 
 
 @pytest.fixture
@@ -46,7 +47,9 @@ def test_the_cumulative_chart(spark, three_years, out, options, last_line):
 
 
 def test_monthly_rates_and_the_report_of_uncounted_rows(spark, three_years, out):
-    rates = jobs.monthly_filing_rates(spark, three_years, output_dir=out).where("county = 'A' AND month_end = '2020-01-31'")
+    rates = jobs.monthly_filing_rates(spark, three_years, output_dir=out).where(
+        "county = 'A' AND month_end = '2020-01-31'"
+    )
     expected = [("2018", 2.0, 1.0), ("2019", 4.0, None), ("2020", 9.0, None), ("avg", 3.0, 1.5)]
     assert_same_rows(rates.select("series", "filings", "rate"), expected)
     assert [len(file) for file in csv_files(out / "monthly_filing_rates/monthly")] == [13, 13]
@@ -59,8 +62,12 @@ def test_monthly_rates_and_the_report_of_uncounted_rows(spark, three_years, out)
 
 def test_weeks_start_with_the_window(spark, three_years, out):
     window = dict(first_date=date(2020, 2, 22), last_date=date(2020, 3, 1))
-    weeks = jobs.weekly_filing_counts(spark, three_years, output_dir=out, **window).where("county = 'A' AND series = '2020'")
-    assert_same_rows(weeks.select("week_start", "days", "filings"), [(date(2020, 2, 22), 7, 0), (date(2020, 2, 29), 2, 1.0)])
+    weeks = jobs.weekly_filing_counts(spark, three_years, output_dir=out, **window).where(
+        "county = 'A' AND series = '2020'"
+    )
+    assert_same_rows(
+        weeks.select("week_start", "days", "filings"), [(date(2020, 2, 22), 7, 0), (date(2020, 2, 29), 2, 1.0)]
+    )
     assert len(csv_rows(out / "weekly_filing_counts/daily/by_state=SC/by_county=A")) == 9
     with pytest.raises(ValueError, match="calendar"):
         jobs.daily_filing_window(spark, three_years, first_date=date(2019, 1, 1))
@@ -76,7 +83,13 @@ def test_markers_courts_identifiers_and_dates(spark, write_tables):
         filing(1, 1, 1, case_information="Rule to Vacate case_number= 5}"),
     ]
     folder = write_tables(filings=filings)
-    expected = [("JP13-1", date(2020, 1, 1)), ("JP9-1", date(2020, 1, 1)), (None, None), ("", None), (" 5}", date(1, 1, 1))]
+    expected = [
+        ("JP13-1", date(2020, 1, 1)),
+        ("JP9-1", date(2020, 1, 1)),
+        (None, None),
+        ("", None),
+        (" 5}", date(1, 1, 1)),
+    ]
     assert_same_rows(jobs.extract_filings(spark, folder).select("case_id", "filing_date"), expected)
 
     profiles = {"DE": DocketProfile("case_description", marker, "id=", courts=["JP16"])}
@@ -85,13 +98,20 @@ def test_markers_courts_identifiers_and_dates(spark, write_tables):
 
 def test_junk_counts_as_nothing_and_silent_counties_get_zeros(spark, write_tables):
     added = [" 3 ", "2.0", "-1", "1e2", "1,204", "NaN", "5d", "---", "", None]
-    reports = [dict(county="A", date_range="p", added=text) for text in added] + [dict(county="a", date_range="q", added="1")]
+    reports = [dict(county="A", date_range="p", added=text) for text in added]
+    reports.append(dict(county="a", date_range="q", added="1"))
     totals = jobs.county_period_totals(spark, write_tables(court_reports=reports), counties=["A", "B"])
     assert_same_rows(totals, [("A", "p", 104.0), ("A", "q", 0), ("B", "p", 0), ("B", "q", 0)])
 
 
 def test_coverage_of_overlapping_reversed_and_malformed_periods(spark, write_tables):
-    periods = ["1/1/2020 - 1/3/2020", "01/01/2020 - 1/3/2020", "1/3/2020 - 1/9/2020", "1/9/2020 - 1/1/2020", "2/30/2020 - 3/1/2020"]
+    periods = [
+        "1/1/2020 - 1/3/2020",
+        "01/01/2020 - 1/3/2020",
+        "1/3/2020 - 1/9/2020",
+        "1/9/2020 - 1/1/2020",
+        "2/30/2020 - 3/1/2020",
+    ]
     reports = [dict(county=" a", date_range=period, added="2") for period in periods]
     cases = [dict(case_key=day, state="TX", county="A ", date_filed=date(2020, 1, day)) for day in (1, 3, 4, 5)]
     coverage = jobs.verify_scrape_coverage(spark, write_tables(court_reports=reports, court_cases=cases))

@@ -60,7 +60,9 @@ def test_no_pair_is_missed_or_repeated(names, rows, scorer, limits):
 
 
 def test_splitting_signatures_does_not_change_blocking(names):
-    assert_same_rows(similar_names_blocked(names, JURISDICTION, TINY), rows_of(similar_names_blocked(names, JURISDICTION)))
+    assert_same_rows(
+        similar_names_blocked(names, JURISDICTION, TINY), rows_of(similar_names_blocked(names, JURISDICTION))
+    )
 
 
 def test_waves_choose_the_same_leaders_as_a_scan(names, rows):

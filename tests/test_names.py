@@ -11,7 +11,9 @@ from tests.support import assert_same_rows, csv_rows, load, rows_of
 
 
 def tallies(*names: str | None, jurisdiction: str = "j", first_id: int = 1, **columns) -> list[dict]:
-    return [dict(row_id=n, jurisdiction=jurisdiction, party_name=name, **columns) for n, name in enumerate(names, first_id)]
+    return [
+        dict(row_id=n, jurisdiction=jurisdiction, party_name=name, **columns) for n, name in enumerate(names, first_id)
+    ]
 
 
 def cases_of(rows: list[dict]) -> int:
@@ -150,7 +152,8 @@ def test_an_unknown_scorer_is_refused():
         NameRules(scorer="soundex")
 
 
-def test_a_line_needs_two_lengths(spark, write_tables):
-    rows = tallies("ab", "cd", jurisdiction="one length") + tallies("a", "a\u0080  inc ", jurisdiction="flat", first_id=9)
-    fits = rows_of(jobs.fit_position_weight(spark, write_tables(party_counts=rows)))
-    assert ("one length", 2, None, None, None) in fits
+def test_a_line_needs_two_lengths_and_a_correlation_two_sums(spark, write_tables):
+    one_length = tallies("ab", "cd", jurisdiction="one length")
+    one_sum = tallies("c", "a b", jurisdiction="one sum", first_id=9)
+    fits = jobs.fit_position_weight(spark, write_tables(party_counts=one_length + one_sum))
+    assert_same_rows(fits, [("one length", 2, None, None, None), ("one sum", 2, 0, 35.0, None)])

@@ -26,7 +26,9 @@ def test_every_job_copes_with_empty_tables(spark, write_tables):
 
 def test_every_job_explains_itself_and_needs_only_the_tables():
     for job in all_jobs().values():
-        required = [name for name, option in inspect.signature(job).parameters.items() if option.default is option.empty]
+        required = [
+            name for name, option in inspect.signature(job).parameters.items() if option.default is option.empty
+        ]
         assert required == ["spark", "data_dir"]
         assert job.__doc__
 

@@ -15,7 +15,11 @@ def eviction(**changes) -> dict:
 def test_display_text_and_attachments(spark, write_tables, out):
     evictions = [eviction(days_disposition_to_writ=days) for days in (-3, None, 0, 10, 11, 30)]
     evictions += [eviction(any_plaintiff_represented=False, filing_to_judgment=days) for days in (-1, 0) * 4]
-    evictions += [eviction(any_defendant_represented=True), eviction(any_defendant_represented=None), eviction(county="B")]
+    evictions += [
+        eviction(any_defendant_represented=True),
+        eviction(any_defendant_represented=None),
+        eviction(county="B"),
+    ]
     report = jobs.representation_report(
         spark, write_tables(evictions=evictions), county="A", run_date=date(2023, 7, 3), output_dir=out
     )
@@ -44,7 +48,9 @@ def test_display_text_and_attachments(spark, write_tables, out):
 def test_a_total_amount_needs_only_one_part(spark, write_tables):
     amounts = [(5.0, 2.0), (5.0, None), (nan, 2.0), (None, nan)]
     folder = write_tables(evictions=[eviction(principal_amount=a, other_amount=b) for a, b in amounts])
-    assert_same_rows(jobs.enrich_evictions(spark, folder).select("principal_plus_other"), [(7.0,), (5.0,), (2.0,), (None,)])
+    assert_same_rows(
+        jobs.enrich_evictions(spark, folder).select("principal_plus_other"), [(7.0,), (5.0,), (2.0,), (None,)]
+    )
     assert_same_rows(jobs.judgment_amounts_by_year(spark, folder), [("A", 2020, 4, 3, 14.0, 14 / 3, 5.0)])
 
 
@@ -54,7 +60,11 @@ def test_the_full_report_agrees_with_counting_by_hand(spark, data_dir, out):
     assert len(cells) == len(report) == len(csv_rows(out))
 
     def column(section: str, table: str, measure: str) -> dict:
-        return {(key[0], key[3]): cell for key, cell in cells.items() if (key[1], key[2], key[4]) == (section, table, measure)}
+        return {
+            (key[0], key[3]): cell
+            for key, cell in cells.items()
+            if (key[1], key[2], key[4]) == (section, table, measure)
+        }
 
     def counted(rows: list[dict], label) -> dict:
         counts = Counter((row["county"], text) for row in rows for text in (label(row), "Total"))
@@ -63,14 +73,22 @@ def test_the_full_report_agrees_with_counting_by_hand(spark, data_dir, out):
     known = [row for row in load(data_dir, "evictions") if row["county"] is not None]
     filed = [row for row in known if row["date_filed"] and row["date_filed"].year >= 2017]
     closed = [row for row in known if row["date_disposed"] and 2017 <= row["date_disposed"].year <= 2022]
-    writs = [row for row in closed if row["days_disposition_to_writ"] is not None and row["days_disposition_to_writ"] >= 0]
+    writs = [
+        row for row in closed if row["days_disposition_to_writ"] is not None and row["days_disposition_to_writ"] >= 0
+    ]
     labels = {None: "appealed", "not found/unserved": "unserved", "transfer/change of venue": "transfer"}
 
     assert column("Filings", "by_year", "filings") == counted(filed, lambda row: f"{row['date_filed']:%Y}")
     assert column("Filings", "by_month", "filings") == counted(filed, lambda row: f"{row['date_filed']:%m}")
-    assert column("Representation", "yearly", "dispositions") == counted(closed, lambda row: f"{row['date_disposed']:%Y}")
-    assert column("Outcomes", "by_judgment", "cases") == counted(closed, lambda row: labels.get(row["judgment"], row["judgment"]))
-    assert column("Outcomes", "by_year", "writs").items() >= counted(writs, lambda row: f"{row['date_disposed']:%Y}").items()
+    assert column("Representation", "yearly", "dispositions") == counted(
+        closed, lambda row: f"{row['date_disposed']:%Y}"
+    )
+    assert column("Outcomes", "by_judgment", "cases") == counted(
+        closed, lambda row: labels.get(row["judgment"], row["judgment"])
+    )
+    assert column("Outcomes", "by_year", "writs").items() >= counted(
+        writs, lambda row: f"{row['date_disposed']:%Y}"
+    ).items()
     for county in {row["county"] for row in closed}:
         parts = [(row["principal_amount"], row["other_amount"]) for row in closed if row["county"] == county]
         present = [[part for part in pair if part is not None and part == part] for pair in parts]

@@ -15,7 +15,8 @@ def records(*payloads: str | dict | None, source: str = "portal", first_id: int
 
 def test_only_one_complete_object_is_a_usable_payload(spark, write_tables):
     # Made up for this test: payloads that are corrupted on purpose.
-    broken = [None, "", "[]", "[{}]", "null", "1", '"a"', "{", '{"a": 1}x', "{}{}", "{},{}", "{}]", "{'a': 1}", "<html>"]
+    broken = [None, "", "[]", "[{}]", "null", "1", '"a"', "<html>"]
+    broken += ["{", '{"a": 1}x', "{}{}", "{},{}", "{}]", "{'a': 1}"]
     broken += ['{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "\n"}', '{"a": "\\q"}', '{},{"_seal": "0"}]']
     sound = ["{}", ' {"a": [{"b": null}]}\r\n', '{"a": 1, "a": 2}', '{"_seal": {}}', {"clerk_note": "x" * 500_000}]
     result = jobs.standardize_sources(spark, write_tables(scraped_records=records(*broken, *sound)))
@@ -25,11 +26,21 @@ def test_only_one_complete_object_is_a_usable_payload(spark, write_tables):
 
 def test_a_bad_value_costs_a_record_nothing_else(spark, write_tables):
     portal = records(
-        {"state": " sc ", "case_type": "RULE TO VACATE", "filed": " 2020-02-29 ", "disposed": "2021-02-29", "claim": 12},
+        {
+            "state": " sc ",
+            "case_type": "RULE TO VACATE",
+            "filed": " 2020-02-29 ",
+            "disposed": "2021-02-29",
+            "claim": 12,
+        },
         {"state": "", "case_type": "Bad Debt", "filed": "2020-2-29", "disposed": "2020-02-29\n", "claim": "1e999"},
         {"case_type": "Small Claims", "filed": "1582-10-10", "disposed": " ", "claim": "$ 1,250.50"},
     )
-    docket = records({"Type": "Tort", "FileDate": "02/29/2020", "CloseDate": "2020-02-29", "Amount": "5d"}, source="docket", first_id=3)
+    docket = records(
+        {"Type": "Tort", "FileDate": "02/29/2020", "CloseDate": "2020-02-29", "Amount": "5d"},
+        source="docket",
+        first_id=3,
+    )
     registry = records({"court": "none", "matter": {"opened": 20200229, "claim": "$"}}, source="registry", first_id=4)
     result = jobs.standardize_sources(spark, write_tables(scraped_records=(portal + docket + registry) * 2))
 

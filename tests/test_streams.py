@@ -52,15 +52,21 @@ def feed(spark, output, monkeypatch):
 
 
 def record(record_id: int, hour: int, payload: str | None, source: str = "portal", landed: int = 0) -> dict:
-    return dict(record_id=record_id, case_key=1, source=source, scraped_at=at(hour), landed_at=at(landed), payload=payload)
+    return dict(
+        record_id=record_id, case_key=1, source=source, scraped_at=at(hour), landed_at=at(landed), payload=payload
+    )
 
 
 def filing(day: int, posted: int) -> dict:
-    return dict(state="SC", county="A", year=2020, month=2, day=day, case_information="Rule to Vacate", posted_at=at(posted))
+    return dict(
+        state="SC", county="A", year=2020, month=2, day=day, case_information="Rule to Vacate", posted_at=at(posted)
+    )
 
 
 def test_uploads_are_judged_by_earlier_batches_and_by_production_at_the_start(spark, output, out, feed):
-    production = spark.createDataFrame(lake(("prod/b/1.csv", b"k\n1\n"), ("prod/b/2.csv", b"x\n")), SCHEMAS["lake_files"])
+    production = spark.createDataFrame(
+        lake(("prod/b/1.csv", b"k\n1\n"), ("prod/b/2.csv", b"x\n")), SCHEMAS["lake_files"]
+    )
     uploads = lake(
         ("staging/a/1.csv", b"k\n1\n"),
         ("staging/a/2.csv", b"x\n2\n"),
@@ -98,7 +104,10 @@ def test_a_key_goes_out_with_its_first_load_only(spark, output, out, feed):
     def load(week: int, *keys: str | None) -> list[dict]:
         return [dict(surrogate_key=key, loaded_on=THURSDAY + timedelta(weeks=week)) for key in keys]
 
-    batches = load(0, "old", "a", "a", None) + load(1, "a", "b", None), load(1, "b") + load(90, "a", "b", "c", None, "old")
+    batches = [
+        load(0, "old", "a", "a", None) + load(1, "a", "b", None),
+        load(1, "b") + load(90, "a", "b", "c", None, "old"),
+    ]
     delivery = feed(lambda: RecurringDelivery(output, loads.schema, history), loads.schema, *batches)
 
     sent = [(0, "a"), (0, "a"), (0, None), (1, "b"), (1, "b"), (90, "c")]
@@ -120,7 +129,9 @@ def test_late_repeated_and_broken_records_never_displace_a_newer_one(spark, outp
 def test_a_replayed_batch_is_not_counted_twice(output, feed):
     batches = [filing(1, 0), filing(1, 0)], [filing(1, 9000), filing(29, 9001), filing(30, 9002)]
     counter = feed(lambda: DailyFilingCounts(output), SCHEMAS["filings"], *batches)
-    assert_same_rows(counter.counts(), [("SC", "A", date(2020, 2, 1), 3, at(9000)), ("SC", "A", date(2020, 2, 29), 1, at(9001))])
+    assert_same_rows(
+        counter.counts(), [("SC", "A", date(2020, 2, 1), 3, at(9000)), ("SC", "A", date(2020, 2, 29), 1, at(9001))]
+    )
 
 
 def test_a_backfill_can_be_run_again(spark, write_tables, out):
@@ -130,7 +141,12 @@ def test_a_backfill_can_be_run_again(spark, write_tables, out):
 
 
 def test_a_record_that_lands_again_a_year_later_is_stored_once(spark, write_tables, out):
-    records = [record(1, 0, "{}"), record(1, 0, "{}", landed=9000), record(2, 23, None), record(3, 24, "{}", source="../é")]
+    records = [
+        record(1, 0, "{}"),
+        record(1, 0, "{}", landed=9000),
+        record(2, 23, None),
+        record(3, 24, "{}", source="../é"),
+    ]
     summary = land_scrapes_stream(spark, write_tables(scraped_records=records), output_dir=out)
     assert_same_rows(summary, [("portal", date(2023, 1, 1), 1, 1, 1), ("../é", date(2023, 1, 2), 1, 0, 1)])
     assert (out / "land_scrapes_stream/records/zone=raw/by_source=portal").is_dir()

@@ -43,8 +43,14 @@ AWKWARD_FILES = lake(
     ("prod/f/g [1]/_hidden.csv", b'"a.b","c`d"\n#1,2\n,\n" ",\n'),
     ("prod/f/g [1]/TWIN.csv", b'"a.b","c`d"\n'),
     ("prod/h=1/../é:x.csv", b"only\n"),
-    ("staging/s/good.csv", STATISTICS + b'\n 2020 ,"A\nB",c,t,007,v,1e2\n,,,,,,\n20,a,c,t,1,v,1\n2020,a,c,t,1,v,"1,310"\n'),
-    ("prod/s/shuffled.csv", b"value,extra,variable,case type code,case_type,case_category,county,year\n-.5,e,v,1,t,c,a,0001\n"),
+    (
+        "staging/s/good.csv",
+        STATISTICS + b'\n 2020 ,"A\nB",c,t,007,v,1e2\n,,,,,,\n20,a,c,t,1,v,1\n2020,a,c,t,1,v,"1,310"\n',
+    ),
+    (
+        "prod/s/shuffled.csv",
+        b"value,extra,variable,case type code,case_type,case_category,county,year\n-.5,e,v,1,t,c,a,0001\n",
+    ),
     ("prod/s/twice.csv", STATISTICS + b",year\n2020,a,c,t,1,v,1234567890123456789,2021\n"),
 )
 
@@ -74,12 +80,16 @@ def test_random_cells_survive_any_quoting_and_line_ending(spark, write_tables):
     chance, files, expected = random.Random(1), [], []
     for index in range(300):
         width = chance.randint(1, 4)
-        table = [["".join(chance.choices('a, "\r\n\\é', k=chance.randint(0, 4))) for _ in range(width)] for _ in range(5)]
+        table = [
+            ["".join(chance.choices('a, "\r\n\\é', k=chance.randint(0, 4))) for _ in range(width)] for _ in range(5)
+        ]
         text = io.StringIO()
         quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(text, quoting=quoting, lineterminator=chance.choice(["\n", "\r\n"])).writerows(table)
         files.append((f"prod/{index}.csv", text.getvalue().encode(chance.choice(["utf-8", "utf-8-sig", "latin-1"]))))
-        expected += [(files[-1][0], number, [cell or None for cell in row]) for number, row in enumerate(table) if number]
+        expected += [
+            (files[-1][0], number, [cell or None for cell in row]) for number, row in enumerate(table) if number
+        ]
     loaded = jobs.load_mixed_encoding(spark, write_tables(lake_files=lake(*files)))
     assert_same_rows(loaded.drop("encoding"), expected)
 
