@@ -15,9 +15,10 @@ from docketlake.operators import resolution
 from docketlake.operators.graphs import claim_in_order, connected_components
 from docketlake.operators.limits import LIMITS, Limits
 from docketlake.operators.name_bands import count_band_candidates
+from docketlake.operators.name_signatures import Banding
 from docketlake.operators.resolution import JURISDICTION
 from docketlake.operators.similar_names import similar_names, similar_names_blocked
-from docketlake.sources.tables import SCHEMAS
+from docketlake.sources.tables import SCHEMAS, read_table
 from tests.models import names as model
 from tests.support import assert_same_rows, rows_of
 
@@ -65,6 +66,13 @@ def test_splitting_signatures_does_not_change_blocking(names):
     )
 
 
+@pytest.mark.parametrize("group_size", [1_000_000, 100_000_000])
+def test_the_bandings_for_large_groups_keep_their_recall(spark, data_dir, group_size):
+    names = resolution.distinct_names(resolution.clean_party_names(read_table(spark, data_dir, "party_counts")))
+    found = similar_names_blocked(names, JURISDICTION, banding=Banding.for_group_of(group_size))
+    assert found.count() >= 0.95 * similar_names(names, JURISDICTION).count()
+
+
 def test_waves_choose_the_same_leaders_as_a_scan(names, rows):
     expected = [
         (jurisdiction, name, leader)
