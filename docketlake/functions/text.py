@@ -13,12 +13,15 @@ def empty_as_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def look_up(text: Column, values: Mapping[str, str]) -> Column:
+    """What ``values`` holds for ``text``, else null."""
+    keys, results = (F.lit(list(side)).cast("array<string>") for side in (values.keys(), values.values()))
+    return F.try_element_at(F.map_from_arrays(keys, results), text)
+
+
 def recode(text: Column, replacements: Mapping[str, str]) -> Column:
     """Replace whole values found in ``replacements`` and keep the others."""
-    if not replacements:
-        return text
-    lookup = F.map_from_arrays(F.lit(list(replacements)), F.lit(list(replacements.values())))
-    return F.coalesce(F.try_element_at(lookup, text), text)
+    return F.coalesce(look_up(text, replacements), text)
 
 
 def display_header(column_name: str) -> str:

@@ -6,11 +6,14 @@ compared with one summary row per folder, never with each other.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.csv_text import FALLBACK_ENCODING
 from docketlake.functions.paths import ancestors_of, file_name, is_csv, is_folder_marker
+from docketlake.functions.text import look_up
 from docketlake.operators.csv_files import PRODUCTION, STAGING, sanitize_columns, spaces_as_underscores
 from docketlake.operators.ordering import top_per_group
 from docketlake.operators.relations import lookup_table, union_all
@@ -20,6 +23,10 @@ ACCEPTED = "accepted"
 SKIPPED = "skipped"
 
 
+class RejectedUploads(Exception):
+    """Some uploads failed a check and stay in staging."""
+
+
 def file_age() -> Column:
     """Orders files from the oldest to the newest."""
     return F.struct("modified_at", "path")
@@ -115,14 +122,25 @@ def schema_gate(uploads: DataFrame, staging: DataFrame, production: DataFrame) -
     return judged.withColumn("rows_written", F.when(F.col("verdict") == ACCEPTED, F.col("records")).otherwise(0))
 
 
+def raise_on_rejection(verdicts: DataFrame, most_named: int = 20) -> None:
+    """Raise ``RejectedUploads`` if any file was rejected, naming the first few and the checks they failed."""
+    rejected = verdicts.where(~F.col("verdict").isin(ACCEPTED, SKIPPED))
+    named = [f"{row.path} ({row.verdict})" for row in rejected.orderBy("path").take(most_named)]
+    if named:
+        raise RejectedUploads(f"{rejected.count()} uploads were rejected, among them: {', '.join(named)}")
+
+
 def as_promoted(accepted: DataFrame) -> DataFrame:
     """The manifest of the production files that accepted uploads become."""
     places = {column: production_twin(F.col(column)) for column in ("path", "folder")}
     return accepted.withColumns({**places, "header": sanitize_columns(F.col("header"))})
 
 
-def plan_tables(files: DataFrame) -> DataFrame:
-    """Per folder, the table named after its newest file, or in ``skipped`` the reason why it gets none."""
+def plan_tables(files: DataFrame, table_names: Mapping[str, str] | None = None) -> DataFrame:
+    """Per folder, the table that its newest file defines, or in ``skipped`` the reason why it gets none.
+
+    A table is named after that file, unless ``table_names`` has a name for the folder.
+    """
     newest = files.groupBy("folder").agg(F.max(F.struct("modified_at", "path", "header")).alias("newest"))
     stem = F.regexp_replace(file_name(F.col("newest.path")), r"\.csv\z", "")
     header = F.col("newest.header")
@@ -131,7 +149,8 @@ def plan_tables(files: DataFrame) -> DataFrame:
         .when(F.array_contains(header, ""), "blank_column_name")
         .when(_has_repeats(F.transform(header, F.lower)), "repeated_column_name")
     )
-    table_name = F.concat(F.lit("src_"), F.lower(F.regexp_replace(stem, "[^A-Za-z0-9]", "_")))
+    derived_name = F.concat(F.lit("src_"), F.lower(F.regexp_replace(stem, "[^A-Za-z0-9]", "_")))
+    table_name = F.coalesce(look_up(F.col("folder"), table_names or {}), derived_name)
     wishes = newest.withColumns({"table_name": table_name, "flaw": flaw})
     winners = wishes.where(F.isnull("flaw")).groupBy("table_name").agg(F.max_by("folder", "newest").alias("winner"))
     skipped = F.coalesce("flaw", F.when(F.col("winner") != F.col("folder"), "table_name_taken"))

@@ -13,7 +13,7 @@ from docketlake.operators.addresses import ADDRESS_FIELDS
 from docketlake.operators.relations import filter_in_place
 from docketlake.sources.csv import scan_csv
 from docketlake.sources.output import Output
-from docketlake.sources.tables import read_table, read_tables
+from docketlake.sources.tables import read_for_parsing, read_table, read_tables
 
 ADDRESSES_PER_REQUEST = 1000
 
@@ -31,7 +31,7 @@ def match_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def structure_addresses(spark: SparkSession, data_dir: str, *, house_number: str = "last") -> DataFrame:
     """Split the free-text addresses of the party tallies into street, city, state and ZIP code."""
-    tallies, gazetteer = read_tables(spark, data_dir, "party_counts", "gazetteer")
+    tallies, gazetteer = read_for_parsing(spark, data_dir, "party_counts"), read_table(spark, data_dir, "gazetteer")
     return addresses.structure_addresses(tallies, gazetteer, house_number=house_number).select(*_REQUEST_COLUMNS)
 
 
@@ -56,8 +56,8 @@ def geocode_request_batches(
 
 def geocode_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per jurisdiction, how well addresses were parsed and how often each kind was then located."""
-    tallies, gazetteer, answers = read_tables(spark, data_dir, "party_counts", "gazetteer", "geocodes")
-    structured = addresses.structure_addresses(tallies, gazetteer)
+    gazetteer, answers = read_tables(spark, data_dir, "gazetteer", "geocodes")
+    structured = addresses.structure_addresses(read_for_parsing(spark, data_dir, "party_counts"), gazetteer)
     parsed = structured.withColumn("parse_status", addresses.parse_status(gazetteer))
     return geocodes.match_rates(geocodes.attach_geocodes(parsed, answers))
 

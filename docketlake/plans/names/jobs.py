@@ -17,7 +17,7 @@ from docketlake.operators.ordering import first_rows
 from docketlake.operators.resolution import JURISDICTION, NAME, RULES, NameRules
 from docketlake.sources.output import Output
 from docketlake.sources.state import Versions
-from docketlake.sources.tables import read_table
+from docketlake.sources.tables import read_for_parsing
 from docketlake.workspace import checkpoint, run_together
 
 _LOAD_SCHEMA = """
@@ -107,7 +107,7 @@ def resolution_stats(
     spark: SparkSession, data_dir: str, *, settings: Mapping[str, NameRules] = resolution.SETTINGS
 ) -> DataFrame:
     """Compare ways of cleaning and scoring names by how many rows each merges exactly and by similarity."""
-    return resolution.compare_settings(read_table(spark, data_dir, "party_counts"), settings)
+    return resolution.compare_settings(read_for_parsing(spark, data_dir, "party_counts"), settings)
 
 
 def extend_party_resolution(
@@ -141,7 +141,7 @@ def link_filers_across_jurisdictions(spark: SparkSession, data_dir: str) -> Data
 
 
 def _cleaned(spark: SparkSession, data_dir: str, rules: NameRules = RULES) -> DataFrame:
-    return resolution.clean_party_names(read_table(spark, data_dir, "party_counts"), rules)
+    return resolution.clean_party_names(read_for_parsing(spark, data_dir, "party_counts"), rules)
 
 
 def _names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from docketlake.operators.cases import merge_cases
 from docketlake.operators.scrapes import LAYOUTS, Layouts
 from docketlake.sources.output import Output
 from docketlake.sources.state import Versions
-from docketlake.sources.tables import read_table
+from docketlake.sources.tables import read_for_parsing, read_table
 from docketlake.streaming.runner import INSTALLMENTS, backfill
 from docketlake.streaming.scrapes import CaseUpserts, RawLanding
 
@@ -86,7 +86,7 @@ def merge_scrapes_into_cases(
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "scraped_records")
+    return read_for_parsing(spark, data_dir, "scraped_records")
 
 
 def _latest_cases(records: DataFrame, layouts: Layouts, output: Output) -> DataFrame:

@@ -5,7 +5,7 @@ The jobs read the store from the table ``lake_files``. Those that take ``lake_ro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +26,10 @@ from docketlake.operators.csv_files import (
     under,
 )
 from docketlake.operators.relations import lookup_table
-from docketlake.sources.objects import read_objects
+from docketlake.sources.objects import read_objects, stream_objects
 from docketlake.sources.output import Output
 from docketlake.sources.production import ProductionStore
-from docketlake.sources.tables import read_table
+from docketlake.sources.tables import read_for_parsing
 from docketlake.streaming.runner import INSTALLMENTS, backfill
 from docketlake.streaming.uploads import UploadGate
 from docketlake.workspace import checkpoint, run_together
@@ -45,12 +45,16 @@ def ingest_uploads(
     *,
     lake_root: str | None = None,
     database: str = "default",
+    table_names: Mapping[str, str] | None = None,
+    fail_on_rejection: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Judge every staged object, promote the accepted files and register their folders' tables.
 
     Returns each object's verdict, which names the first failed check. Rejected files stay in staging. With
     ``lake_root`` files are promoted in place; otherwise into a copy of their production folders in the output.
+    ``table_names`` fixes the tables of some production folders, which are otherwise named after their newest file.
+    ``fail_on_rejection`` ends the run with an error after the good files are promoted, so that monitoring sees it.
     """
     output = Output.of(spark, "ingest_uploads", output_dir)
     objects = _lake(spark, data_dir, lake_root)
@@ -71,11 +75,13 @@ def ingest_uploads(
         store.copy_in(production.join(lookup_table(staying), "path", "left_semi"))
 
     steps = [
-        partial(output.store, headers.plan_tables(promoted), "tables"),
+        partial(output.store, headers.plan_tables(promoted, table_names), "tables"),
         partial(store.promote_files, uploads, accepted),
     ]
     plan, *_ = run_together(spark, steps if lake_root else [*steps, copy_neighbours])
     store.register(plan)
+    if fail_on_rejection:
+        headers.raise_on_rejection(verdicts)
     return verdicts.select(*_VERDICT_COLUMNS)
 
 
@@ -83,15 +89,28 @@ def ingest_uploads_stream(
     spark: SparkSession,
     data_dir: str,
     *,
+    lake_root: str | None = None,
     database: str = "default",
     installments: int = INSTALLMENTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Stream the staged objects through ``UploadGate`` in order of arrival, and return the same verdicts as a batch."""
+    """Judge and promote the staged objects as a stream in order of arrival, and return all verdicts so far.
+
+    With ``lake_root``, each run into the same ``output_dir`` handles the files that arrived since the last.
+    """
     output = Output.of(spark, "ingest_uploads_stream", output_dir)
-    objects = _lake(spark, data_dir)
-    gate = UploadGate(output, ProductionStore(spark, output.path("lake"), database), under(objects, PRODUCTION))
-    backfill(under(objects, STAGING), "modified_at", output, gate.start, installments)
+    store = ProductionStore(spark, lake_root or output.path("lake"), database)
+    gate = UploadGate(output, store)
+    if not gate.is_open():
+        production = under(_lake(spark, data_dir, lake_root), PRODUCTION)
+        if lake_root is None:
+            store.copy_in(production)
+        gate.open(production)
+
+    if lake_root is None:
+        backfill(under(_lake(spark, data_dir), STAGING), "modified_at", output, gate.start, installments)
+    else:
+        gate.start(stream_objects(spark, lake_root, STAGING)).awaitTermination()
     return gate.verdicts().select(*_VERDICT_COLUMNS)
 
 
@@ -168,7 +187,12 @@ def infer_upload_types(spark: SparkSession, data_dir: str, *, lake_root: str | N
 
 
 def register_csv_tables(
-    spark: SparkSession, data_dir: str, *, database: str = "default", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str = "default",
+    table_names: Mapping[str, str] | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write out the production folders, register an all-string table over each, and count through the tables.
 
@@ -177,14 +201,14 @@ def register_csv_tables(
     output = Output.of(spark, "register_csv_tables", output_dir)
     production = under(_lake(spark, data_dir), PRODUCTION)
     store = ProductionStore(spark, output.path("lake"), database)
-    planned = headers.plan_tables(_headers_of(production))
+    planned = headers.plan_tables(_headers_of(production), table_names)
     plan, _ = run_together(spark, [partial(output.store, planned, "tables"), partial(store.copy_in, production)])
     store.register(plan)
     return store.count_rows(plan)
 
 
 def _lake(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    return read_table(spark, data_dir, "lake_files") if lake_root is None else read_objects(spark, lake_root)
+    return read_for_parsing(spark, data_dir, "lake_files") if lake_root is None else read_objects(spark, lake_root)
 
 
 def _uploads(spark: SparkSession, data_dir: str, lake_root: str | None) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from docketlake.operators.relations import union_all
 from docketlake.workspace import measured_checkpoint
@@ -28,8 +29,8 @@ def stored_path(root: str, path: str) -> str:
     return root + "/" + _UNSAFE.sub(lambda found: f"%{ord(found.group()):02X}", path)
 
 
-def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``, with paths relative to it. Each level of folders is listed in parallel."""
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path``, relative to ``root``, and ``modified_at`` of every file. Each level is listed in parallel."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open_store(root)
@@ -44,24 +45,29 @@ def read_objects(spark: SparkSession, root: str) -> DataFrame:
                     }
                 )
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _open_store(root)
-        for batch in batches:
-            for index, path in enumerate(batch["path"].to_pylist()):
-                with store.open_input_stream(posixpath.join(base, path), compression=None) as stream:
-                    yield batch.slice(index, 1).append_column("content", pa.array([stream.read()], pa.binary()))
-
-    tasks = spark.sparkContext.defaultParallelism
-    levels, folders, pending = [], spark.range(1).select(F.lit("").alias("path")), 1
-    while pending:
-        entries = folders.repartition(min(pending, tasks), "path").mapInArrow(
-            list_folders, "path string, modified_at timestamp, is_folder boolean"
-        )
+    levels = []
+    folders, folder_count = spark.range(1).select(F.lit("").alias("path")), 1
+    while folder_count:
+        spread = folders.repartition(min(folder_count, spark.sparkContext.defaultParallelism), "path")
+        entries = spread.mapInArrow(list_folders, "path string, modified_at timestamp, is_folder boolean")
         entries, found = measured_checkpoint(entries, folders=F.count_if("is_folder"))
         levels.append(entries.where(~F.col("is_folder")).drop("is_folder"))
-        folders, pending = entries.where("is_folder").select("path"), found["folders"]
-    files = union_all(levels).repartition(tasks, "path")
-    return files.mapInArrow(read_files, "path string, modified_at timestamp, content binary")
+        folders, folder_count = entries.where("is_folder").select("path"), found["folders"]
+    return union_all(levels)
+
+
+def read_objects(spark: SparkSession, root: str) -> DataFrame:
+    """``list_objects`` with each file's ``content``. Files that a later filter on the path rejects are never opened."""
+
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        store, base = _open_store(root)
+        for paths in batches:
+            for path in paths.to_pylist():
+                with store.open_input_stream(posixpath.join(base, path), compression=None) as stream:
+                    yield pa.array([stream.read()], pa.binary())
+
+    files = list_objects(spark, root).repartition(spark.sparkContext.defaultParallelism, "path")
+    return files.withColumn("content", F.arrow_udf(read_files, BinaryType())("path"))
 
 
 def stream_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:

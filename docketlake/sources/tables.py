@@ -47,3 +47,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for work that is costly per row. A table with too few splits to occupy all cores is spread out."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() < cores else table

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from docketlake.functions.text import display_header
-from docketlake.operators.deliveries import KEY, SORT_COLUMNS, delivery_order, exclude_delivered, with_display_headers
+from docketlake.operators.deliveries import KEY, SORT_COLUMNS, delivery_order, with_display_headers
+from docketlake.operators.relations import lookup_table
 from docketlake.sources.output import Output
 from docketlake.sources.state import Versions
 from docketlake.streaming.runner import start_query
@@ -34,16 +37,23 @@ class RecurringDelivery:
 
     def handle_batch(self, loads: DataFrame, batch_id: int) -> None:
         """Record a batch's new rows and write them as CSV. A batch may hold several loads, or part of one."""
-        seen = self._sent.read_all().unionByName(loads)
-        firsts = seen.groupBy(F.col(KEY).alias("_key")).agg(F.min("loaded_on").alias("_first_load"))
         came_earlier = F.equal_null(KEY, "_key") & (F.col("_first_load") < F.col("loaded_on"))
-        new = exclude_delivered(loads, self._history).join(firsts, came_earlier, "left_anti")
+        new = loads.join(self._first_loads(loads), came_earlier, "left_anti")
         self._export(self._dated(self._sent.write_once(batch_id, new)), batch_id)
 
     def sent(self) -> DataFrame:
         """Every row sent so far, with its ``delivery_date``."""
         return self._dated(self._sent.read_all())
 
+    def _first_loads(self, loads: DataFrame) -> DataFrame:
+        """When each of the batch's keys was first loaded. For a small batch, the record is scanned but not shuffled."""
+        in_batch = loads.groupBy(KEY).agg(F.min("loaded_on").alias("loaded_on"))
+        before_stream = self._history.withColumn("loaded_on", F.lit(date.min))
+        recorded = self._sent.read_all().select(KEY, "loaded_on").unionByName(before_stream)
+        keys = lookup_table(in_batch.select(F.col(KEY).alias("_key")))
+        relevant = recorded.join(keys, F.equal_null(KEY, "_key"), "left_semi").unionByName(in_batch)
+        return relevant.groupBy(F.col(KEY).alias("_key")).agg(F.min("loaded_on").alias("_first_load"))
+
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.select(F.next_day("loaded_on", self._weekday).alias("delivery_date"), "*").drop("loaded_on")
 

@@ -16,6 +16,9 @@ from docketlake.streaming.runner import start_query
 from docketlake.workspace import checkpoint
 
 _HEADER_SCHEMA = "folder string, header array<string>, modified_at timestamp, path string"
+_STANDARDS_SCHEMA = """
+    folder string, oldest_path string, baseline array<string>, first_deviant struct<modified_at timestamp, path string>,
+    more_deviants boolean"""
 
 
 class UploadGate:
@@ -24,27 +27,32 @@ class UploadGate:
     Of earlier arrivals it remembers only the first file of each header in each folder.
     """
 
-    def __init__(self, output: Output, store: ProductionStore, production: DataFrame) -> None:
+    def __init__(self, output: Output, store: ProductionStore) -> None:
         self._output = output
         self._store = store
+        self._production = Versions(output / "production_at_start", _STANDARDS_SCHEMA)
         self._seen = ChangeTable(output / "headers", _HEADER_SCHEMA, _first_of_each_header)
         self._verdicts = Versions(output / "verdicts", f"{_HEADER_SCHEMA}, verdict string, rows_written bigint")
 
-        standards = folder_standards(open_csv_files(production))
-        opening = Versions(output / "production_at_start", standards.schema)
-        if not opening.numbers():
-            store.copy_in(production)
-        self._production = opening.write_once(0, standards)
+    def is_open(self) -> bool:
+        """Whether an earlier run has already opened the gate."""
+        return bool(self._production.numbers())
+
+    def open(self, production: DataFrame) -> None:
+        """Record the ``production`` objects' headers, by which all later arrivals are judged."""
+        self._production.write_once(0, folder_standards(open_csv_files(production)))
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Handle a stream of staged objects that come in order of ``modified_at`` and ``path``."""
+        if not self.is_open():
+            raise RuntimeError("Open the gate with the production objects before starting it.")
         return start_query(arrivals.writeStream.foreachBatch(self.handle_batch), self._output, interval)
 
     def handle_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         """Judge and promote one batch. A replay finds its verdicts stored and leaves the same files."""
         uploads = checkpoint(manifest(open_objects(arrivals)))
         self._seen.apply(_first_of_each_header(uploads), batch_id)
-        verdicts = schema_gate(uploads, folder_standards(self._seen.read()), self._production)
+        verdicts = schema_gate(uploads, folder_standards(self._seen.read()), self._production.latest())
         accepted = self._verdicts.write_once(batch_id, verdicts).where(F.col("verdict") == ACCEPTED)
         self._store.promote_files(arrivals, accepted)
         self._store.register(checkpoint(plan_tables(as_promoted(accepted))))

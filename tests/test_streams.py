@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from docketlake.plans.filings.jobs import daily_filings_stream
 from docketlake.plans.scrapes.jobs import land_scrapes_stream
-from docketlake.sources.objects import stream_objects
+from docketlake.plans.uploads.jobs import ingest_uploads_stream
 from docketlake.sources.output import Output
 from docketlake.sources.production import ProductionStore
 from docketlake.sources.state import Versions
@@ -17,7 +17,7 @@ from docketlake.streaming.deliveries import RecurringDelivery
 from docketlake.streaming.filings import DailyFilingCounts
 from docketlake.streaming.scrapes import CaseUpserts
 from docketlake.streaming.uploads import UploadGate
-from tests.support import assert_same_rows, at, csv_files, csv_rows, lake, rows_of
+from tests.support import assert_same_rows, at, csv_rows, lake, rows_of
 
 THURSDAY = date(2023, 6, 1)
 
@@ -76,25 +76,28 @@ def test_uploads_are_judged_by_earlier_batches_and_by_production_at_the_start(sp
         ("staging/c/late.csv", b"k\n4\n5\n"),
     )
     store = ProductionStore(spark, output.path("lake"))
-    gate = feed(lambda: UploadGate(output, store, production), SCHEMAS["lake_files"], uploads[:3], uploads[3:])
+    UploadGate(output, store).open(production)
+    gate = feed(lambda: UploadGate(output, store), SCHEMAS["lake_files"], uploads[:3], uploads[3:])
 
     verdicts = ["accepted", "staging_header", "accepted", "staging_folder", "prod_folder", "accepted"]
     assert_same_rows(gate.verdicts().select("path", "verdict"), zip((item["path"] for item in uploads), verdicts))
-    assert [row["k"] for row in csv_rows(out / "stream/lake/prod")] == ["1", "1", "2", "4", "5"]
+    assert [row["k"] for row in csv_rows(out / "stream/lake/prod")] == ["1", "2", "4", "5"]
     assert spark.table("src_late").count() == 2
 
 
-def test_files_arriving_in_a_real_folder_are_promoted(spark, output, tmp_path):
-    root = tmp_path / "real lake"
-    (root / "staging/a").mkdir(parents=True)
-    gate = UploadGate(output, ProductionStore(spark, str(root)), spark.createDataFrame([], SCHEMAS["lake_files"]))
+def test_files_arriving_in_a_real_folder_are_promoted_in_place(spark, write_tables, tmp_path, out):
+    root, no_tables = tmp_path / "real lake", write_tables()
+    for zone in ("staging", "prod"):
+        (root / zone / "a").mkdir(parents=True)
+    (root / "prod/a/old.csv").write_bytes(b"k\r\n0\r\n")
     for hour, (name, content) in enumerate([("one 100%.csv", "k\n1\n"), ("two.csv", "x\n2\n")]):
         (root / "staging/a" / name).write_text(content)
         os.utime(root / "staging/a" / name, (0, at(hour).timestamp()))
-        gate.start(stream_objects(spark, str(root), "staging")).awaitTermination()
-    expected = [("staging/a/one 100%.csv", "accepted"), ("staging/a/two.csv", "staging_header")]
-    assert_same_rows(gate.verdicts().select("path", "verdict"), expected)
-    assert csv_files(root / "prod") == [[["k"], ["1"]]]
+        verdicts = ingest_uploads_stream(spark, no_tables, lake_root=str(root), output_dir=out)
+
+    assert_same_rows(verdicts, [("staging/a/one 100%.csv", "accepted", 1), ("staging/a/two.csv", "staging_header", 0)])
+    assert_same_rows(spark.table("src_one_100_"), [("0",), ("1",)])
+    assert (root / "prod/a/old.csv").read_bytes() == b"k\r\n0\r\n"
 
 
 def test_a_key_goes_out_with_its_first_load_only(spark, output, out, feed):

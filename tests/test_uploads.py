@@ -9,6 +9,7 @@ from itertools import zip_longest
 import pytest
 
 from docketlake.operators.column_types import STATISTICS_SCHEMA
+from docketlake.operators.headers import RejectedUploads
 from docketlake.plans.uploads import jobs
 from tests.models import lake as model
 from tests.support import assert_same_rows, at, csv_files, lake, load, rows_of
@@ -234,6 +235,13 @@ def test_each_verdict_and_a_rerun_that_duplicates_nothing(spark, write_tables, o
     assert {path: verdicts[f"staging/{path}"] for path in expected} == expected
 
 
+def test_a_rejection_can_fail_the_run_once_the_good_files_are_in_their_named_table(spark, write_tables):
+    folder = write_tables(lake_files=lake(("staging/a/good.csv", b"x,y\n1,2\n"), ("staging/a/swapped.csv", b"y,x\n")))
+    with pytest.raises(RejectedUploads, match=r"staging/a/swapped.csv \(staging_header\)"):
+        jobs.ingest_uploads(spark, folder, table_names={"prod/a": "chosen_name"}, fail_on_rejection=True)
+    assert rows_of(spark.table("chosen_name")) == [("1", "2")]
+
+
 def test_a_real_folder_is_audited_untouched_and_promoted_in_place(spark, tmp_path, write_tables):
     root, no_tables = tmp_path / "real lake", write_tables()
     files = [item for item in AWKWARD_FILES if not item["path"].endswith("/") and ".." not in item["path"]]
