@@ -27,6 +27,8 @@ class Versions:
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given versions; no rows for no versions."""
+        if not numbers:
+            return self.folder.spark.createDataFrame([], self.schema).limit(0)
         return self.folder.spark.read.schema(self.schema).parquet(*(self.folder.path(f"v{n}") for n in numbers))
 
     def read_all(self) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,22 +35,28 @@ class RecurringDelivery:
 
     def handle_batch(self, loads: DataFrame, batch_id: int) -> None:
         """Record a batch's new rows and write them as CSV. A batch may hold several loads, or part of one."""
-        came_earlier = F.equal_null(KEY, "_key") & (F.col("_first_load") < F.col("loaded_on"))
-        new = loads.join(self._first_loads(loads), came_earlier, "left_anti")
+        is_repeat = F.col("_in_history") | (F.col("_first_load") < F.col("loaded_on"))
+        new = loads.join(self._past_of_keys(loads), F.equal_null(KEY, "_key") & is_repeat, "left_anti")
         self._export(self._dated(self._sent.write_once(batch_id, new)), batch_id)
 
     def sent(self) -> DataFrame:
         """Every row sent so far, with its ``delivery_date``."""
         return self._dated(self._sent.read_all())
 
-    def _first_loads(self, loads: DataFrame) -> DataFrame:
-        """When each of the batch's keys was first loaded. For a small batch, the record is scanned but not shuffled."""
+    def _past_of_keys(self, loads: DataFrame) -> DataFrame:
+        """For each key of a batch, its first load and whether it is in the history.
+
+        A small batch's keys are broadcast, so that the ever growing record is scanned but not shuffled.
+        """
         in_batch = loads.groupBy(KEY).agg(F.min("loaded_on").alias("loaded_on"))
-        before_stream = self._history.withColumn("loaded_on", F.lit(date.min))
-        recorded = self._sent.read_all().select(KEY, "loaded_on").unionByName(before_stream)
+        recorded = self._sent.read_all().select(KEY, "loaded_on").unionByName(self._history, allowMissingColumns=True)
         keys = lookup_table(in_batch.select(F.col(KEY).alias("_key")))
-        relevant = recorded.join(keys, F.equal_null(KEY, "_key"), "left_semi").unionByName(in_batch)
-        return relevant.groupBy(F.col(KEY).alias("_key")).agg(F.min("loaded_on").alias("_first_load"))
+        return (
+            recorded.join(keys, F.equal_null(KEY, "_key"), "left_semi")
+            .unionByName(in_batch)
+            .groupBy(F.col(KEY).alias("_key"))
+            .agg(F.min("loaded_on").alias("_first_load"), F.bool_or(F.isnull("loaded_on")).alias("_in_history"))
+        )
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.select(F.next_day("loaded_on", self._weekday).alias("delivery_date"), "*").drop("loaded_on")
