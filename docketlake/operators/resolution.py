@@ -92,12 +92,12 @@ def assign_leaders(
     """Add ``leader_name`` and ``leader_row_id`` to distinct names.
 
     Large groups are resolved in growing waves. The leaders so far first claim their variants from a wave, and only
-    the rest are compared with each other. A filer's thousands of spellings are thus never paired among themselves.
+    the rest are compared with each other. That spares pairing up a known filer's thousands of spellings.
     """
     claims, leaders = [], []
     for wave, sizes in _waves(names.select(*keys, "clean_name", ORDER), keys, limits):
         if leaders:
-            matches = similar_names_between(checkpoint(union_all(leaders)), wave, keys, scorer, limits)
+            matches = similar_names_between(_in_groups_of(wave, union_all(leaders), keys), wave, keys, scorer, limits)
             claims.append(checkpoint(_earliest(matches, keys)))
             wave = checkpoint(_unclaimed(wave, claims[-1], keys))
         links = similar_names(wave, keys, scorer, limits, sizes).drop("matched", "total_length")
@@ -170,7 +170,8 @@ def resolve_load(stored: DataFrame | None, cleaned: DataFrame, load: int, limits
     returning = names.select(*NAME, "party_count").join(known, list(NAME))
     seniority = F.struct("first_load", ORDER)
     new = checkpoint(names.join(stored, list(NAME), "left_anti").withColumn("seniority", seniority))
-    leaders = checkpoint(known.where(F.col("leader_name") == F.col("clean_name")).withColumn("seniority", seniority))
+    leading = known.where(F.col("leader_name") == F.col("clean_name")).withColumn("seniority", seniority)
+    leaders = _in_groups_of(new, leading, JURISDICTION)
     matches = similar_names_between(leaders, new, JURISDICTION, EDIT, limits, order="seniority")
     claims = checkpoint(_earliest(matches, JURISDICTION))
     newcomers = assign_leaders(checkpoint(_unclaimed(new, claims, JURISDICTION)), limits=limits)
@@ -179,21 +180,22 @@ def resolve_load(stored: DataFrame | None, cleaned: DataFrame, load: int, limits
 
 def chain_groups(names: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """For each name, the group that any chain of matches ties it to, and how many parties resolution makes of it."""
-    node, component = [*JURISDICTION, "node"], [*JURISDICTION, "component"]
     links = checkpoint(similar_names(names, JURISDICTION, EDIT, limits).select(*JURISDICTION, "earlier", "later"))
+    components = connected_components(links, JURISDICTION, limits.local_links)
     followers = claim_in_order(links, JURISDICTION, limits.local_links).withColumnRenamed("later", "node")
     members = checkpoint(
         names.withColumnRenamed(ORDER, "node")
-        .join(connected_components(links, JURISDICTION, limits.local_links), node, "left")
-        .join(followers, node, "left")
-        .withColumn("component", F.coalesce("component", "node"))
+        .join(components, [*JURISDICTION, "node"], "left")
+        .join(followers, [*JURISDICTION, "node"], "left")
+        .withColumns({"component": F.coalesce("component", "node"), "leads": F.isnull("earlier")})
     )
-    groups = members.groupBy(*component).agg(
+    groups = members.groupBy(*JURISDICTION, "component").agg(
         F.min_by("clean_name", "node").alias("group_name"),
         F.count("*").alias("group_size"),
-        F.count_if(F.isnull("earlier")).alias("group_leaders"),
+        F.count_if("leads").alias("group_leaders"),
     )
-    return members.join(lookup_table(groups), component).select(*NAME, "group_name", "group_size", "group_leaders")
+    described = members.join(lookup_table(groups), [*JURISDICTION, "component"])
+    return described.select(*NAME, "group_name", "group_size", "group_leaders")
 
 
 def _waves(names: DataFrame, keys: Sequence[str], limits: Limits) -> Iterator[tuple[DataFrame, GroupSizes | None]]:
@@ -209,6 +211,11 @@ def _waves(names: DataFrame, keys: Sequence[str], limits: Limits) -> Iterator[tu
         done, end = end, end * limits.wave_growth
 
 
+def _in_groups_of(newcomers: DataFrame, leaders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The leaders of the groups that have newcomers. Most groups are finished after the first wave."""
+    return checkpoint(leaders.join(lookup_table(newcomers.select(*keys).distinct()), list(keys), "left_semi"))
+
+
 def _as_claims(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = {"later_name": "clean_name", "earlier_name": "leader_name", "earlier": "leader_row_id"}
     return links.select(*keys, *renamed).withColumnsRenamed(renamed)

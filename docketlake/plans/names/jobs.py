@@ -17,7 +17,7 @@ from docketlake.operators.ordering import first_rows
 from docketlake.operators.resolution import JURISDICTION, NAME, RULES, NameRules
 from docketlake.sources.output import Output
 from docketlake.sources.state import Versions
-from docketlake.sources.tables import read_for_parsing
+from docketlake.sources.tables import read_for_parsing, read_tables
 from docketlake.workspace import checkpoint, run_together
 
 _LOAD_SCHEMA = """
@@ -41,18 +41,9 @@ def resolve_parties(
     Writes the parties as CSV, and in ``merges`` how many rows were merged exactly and by similarity. All rows
     are resolved, unless ``trial_rows`` asks to try the options on just the first few.
     """
-    cleaned = _cleaned(spark, data_dir, NameRules(abbreviations, stopwords, remove_digits, scorer))
-    names = checkpoint(resolution.merge_exact_names(first_rows(cleaned, ["row_id"], trial_rows)))
-    assigned = resolution.assign_leaders(names, scorer=scorer)
-    output = Output.of(spark, "resolve_parties", output_dir) / scorer
-    parties, _ = run_together(
-        spark,
-        [
-            lambda: output.deliver(resolution.roll_up_parties(assigned), "parties"),
-            lambda: output.export_csv(resolution.resolution_stats(assigned), "merges"),
-        ],
-    )
-    return parties
+    rows = first_rows(read_for_parsing(spark, data_dir, "party_counts"), ["row_id"], trial_rows)
+    rules = NameRules(abbreviations, stopwords, remove_digits, scorer)
+    return _resolve(rows, rules, Output.of(spark, "resolve_parties", output_dir) / scorer)
 
 
 def resolve_parties_gestalt(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -60,6 +51,14 @@ def resolve_parties_gestalt(spark: SparkSession, data_dir: str, *, output_dir: s
     return resolve_parties(spark, data_dir, scorer=GESTALT, output_dir=output_dir)
 
 
+def resolve_case_parties(
+    spark: SparkSession, data_dir: str, *, rules: NameRules = RULES, output_dir: str | None = None
+) -> DataFrame:
+    """``resolve_parties`` for each county straight from ``parties`` and ``court_cases``, with no export in between."""
+    tallies = filers.build_party_counts(*read_tables(spark, data_dir, "parties", "court_cases"))
+    return _resolve(filers.as_party_rows(tallies), rules, Output.of(spark, "resolve_case_parties", output_dir))
+
+
 def clean_party_names(spark: SparkSession, data_dir: str, *, rules: NameRules = RULES) -> DataFrame:
     """Every name as it is matched: without punctuation, digits and legal forms, and with business words shortened."""
     return _cleaned(spark, data_dir, rules).select("row_id", *NAME)
@@ -140,6 +139,19 @@ def link_filers_across_jurisdictions(spark: SparkSession, data_dir: str) -> Data
     return filers.link_filers(_cleaned(spark, data_dir))
 
 
+def _resolve(rows: DataFrame, rules: NameRules, output: Output) -> DataFrame:
+    names = checkpoint(resolution.merge_exact_names(resolution.clean_party_names(rows, rules)))
+    assigned = resolution.assign_leaders(names, scorer=rules.scorer)
+    parties, _ = run_together(
+        output.spark,
+        [
+            lambda: output.deliver(resolution.roll_up_parties(assigned), "parties"),
+            lambda: output.export_csv(resolution.resolution_stats(assigned), "merges"),
+        ],
+    )
+    return parties
+
+
 def _cleaned(spark: SparkSession, data_dir: str, rules: NameRules = RULES) -> DataFrame:
     return resolution.clean_party_names(read_for_parsing(spark, data_dir, "party_counts"), rules)
 

@@ -33,6 +33,11 @@ def scan_csv(
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
+def scan_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files as text columns named by their header. A file with another header fails the read."""
+    return spark.read.options(**READ_OPTIONS, header=True, enforceSchema=False).csv(path)
+
+
 def csv_writer(df: DataFrame, *, header: bool = True) -> DataFrameWriter:
     """A CSV writer for ``df``. Lists and other nested columns are written as JSON text."""
     nested = [field.name for field in df.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from docketlake.sources.filesystem import find_paths
 from docketlake.sources.output import Output
 
 
@@ -20,10 +21,8 @@ class Versions:
 
     def numbers(self) -> list[int]:
         """The finished versions, in ascending order."""
-        spark = self.folder.spark
-        markers = spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder.root}/v[0-9]*/_SUCCESS")
-        found = markers.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(markers)
-        return sorted(int(marker.getPath().getParent().getName()[1:]) for marker in found or [])
+        markers = find_paths(self.folder.spark, f"{self.folder.root}/v[0-9]*/_SUCCESS")
+        return sorted(int(marker.split("/")[-2].removeprefix("v")) for marker in markers)
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given versions; no rows for no versions."""

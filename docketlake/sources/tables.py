@@ -3,6 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from docketlake.sources.catalog import scan_table
+from docketlake.sources.csv import scan_csv_as_text
+from docketlake.sources.filesystem import find_paths
+
+CATALOG_PREFIX = "catalog:"
 
 SCHEMAS = {
     "parties": """
@@ -36,12 +44,17 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder.
+    """Read ``<data_dir>/<name>.parquet``, or else ``<name>.csv``; either may be a file or a folder.
 
-    A table without a declared schema, such as the gazetteer with its column per state, describes itself.
+    A ``data_dir`` of ``catalog:<database>`` reads the table of that name from the catalog instead. A table without a
+    declared schema, such as the gazetteer with its column per state, describes itself.
     """
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    schema, path = SCHEMAS.get(name), f"{data_dir}/{name}"
+    if path.startswith(CATALOG_PREFIX):
+        return _conform(scan_table(spark, f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"), schema)
+    if find_paths(spark, f"{path}.csv") and not find_paths(spark, f"{path}.parquet"):
+        return _conform(scan_csv_as_text(spark, f"{path}.csv"), schema)
+    return spark.read.load(f"{path}.parquet", "parquet", schema)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -53,3 +66,12 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """``read_table`` for work that is costly per row. A table with too few splits to occupy all cores is spread out."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() < cores else table
+
+
+def _conform(table: DataFrame, schema: str | None) -> DataFrame:
+    """The declared columns, found by name. One that is absent, or a value that does not convert, is null."""
+    if schema is None:
+        return table
+    fields = StructType.fromDDL(schema)
+    complete = table.withColumns({name: F.lit(None) for name in fields.names if name not in table.columns})
+    return complete.select([F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields])

@@ -72,8 +72,8 @@ def test_deliver_once_stream(spark, data_dir, histories, evictions, out):
         if row["surrogate_key"] not in histories["aid_north"] and row["loaded_on"] == first_loads[row["surrogate_key"]]
     ]
     assert_same_rows(jobs.deliver_once_stream(spark, data_dir, output_dir=out), expected)
-    written = [(line["Delivery Date"], line["Surrogate Key"] or None) for line in csv_rows(out)]
-    assert_same_rows(written, [(str(day), key) for day, key, *_ in expected])
+    written = [(line["Delivery Date"], line["Surrogate Key"]) for line in csv_rows(out)]
+    assert_same_rows(written, [(str(day), key or "") for day, key, *_ in expected])
 
 
 def test_repeats_stay_nulls_are_keys_and_only_a_release_changes_history(spark, write_tables, out):

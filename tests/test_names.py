@@ -6,8 +6,9 @@ import pytest
 
 from docketlake.operators.resolution import ATTRIBUTE_LISTS, SETTINGS, NameRules
 from docketlake.plans.names import jobs
+from docketlake.plans.specs import sql_for
 from tests.models import names as model
-from tests.support import assert_same_rows, csv_rows, load, rows_of
+from tests.support import assert_same_rows, csv_rows, load, rows_of, run_sql
 
 
 def tallies(*names: str | None, jurisdiction: str = "j", first_id: int = 1, **columns) -> list[dict]:
@@ -36,8 +37,7 @@ def test_blocking_finds_nearly_all_pairs_and_nothing_else(spark, data_dir, rows)
     assert set(found) <= true
 
 
-@pytest.mark.parametrize("scorer, job", [("edit", jobs.resolve_parties), ("gestalt", jobs.resolve_parties_gestalt)])
-def test_resolve_parties(spark, data_dir, rows, out, scorer, job):
+def resolved(rows: list[dict], scorer: str = "edit") -> list[tuple]:
     expected = []
     for jurisdiction, names in model.names_in_order(rows).items():
         parties = defaultdict(list)
@@ -46,7 +46,22 @@ def test_resolve_parties(spark, data_dir, rows, out, scorer, job):
         for leader, members in parties.items():
             lists = [list(dict.fromkeys(names[name][0][column] for name in members)) for column in ATTRIBUTE_LISTS]
             expected.append((jurisdiction, leader, members[1:], *lists, sum(cases_of(names[name]) for name in members)))
+    return expected
+
+
+def test_resolve_case_parties(spark, data_dir):
+    columns, counted = run_sql(sql_for("build_party_counts"), data_dir)
+    counted.sort(key=lambda row: (-row[-1], [(value is not None, value) for value in row]))
+    rows = [
+        dict(zip(columns, row), row_id=number, jurisdiction="/".join(part for part in row[:2] if part is not None))
+        for number, row in enumerate(counted)
+    ]
+    assert_same_rows(jobs.resolve_case_parties(spark, data_dir), resolved(rows))
+
 
+@pytest.mark.parametrize("scorer, job", [("edit", jobs.resolve_parties), ("gestalt", jobs.resolve_parties_gestalt)])
+def test_resolve_parties(spark, data_dir, rows, out, scorer, job):
+    expected = resolved(rows, scorer)
     assert_same_rows(job(spark, data_dir, output_dir=out), expected)
     folder = out / "resolve_parties" / scorer
     assert len(csv_rows(folder / "parties")) == len(expected)
