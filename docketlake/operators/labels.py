@@ -71,8 +71,13 @@ def known_labels(parties: DataFrame, test_every: int = 5) -> DataFrame:
     return names.select("party_name", known.alias("known_label"), split.alias("split"))
 
 
-def train_label_model(names: DataFrame) -> NaiveBayesModel:
-    """Fit naive Bayes to names of both labels. It only adds up whole counts, so partitioning cannot change it."""
+def train_label_model(names: DataFrame) -> NaiveBayesModel | None:
+    """Fit naive Bayes, or return None unless both labels occur.
+
+    Fitting only adds up whole counts, so neither row order nor partitioning can change the model.
+    """
+    if names.select("known_label").distinct().count() < 2:
+        return None
     examples = _with_features(names).withColumn("label", (F.col("known_label") == ENTITY).cast("double"))
     return NaiveBayes(modelType="multinomial").fit(examples)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlake.functions.numbers import percent
-from docketlake.functions.text import days_text, dollars_text, percent_text
+from docketlake.functions.text import days_text, dollars_text, percent_text, recode
 from docketlake.operators import representation
 from docketlake.operators.evictions import has_writ
 from docketlake.operators.relations import union_all
@@ -79,7 +79,9 @@ def _cells(table: DataFrame, name: str, label: str, cells: Mapping[str, Column])
 
 
 def _sum_with_total(counts: DataFrame, label: str, measures: list[str]) -> DataFrame:
-    text = F.when(F.grouping(label) == 1, TOTAL).otherwise(F.col(label).cast("string"))
+    # A court may itself write the word that labels the total row.
+    own_label = recode(F.col(label).cast("string"), {TOTAL: f"'{TOTAL}'"})
+    text = F.when(F.grouping(label) == 1, TOTAL).otherwise(own_label)
     sums = counts.groupingSets([["county", label], ["county"]], "county", label).agg(
         text.alias("_text"), *(F.sum(measure).alias(measure) for measure in measures)
     )

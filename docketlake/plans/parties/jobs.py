@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docketlake.operators import estimates, filers, labels
 from docketlake.sources.output import Output
 from docketlake.sources.tables import read_table, read_tables
-from docketlake.workspace import measured_checkpoint, run_together
+from docketlake.workspace import checkpoint
 
 
 def label_parties(
@@ -36,20 +36,14 @@ def learn_party_labels(
     without training. If the training names lack one of the labels, the commercial terms stand in for a model.
     """
     output = Output.of(spark, "learn_party_labels", output_dir)
-    trains = F.col("split") == "train"
-    examples = {label: F.count_if(trains & (F.col("known_label") == label)) for label in (labels.ENTITY, labels.PERSON)}
-    names, counts = measured_checkpoint(labels.known_labels(read_table(spark, data_dir, "parties")), **examples)
-
-    def score() -> DataFrame:
-        predictions = labels.predict_labels(names, model)
-        output.export_csv(labels.held_out_recall(predictions), "recall")
-        return predictions
-
-    if model_dir is not None or not all(counts.values()):
-        model = NaiveBayesModel.load(model_dir) if model_dir else None
-        return score()
-    model = labels.train_label_model(names.where(trains))
-    return run_together(spark, [score, lambda: model.write().overwrite().save(output.path("model"))])[0]
+    names = checkpoint(labels.known_labels(read_table(spark, data_dir, "parties")))
+    if model_dir is not None:
+        model = NaiveBayesModel.load(model_dir)
+    elif model := labels.train_label_model(names.where(F.col("split") == "train")):
+        model.save(output.vacate("model"))
+    predictions = labels.predict_labels(names, model)
+    output.export_csv(labels.held_out_recall(predictions), "recall")
+    return predictions
 
 
 def build_party_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

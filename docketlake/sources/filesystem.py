@@ -1,12 +1,27 @@
-"""Looking at any file system that the Spark session can reach."""
+"""Two operations on any file system that the Spark session can reach. PySpark has no call for them, but Hadoop does."""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern. PySpark has no public call for this, so it asks Hadoop."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(glob)
-    return [status.getPath().toString() for status in found or []]
+    """The files and folders that match a glob pattern."""
+    file_system, glob = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
+
+
+def move_if_present(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give whatever lies at ``path`` the unused ``new_path``."""
+    file_system, source = _locate(spark, path)
+    if file_system.exists(source):
+        _, target = _locate(spark, new_path)
+        file_system.mkdirs(target.getParent())
+        if not file_system.rename(source, target):
+            raise OSError(f"Could not move {path} to {new_path}.")
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from docketlake.functions.paths import folder_label
 from docketlake.operators.ordering import sort_evenly, spread_in_order
 from docketlake.sources.csv import csv_writer
+from docketlake.sources.filesystem import move_if_present
 from docketlake.workspace import checkpoint, shared_folder
 
 logger = logging.getLogger(__name__)
@@ -27,7 +29,10 @@ _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 @dataclass(frozen=True)
 class Output:
-    """A job's own folder. Results go to named subfolders, and a rerun replaces only the subfolder it writes."""
+    """A job's own folder. Results go to named subfolders, and a rerun replaces only the subfolder it writes.
+
+    Nothing is deleted: a subfolder that is replaced is kept under ``_replaced``.
+    """
 
     spark: SparkSession
     root: str
@@ -49,9 +54,15 @@ class Output:
             raise ValueError(f"{name!r} cannot name a folder; use letters, digits, '_', '-' and '.'.")
         return f"{self.root}/{name}"
 
+    def vacate(self, name: str) -> str:
+        """Make way for a new subfolder ``name``, and return its path."""
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        move_if_present(self.spark, self.path(name), f"{self.root}/_replaced/{name}-{stamp}")
+        return self.path(name)
+
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as a Parquet table and return the stored table."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.parquet(self.vacate(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def store_with_quarantine(self, df: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
@@ -60,7 +71,7 @@ class Output:
         They land in ``<name>/zone=clean`` and ``<name>/zone=quarantine``.
         """
         zoned = df.withColumn("zone", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-        zoned.write.save(self.path(name), file_format, mode="overwrite", partitionBy="zone", compression="zstd")
+        zoned.write.save(self.vacate(name), file_format, partitionBy="zone", compression="zstd")
         stored = self.spark.read.load(self.path(name), file_format, zoned.schema)
         return stored.where(F.col("zone") == "clean").drop("zone", "reason")
 
@@ -90,7 +101,7 @@ class Output:
         elif order:
             df = sort_evenly(df, order)
         writer = csv_writer(df, header=header).option("maxRecordsPerFile", rows_per_file)
-        writer.save(self.path(name), mode="overwrite", partitionBy=list(labels))
+        writer.save(self.vacate(name), partitionBy=list(labels))
         return self.path(name)
 
     def deliver(self, df: DataFrame, name: str, **layout: Any) -> DataFrame:

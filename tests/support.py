@@ -40,9 +40,9 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def csv_files(folder: Path) -> list[list[list[str]]]:
-    """The records of each CSV file below ``folder``, in the order of the files' names."""
+    """The records of each CSV file below ``folder``, in the order of their names and without replaced ones."""
     found = []
-    for path in sorted(folder.rglob("*.csv")):
+    for path in sorted(path for path in folder.rglob("*.csv") if "_replaced" not in path.parts):
         with path.open(encoding="utf-8", newline="") as file:
             found.append(list(csv.reader(file)))
     return found
