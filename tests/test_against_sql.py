@@ -1,16 +1,32 @@
 """Each job that has a SQL file beside it returns what DuckDB computes from that file."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from docketlake.cli import all_jobs
 from docketlake.plans.specs import sql_files, sql_for
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs' results. Several run at a time, because on small tables one job cannot fill the cores."""
+
+    def run(name: str) -> tuple[list[str], list[tuple]]:
+        result = all_jobs()[name](spark, data_dir)
+        return result.columns, rows_of(result)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in all_jobs() if name in sql_files()])
-def test_job_agrees_with_its_sql(spark, data_dir, name):
-    columns, expected = run_sql(sql_for(name), data_dir)
-    result = all_jobs()[name](spark, data_dir)
-    assert expected
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+def test_job_agrees_with_its_sql(data_dir, results, name):
+    expected_columns, expected_rows = run_sql(sql_for(name), data_dir)
+    columns, rows = results[name].result()
+    assert expected_rows
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)

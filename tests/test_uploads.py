@@ -56,11 +56,9 @@ AWKWARD_FILES = lake(
 )
 
 
-@pytest.fixture(params=["given", "awkward"])
-def lake_dir(request, data_dir, write_tables):
-    if request.param == "given":
-        return data_dir
-    return write_tables(lake_files=AWKWARD_FILES + load(data_dir, "lake_files")[:20])
+@pytest.fixture
+def lake_dir(data_dir, write_tables):
+    return write_tables(lake_files=AWKWARD_FILES + load(data_dir, "lake_files"))
 
 
 @pytest.fixture
