@@ -11,34 +11,34 @@ from docketlake.functions.text import recode
 
 # Common business words and their short forms. Shortened, a shared word counts for less between unrelated names.
 ABBREVIATIONS = {
-    "acceptance": "acc",
-    "acquisitions": "acq",
     "apartment": "apt",
     "apartments": "apt",
-    "bank": "bk",
-    "bonding": "bnd",
-    "capital": "cap",
-    "collection": "col",
     "company": "co",
-    "corporation": "corp",
-    "credit": "cr",
-    "financial": "fin",
     "furniture": "fur",
-    "group": "grp",
-    "holdings": "hld",
-    "homes": "hms",
-    "insurance": "ins",
+    "credit": "cr",
     "management": "mgt",
-    "manor": "mn",
-    "place": "pl",
-    "properties": "prop",
+    "financial": "fin",
+    "service": "svc",
+    "services": "svc",
+    "acceptance": "acc",
+    "corporation": "corp",
     "property": "prop",
-    "realty": "rlt",
+    "properties": "prop",
     "recovery": "rec",
+    "holdings": "hld",
+    "bonding": "bnd",
+    "collection": "col",
     "rental": "rtl",
     "rentals": "rtl",
-    "service": "svc",
-    "services": "svc",
+    "homes": "hms",
+    "group": "grp",
+    "realty": "rlt",
+    "bank": "bk",
+    "capital": "cap",
+    "place": "pl",
+    "manor": "mn",
+    "insurance": "ins",
+    "acquisitions": "acq",
     "union": "un",
 }
 

@@ -2,12 +2,12 @@
 SELECT party_name,
        coalesce(array_to_string([
            coalesce(MAP {
-               'acceptance': 'acc', 'acquisitions': 'acq', 'apartment': 'apt', 'apartments': 'apt', 'bank': 'bk',
-               'bonding': 'bnd', 'capital': 'cap', 'collection': 'col', 'company': 'co', 'corporation': 'corp',
-               'credit': 'cr', 'financial': 'fin', 'furniture': 'fur', 'group': 'grp', 'holdings': 'hld',
-               'homes': 'hms', 'insurance': 'ins', 'management': 'mgt', 'manor': 'mn', 'place': 'pl',
-               'properties': 'prop', 'property': 'prop', 'realty': 'rlt', 'recovery': 'rec', 'rental': 'rtl',
-               'rentals': 'rtl', 'service': 'svc', 'services': 'svc', 'union': 'un'
+               'apartment': 'apt', 'apartments': 'apt', 'company': 'co', 'furniture': 'fur', 'credit': 'cr',
+               'management': 'mgt', 'financial': 'fin', 'service': 'svc', 'services': 'svc', 'acceptance': 'acc',
+               'corporation': 'corp', 'property': 'prop', 'properties': 'prop', 'recovery': 'rec',
+               'holdings': 'hld', 'bonding': 'bnd', 'collection': 'col', 'rental': 'rtl', 'rentals': 'rtl',
+               'homes': 'hms', 'group': 'grp', 'realty': 'rlt', 'bank': 'bk', 'capital': 'cap', 'place': 'pl',
+               'manor': 'mn', 'insurance': 'ins', 'acquisitions': 'acq', 'union': 'un'
            }[token], token)
            FOR token IN string_split(lower(regexp_replace(bare, '[\t-\r\x{85}\pZ]+', ' ', 'g')), ' ')
            IF token NOT IN ('llc', 'inc', 'pllc')
