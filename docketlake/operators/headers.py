@@ -60,8 +60,11 @@ def find_deviant_files(files: DataFrame) -> DataFrame:
 
 
 def folder_standards(files: DataFrame) -> DataFrame:
-    """Per folder, all that an upload is checked against: the ``baseline`` header of ``oldest_path``, the age of the
-    ``first_deviant`` file, and whether there are ``more_deviants``. A folder's three oldest headers settle that."""
+    """Per folder, all that an upload is checked against, for which its three oldest headers are enough.
+
+    That is the ``baseline`` header of ``oldest_path``, the age of the ``first_deviant`` file, and whether there are
+    ``more_deviants``. The last two are null if all files agree.
+    """
     variants = (
         files.where(is_csv(F.col("path")))
         .groupBy("folder", "header")

@@ -42,6 +42,12 @@ SCHEMAS = {
     "geocodes": "row_id bigint, geocoded_at timestamp, matched boolean, lat double, lon double, tract string",
 }
 
+# The keys and times that jobs rely on. Other columns may be absent from a CSV or catalog table.
+REQUIRED_COLUMNS = {
+    *("case_key", "scrape_id", "record_id", "row_id", "path", "source", "state", "jurisdiction"),
+    *("scraped_at", "landed_at", "updated_at", "modified_at", "geocoded_at"),
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, or else ``<name>.csv``; either may be a file or a folder.
@@ -73,5 +79,8 @@ def _conform(table: DataFrame, schema: str | None) -> DataFrame:
     if schema is None:
         return table
     fields = StructType.fromDDL(schema)
-    complete = table.withColumns({name: F.lit(None) for name in fields.names if name not in table.columns})
+    absent = set(fields.names) - set(table.columns)
+    if absent & REQUIRED_COLUMNS:
+        raise ValueError(f"The table lacks the required columns {sorted(absent & REQUIRED_COLUMNS)}.")
+    complete = table.withColumns({name: F.lit(None) for name in absent})
     return complete.select([F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields])

@@ -42,13 +42,16 @@ def backfill(
     """Stream all of ``table`` through the query that ``start`` starts, in order of the column ``arrived_at``.
 
     The time span is cut into equal ``installments``. Each one lands as files and is handled by a run of the query
-    that resumes where the last one stopped. Running the backfill again lands and handles nothing twice.
+    that resumes where the last one stopped. A later backfill continues after the newest row that has landed.
     """
-    moment = F.unix_micros(F.col(arrived_at).cast("timestamp"))
-    first, last = (value or 0 for value in table.agg(F.min(moment), F.max(moment)).first())
-    span = (last - first) // installments + 1
+    arrival = F.coalesce(F.col(arrived_at).cast("timestamp"), F.raise_error(f"A row has no {arrived_at}."))
+    moment = F.unix_micros(arrival)
     landing = Versions(output / "landing", table.schema)
-    for number in range(installments):
-        opens = first + number * span
-        landing.write_once(number, table.where(moment.between(opens, opens + span - 1)))
+    landed_until = landing.read_all().agg(F.max(moment)).first()[0] if landing.numbers() else None
+    pending = table if landed_until is None else table.where(moment > landed_until)
+
+    first, last = (value or 0 for value in pending.agg(F.min(moment), F.max(moment)).first())
+    span = (last - first) // installments + 1
+    for opens in range(first, last + 1, span):
+        landing.write_next(pending.where(moment.between(opens, opens + span - 1)))
         start(landing.stream()).awaitTermination()

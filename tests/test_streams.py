@@ -137,10 +137,10 @@ def test_a_replayed_batch_is_not_counted_twice(output, feed):
     )
 
 
-def test_a_backfill_can_be_run_again(spark, write_tables, out):
-    folder = write_tables(filings=[filing(1, hour) for hour in (0, 1, 2, 1000)])
-    for _ in range(2):
-        assert daily_filings_stream(spark, folder, installments=3, output_dir=out).first().filings == 4
+def test_a_second_backfill_handles_only_what_is_new(spark, write_tables, out):
+    for hours in ([0, 1, 1000], [0, 1, 1000], [0, 1, 1000, 1001, 1001]):
+        folder = write_tables(filings=[filing(1, hour) for hour in hours])
+        assert daily_filings_stream(spark, folder, installments=3, output_dir=out).first().filings == len(hours)
 
 
 def test_a_record_that_lands_again_a_year_later_is_stored_once(spark, write_tables, out):
