@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +35,8 @@ class RawLanding:
             "zone": F.when(is_json_object(F.col("payload")), "raw").otherwise("quarantine"),
             "by_source": folder_label(F.col("source")),
         }
-        placed = records.dropDuplicates(["record_id"]).withColumns(places)
+        thinned = records.mapInArrow(_without_nearby_copies, records.schema)
+        placed = thinned.dropDuplicates(["record_id"]).withColumns(places)
         writer = placed.writeStream.format("parquet").partitionBy(*places).option("path", self._output.path("records"))
         return start_query(writer, self._output, interval)
 
@@ -63,3 +68,10 @@ class CaseUpserts:
     def cases(self) -> DataFrame:
         """The current table."""
         return self._table.read()
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication drops nothing before its shuffle, so a flood of one record would all go to one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch["record_id"], return_index=True)
+        yield batch.take(firsts)

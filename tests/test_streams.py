@@ -143,9 +143,9 @@ def test_a_second_backfill_handles_only_what_is_new(spark, write_tables, out):
         assert daily_filings_stream(spark, folder, installments=3, output_dir=out).first().filings == len(hours)
 
 
-def test_a_record_that_lands_again_a_year_later_is_stored_once(spark, write_tables, out):
+def test_a_record_that_floods_in_and_lands_again_a_year_later_is_stored_once(spark, write_tables, out):
     records = [
-        record(1, 0, "{}"),
+        *[record(1, 0, "{}")] * 25_000,
         record(1, 0, "{}", landed=9000),
         record(2, 23, None),
         record(3, 24, "{}", source="../é"),
