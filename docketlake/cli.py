@@ -8,8 +8,9 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -30,23 +31,27 @@ _READERS: dict[str, Callable[[str], object]] = {
 }
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")}
+
+
 def all_jobs() -> dict[str, Job]:
     """The public functions of every ``plans.<subject>.jobs`` module."""
     jobs = {}
     for subject in pkgutil.iter_modules(plans.__path__):
         if subject.ispkg:
-            module = importlib.import_module(f"{plans.__name__}.{subject.name}.jobs")
-            for name, job in inspect.getmembers(module, inspect.isfunction):
-                if job.__module__ == module.__name__ and not name.startswith("_"):
-                    jobs[name] = job
+            jobs |= jobs_of(importlib.import_module(f"{plans.__name__}.{subject.name}.jobs"))
     return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run a job and store its result as ``<output>/results/<job>``, beside whatever the job itself writes."""
-    options = vars(_command_line().parse_args(arguments))
+    jobs = jobs or all_jobs()
+    options = vars(_command_line(jobs).parse_args(arguments))
     name, data_dir, output_dir, shown = (options.pop(key) for key in ("job", "data", "output", "show"))
-    job = all_jobs()[name]
+    job = jobs[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
 
@@ -58,10 +63,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown)
 
 
-def _command_line() -> argparse.ArgumentParser:
+def _command_line(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     command_line = argparse.ArgumentParser(prog="docketlake", description=__doc__)
     commands = command_line.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job) or ""
         command = commands.add_parser(name, help=description.split("\n\n")[0], description=description)
         command.add_argument("--data", required=True, help="the folder that holds the tables")

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.workspace import measured_checkpoint
+from docketlake.workspace import measured_checkpoint, measured_table
 
 BROADCAST_BYTES = 32 << 20
 
+# A key is hot if it holds more than this share of the rows, which also bounds the number of hot keys.
+_HOT_SHARE = 1e-4
+_FEWEST_HOT_ROWS = 256
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, with columns matched by name."""
@@ -37,3 +43,42 @@ def lookup_table(df: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataF
     """
     saved, size = measured_checkpoint(df, bytes=F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))))
     return F.broadcast(saved) if (size["bytes"] or 0) <= broadcast_bytes else saved
+
+
+class KeySizes(NamedTuple):
+    """How a table's rows fall to its keys: the ``count`` of each key, their sum and their maximum."""
+
+    counts: DataFrame
+    total: int | None
+    largest: int | None
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> KeySizes:
+        """Store and measure a table that has each key's ``count``, and perhaps other aggregates of the key."""
+        stored, size = measured_table(counts, total=F.sum("count"), largest=F.max("count"))
+        return cls(stored, **size)
+
+
+def join_salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", sizes: KeySizes | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join that deals the ``rows`` of each hot key out over several tasks.
+
+    ``other`` is repeated for each task of a hot key. Only the list of hot keys is broadcast, and by their definition
+    there are fewer than 10,000. A caller that has counted the keys already can pass their ``sizes``.
+    """
+    sizes = sizes or KeySizes.of(rows.groupBy(*keys).count())
+    share = max(math.ceil((sizes.total or 0) * _HOT_SHARE), _FEWEST_HOT_ROWS)
+    if (sizes.largest or 0) <= share:
+        return rows.join(other, list(keys), how)
+
+    hot = sizes.counts.where(F.col("count") > share).select(*keys, F.ceil(F.col("count") / share).alias("_ways"))
+    ways = F.coalesce("_ways", F.lit(1))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_ways")
+
+    # The salt comes from a row's content, so a task that is run again deals its rows out in the same way.
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    dealt = salted(rows, F.pmod(F.xxhash64(*hashable), ways))
+    return dealt.join(salted(other, F.explode(F.sequence(F.lit(0), ways - 1))), [*keys, "_salt"], how).drop("_salt")

@@ -1,7 +1,9 @@
-"""Two operations on any file system that the Spark session can reach. PySpark has no call for them, but Hadoop does."""
+"""Operations on any file system that the Spark session can reach. PySpark has no call for them, but Hadoop does."""
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,21 @@ def move_if_present(spark: SparkSession, path: str, new_path: str) -> None:
             raise OSError(f"Could not move {path} to {new_path}.")
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, empty folder below ``parent`` that lasts until the application ends."""
+    path = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    file_system, folder = _locate(spark, path)
+    file_system.mkdirs(folder)
+    file_system.deleteOnExit(folder)
+    return path
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketlake.sources.catalog import scan_table
 from docketlake.sources.csv import scan_csv_as_text
-from docketlake.sources.filesystem import find_paths
+from docketlake.sources.filesystem import find_paths, size_of
 
 CATALOG_PREFIX = "catalog:"
 
+_SPLIT_BYTES = 32 << 20
+
 SCHEMAS = {
     "parties": """
         case_key bigint, party_type string, party_name string, party_label string, party_label_score double,
@@ -69,9 +73,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for work that is costly per row. A table with too few splits to occupy all cores is spread out."""
+    """``read_table`` for work that is costly per row. A table of a few small files is spread over all cores."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() < cores else table
+    files = table.inputFiles()
+    if 0 < len(files) < cores and sum(size_of(spark, unquote(file)) for file in files) < cores * _SPLIT_BYTES:
+        return table.repartition(cores, table.columns[0])
+    return table
 
 
 def _conform(table: DataFrame, schema: str | None) -> DataFrame:

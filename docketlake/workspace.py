@@ -10,9 +10,12 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from docketlake.sources.filesystem import scratch_folder
+
 T = TypeVar("T")
 
 _CONCURRENT_ACTIONS = 8
+_FAST_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,9 +37,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def measured_checkpoint(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``df`` and return whole-table aggregates gathered during the same pass."""
-    observation = Observation()
-    saved = checkpoint(df.observe(observation, *(column.alias(name) for name, column in measures.items())))
-    return saved, observation.get
+    return _save_and_measure(checkpoint, df, measures)
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: compressed, and later steps read only the columns they need."""
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, shared_folder(spark))}/table"
+    df.write.options(**_FAST_COMPRESSION).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def measured_table(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A ``scratch_table`` of ``df``, and whole-table aggregates gathered while it is written."""
+    return _save_and_measure(scratch_table, df, measures)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -44,3 +58,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _save_and_measure(
+    save: Callable[[DataFrame], DataFrame], df: DataFrame, measures: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    saved = save(df.observe(observation, *(column.alias(name) for name, column in measures.items())))
+    return saved, observation.get
