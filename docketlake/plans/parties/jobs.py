@@ -40,7 +40,8 @@ def learn_party_labels(
     if model_dir is not None:
         model = NaiveBayesModel.load(model_dir)
     elif model := labels.train_label_model(names.where(F.col("split") == "train")):
-        model.save(output.vacate("model"))
+        with output.replacing("model") as path:
+            model.save(path)
     predictions = labels.predict_labels(names, model)
     output.export_csv(labels.held_out_recall(predictions), "recall")
     return predictions

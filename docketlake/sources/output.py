@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
@@ -54,15 +55,19 @@ class Output:
             raise ValueError(f"{name!r} cannot name a folder; use letters, digits, '_', '-' and '.'.")
         return f"{self.root}/{name}"
 
-    def vacate(self, name: str) -> str:
-        """Make way for a new subfolder ``name``, and return its path."""
-        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        move_if_present(self.spark, self.path(name), f"{self.root}/_replaced/{name}-{stamp}")
-        return self.path(name)
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """An unused path to write to. Only when that has succeeded does it take the place of subfolder ``name``."""
+        path, version = self.path(name), f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        draft = f"{self.root}/_drafts/{version}"
+        yield draft
+        move_if_present(self.spark, path, f"{self.root}/_replaced/{version}")
+        move_if_present(self.spark, draft, path)
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as a Parquet table and return the stored table."""
-        df.write.parquet(self.vacate(name))
+        with self.replacing(name) as path:
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def store_with_quarantine(self, df: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
@@ -71,7 +76,8 @@ class Output:
         They land in ``<name>/zone=clean`` and ``<name>/zone=quarantine``.
         """
         zoned = df.withColumn("zone", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-        zoned.write.save(self.vacate(name), file_format, partitionBy="zone", compression="zstd")
+        with self.replacing(name) as path:
+            zoned.write.save(path, file_format, partitionBy="zone", compression="zstd")
         stored = self.spark.read.load(self.path(name), file_format, zoned.schema)
         return stored.where(F.col("zone") == "clean").drop("zone", "reason")
 
@@ -101,7 +107,8 @@ class Output:
         elif order:
             df = sort_evenly(df, order)
         writer = csv_writer(df, header=header).option("maxRecordsPerFile", rows_per_file)
-        writer.save(self.vacate(name), partitionBy=list(labels))
+        with self.replacing(name) as path:
+            writer.save(path, partitionBy=list(labels))
         return self.path(name)
 
     def deliver(self, df: DataFrame, name: str, **layout: Any) -> DataFrame:
