@@ -27,11 +27,6 @@ def sort_evenly(df: DataFrame, order: Order) -> DataFrame:
     return spread_in_order(df, order).sortWithinPartitions(*order)
 
 
-def first_rows(df: DataFrame, order: Order, size: int | None = None) -> DataFrame:
-    """The first ``size`` rows, for a trial run; all rows without ``size``."""
-    return df if size is None else df.orderBy(*order).limit(size)
-
-
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, size: int, place: str) -> DataFrame:
     """Each group's first ``size`` rows, numbered in ``place``. Spark trims groups before it shuffles them."""
     numbered = df.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
@@ -45,14 +40,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Order, number: str, size: str | None = None) -> DataFrame:
     """Number each group's rows from 1 in column ``number``; ``size`` names a column for the group's row count."""
-    placed = _with_offsets(_slices(df, [*keys, *order]), keys, F.lit(1))
-    place = F.col("_before") + F.col("_line") - F.col("_first_line") + 1
-    return placed.select(*df.columns, place.alias(number), *([F.col("_total").alias(size)] if size else []))
+    return number_slices(sort_into_slices(df, [*keys, *order]), keys, number, size)
+
+
+def number_slices(sliced: DataFrame, keys: Sequence[str], number: str, size: str | None = None) -> DataFrame:
+    """``number_rows`` for a table that ``sort_into_slices`` has sorted by the keys and then in the wanted order."""
+    numbers = {number: F.col("_before") + F.col("_line") - F.col("_first_line") + 1}
+    placed = _with_offsets(sliced, keys, F.lit(1)).withColumns(numbers | ({size: F.col("_total")} if size else {}))
+    return placed.drop("_run", "_slice", "_line", "_first_line", "_before", "_total")
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Order, weight: str) -> DataFrame:
     """Add ``running``, the group's sum of ``weight`` up to and including each row, and ``total``, its whole sum."""
-    placed = _with_offsets(_slices(df, [*keys, *order]), keys, F.col(weight))
+    placed = _with_offsets(sort_into_slices(df, [*keys, *order]), keys, F.col(weight))
     within_slice = F.sum(weight).over(Window.partitionBy("_run").orderBy("_line"))
     running = F.col("_before") + within_slice
     return placed.select(*df.columns, running.alias("running"), F.col("_total").alias("total"))
@@ -60,7 +60,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Order, weight: str)
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``previous``, a struct of the row that comes before in the same group; null for a group's first."""
-    sliced = _slices(df, [*keys, *order])
+    sliced = sort_into_slices(df, [*keys, *order])
     row = F.struct(*df.columns)
     last_rows = sliced.groupBy("_slice").agg(F.max_by(row, "_line").alias("row"))
     handed_on = last_rows.select(
@@ -83,7 +83,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], column: str, median: str) -
     return middle.groupBy(*keys).agg(F.avg(column).alias(median))
 
 
-def _slices(df: DataFrame, order: Order) -> DataFrame:
+def sort_into_slices(df: DataFrame, order: Order) -> DataFrame:
     """Sort into slices. Their bounds come from a sample, so a checkpoint fixes them for every later reader."""
     places = {"_slice": F.spark_partition_id(), "_line": F.monotonically_increasing_id()}
     return checkpoint(sort_evenly(df, order).withColumns(places))

@@ -41,8 +41,18 @@ def lookup_table(df: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataF
     It is computed and measured first, and broadcast only if it is small enough. Otherwise both sides are plain
     shuffles, which Spark can split where they are skewed; it cannot do that next to an unfinished aggregate.
     """
-    saved, size = measured_checkpoint(df, bytes=F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))))
-    return F.broadcast(saved) if (size["bytes"] or 0) <= broadcast_bytes else saved
+    saved, size = _with_size(df)
+    return F.broadcast(saved) if size <= broadcast_bytes else saved
+
+
+def join_lookup(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Join ``rows``, which may have hot keys, to ``other``: by broadcast if that measures small enough, else salted."""
+    saved, size = _with_size(other)
+    if size <= broadcast_bytes:
+        return rows.join(F.broadcast(saved), list(keys), how)
+    return join_salted(rows, saved, keys, how)
 
 
 class KeySizes(NamedTuple):
@@ -72,13 +82,20 @@ def join_salted(
     if (sizes.largest or 0) <= share:
         return rows.join(other, list(keys), how)
 
-    hot = sizes.counts.where(F.col("count") > share).select(*keys, F.ceil(F.col("count") / share).alias("_ways"))
+    key = F.struct(*keys).alias("_hot_key")
+    hot = sizes.counts.where(F.col("count") > share).select(key, F.ceil(F.col("count") / share).alias("_ways"))
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
-        return df.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_ways")
+        marked = df.select("*", key).join(F.broadcast(hot), "_hot_key", "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_ways")
 
     # The salt comes from a row's content, so a task that is run again deals its rows out in the same way.
     hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
     dealt = salted(rows, F.pmod(F.xxhash64(*hashable), ways))
     return dealt.join(salted(other, F.explode(F.sequence(F.lit(0), ways - 1))), [*keys, "_salt"], how).drop("_salt")
+
+
+def _with_size(df: DataFrame) -> tuple[DataFrame, int]:
+    saved, size = measured_checkpoint(df, bytes=F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))))
+    return saved, size["bytes"] or 0

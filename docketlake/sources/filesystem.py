@@ -24,6 +24,12 @@ def move_if_present(spark: SparkSession, path: str, new_path: str) -> None:
             raise OSError(f"Could not move {path} to {new_path}.")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which has to exist, is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     file_system, location = _locate(spark, path)

@@ -32,7 +32,7 @@ _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 class Output:
     """A job's own folder. Results go to named subfolders, and a rerun replaces only the subfolder it writes.
 
-    Nothing is deleted: a subfolder that is replaced is kept under ``_replaced``.
+    Nothing is deleted: a subfolder that is replaced is kept under ``_replaced``, and a failed write as ``_draft-*``.
     """
 
     spark: SparkSession
@@ -59,7 +59,7 @@ class Output:
     def replacing(self, name: str) -> Iterator[str]:
         """An unused path to write to. Only when that has succeeded does it take the place of subfolder ``name``."""
         path, version = self.path(name), f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        draft = f"{self.root}/_drafts/{version}"
+        draft = f"{self.root}/_draft-{version}"
         yield draft
         move_if_present(self.spark, path, f"{self.root}/_replaced/{version}")
         move_if_present(self.spark, draft, path)

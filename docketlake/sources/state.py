@@ -6,10 +6,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketlake.sources.filesystem import find_paths
 from docketlake.sources.output import Output
+from docketlake.workspace import measured_checkpoint
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,10 @@ class Versions:
         """The rows of all finished versions, for a table that grows by appending."""
         return self.read(self.numbers())
 
-    def stream(self) -> DataFrame:
-        """The rows of all versions as a stream."""
-        return self.folder.spark.readStream.schema(self.schema).parquet(f"{self.folder.root}/v[0-9]*")
+    def stream(self, batch_bytes: int) -> DataFrame:
+        """The rows of all versions as a stream, in batches of whole files up to ``batch_bytes``."""
+        reader = self.folder.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(f"{self.folder.root}/v[0-9]*")
 
     def write_once(self, number: int, df: DataFrame) -> DataFrame:
         """Store ``df`` as version ``number`` unless that is finished already, and return the stored version."""
@@ -54,29 +57,49 @@ class Versions:
 
 
 class ChangeTable:
-    """A table that a stream updates without rewriting it for every batch.
+    """A table that is updated batch by batch without being rewritten each time.
 
-    Each batch stores only its own changes, and ``fold`` reduces any mix of old and new rows to the current ones.
-    Every ``compact_every`` batches the folded table is stored too, which bounds what a reader has to fold.
+    Each batch stores only its own changes, and ``fold`` reduces any mix of old and new rows to the current ones;
+    without it, all rows stay. Every ``compact_every`` batches the whole table is stored too, which bounds the number
+    of folders that a reader opens.
     """
 
     def __init__(
-        self, folder: Output, schema: StructType | str, fold: Callable[[DataFrame], DataFrame], compact_every: int = 24
+        self,
+        folder: Output,
+        schema: StructType | str,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        compact_every: int = 24,
     ) -> None:
         self._changes = Versions(folder / "changes", schema)
         self._snapshots = Versions(folder / "snapshots", schema)
         self._fold = fold
         self._compact_every = compact_every
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether that batch's changes are stored."""
+        return batch_id in self._changes.numbers()
+
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changes. A replayed batch keeps what it stored the first time."""
-        if batch_id in self._changes.numbers():
+        if self.has_batch(batch_id):
             # Stateful operators upstream only commit their state if the batch is computed.
             changes.write.save(format="noop", mode="append")
         self._changes.write_once(batch_id, changes)
         if (batch_id + 1) % self._compact_every == 0:
             self._snapshots.write_once(batch_id, self.read())
 
+    def append(self, changes: DataFrame) -> DataFrame:
+        """Store ``changes`` as the next batch and return them. If there are none, nothing is written."""
+        changes, size = measured_checkpoint(changes, rows=F.count("*"))
+        if size["rows"]:
+            self.apply(changes, max(self._changes.numbers(), default=-1) + 1)
+        return changes
+
+    def stream(self, batch_bytes: int) -> DataFrame:
+        """The changes as they are stored."""
+        return self._changes.stream(batch_bytes)
+
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
         snapshot = self._snapshots.numbers()[-1:]

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketlake.sources.catalog import scan_table
-from docketlake.sources.csv import scan_csv_as_text
-from docketlake.sources.filesystem import find_paths, size_of
+from docketlake.sources.csv import READ_OPTIONS, scan_csv_as_text
+from docketlake.sources.filesystem import find_paths, is_folder, size_of
+
+logger = logging.getLogger(__name__)
 
 CATALOG_PREFIX = "catalog:"
+BATCH_BYTES = 16 << 30
 
 _SPLIT_BYTES = 32 << 20
 
@@ -46,7 +50,7 @@ SCHEMAS = {
     "geocodes": "row_id bigint, geocoded_at timestamp, matched boolean, lat double, lon double, tract string",
 }
 
-# The keys and times that jobs rely on. Other columns may be absent from a CSV or catalog table.
+# The keys and times that jobs rely on. Other declared columns may be absent, and are then null.
 REQUIRED_COLUMNS = {
     *("case_key", "scrape_id", "record_id", "row_id", "path", "source", "state", "jurisdiction"),
     *("scraped_at", "landed_at", "updated_at", "modified_at", "geocoded_at"),
@@ -56,15 +60,40 @@ REQUIRED_COLUMNS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, or else ``<name>.csv``; either may be a file or a folder.
 
-    A ``data_dir`` of ``catalog:<database>`` reads the table of that name from the catalog instead. A table without a
-    declared schema, such as the gazetteer with its column per state, describes itself.
+    A ``data_dir`` of ``catalog:<database>`` reads the table of that name from the catalog instead. The declared columns
+    come first, in their declared types, and all others follow as they are. Values that do not convert become null,
+    with a warning that counts them. A table without a declared schema, such as the gazetteer, describes itself.
     """
-    schema, path = SCHEMAS.get(name), f"{data_dir}/{name}"
-    if path.startswith(CATALOG_PREFIX):
-        return _conform(scan_table(spark, f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"), schema)
-    if find_paths(spark, f"{path}.csv") and not find_paths(spark, f"{path}.parquet"):
-        return _conform(scan_csv_as_text(spark, f"{path}.csv"), schema)
-    return spark.read.load(f"{path}.parquet", "parquet", schema)
+    file_format, location = _locate(spark, data_dir, name)
+    stored = _scan(spark, file_format, location)
+    if name not in SCHEMAS:
+        return stored
+    declared = StructType.fromDDL(SCHEMAS[name])
+    if missing := REQUIRED_COLUMNS.intersection(declared.names).difference(stored.columns):
+        raise ValueError(f"The table {name} lacks the required columns {sorted(missing)}.")
+
+    others = [field for field in stored.schema if field.name.lower() not in declared.names]
+    if file_format == "parquet":
+        return spark.read.schema(StructType([*declared, *others])).parquet(location)
+    _report_lost_values(stored, declared, name)
+    return stored.select(*_converted(stored, declared), *(_quoted(field.name) for field in others))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The declared columns of ``read_table`` as a stream of the table's own files, up to ``batch_bytes`` at a time."""
+    file_format, location = _locate(spark, data_dir, name)
+    declared = StructType.fromDDL(SCHEMAS[name])
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    if file_format == "catalog":
+        stream = reader.table(location)
+    else:
+        # Spark streams a folder or a pattern, so a single file is named by a pattern that matches nothing else.
+        source = location if is_folder(spark, location) else f"{location[:-1]}[{location[-1]}]"
+        if file_format == "parquet":
+            return reader.schema(declared).parquet(source).select(*declared.names)
+        schema = scan_csv_as_text(spark, location).schema
+        stream = reader.options(**READ_OPTIONS).csv(source, schema, header=True, enforceSchema=False)
+    return stream.select(*_converted(stream, declared))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -81,13 +110,38 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return table
 
 
-def _conform(table: DataFrame, schema: str | None) -> DataFrame:
-    """The declared columns, found by name. One that is absent, or a value that does not convert, is null."""
-    if schema is None:
-        return table
-    fields = StructType.fromDDL(schema)
-    absent = set(fields.names) - set(table.columns)
-    if absent & REQUIRED_COLUMNS:
-        raise ValueError(f"The table lacks the required columns {sorted(absent & REQUIRED_COLUMNS)}.")
-    complete = table.withColumns({name: F.lit(None) for name in absent})
-    return complete.select([F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields])
+def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    path = f"{data_dir}/{name}"
+    if path.startswith(CATALOG_PREFIX):
+        return "catalog", f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
+    if find_paths(spark, f"{path}.csv") and not find_paths(spark, f"{path}.parquet"):
+        return "csv", f"{path}.csv"
+    return "parquet", f"{path}.parquet"
+
+
+def _scan(spark: SparkSession, file_format: str, location: str) -> DataFrame:
+    if file_format == "parquet":
+        return spark.read.parquet(location)
+    return scan_table(spark, location) if file_format == "catalog" else scan_csv_as_text(spark, location)
+
+
+def _converted(table: DataFrame, declared: StructType) -> list[Column]:
+    present = {column.lower() for column in table.columns}
+    sources = [F.col(field.name) if field.name in present else F.lit(None) for field in declared]
+    return [source.try_cast(field.dataType).alias(field.name) for source, field in zip(sources, declared)]
+
+
+def _report_lost_values(table: DataFrame, declared: StructType, name: str) -> None:
+    types = {field.name.lower(): field.dataType for field in table.schema}
+    counts = [
+        F.count_if(F.isnotnull(field.name) & F.col(field.name).try_cast(field.dataType).isNull()).alias(field.name)
+        for field in declared
+        if types.get(field.name, field.dataType) != field.dataType
+    ]
+    totals = table.agg(*counts).first().asDict() if counts else {}
+    if lost := {column: values for column, values in totals.items() if values}:
+        logger.warning("Values of the table %s that do not convert are read as null: %s", name, lost)
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"

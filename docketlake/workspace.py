@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -19,13 +18,13 @@ _FAST_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.leve
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. A single-machine session without one uses its warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="docketlake-"))
+        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/docketlake-checkpoints")
     return configured or context.getCheckpointDir()
 
 

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.checkpoint.dir": str(scratch / "checkpoints"),
         # Far from UTC, so that a date that depends on the session's time zone shows up.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session", params=os.environ.get("TEST_DATA_SETS", "sf0.01").split())
 def data_dir(request) -> str:
     """A folder of all tables. ``TEST_DATA_SETS`` can name several subfolders of ``TEST_DATA_DIR`` to run on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to run the tests that read the shared tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import os
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -23,6 +24,20 @@ def lake(*files: tuple[str, bytes]) -> list[dict]:
     return [dict(path=path, modified_at=at(hour), content=content) for hour, (path, content) in enumerate(files)]
 
 
+def write_folder(root: Path, objects: Iterable[dict]) -> str:
+    """Write objects as real files with their times, and return the folder."""
+    for item in objects:
+        path = root / item["path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(item["content"])
+        os.utime(path, (0, item["modified_at"].timestamp()))
+    return str(root)
+
+
+def files_in(root: Path) -> dict[str, bytes]:
+    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
 def load(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
