@@ -11,6 +11,7 @@ from docketlake.functions.dates import in_years, utc_date
 from docketlake.operators.evictions import REPORT_YEARS, Years, classify_representation
 from docketlake.operators.fees import DEFAULT_DISPOSITION
 from docketlake.operators.ordering import latest_per_key, number_rows, with_previous
+from docketlake.operators.relations import lookup_table
 
 # Hearing results that end a case.
 CLOSING_RESULTS = ("Default Judgment", "Judgment", "Dismissed No Funds", "Released", "Payment Of Garnishment")
@@ -60,21 +61,19 @@ def representation_by_state(facts: DataFrame, years: Years = REPORT_YEARS) -> Da
     )
 
 
-def merge_cases(target: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming``, one row per case, into ``target`` and say in ``merge_action`` what happened.
+def case_changes(target: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows that upserting ``incoming``, one row per case, changes in ``target``, with their ``merge_action``.
 
     Only a scrape later than the row's last refresh counts, and a value it lacks never erases a known one.
     """
     fresh = incoming.withColumnRenamed("scraped_at", "updated_at")
     offered = [column for column in target.columns if column in fresh.columns and column != "case_key"]
-    paired = target.join(fresh.select("case_key", F.struct(*offered).alias("new")), "case_key", "full")
-    action = (
-        F.when(F.isnull("updated_at"), "inserted")
-        .when(F.col("new.updated_at") > F.col("updated_at"), "updated")
-        .otherwise("kept")
-    )
-    merged = {column: F.coalesce(F.when(action != "kept", F.col("new")[column]), F.col(column)) for column in offered}
-    return paired.withColumns({**merged, "merge_action": action}).drop("new")
+    touched = target.join(lookup_table(fresh.select("case_key")), "case_key", "left_semi")
+    paired = touched.join(fresh.select("case_key", F.struct(*offered).alias("_new")), "case_key", "right")
+    is_new = F.isnull("updated_at")
+    merged = {column: F.coalesce(F.col("_new")[column], F.col(column)) for column in offered}
+    changed = paired.where(is_new | (F.col("_new.updated_at") > F.col("updated_at")))
+    return changed.withColumns({**merged, "merge_action": F.when(is_new, "inserted").otherwise("updated")}).drop("_new")
 
 
 def rescrape_changes(scrapes: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from docketlake.operators import caseloads, filings, timeseries
 from docketlake.operators.filings import COUNTY, PROFILES, Profiles
 from docketlake.sources.output import Output
-from docketlake.sources.tables import read_table, read_tables
+from docketlake.sources.tables import BATCH_BYTES, read_table, read_tables, stream_table
 from docketlake.streaming.filings import DailyFilingCounts
-from docketlake.streaming.runner import INSTALLMENTS, backfill
+from docketlake.streaming.runner import source_generation
 from docketlake.workspace import checkpoint, run_together
 
 WINDOW_START = date(2020, 2, 22)
@@ -63,13 +63,13 @@ def daily_filings_stream(
     data_dir: str,
     *,
     profiles: Profiles = PROFILES,
-    installments: int = INSTALLMENTS,
+    batch_bytes: int = BATCH_BYTES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Stream the filings in order of posting into daily eviction counts per county, and return the stored counts."""
+    """Stream the filings, however late, into daily eviction counts per county, and return the stored counts."""
     output = Output.of(spark, "daily_filings_stream", output_dir)
-    counter = DailyFilingCounts(output, profiles)
-    backfill(read_table(spark, data_dir, "filings"), "posted_at", output, counter.start, installments)
+    counter = DailyFilingCounts(output, profiles, source_generation(read_table(spark, data_dir, "filings"), output))
+    counter.start(stream_table(spark, data_dir, "filings", batch_bytes)).awaitTermination()
     return counter.counts()
 
 
@@ -130,13 +130,14 @@ def weekly_filing_counts(
     first_date: date = WINDOW_START,
     last_date: date = WINDOW_END,
     cutoff: date | None = None,
+    include_dec31: bool = False,
     profiles: Profiles = PROFILES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Each county's weekly eviction filings in a window, beside the same weeks of other years. Also writes the days."""
     output = Output.of(spark, "weekly_filing_counts", output_dir)
     tally = _tally(spark, data_dir, profiles)
-    window = checkpoint(_window(tally, first_date, last_date, cutoff))
+    window = checkpoint(_window(tally, first_date, last_date, cutoff, include_dec31))
     days = timeseries.daily_series(window)
     _write_chart(output, "daily", timeseries.series_as_columns(days, "calendar_date", "filings"), tally)
     return timeseries.weekly_counts(window, first_date)
@@ -149,11 +150,12 @@ def daily_filing_window(
     first_date: date = WINDOW_START,
     last_date: date = WINDOW_END,
     cutoff: date | None = None,
+    include_dec31: bool = False,
     profiles: Profiles = PROFILES,
 ) -> DataFrame:
     """Each county's eviction filings on every day of a window, for every year and the earlier years' average."""
     tally = filings.tally_dockets(read_table(spark, data_dir, "filings"), profiles)
-    return timeseries.daily_series(_window(tally, first_date, last_date, cutoff))
+    return timeseries.daily_series(_window(tally, first_date, last_date, cutoff, include_dec31))
 
 
 def daily_filings_with_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,8 +195,8 @@ def _tally(spark: SparkSession, data_dir: str, profiles: Profiles) -> DataFrame:
     return checkpoint(filings.tally_dockets(read_table(spark, data_dir, "filings"), profiles))
 
 
-def _window(tally: DataFrame, first_date: date, last_date: date, cutoff: date | None) -> DataFrame:
-    return timeseries.slice_dates(timeseries.align_years(tally, cutoff, include_dec31=True), first_date, last_date)
+def _window(tally: DataFrame, first_date: date, last_date: date, cutoff: date | None, include_dec31: bool) -> DataFrame:
+    return timeseries.slice_dates(timeseries.align_years(tally, cutoff, include_dec31), first_date, last_date)
 
 
 def _write_chart(output: Output, name: str, chart: DataFrame, tally: DataFrame) -> None:

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlake.operators import scrapes
-from docketlake.operators.cases import merge_cases
+from docketlake.operators import scraped_parties, scrapes
+from docketlake.operators.cases import case_changes
+from docketlake.operators.ordering import latest_per_key
+from docketlake.operators.relations import filter_in_place, lookup_table
 from docketlake.operators.scrapes import LAYOUTS, Layouts
 from docketlake.sources.output import Output
-from docketlake.sources.state import Versions
-from docketlake.sources.tables import read_for_parsing, read_table
-from docketlake.streaming.runner import INSTALLMENTS, backfill
+from docketlake.sources.state import ChangeTable, Versions
+from docketlake.sources.tables import BATCH_BYTES, read_for_parsing, read_table, stream_table
+from docketlake.streaming.runner import source_generation
 from docketlake.streaming.scrapes import CaseUpserts, RawLanding
+from docketlake.workspace import checkpoint
 
 
 def land_scrapes_stream(
-    spark: SparkSession, data_dir: str, *, installments: int = INSTALLMENTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batch_bytes: int = BATCH_BYTES, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the records into a raw table per source, each exactly once, and count what landed per source and day."""
     output = Output.of(spark, "land_scrapes_stream", output_dir)
-    landing = RawLanding(output)
-    backfill(_records(spark, data_dir), "landed_at", output, landing.start, installments)
+    landing = RawLanding(output, source_generation(_records(spark, data_dir), output))
+    landing.start(stream_table(spark, data_dir, "scraped_records", batch_bytes)).awaitTermination()
     return scrapes.landing_summary(landing.records())
 
 
@@ -53,7 +58,19 @@ def build_standard_cases(
 ) -> DataFrame:
     """Parse the records into ORC, quarantine the unusable ones, and store each case's latest as the case table."""
     output = Output.of(spark, "build_standard_cases", output_dir)
-    return output.store(_latest_cases(_records(spark, data_dir), layouts, output), "cases")
+    usable = output.store_with_quarantine(scrapes.parse_sources(_records(spark, data_dir), layouts), "records", "orc")
+    return output.store(scrapes.latest_cases(scrapes.standardize_sources(usable, layouts)), "cases")
+
+
+def build_standard_parties(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Store a labelled row for each party in each case's latest usable record, as the fee jobs read them.
+
+    The cases whose record names no party are listed in ``cases_without_parties``.
+    """
+    output = Output.of(spark, "build_standard_parties", output_dir)
+    lists = checkpoint(scraped_parties.latest_party_lists(_records(spark, data_dir)))
+    output.export_csv(lists.where(F.size("parties") == 0).drop("parties"), "cases_without_parties")
+    return output.store(scraped_parties.standard_parties(lists), "parties")
 
 
 def upsert_cases_stream(
@@ -61,13 +78,13 @@ def upsert_cases_stream(
     data_dir: str,
     *,
     layouts: Layouts = LAYOUTS,
-    installments: int = INSTALLMENTS,
+    batch_bytes: int = BATCH_BYTES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the records into a case table that ends up as ``build_standard_cases`` would build it."""
     output = Output.of(spark, "upsert_cases_stream", output_dir)
-    upserts = CaseUpserts(output, layouts)
-    backfill(_records(spark, data_dir), "landed_at", output, upserts.start, installments)
+    upserts = CaseUpserts(output, layouts, source_generation(_records(spark, data_dir), output))
+    upserts.start(stream_table(spark, data_dir, "scraped_records", batch_bytes)).awaitTermination()
     return upserts.cases()
 
 
@@ -76,19 +93,25 @@ def merge_scrapes_into_cases(
 ) -> DataFrame:
     """Upsert newly scraped cases into a stored copy of ``court_cases``, and say what happened to each row.
 
-    Each merge stores a new version of the copy, so a stop leaves the previous one in force.
+    The table is copied once. After that a merge stores just the rows it changes, all or none, and nothing if there
+    are none. The copy is scanned for the incoming keys, and not shuffled as long as those are few.
     """
     output = Output.of(spark, "merge_scrapes_into_cases", output_dir)
-    original = read_table(spark, data_dir, "court_cases")
-    table = Versions(output / "cases", f"{original.schema.toDDL()}, merge_action string")
-    target = table.latest().drop("merge_action") if table.numbers() else original
-    return table.write_next(merge_cases(target, _latest_cases(_records(spark, data_dir), layouts, output)))
+    cases = read_table(spark, data_dir, "court_cases")
+    original = Versions(output / "original", cases.schema).write_once(0, cases)
+    newest = partial(latest_per_key, keys=["case_key"], recency=["updated_at"])
+    merged = ChangeTable(output / "cases", cases.schema, newest)
 
+    target = _overlay(original, merged.read())
+    usable = filter_in_place(scrapes.parse_sources(_records(spark, data_dir), layouts), F.isnull("reason"))
+    incoming = checkpoint(scrapes.latest_cases(scrapes.standardize_sources(usable, layouts)))
+    changes = merged.append(case_changes(target, incoming))
+    return _overlay(target.withColumn("merge_action", F.lit("kept")), changes)
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "scraped_records")
+
+def _overlay(cases: DataFrame, newer: DataFrame) -> DataFrame:
+    return cases.join(lookup_table(newer.select("case_key")), "case_key", "left_anti").unionByName(newer)
 
 
-def _latest_cases(records: DataFrame, layouts: Layouts, output: Output) -> DataFrame:
-    usable = output.store_with_quarantine(scrapes.parse_sources(records, layouts), "records", "orc")
-    return scrapes.latest_cases(scrapes.standardize_sources(usable, layouts))
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "scraped_records")

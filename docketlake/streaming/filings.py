@@ -18,17 +18,18 @@ _SCHEMA = "state string, county string, filing_date date, filings bigint, last_p
 class DailyFilingCounts:
     """Counts each eviction on its day of filing, however late it is posted. The state is a row per county and day."""
 
-    def __init__(self, output: Output, profiles: Profiles = PROFILES) -> None:
+    def __init__(self, output: Output, profiles: Profiles = PROFILES, generation: int = 0) -> None:
         self._output = output
+        self._generation = generation
         self._profiles = profiles
-        self._table = ChangeTable(output / "counts", _SCHEMA, _newest_counts)
+        # Filings have no key, so a generation that reads them all again has to count from zero.
+        self._table = ChangeTable(output / f"counts-{generation}", _SCHEMA, _newest_counts)
 
     def start(self, filings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Handle a stream of docket rows, storing the changed counts after each batch."""
         evictions = extract_filings(filings, self._profiles).where(F.isnotnull("filing_date"))
         counts = evictions.groupBy(*_DAY).agg(F.count("*").alias("filings"), F.max("posted_at").alias("last_posted_at"))
-        writer = counts.writeStream.outputMode("update").foreachBatch(self._table.apply)
-        return start_query(writer, self._output, interval)
+        return start_query(counts, self._table.apply, self._output, interval, self._generation)
 
     def counts(self) -> DataFrame:
         """The current counts."""

@@ -1,17 +1,21 @@
-"""Starting streaming queries, and backfilling one from a table of past arrivals."""
+"""Starting streaming queries, and noticing when their source has been rewritten under them."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from docketlake.sources.output import Output
 from docketlake.sources.state import Versions
 
-INSTALLMENTS = 2
+logger = logging.getLogger(__name__)
+
+BATCHES_PER_GENERATION = 10**9
 
 # Nothing may be dropped for lateness, so no state ever expires. RocksDB keeps it on disk instead of the heap.
 _STATE_SETTINGS = {
@@ -22,36 +26,46 @@ _STATE_SETTINGS = {
 }
 
 
-def start_query(writer: DataStreamWriter, output: Output, interval: str | None) -> StreamingQuery:
-    """Start or resume a query. It runs every ``interval``, or without one handles what has arrived and stops."""
+def start_query(
+    stream: DataFrame,
+    handle_batch: Callable[[DataFrame, int], None],
+    output: Output,
+    interval: str | None,
+    generation: int = 0,
+) -> StreamingQuery:
+    """Start or resume a query. It runs every ``interval``, or without one handles what has arrived and stops.
+
+    Each ``generation`` reads the source from its start, and numbers its batches after those of all earlier ones.
+    """
+    first_batch = generation * BATCHES_PER_GENERATION
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, n: handle_batch(rows, first_batch + n))
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     conf = output.spark.conf
     added = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
     try:
         for name in added:
             conf.set(name, _STATE_SETTINGS[name])
-        return triggered.option("checkpointLocation", output.path("progress")).start()
+        return triggered.option("checkpointLocation", output.path(f"progress-{generation}")).start()
     finally:
         for name in added:
             conf.unset(name)
 
 
-def backfill(
-    table: DataFrame, arrived_at: str, output: Output, start: Callable[[DataFrame], StreamingQuery], installments: int
-) -> None:
-    """Stream all of ``table`` through the query that ``start`` starts, in order of the column ``arrived_at``.
+def source_generation(table: DataFrame, output: Output) -> int:
+    """How many runs into ``output`` have found one of the table's files rewritten, this one included.
 
-    The time span is cut into equal ``installments``. Each one lands as files and is handled by a run of the query
-    that resumes where the last one stopped. A later backfill continues after the newest row that has landed.
+    Spark's file source reads a path only once, so it would never see the rows of a rewritten file. A new generation
+    of the query reads all files again instead.
     """
-    arrival = F.coalesce(F.col(arrived_at).cast("timestamp"), F.raise_error(f"A row has no {arrived_at}."))
-    moment = F.unix_micros(arrival)
-    landing = Versions(output / "landing", table.schema)
-    landed_until = landing.read_all().agg(F.max(moment)).first()[0] if landing.numbers() else None
-    pending = table if landed_until is None else table.where(moment > landed_until)
-
-    first, last = (value or 0 for value in pending.agg(F.min(moment), F.max(moment)).first())
-    span = (last - first) // installments + 1
-    for opens in range(first, last + 1, span):
-        landing.write_next(pending.where(moment.between(opens, opens + span - 1)))
-        start(landing.stream()).awaitTermination()
+    listings = Versions(output / "source_files", "path string, version string, generation int")
+    previous = listings.latest()
+    generation = previous.first().generation if listings.numbers() else 0
+    paths = [unquote(path) for path in table.inputFiles()]
+    if paths:
+        files = output.spark.read.format("binaryFile").load(paths)
+        current = files.select("path", F.concat_ws("/", F.unix_micros("modificationTime"), "length").alias("version"))
+        if not previous.join(current, "path").where(previous["version"] != current["version"]).isEmpty():
+            logger.warning("A source file of %s was rewritten, so all of them are read again.", output.root)
+            generation += 1
+        listings.write_next(current.withColumn("generation", F.lit(generation)))
+    return generation

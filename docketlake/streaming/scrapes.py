@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketlake.functions.json_text import is_json_object
 from docketlake.functions.paths import folder_label
+from docketlake.operators.relations import lookup_table
 from docketlake.operators.scrapes import LAYOUTS, Layouts, latest_cases, parse_sources, standardize_sources
+from docketlake.sources.filesystem import find_paths
 from docketlake.sources.output import Output
 from docketlake.sources.state import ChangeTable
 from docketlake.sources.tables import SCHEMAS
@@ -26,38 +24,48 @@ _CASE_SCHEMA = """
 class RawLanding:
     """Appends each record once to ``records/zone=raw/by_source=<source>``, or to the quarantine zone if unsound."""
 
-    def __init__(self, output: Output) -> None:
+    def __init__(self, output: Output, generation: int = 0) -> None:
         self._output = output
+        self._generation = generation
+        self._path = output.path("records")
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Handle a stream of scraped records, among which a repeat may come at any time."""
+        return start_query(records, self.handle_batch, self._output, interval, self._generation)
+
+    def handle_batch(self, records: DataFrame, batch_id: int) -> None:
+        """Append the records that the table lacks, so a replay adds only what the stop had kept out.
+
+        A small batch's ids are broadcast, so that the stored ids are scanned but not shuffled.
+        """
+        ids = lookup_table(records.select("record_id").distinct())
+        stored = self.records().select("record_id").join(ids, "record_id", "left_semi")
+        new = records.dropDuplicates(["record_id"]).join(stored, "record_id", "left_anti")
         places = {
             "zone": F.when(is_json_object(F.col("payload")), "raw").otherwise("quarantine"),
             "by_source": folder_label(F.col("source")),
         }
-        thinned = records.mapInArrow(_without_nearby_copies, records.schema)
-        placed = thinned.dropDuplicates(["record_id"]).withColumns(places)
-        writer = placed.writeStream.format("parquet").partitionBy(*places).option("path", self._output.path("records"))
-        return start_query(writer, self._output, interval)
+        new.withColumns(places).write.parquet(self._path, mode="append", partitionBy=list(places))
 
     def records(self) -> DataFrame:
         """All stored records, and whether each is ``sound``."""
-        schema = f"{SCHEMAS['scraped_records']}, zone string, by_source string"
-        stored = self._output.spark.read.schema(schema).parquet(self._output.path("records"))
+        spark, schema = self._output.spark, f"{SCHEMAS['scraped_records']}, zone string, by_source string"
+        stored = spark.read.schema(schema).parquet(*find_paths(spark, self._path))
         return stored.withColumn("sound", F.col("zone") == "raw").drop("zone", "by_source")
 
 
 class CaseUpserts:
     """Keeps each case's newest usable record, in whatever order and however often records arrive."""
 
-    def __init__(self, output: Output, layouts: Layouts = LAYOUTS) -> None:
+    def __init__(self, output: Output, layouts: Layouts = LAYOUTS, generation: int = 0) -> None:
         self._output = output
+        self._generation = generation
         self._layouts = layouts
         self._table = ChangeTable(output / "cases", _CASE_SCHEMA, latest_cases)
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Handle a stream of scraped records."""
-        return start_query(records.writeStream.foreachBatch(self.handle_batch), self._output, interval)
+        return start_query(records, self.handle_batch, self._output, interval, self._generation)
 
     def handle_batch(self, records: DataFrame, batch_id: int) -> None:
         """Quarantine a batch's unusable records and upsert the others."""
@@ -68,10 +76,3 @@ class CaseUpserts:
     def cases(self) -> DataFrame:
         """The current table."""
         return self._table.read()
-
-
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication drops nothing before its shuffle, so a flood of one record would all go to one task."""
-    for batch in batches:
-        _, firsts = np.unique(batch["record_id"], return_index=True)
-        yield batch.take(firsts)

@@ -116,3 +116,27 @@ def test_coverage_of_overlapping_reversed_and_malformed_periods(spark, write_tab
     cases = [dict(case_key=day, state="TX", county="A ", date_filed=date(2020, 1, day)) for day in (1, 3, 4, 5)]
     coverage = jobs.verify_scrape_coverage(spark, write_tables(court_reports=reports, court_cases=cases))
     assert_same_rows(coverage.select("reported", "scraped", "coverage"), [(4.0, 2, 0.5), (2.0, 3, 1.5), (2.0, 0, 0)])
+
+
+@pytest.mark.parametrize("options, days, filings", [({}, 2, 0), ({"include_dec31": True}, 3, 1)])
+def test_a_window_counts_31_december_only_on_request(spark, three_years, options, days, filings):
+    window = dict(first_date=date(2020, 12, 29), last_date=date(2020, 12, 31), **options)
+    weeks = jobs.weekly_filing_counts(spark, three_years, **window).where("series = '2019'")
+    assert rows_of(weeks.select("days", "filings")) == [(days, filings)]
+    assert jobs.daily_filing_window(spark, three_years, **window).where("series = '2019'").count() == days
+
+
+def test_dispositions_are_attached_to_days_with_filings_only(spark, write_tables):
+    first, second, third = (date(2020, 1, day) for day in (1, 2, 3))
+    spans = [(first, second), (first, third), (second, None), (None, second)]
+    cases = [dict(state="SC", county="A", clean_case_type="eviction", date_filed=a, date_disposed=b) for a, b in spans]
+    cases += [cases[0] | change for change in ({"county": None}, {"clean_case_type": "debt"}, {"state": "TX"})]
+    series = jobs.daily_filings_with_dispositions(spark, write_tables(court_cases=cases))
+    assert_same_rows(series, [("SC", "A", first, 2, 0), ("SC", "A", second, 1, 2), ("TX", "A", first, 1, 0)])
+
+
+def test_posting_lags_and_the_loads_they_miss(spark, write_tables):
+    # 5 January 2023 was a Thursday. The lags are -1, 0, 1, 3 and 3 days, and only the one of a day misses its load.
+    posted = [(2, 0), (5, 4), (5, 5), (2, 4), (2, 4), (32, 40)]
+    filings = [filing(2023, 1, day, posted_at=at(24 * days)) for day, days in posted]
+    assert_same_rows(jobs.posting_lag(spark, write_tables(filings=filings)), [("SC", "A", 5, 1.0, 3.0, 1)])

@@ -2,7 +2,7 @@ import json
 from datetime import date
 
 from docketlake.plans.scrapes import jobs
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import assert_same_rows, at, csv_rows, files_in, rows_of
 
 
 def records(*payloads: str | dict | None, source: str = "portal", first_id: int = 0) -> list[dict]:
@@ -82,8 +82,32 @@ def test_merging_twice_changes_nothing_and_a_stopped_merge_is_ignored(spark, wri
     ]
     assert_same_rows(jobs.merge_scrapes_into_cases(spark, folder, output_dir=out).select(columns), expected)
 
-    unfinished = out / "merge_scrapes_into_cases/cases/v1"
+    unfinished = out / "merge_scrapes_into_cases/cases/changes/v1"
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_text("half a file, made up for this test")
+    stored = files_in(out)
     again = jobs.merge_scrapes_into_cases(spark, folder, output_dir=out)
     assert_same_rows(again.select(columns), [(*row[:-1], "kept") for row in expected])
+    assert files_in(out) == stored
+    assert spark.read.parquet(str(out / "merge_scrapes_into_cases/cases/changes/v0")).count() == 2
+
+
+def test_a_case_and_its_parties_come_wholly_from_its_latest_usable_record(spark, write_tables, out):
+    listed = [{"type": " Defendant", "name": " Ann  Lée "}, None, {"name": "Oak LLC"}, {"type": "x", "name": " "}]
+    rescrapes = records({"county": "Old", "parties": [{"name": "Old"}]}, {"state": "sc", "parties": listed * 2}, "{")
+    styles = [{"Style": "A Bank v. B v. C"}, {"Style": "A V. B"}, {"Style": " v. ..."}]
+    others = records(*styles, source="docket", first_id=3) + records({}, source="kiosk", first_id=6)
+    folder = write_tables(scraped_records=([row | {"case_key": 0} for row in rescrapes] + others) * 2)
+
+    cases = jobs.build_standard_cases(spark, folder).select("case_key", "record_id", "state", "county")
+    assert_same_rows(cases, [(0, 1, "SC", None), *((key, key, None, None) for key in (3, 4, 5))])
+    parties = jobs.build_standard_parties(spark, folder, output_dir=out).drop("party_label_score")
+    expected = [
+        *((0, "defendant", place, "Ann  Lée", "person", 1) for place in (1, 2)),
+        *((0, None, place, "Oak LLC", "entity", 1) for place in (1, 2)),
+        (3, "plaintiff", 1, "A Bank", "entity", 3),
+        (3, "defendant", 1, "B v. C", "person", 3),
+        (5, "defendant", 1, "...", None, 5),
+    ]
+    assert_same_rows(parties, expected)
+    assert [row["case_key"] for row in csv_rows(out)] == ["4"]
