@@ -14,6 +14,9 @@ from docketlake.functions.text import empty_as_null
 STAGING = "staging"
 PRODUCTION = "prod"
 
+# What tells one version of a file from another.
+VERSION = ("path", "modified_at")
+
 # The name that a dataframe library gives to a row index it finds in a file.
 LEAKED_INDEX = "Unnamed: 0"
 

@@ -12,19 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.csv_text import FALLBACK_ENCODING
-from docketlake.functions.paths import ancestors_of, file_name, is_csv, is_folder_marker
+from docketlake.functions.paths import ancestors_of, file_name, is_csv
 from docketlake.functions.text import look_up
-from docketlake.operators.csv_files import PRODUCTION, STAGING, sanitize_columns, spaces_as_underscores
+from docketlake.operators.csv_files import PRODUCTION, STAGING, sanitize_columns
 from docketlake.operators.ordering import top_per_group
-from docketlake.operators.relations import lookup_table, union_all
+from docketlake.operators.relations import join_lookup, union_all
 
-CHECKS = ("staging_header", "staging_folder", "prod_header", "prod_folder")
-ACCEPTED = "accepted"
-SKIPPED = "skipped"
 
-
-class RejectedUploads(Exception):
-    """Some uploads failed a check and stay in staging."""
+class InconsistentFolders(Exception):
+    """Some folders hold files whose headers differ."""
 
 
 def file_age() -> Column:
@@ -37,6 +33,12 @@ def production_twin(staged: Column) -> Column:
     return F.regexp_replace(staged, rf"\A{STAGING}", PRODUCTION)
 
 
+def oldest_files(files: DataFrame) -> DataFrame:
+    """Per folder, the ``path`` and ``modified_at`` of its oldest file and the number of files, from a listing alone."""
+    folders = files.groupBy("folder").agg(F.min(file_age()).alias("oldest"), F.count("*").alias("csv_files"))
+    return folders.select("folder", "oldest.*", "csv_files")
+
+
 def canonical_headers(files: DataFrame) -> DataFrame:
     """Per folder, its oldest file, that file's header, and the number of files."""
     folders = files.groupBy("folder").agg(
@@ -49,7 +51,7 @@ def find_deviant_files(files: DataFrame) -> DataFrame:
     """The files whose header differs from their folder's ``baseline``, with the first difference."""
     pairs = F.zip_with("baseline", "header", F.equal_null)
     baselines = canonical_headers(files).select("folder", "oldest_path", F.col("header").alias("baseline"))
-    deviants = files.join(lookup_table(baselines), "folder").where(F.col("header") != F.col("baseline"))
+    deviants = join_lookup(files, baselines, ["folder"]).where(F.col("header") != F.col("baseline"))
     return deviants.withColumn("first_position", F.array_position(pairs, False).cast("int")).withColumns(
         {
             "expected": F.try_element_at("baseline", "first_position"),
@@ -83,56 +85,6 @@ def folder_standards(files: DataFrame) -> DataFrame:
     )
 
 
-def check_incoming_headers(uploads: DataFrame, staging: DataFrame, production: DataFrame) -> DataFrame:
-    """Add ``match``, ``mismatch`` or ``no_baseline`` for each of ``CHECKS``.
-
-    ``staging`` and ``production`` are ``folder_standards``. Only earlier uploads count against a file, and in
-    production the file that it would replace does not.
-    """
-    header = F.col("header")
-    here, there = F.col("_staging"), F.col("_production")
-    paired = uploads.join(staging.select(F.struct("*").alias("_staging")), here["folder"] == F.col("folder"), "left")
-    twins = production.select(F.struct("*").alias("_production"))
-    paired = paired.join(twins, there["folder"] == production_twin(F.col("folder")), "left")
-
-    has_elder, has_twin = here["oldest_path"] != F.col("path"), there.isNotNull()
-    replaces_deviant = file_name(there["first_deviant"]["path"]) == file_name(F.col("path"))
-    outcomes = (
-        _outcome(has_elder, spaces_as_underscores(header) != spaces_as_underscores(here["baseline"])),
-        _outcome(has_elder, here["first_deviant"] < file_age()),
-        _outcome(has_twin, sanitize_columns(header) != there["baseline"]),
-        _outcome(has_twin, there["more_deviants"] | ~replaces_deviant),
-    )
-    return paired.withColumns(dict(zip(CHECKS, outcomes))).drop("_staging", "_production")
-
-
-def schema_gate(uploads: DataFrame, staging: DataFrame, production: DataFrame) -> DataFrame:
-    """Add to a manifest of uploads its ``verdict``, the first check that fails, and ``rows_written``."""
-    names = sanitize_columns(F.col("header"))
-    failed = {check: F.col(check) == "mismatch" for check in CHECKS}
-    verdict = (
-        F.when(is_folder_marker(F.col("path")), SKIPPED)
-        .when(~is_csv(F.col("path")), "not_csv")
-        .when((F.size("header") == 0) | (F.col("widest") > F.size("header")), "unreadable")
-        .when(failed["staging_header"], "staging_header")
-        .when(failed["staging_folder"], "staging_folder")
-        .when(_has_repeats(names), "name_clash")
-        .when(failed["prod_header"], "prod_header")
-        .when(failed["prod_folder"], "prod_folder")
-        .otherwise(ACCEPTED)
-    )
-    judged = check_incoming_headers(uploads, staging, production).withColumn("verdict", verdict).drop(*CHECKS)
-    return judged.withColumn("rows_written", F.when(F.col("verdict") == ACCEPTED, F.col("records")).otherwise(0))
-
-
-def raise_on_rejection(verdicts: DataFrame, most_named: int = 20) -> None:
-    """Raise ``RejectedUploads`` if any file was rejected, naming the first few and the checks they failed."""
-    rejected = verdicts.where(~F.col("verdict").isin(ACCEPTED, SKIPPED))
-    named = [f"{row.path} ({row.verdict})" for row in rejected.orderBy("path").take(most_named)]
-    if named:
-        raise RejectedUploads(f"{rejected.count()} uploads were rejected, among them: {', '.join(named)}")
-
-
 def as_promoted(accepted: DataFrame) -> DataFrame:
     """The manifest of the production files that accepted uploads become."""
     places = {column: production_twin(F.col(column)) for column in ("path", "folder")}
@@ -150,7 +102,7 @@ def plan_tables(files: DataFrame, table_names: Mapping[str, str] | None = None)
     flaw = (
         F.when(F.size(header) == 0, "no_header")
         .when(F.array_contains(header, ""), "blank_column_name")
-        .when(_has_repeats(F.transform(header, F.lower)), "repeated_column_name")
+        .when(has_repeats(F.transform(header, F.lower)), "repeated_column_name")
     )
     derived_name = F.concat(F.lit("src_"), F.lower(F.regexp_replace(stem, "[^A-Za-z0-9]", "_")))
     table_name = F.coalesce(look_up(F.col("folder"), table_names or {}), derived_name)
@@ -183,11 +135,40 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _outcome(has_baseline: Column, differs: Column) -> Column:
-    return F.when(has_baseline, F.when(differs, "mismatch").otherwise("match")).otherwise("no_baseline")
+def judge_folders(files: DataFrame) -> DataFrame:
+    """Per folder, its ``verdict``, its ``deviant_files`` and ``stray_files``, and the number of ``kept_files``.
+
+    ``files`` have their ``finding`` from ``files_to_remove``, or else null.
+    """
+
+    def paths(finding: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("finding") == finding, F.col("path"))))
+
+    folders = files.groupBy("folder").agg(
+        paths("header_mismatch").alias("deviant_files"),
+        paths("not_csv").alias("stray_files"),
+        F.count_if(F.isnull("finding")).alias("kept_files"),
+    )
+    verdict = F.when(F.col("kept_files") == 0, "no_baseline").when(F.size("deviant_files") > 0, "inconsistent")
+    return folders.select("folder", verdict.otherwise("consistent").alias("verdict"), *folders.columns[1:])
+
+
+def files_to_remove(files: DataFrame) -> DataFrame:
+    """The ``path``, ``finding`` and ``detail`` of the stray files and of those that would misalign with their table."""
+    return audit_files(files).where(F.col("finding").isin("not_csv", "header_mismatch"))
+
+
+def raise_on_inconsistency(folders: DataFrame, most_named: int = 1000) -> None:
+    """Raise ``InconsistentFolders`` if ``judge_folders`` found any, naming them and their deviant files."""
+    inconsistent = folders.where(F.col("verdict") == "inconsistent")
+    named = inconsistent.select("folder", F.array_join("deviant_files", ", ")).orderBy("folder").take(most_named)
+    if named:
+        listed = "; ".join(f"{folder} ({files})" for folder, files in named)
+        raise InconsistentFolders(f"{inconsistent.count()} folders are inconsistent: {listed}")
 
 
-def _has_repeats(names: Column) -> Column:
+def has_repeats(names: Column) -> Column:
+    """Whether a header has a name twice."""
     return F.size(F.array_distinct(names)) < F.size(names)
 
 

@@ -1,10 +1,12 @@
 """Analysts upload CSV files to ``staging/<folder>/``. Those that fit become part of the table over ``prod/<folder>/``.
 
 The jobs read the store from the table ``lake_files``. Those that take ``lake_root`` can work on a real folder instead.
+Jobs that check headers share a manifest of them in their ``output_dir``, and open only the files that it lacks.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -12,31 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.functions.paths import is_folder_marker
-from docketlake.operators import column_types, headers
+from docketlake.operators import column_types, gate, headers
 from docketlake.operators.csv_files import (
     PRODUCTION,
     STAGING,
     has_prefix,
     manifest,
-    open_csv_files,
-    open_objects,
     read_records,
     sanitize_columns,
     scrub_cells,
-    under,
 )
-from docketlake.operators.relations import lookup_table
-from docketlake.sources.objects import read_objects, stream_objects
+from docketlake.sources.lake import HeaderManifest, Lake
 from docketlake.sources.output import Output
 from docketlake.sources.production import ProductionStore
 from docketlake.sources.tables import read_for_parsing
-from docketlake.streaming.runner import INSTALLMENTS, backfill
-from docketlake.streaming.uploads import UploadGate
+from docketlake.streaming.uploads import LOG_BYTES_PER_BATCH, UploadGate
 from docketlake.workspace import checkpoint, run_together
 
 UNAUDITED_PREFIXES = ("delivered/", "staging/test_files/", "prod/test_files/")
 
 _VERDICT_COLUMNS = ("path", "verdict", "rows_written")
+ARRIVAL_COLUMNS = ("path", "attempt", "verdict", "rows_written", "blocking_files")
 
 
 def ingest_uploads(
@@ -57,31 +55,14 @@ def ingest_uploads(
     ``fail_on_rejection`` ends the run with an error after the good files are promoted, so that monitoring sees it.
     """
     output = Output.of(spark, "ingest_uploads", output_dir)
-    objects = _lake(spark, data_dir, lake_root)
-    uploads, production = under(objects, STAGING), under(objects, PRODUCTION)
-    staged, existing = run_together(
-        spark, [lambda: checkpoint(manifest(open_objects(uploads))), lambda: _headers_of(production)]
-    )
-    judged = headers.schema_gate(staged, headers.folder_standards(staged), headers.folder_standards(existing))
-    verdicts = output.store(judged, "verdicts")
-
-    accepted = verdicts.where(F.col("verdict") == headers.ACCEPTED)
-    promoted = headers.as_promoted(accepted)
-    store = ProductionStore(spark, lake_root or output.path("lake"), database)
-
-    def copy_neighbours() -> None:
-        neighbours = existing.join(promoted.select("folder").distinct(), "folder", "left_semi")
-        staying = neighbours.select("path").join(promoted.select("path"), "path", "left_anti")
-        store.copy_in(production.join(lookup_table(staying), "path", "left_semi"))
-
-    steps = [
-        partial(output.store, headers.plan_tables(promoted, table_names), "tables"),
-        partial(store.promote_files, uploads, accepted),
-    ]
-    plan, *_ = run_together(spark, steps if lake_root else [*steps, copy_neighbours])
-    store.register(plan)
-    if fail_on_rejection:
-        headers.raise_on_rejection(verdicts)
+    lake, known = _lake(spark, data_dir, lake_root), _manifest(spark, data_dir, lake_root, output_dir)
+    staged, existing = run_together(spark, [lambda: _staged(lake), lambda: known.headers_of(_twins(lake))])
+    verdicts = output.store(gate.schema_gate(staged, staged, existing), "verdicts")
+
+    store = ProductionStore(lake, output, database, table_names)
+    store.promote(verdicts.where(F.col("verdict") == gate.ACCEPTED), existing)
+    if fail_on_rejection and (message := gate.describe_rejections(verdicts, staged, existing)):
+        raise gate.RejectedUploads(message)
     return verdicts.select(*_VERDICT_COLUMNS)
 
 
@@ -91,27 +72,26 @@ def ingest_uploads_stream(
     *,
     lake_root: str | None = None,
     database: str = "default",
-    installments: int = INSTALLMENTS,
+    table_names: Mapping[str, str] | None = None,
+    fail_on_rejection: bool = False,
+    list_blockers: bool = False,
+    batch_bytes: int = LOG_BYTES_PER_BATCH,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Judge and promote the staged objects as a stream in order of arrival, and return all verdicts so far.
+    """Judge and promote the staged objects as a stream of arrivals, and return all verdicts so far.
 
-    With ``lake_root``, each run into the same ``output_dir`` handles the files that arrived since the last.
+    Each run into the same ``output_dir`` handles the objects that are new or were replaced since the last, so a
+    corrected file is judged again. ``list_blockers`` adds each arrival's ``attempt`` and the files that block it.
+    The other options are those of ``ingest_uploads``.
     """
     output = Output.of(spark, "ingest_uploads_stream", output_dir)
-    store = ProductionStore(spark, lake_root or output.path("lake"), database)
-    gate = UploadGate(output, store)
-    if not gate.is_open():
-        production = under(_lake(spark, data_dir, lake_root), PRODUCTION)
-        if lake_root is None:
-            store.copy_in(production)
-        gate.open(production)
-
-    if lake_root is None:
-        backfill(under(_lake(spark, data_dir), STAGING), "modified_at", output, gate.start, installments)
-    else:
-        gate.start(stream_objects(spark, lake_root, STAGING)).awaitTermination()
-    return gate.verdicts().select(*_VERDICT_COLUMNS)
+    store = ProductionStore(_lake(spark, data_dir, lake_root), output, database, table_names)
+    uploads = UploadGate(store, list_blockers)
+    uploads.log_arrivals(_manifest(spark, data_dir, lake_root, output_dir))
+    uploads.start(batch_bytes=batch_bytes).awaitTermination()
+    if fail_on_rejection and uploads.rejections:
+        raise gate.RejectedUploads("\n".join(uploads.rejections))
+    return uploads.verdicts().select(*(ARRIVAL_COLUMNS if list_blockers else _VERDICT_COLUMNS))
 
 
 def audit_lake(
@@ -128,43 +108,95 @@ def audit_lake(
     The audit covers the whole store or one ``folder`` of it. Its findings replace the previous report, and no
     audited file is touched.
     """
-    objects = _lake(spark, data_dir, lake_root)
-    files = objects.where(~is_folder_marker(F.col("path")) & ~has_prefix(ignore_prefixes))
-    audited = files if folder is None else under(files, folder)
-    findings = headers.audit_files(checkpoint(open_objects(audited).drop("text")))
-    return Output.of(spark, "audit_lake", output_dir).store(findings, "findings")
+    files = _lake(spark, data_dir, lake_root).where(~is_folder_marker(F.col("path")) & ~has_prefix(ignore_prefixes))
+    audited = files if folder is None else files.under(folder)
+    described = audited.with_other_files(_manifest(spark, data_dir, lake_root, output_dir).headers_of(audited))
+    return Output.of(spark, "audit_lake", output_dir).store(headers.audit_files(described), "findings")
+
+
+def clean_upload_folders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_root: str | None = None,
+    ignore_prefixes: Sequence[str] = UNAUDITED_PREFIXES,
+    fail_on_inconsistency: bool = False,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Give every upload folder a verdict, set its deviant and stray files aside, and count the uploads that then pass.
+
+    The store is not touched. The output gets the rest of it as ``lake_files.parquet``, which any job can read as its
+    data, the files set aside under ``quarantine``, and why in ``quarantine_reasons``. ``fail_on_inconsistency`` ends
+    the run with an error once all that is written.
+    """
+    output, lake = Output.of(spark, "clean_upload_folders", output_dir), _lake(spark, data_dir, lake_root)
+    known, production = _manifest(spark, data_dir, lake_root, output_dir), lake.under(PRODUCTION)
+    staged, existing = run_together(spark, [lambda: _staged(lake), lambda: known.headers_of(production)])
+    files = staged.unionByName(production.with_other_files(existing), allowMissingColumns=True)
+    files = files.where(~is_folder_marker(F.col("path")) & ~has_prefix(ignore_prefixes))
+    removed = output.store(headers.files_to_remove(files), "quarantine_reasons")
+
+    def cleaned(objects: DataFrame) -> DataFrame:
+        return objects.join(removed, "path", "left_anti")
+
+    def accepted(uploads: DataFrame, production_files: DataFrame, column: str) -> DataFrame:
+        passing = gate.schema_gate(uploads, uploads, production_files).where(F.col("verdict") == gate.ACCEPTED)
+        return passing.where(~has_prefix(ignore_prefixes)).groupBy("folder").agg(F.count("*").alias(column))
+
+    before, after, *_ = run_together(
+        spark,
+        [
+            lambda: accepted(staged, existing, "accepted_before"),
+            lambda: accepted(cleaned(staged), cleaned(existing), "accepted_after"),
+            lambda: output.store(lake.among(cleaned(lake.listing())).as_table(), "lake_files.parquet"),
+            lambda: _quarantine(lake.among(removed, ["path"]), output),
+        ],
+    )
+    folders = headers.judge_folders(files.join(removed, "path", "left"))
+    report = output.store(folders.join(before, "folder", "left").join(after, "folder", "left").fillna(0), "folders")
+    if fail_on_inconsistency:
+        headers.raise_on_inconsistency(report)
+    return report
 
 
-def check_upload_headers(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
+def check_upload_headers(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Dry-run all four header checks on every staged CSV file, so that an uploader sees each problem at once."""
-    files = _headers_of(_uploads(spark, data_dir, lake_root))
-    staged = under(files, STAGING)
-    staging, production = headers.folder_standards(staged), headers.folder_standards(under(files, PRODUCTION))
-    return headers.check_incoming_headers(staged, staging, production).select("path", *headers.CHECKS)
+    lake, known = _lake(spark, data_dir, lake_root), _manifest(spark, data_dir, lake_root, output_dir)
+    staged, existing = known.headers_of(lake.under(STAGING)), known.headers_of(_twins(lake))
+    return gate.check_incoming_headers(staged, staged, existing).select("path", *gate.CHECKS)
 
 
 def canonical_headers(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
-    """The header that defines each folder's table: that of its oldest CSV file."""
-    return headers.canonical_headers(open_csv_files(_uploads(spark, data_dir, lake_root)))
+    """The header that defines each folder's table: that of its oldest CSV file, which is the only one opened."""
+    files = _uploads(spark, data_dir, lake_root).csv_files()
+    oldest = checkpoint(headers.oldest_files(files.listing()))
+    opened = files.among(oldest).open().select("folder", F.col("path").alias("oldest_path"), "header")
+    return opened.join(oldest.select("folder", "csv_files"), "folder")
 
 
-def find_deviant_files(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
+def find_deviant_files(
+    spark: SparkSession, data_dir: str, *, lake_root: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """The files that would misalign with their folder's table, with the first difference and the records at stake."""
-    deviants = headers.find_deviant_files(checkpoint(manifest(open_csv_files(_uploads(spark, data_dir, lake_root)))))
-    return deviants.select("path", "oldest_path", "first_position", "expected", "found", "reordered", "records")
+    files, known = _uploads(spark, data_dir, lake_root), _manifest(spark, data_dir, lake_root, output_dir)
+    deviants = headers.find_deviant_files(known.headers_of(files))
+    counted = deviants.join(manifest(files.among(deviants).open()).select("path", "records"), "path")
+    return counted.select("path", "oldest_path", "first_position", "expected", "found", "reordered", "records")
 
 
 def load_mixed_encoding(
     spark: SparkSession, data_dir: str, *, lake_root: str | None = None, null_tokens: Sequence[str] = ()
 ) -> DataFrame:
     """Every record of every upload as a list of text cells, with the encoding decided file by file."""
-    records = read_records(open_csv_files(_uploads(spark, data_dir, lake_root)), null_tokens=null_tokens)
+    records = read_records(_uploads(spark, data_dir, lake_root).open(), null_tokens=null_tokens)
     return records.select("path", "record_no", "encoding", "cells")
 
 
 def scrub_uploads(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """Every staged record as it would reach a table: no line breaks, no leaked index, no spaces in column names."""
-    records = read_records(open_csv_files(under(_lake(spark, data_dir, lake_root), STAGING)))
+    records = read_records(_lake(spark, data_dir, lake_root).under(STAGING).open())
     return records.select(
         "path",
         "record_no",
@@ -177,13 +209,13 @@ def load_typed_statistics(
     spark: SparkSession, data_dir: str, *, lake_root: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Store all uploaded caseload statistics as one typed table, and quarantine the records that do not fit it."""
-    typed = column_types.read_typed(open_csv_files(_uploads(spark, data_dir, lake_root)))
+    typed = column_types.read_typed(_uploads(spark, data_dir, lake_root).open())
     return Output.of(spark, "load_typed_statistics", output_dir).store_with_quarantine(typed, "statistics")
 
 
 def infer_upload_types(spark: SparkSession, data_dir: str, *, lake_root: str | None = None) -> DataFrame:
     """A type for every column of every production folder, judged from all its values."""
-    return column_types.infer_types(open_csv_files(under(_lake(spark, data_dir, lake_root), PRODUCTION)))
+    return column_types.infer_types(_lake(spark, data_dir, lake_root).under(PRODUCTION).open())
 
 
 def register_csv_tables(
@@ -199,21 +231,41 @@ def register_csv_tables(
     The stored list ``tables`` also says which folders were skipped, and why.
     """
     output = Output.of(spark, "register_csv_tables", output_dir)
-    production = under(_lake(spark, data_dir), PRODUCTION)
-    store = ProductionStore(spark, output.path("lake"), database)
-    planned = headers.plan_tables(_headers_of(production), table_names)
+    production = _lake(spark, data_dir, None).under(PRODUCTION)
+    store = ProductionStore(production, output, database)
+    files = _manifest(spark, data_dir, None, output_dir).headers_of(production)
+    planned = headers.plan_tables(files, table_names)
     plan, _ = run_together(spark, [partial(output.store, planned, "tables"), partial(store.copy_in, production)])
-    store.register(plan)
-    return store.count_rows(plan)
+    return store.register_and_count(plan, files)
+
+
+def _lake(spark: SparkSession, data_dir: str, lake_root: str | None) -> Lake:
+    if lake_root is None:
+        return Lake.of_table(read_for_parsing(spark, data_dir, "lake_files"))
+    return Lake.of_folder(spark, lake_root)
+
+
+def _manifest(spark: SparkSession, data_dir: str, lake_root: str | None, output_dir: str | None) -> HeaderManifest:
+    """The manifest of this store. Without an output folder no later run could find it, so it is not kept."""
+    store = hashlib.sha256(str(lake_root or data_dir).encode()).hexdigest()[:16]
+    return HeaderManifest(Output.of(spark, "header_manifests", output_dir) / store if output_dir else None)
+
+
+def _uploads(spark: SparkSession, data_dir: str, lake_root: str | None) -> Lake:
+    return _lake(spark, data_dir, lake_root).under(STAGING, PRODUCTION)
 
 
-def _lake(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "lake_files") if lake_root is None else read_objects(spark, lake_root)
+def _staged(lake: Lake) -> DataFrame:
+    uploads = lake.under(STAGING)
+    return checkpoint(uploads.with_other_files(manifest(uploads.open())))
 
 
-def _uploads(spark: SparkSession, data_dir: str, lake_root: str | None) -> DataFrame:
-    return under(_lake(spark, data_dir, lake_root), STAGING, PRODUCTION)
+def _twins(lake: Lake) -> Lake:
+    """The production folders that have something staged for them."""
+    folders = lake.under(STAGING).listing().select(headers.production_twin(F.col("folder")).alias("folder"))
+    return lake.under(PRODUCTION).among(folders.distinct(), ["folder"])
 
 
-def _headers_of(objects: DataFrame) -> DataFrame:
-    return checkpoint(open_csv_files(objects).drop("text", "encoding"))
+def _quarantine(files: Lake, output: Output) -> None:
+    with output.replacing("quarantine") as path:
+        files.copy_to(path)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Table
 from pyspark.sql.types import StringType, StructField, StructType
 
 from docketlake.sources.csv import READ_OPTIONS
 
+_DESCRIPTION = "Uploaded CSV files, definition "
+
 
 def scan_table(spark: SparkSession, name: str, condition: Column | str | None = None) -> DataFrame:
     """A named table or view, optionally filtered at the source."""
@@ -24,14 +29,36 @@ def find_tables(spark: SparkSession, prefix: str, allowed: Collection[str]) -> l
     return sorted({row.tableName for row in found.collect()})
 
 
-def register_csv_table(spark: SparkSession, name: str, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Create or replace an all-string external table over the CSV files of ``folder``, and return it.
+def register_csv_table(spark: SparkSession, name: str, folder: str, columns: Sequence[str]) -> None:
+    """Create or replace an all-string external table over the CSV files of ``folder``.
 
-    No file is deleted. Dropping a managed table would delete its data, so one of those is never replaced.
+    A table that has this definition already only learns of new files. No file is deleted: dropping a managed table
+    would delete its data, so one of those is never replaced.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table, so it is not replaced.")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    description = _DESCRIPTION + hashlib.sha256(json.dumps([folder, *columns]).encode()).hexdigest()
+    existing = _find_table(spark, name)
+    if existing and existing.description == description:
+        spark.catalog.refreshTable(name)
+        return
+    if existing:
+        _drop_external_table(spark, name, existing)
     schema = StructType([StructField(column, StringType()) for column in columns])
-    return spark.catalog.createTable(name, folder, "csv", schema, header="true", **READ_OPTIONS)
+    options = {"header": "true", "pathGlobFilter": "*.csv", **READ_OPTIONS}
+    spark.catalog.createTable(name, folder, "csv", schema, description, **options)
+
+
+def retire_csv_table(spark: SparkSession, name: str) -> None:
+    """Take a table of ``register_csv_table`` out of the catalog, leaving its files. Any other table stays."""
+    existing = _find_table(spark, name)
+    if existing and (existing.description or "").startswith(_DESCRIPTION):
+        _drop_external_table(spark, name, existing)
+
+
+def _find_table(spark: SparkSession, name: str) -> Table | None:
+    return spark.catalog.getTable(name) if spark.catalog.tableExists(name) else None
+
+
+def _drop_external_table(spark: SparkSession, name: str, table: Table) -> None:
+    if table.tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table, so it is not replaced.")
+    spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})

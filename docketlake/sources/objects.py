@@ -9,24 +9,31 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from docketlake.operators.relations import union_all
 from docketlake.workspace import measured_checkpoint
 
-# What Hadoop would read as a pattern, a scheme, a partition or a hidden file, or a file system as a way upwards.
-_UNSAFE = re.compile(r"(?:^|(?<=/))[._/]|[%:=*?\[\]{}\\\x00-\x1f]")
+# What a file system would read as the folder itself or the one above, and what it cannot hold.
+_LEADS_ELSEWHERE = re.compile(r"(?:^|(?<=/))(?:/|\.(?=\.?/))|\x00")
+# What Hadoop would read as a pattern, a scheme, a partition or a hidden file.
+MISREAD_BY_SPARK = r"(?:^|(?<=/))[._/]|[%:=*?\[\]{}\\\x00-\x1f]"
 
 
 def stored_path(root: str, path: str) -> str:
-    """Where the object ``path`` is kept below ``root``. Characters that readers would misread are percent-encoded."""
-    return root + "/" + _UNSAFE.sub(lambda found: f"%{ord(found.group()):02X}", path)
+    """Where the object ``path`` is kept below ``root``: under its exact name, unless that would lead elsewhere."""
+    return root + "/" + _LEADS_ELSEWHERE.sub(_percent_encoded, path)
+
+
+def readable_path(root: str, path: str) -> str:
+    """Where a copy of the object is kept below ``root`` for Spark to read, under a name that it cannot misread."""
+    return root + "/" + re.sub(MISREAD_BY_SPARK, _percent_encoded, path)
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -56,60 +63,69 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     return union_all(levels)
 
 
-def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """``list_objects`` with each file's ``content``. Files that a later filter on the path rejects are never opened."""
+def read_objects(listed: DataFrame, root: str) -> DataFrame:
+    """The ``listed`` files with their ``content``. One changed or removed since is no longer that file."""
 
-    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open_store(root)
-        for paths in batches:
-            for path in paths.to_pylist():
-                with store.open_input_stream(posixpath.join(base, path), compression=None) as stream:
-                    yield pa.array([stream.read()], pa.binary())
-
-    files = list_objects(spark, root).repartition(spark.sparkContext.defaultParallelism, "path")
-    return files.withColumn("content", F.arrow_udf(read_files, BinaryType())("path"))
-
-
-def stream_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The files below ``<root>/<folder>`` as they arrive, with paths relative to ``root``.
-
-    This is Spark's file source: it passes over empty and hidden files, and sees each path only once.
-    """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", "true")
-        .load(f"{root}/{folder}")
-    )
-    _, base = _open_store(root)
-    watched = posixpath.join(base, folder)
-    path = F.concat(F.lit(folder), F.substr("path", F.instr("path", watched) + len(watched)))
-    return files.select(path.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
+        for batch in batches:
+            for row, entry in enumerate(batch.to_pylist()):
+                location = posixpath.join(base, entry["path"])
+                if store.get_file_info(location).mtime == entry["modified_at"]:
+                    with store.open_input_stream(location, compression=None) as stream:
+                        yield batch.slice(row, 1).append_column("content", pa.array([stream.read()], pa.binary()))
 
+    return _spread(listed).mapInArrow(read_files, "path string, modified_at timestamp, content binary")
 
-def write_objects(objects: DataFrame, root: str) -> None:
-    """Write each object's ``content`` to its ``stored_path``.
 
-    A file is written under a hidden name and then renamed, so readers never see half of one and a retried task
-    only writes the same file again.
-    """
+def write_objects(objects: DataFrame, root: str, place: Callable[[str, str], str] = stored_path) -> None:
+    """Write each object's ``content`` to its ``place`` below ``root``."""
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open_store(root)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                target = stored_path(base, path)
-                folder = posixpath.dirname(target)
-                draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-                store.create_dir(folder)
-                with store.open_output_stream(draft, compression=None) as stream:
+                with _whole_file(store, place(base, path)) as stream:
                     stream.write(content.as_buffer())
-                store.move(draft, target)
             yield batch.select(["path"])
 
     objects.select("path", "content").mapInArrow(write_files, "path string").write.save(format="noop", mode="append")
 
 
+def copy_objects(listed: DataFrame, root: str, new_root: str) -> None:
+    """Copy the ``listed`` files, of any size, to the same paths below ``new_root``."""
+
+    def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (store, base), (new_store, new_base) = _open_store(root), _open_store(new_root)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                source = store.open_input_stream(posixpath.join(base, path), compression=None)
+                with source, _whole_file(new_store, stored_path(new_base, path)) as stream:
+                    stream.upload(source)
+            yield batch.select(["path"])
+
+    _spread(listed).mapInArrow(copy_files, "path string").write.save(format="noop", mode="append")
+
+
+@contextmanager
+def _whole_file(store: fs.FileSystem, target: str) -> Iterator[pa.NativeFile]:
+    """Write under a hidden name and then rename, so readers never see half a file and a retry only writes it again."""
+    folder = posixpath.dirname(target)
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    store.create_dir(folder)
+    with store.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    store.move(draft, target)
+
+
+def _spread(listed: DataFrame) -> DataFrame:
+    return listed.select("path", "modified_at").repartition(listed.sparkSession.sparkContext.defaultParallelism, "path")
+
+
+def _percent_encoded(found: re.Match) -> str:
+    return f"%{ord(found.group()):02X}"
+
+
 def _open_store(root: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a location written the way Spark takes it."""
     local = re.sub(r"\Afile:/+", "/", root)

@@ -2,64 +2,135 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from docketlake.operators.csv_files import open_csv_files, scrub_files, transcode_files
-from docketlake.operators.headers import production_twin
-from docketlake.operators.relations import lookup_table, union_all
-from docketlake.sources.catalog import register_csv_table, scan_table
-from docketlake.sources.objects import stored_path, write_objects
-from docketlake.workspace import checkpoint, run_together
+from docketlake.functions.csv_text import UTF_8
+from docketlake.functions.paths import ancestors_of, is_csv
+from docketlake.operators.csv_files import PRODUCTION, STAGING, VERSION, scrub_files, transcode_files
+from docketlake.operators.headers import as_promoted, plan_tables, production_twin
+from docketlake.operators.ordering import latest_per_key
+from docketlake.operators.relations import union_all
+from docketlake.sources.catalog import register_csv_table, retire_csv_table, scan_table
+from docketlake.sources.lake import Lake
+from docketlake.sources.objects import MISREAD_BY_SPARK, readable_path, stored_path, write_objects
+from docketlake.sources.output import Output
+from docketlake.workspace import checkpoint, measured_checkpoint, run_together
 
-_TABLES_AT_A_TIME = 200
+_TABLES_AT_A_TIME = 256
+_TABLES_PER_COUNT = 32
 
 
 @dataclass(frozen=True)
 class ProductionStore:
-    """Files under ``<root>/prod/``, and their tables in ``database``."""
+    """The files under ``prod/`` and their tables in ``database``.
 
-    spark: SparkSession
-    root: str
-    database: str = "default"
-
-    def copy_in(self, existing: DataFrame) -> None:
-        """Write production objects held elsewhere to the store, all in UTF-8."""
-        write_objects(transcode_files(open_csv_files(existing)), self.root)
-
-    def promote_files(self, uploads: DataFrame, accepted: DataFrame) -> None:
-        """Write the uploads whose paths are ``accepted``, scrubbed, each over any file of the same name."""
-        chosen = uploads.join(lookup_table(accepted.select("path")), "path", "left_semi")
-        cleaned = scrub_files(open_csv_files(chosen))
-        write_objects(cleaned.withColumn("path", production_twin(F.col("path"))), self.root)
-
-    def register(self, plan: DataFrame) -> None:
-        """Create or replace the tables of a ``plan_tables`` result."""
-        for tables in _in_batches(plan):
-            run_together(self.spark, [partial(self._register_table, table) for table in tables])
+    A real folder is its own store. For a ``lake`` that a table holds, the store is a copy in the ``output``.
+    ``table_names`` fixes the tables of some folders, which are otherwise named after their newest file.
+    """
 
-    def count_rows(self, plan: DataFrame) -> DataFrame:
-        """A registered plan's tables with their ``row_count`` and distinct ``first_column_values``, read by name."""
+    lake: Lake
+    output: Output
+    database: str = "default"
+    table_names: Mapping[str, str] | None = None
+
+    @property
+    def root(self) -> str:
+        return self.lake.root or self.output.path("lake")
+
+    def promote(self, accepted: DataFrame, existing: DataFrame, earlier: DataFrame | None = None) -> None:
+        """Write the ``accepted`` uploads, scrubbed, over any files of the same names, and register their tables.
+
+        ``existing`` has the headers of the production files. With the uploads that were promoted ``earlier``, files
+        and tables end up as if all had come at once: a table named after one of those gives way to its successor.
+        """
+        accepted = accepted.select(*VERSION, "folder", "header")
+        earlier = accepted.limit(0) if earlier is None else earlier.select(accepted.columns)
+        current = latest_per_key(accepted.unionByName(earlier), ["path"], ["modified_at"])
+        promoted, touched = as_promoted(current), as_promoted(accepted).select("folder").distinct()
+
+        def write_uploads() -> None:
+            uploads = self.lake.under(STAGING).among(current.join(accepted, list(VERSION), "left_semi"))
+            write_objects(scrub_files(uploads.open()).withColumn("path", production_twin(F.col("path"))), self.root)
+
+        def copy_neighbours() -> None:
+            first_touched = touched.join(as_promoted(earlier), "folder", "left_anti")
+            neighbours = existing.join(first_touched, "folder", "left_semi").join(promoted, "path", "left_anti")
+            self.copy_in(self.lake.under(PRODUCTION).among(neighbours))
+
+        steps = [partial(self.output.store, plan_tables(promoted, self.table_names), "tables"), write_uploads]
+        plan, *_ = run_together(self.output.spark, steps if self.lake.root else [*steps, copy_neighbours])
+
+        tables, before = _planned(plan), _planned(plan_tables(as_promoted(earlier), self.table_names))
+        unchanged = before.join(touched, "folder", "left_anti")
+        files = existing.join(promoted, "path", "left_anti").unionByName(promoted, allowMissingColumns=True)
+        for batch in self._located(tables.join(unchanged, ["table_name", "folder"], "left_anti"), files):
+            self._register(batch)
+        for table in before.join(tables, "table_name", "left_anti").toLocalIterator():
+            retire_csv_table(self.output.spark, self._name(table))
+
+    def copy_in(self, files: Lake) -> None:
+        """Write production files held in a table to the store, all in UTF-8."""
+        write_objects(transcode_files(files.open()), self.root)
+
+    def register_and_count(self, plan: DataFrame, files: DataFrame) -> DataFrame:
+        """Register a ``plan_tables`` result, and add each table's ``row_count`` and ``first_column_values``."""
         planned = _planned(plan)
         counts = [planned.select("table_name", F.lit(0).alias("rows"), F.lit(0).alias("values"))]
-        for tables in _in_batches(plan):
-            cells = union_all(map(self._first_column, tables))
-            totals = [F.count("*").alias("rows"), F.countDistinct("cell").alias("values")]
-            counts.append(checkpoint(cells.groupBy("table_name").agg(*totals)))
+        for batch in self._located(planned, files):
+            self._register(batch)
+            groups = batched([table for table, _ in batch], _TABLES_PER_COUNT)
+            counts += run_together(self.output.spark, [partial(self._count, group) for group in groups])
         sums = [F.sum("rows").alias("row_count"), F.sum("values").alias("first_column_values")]
         return planned.join(union_all(counts).groupBy("table_name").agg(*sums), "table_name")
 
-    def _register_table(self, table: Row) -> None:
-        register_csv_table(self.spark, self._name(table), stored_path(self.root, table.folder), table.column_names)
+    def _located(self, tables: DataFrame, files: DataFrame) -> Iterator[list[tuple[Row, str]]]:
+        """The tables with the folders to read them from, a bounded batch at a time, as the catalog takes them singly.
+
+        That is the production folder itself, unless Spark would misread it. Then it is a new copy of the folder in
+        the output, in one encoding and with escaped names, and the originals stay as they are.
+        """
+        marked = tables.join(self._misread_folders(files).withColumn("is_misread", F.lit(True)), "folder", "left")
+        marked, found = measured_checkpoint(marked, misread=F.count("is_misread"))
+        copies = (self.output / "readable").path(uuid.uuid4().hex)
+        if found["misread"]:
+            originals = Lake.of_folder(self.output.spark, self.root).among(marked.where("is_misread"), ["folder"])
+            write_objects(transcode_files(originals.open()), copies, readable_path)
+
+        def location(table: Row) -> str:
+            return readable_path(copies, table.folder) if table.is_misread else stored_path(self.root, table.folder)
+
+        for batch in batched(marked.toLocalIterator(), _TABLES_AT_A_TIME):
+            yield [(table, location(table)) for table in batch]
+
+    def _misread_folders(self, files: DataFrame) -> DataFrame:
+        """The folders with a CSV file of another encoding or an unreadable name, or with a seeming partition below."""
+        path = F.col("path")
+        objects = files.unionByName(self.lake.under(PRODUCTION).listing(), allowMissingColumns=True)
+        is_foreign = (F.col("encoding") != UTF_8) & F.lit(self.lake.root is not None)
+        folders = F.when(path.rlike("[=:]"), F.array_append(ancestors_of(F.col("folder")), F.col("folder"))).when(
+            is_foreign | (is_csv(path) & path.rlike(MISREAD_BY_SPARK)), F.array("folder")
+        )
+        return objects.select(F.explode(folders).alias("folder")).distinct()
+
+    def _register(self, located: Sequence[tuple[Row, str]]) -> None:
+        register = partial(register_csv_table, self.output.spark)
+        calls = [partial(register, self._name(table), folder, table.column_names) for table, folder in located]
+        run_together(self.output.spark, calls)
+
+    def _count(self, tables: Sequence[Row]) -> DataFrame:
+        totals = F.count("*").alias("rows"), F.countDistinct("cell").alias("values")
+        return checkpoint(union_all(map(self._first_column, tables)).groupBy("table_name").agg(*totals))
 
     def _first_column(self, table: Row) -> DataFrame:
         quoted = "`" + table.column_names[0].replace("`", "``") + "`"
-        rows = scan_table(self.spark, self._name(table))
+        rows = scan_table(self.output.spark, self._name(table))
         return rows.select(F.lit(table.table_name).alias("table_name"), F.col(quoted).alias("cell"))
 
     def _name(self, table: Row) -> str:
@@ -68,8 +139,3 @@ class ProductionStore:
 
 def _planned(plan: DataFrame) -> DataFrame:
     return plan.where(F.isnull("skipped")).drop("skipped")
-
-
-def _in_batches(plan: DataFrame) -> Iterator[tuple[Row, ...]]:
-    """The definitions of a plan's tables, a bounded batch at a time, since the catalog takes them one by one."""
-    return batched(_planned(plan).toLocalIterator(), _TABLES_AT_A_TIME)

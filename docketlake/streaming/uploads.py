@@ -1,67 +1,76 @@
-"""Gating and promoting uploads as they arrive."""
+"""Gating and promoting uploads, and corrections to them, as they arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docketlake.operators.csv_files import manifest, open_csv_files, open_objects
-from docketlake.operators.headers import ACCEPTED, as_promoted, folder_standards, plan_tables, schema_gate
-from docketlake.operators.ordering import top_per_group
-from docketlake.sources.output import Output
+from docketlake.operators.csv_files import PRODUCTION, STAGING, VERSION, manifest
+from docketlake.operators.gate import ACCEPTED, describe_rejections, name_blockers, schema_gate
+from docketlake.operators.relations import lookup_table
+from docketlake.sources.lake import HEADER_SCHEMA, HeaderManifest
 from docketlake.sources.production import ProductionStore
 from docketlake.sources.state import ChangeTable, Versions
 from docketlake.streaming.runner import start_query
 from docketlake.workspace import checkpoint
 
-_HEADER_SCHEMA = "folder string, header array<string>, modified_at timestamp, path string"
-_STANDARDS_SCHEMA = """
-    folder string, oldest_path string, baseline array<string>, first_deviant struct<modified_at timestamp, path string>,
-    more_deviants boolean"""
+logger = logging.getLogger(__name__)
+
+# The arrivals of a batch take up at most about this much of their log.
+LOG_BYTES_PER_BATCH = 16 << 20
+
+_ARRIVAL_SCHEMA = f"{HEADER_SCHEMA}, records bigint, widest int"
+_VERDICT_SCHEMA = f"{HEADER_SCHEMA}, verdict string, rows_written bigint, blocking_files array<string>"
 
 
 class UploadGate:
-    """Judges each arriving object against earlier arrivals in its folder and against production as it first stood.
+    """Judges each arrival against its folder as it stood at that moment, and against production as it first stood.
 
-    Of earlier arrivals it remembers only the first file of each header in each folder.
+    An arrival is a path with its time, so a file that returns corrected is judged again. Spark's file source would
+    miss that, and empty and hidden files too. The query therefore reads a log of arrivals, which holds their headers
+    but not their content. ``list_blockers`` stores with each verdict all the files that block it, of which a folder
+    may have many; the message about a batch's rejections names some in any case.
     """
 
-    def __init__(self, output: Output, store: ProductionStore) -> None:
-        self._output = output
+    def __init__(self, store: ProductionStore, list_blockers: bool = False) -> None:
+        self.rejections: list[str] = []
         self._store = store
-        self._production = Versions(output / "production_at_start", _STANDARDS_SCHEMA)
-        self._seen = ChangeTable(output / "headers", _HEADER_SCHEMA, _first_of_each_header)
-        self._verdicts = Versions(output / "verdicts", f"{_HEADER_SCHEMA}, verdict string, rows_written bigint")
-
-    def is_open(self) -> bool:
-        """Whether an earlier run has already opened the gate."""
-        return bool(self._production.numbers())
+        self._list_blockers = list_blockers
+        self._production = Versions(store.output / "production_at_start", HEADER_SCHEMA)
+        self._arrivals = ChangeTable(store.output / "arrivals", _ARRIVAL_SCHEMA)
+        self._verdicts = ChangeTable(store.output / "verdicts", _VERDICT_SCHEMA)
 
-    def open(self, production: DataFrame) -> None:
-        """Record the ``production`` objects' headers, by which all later arrivals are judged."""
-        self._production.write_once(0, folder_standards(open_csv_files(production)))
+    def log_arrivals(self, headers: HeaderManifest) -> None:
+        """Log the staged objects that are new or have changed. The first call also records production's headers."""
+        if not self._production.numbers():
+            self._production.write_once(0, headers.headers_of(self._store.lake.under(PRODUCTION)))
+        staged = self._store.lake.under(STAGING)
+        new = staged.among(staged.listing().join(self._arrivals.read(), list(VERSION), "left_anti"))
+        self._arrivals.append(new.with_other_files(manifest(new.open())))
 
-    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Handle a stream of staged objects that come in order of ``modified_at`` and ``path``."""
-        if not self.is_open():
-            raise RuntimeError("Open the gate with the production objects before starting it.")
-        return start_query(arrivals.writeStream.foreachBatch(self.handle_batch), self._output, interval)
+    def start(self, interval: str | None = None, batch_bytes: int = LOG_BYTES_PER_BATCH) -> StreamingQuery:
+        """Handle the logged arrivals. The log knows their order, so batches may hold them in any."""
+        return start_query(self._arrivals.stream(batch_bytes), self.handle_batch, self._store.output, interval)
 
     def handle_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Judge and promote one batch. A replay finds its verdicts stored and leaves the same files."""
-        uploads = checkpoint(manifest(open_objects(arrivals)))
-        self._seen.apply(_first_of_each_header(uploads), batch_id)
-        verdicts = schema_gate(uploads, folder_standards(self._seen.read()), self._production.latest())
-        accepted = self._verdicts.write_once(batch_id, verdicts).where(F.col("verdict") == ACCEPTED)
-        self._store.promote_files(arrivals, accepted)
-        self._store.register(checkpoint(plan_tables(as_promoted(accepted))))
-
-    def verdicts(self) -> DataFrame:
-        """The verdict on every object so far."""
-        return self._verdicts.read_all()
+        """Judge and promote one batch. Its verdicts are stored last, so a stop before that only repeats the writes."""
+        if self._verdicts.has_batch(batch_id):
+            return
+        folders = lookup_table(arrivals.select("folder").distinct())
+        staged, production = self._arrivals.read().join(folders, "folder", "left_semi"), self._production.latest()
+        verdicts = checkpoint(schema_gate(arrivals, staged, production))
+        is_accepted = F.col("verdict") == ACCEPTED
+        self._store.promote(verdicts.where(is_accepted), production, self._verdicts.read().where(is_accepted))
 
+        if message := describe_rejections(verdicts, staged, production):
+            logger.info(message)
+            self.rejections.append(message)
+        self._verdicts.apply(name_blockers(verdicts, staged, production) if self._list_blockers else verdicts, batch_id)
 
-def _first_of_each_header(files: DataFrame) -> DataFrame:
-    headers = files.select("folder", "header", "modified_at", "path")
-    return top_per_group(headers, ["folder", "header"], ["modified_at", "path"], 1, "place").drop("place")
+    def verdicts(self) -> DataFrame:
+        """The verdict on every arrival so far. ``attempt`` counts the arrivals under one path, from 1."""
+        attempt = F.row_number().over(Window.partitionBy("path").orderBy("modified_at"))
+        return self._verdicts.read().withColumn("attempt", attempt)

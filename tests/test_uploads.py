@@ -1,6 +1,5 @@
 import csv
 import io
-import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -9,10 +8,11 @@ from itertools import zip_longest
 import pytest
 
 from docketlake.operators.column_types import STATISTICS_SCHEMA
-from docketlake.operators.headers import RejectedUploads
+from docketlake.operators.gate import RejectedUploads
+from docketlake.operators.headers import InconsistentFolders
 from docketlake.plans.uploads import jobs
 from tests.models import lake as model
-from tests.support import assert_same_rows, at, csv_files, lake, load, rows_of
+from tests.support import assert_same_rows, at, csv_files, files_in, lake, load, rows_of, write_folder
 
 STATISTICS = ",".join(STATISTICS_SCHEMA).encode()
 
@@ -54,6 +54,7 @@ AWKWARD_FILES = lake(
     ),
     ("prod/s/twice.csv", STATISTICS + b",year\n2020,a,c,t,1,v,1234567890123456789,2021\n"),
 )
+REAL_FILES = [item for item in AWKWARD_FILES if not item["path"].endswith("/") and ".." not in item["path"]]
 
 
 @pytest.fixture
@@ -240,23 +241,133 @@ def test_a_rejection_can_fail_the_run_once_the_good_files_are_in_their_named_tab
     assert rows_of(spark.table("chosen_name")) == [("1", "2")]
 
 
-def test_a_real_folder_is_audited_untouched_and_promoted_in_place(spark, tmp_path, write_tables):
-    root, no_tables = tmp_path / "real lake", write_tables()
-    files = [item for item in AWKWARD_FILES if not item["path"].endswith("/") and ".." not in item["path"]]
-    for item in files:
-        path = root / item["path"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(item["content"])
-        os.utime(path, (0, item["modified_at"].timestamp()))
+def test_a_real_folder_is_audited_untouched_and_its_other_files_are_never_opened(spark, tmp_path):
+    root = tmp_path / "real lake"
+    write_folder(root, REAL_FILES)
+    with (root / "prod/a/dump.zip").open("wb") as sparse:
+        sparse.truncate(2200 << 20)
+
+    report = jobs.audit_lake(spark, "", lake_root=str(root), ignore_prefixes=["staging/e/"])
+    expected = [*model.findings(REAL_FILES, ("staging/e/",)), ("prod/a/dump.zip", "not_csv")]
+    assert_same_rows(report.drop("detail"), expected)
+    assert all((root / item["path"]).read_bytes() == item["content"] for item in REAL_FILES)
+
+
+def test_in_a_real_folder_the_stream_leaves_the_same_verdicts_files_and_tables_as_the_batch(spark, tmp_path, out):
+    production = [item for item in REAL_FILES if not item["path"].startswith("staging/")]
+    uploads = [item for item in REAL_FILES if item not in production]
+
+    def outcome(job, name: str, *arrivals: list[dict]) -> tuple:
+        spark.sql(f"CREATE DATABASE {name}")
+        for files in arrivals:
+            verdicts = job(spark, "", lake_root=write_folder(tmp_path / name, files), database=name, output_dir=out)
+        registered = [table.name for table in spark.catalog.listTables(name, "src*")]
+        tables = {table: Counter(rows_of(spark.table(f"{name}.{table}"))) for table in registered}
+        return sorted(rows_of(verdicts)), files_in(tmp_path / name), tables
+
+    verdicts, files, tables = outcome(jobs.ingest_uploads, "at_once", REAL_FILES)
+    assert verdicts == sorted(model.verdicts(REAL_FILES))
+    assert csv_files(tmp_path / "at_once/prod/e") == [[["k"], ["1"]], [["k"], ["9"]]]
+    assert tables["src_two"] == {("1",): 1, ("9",): 1}
+    assert "staging/e/three.csv" in files
+    streamed = outcome(jobs.ingest_uploads_stream, "streamed", production + uploads[:2], uploads[2:])
+    assert streamed == (verdicts, files, tables)
+
+
+def test_uploads_replace_their_twins_under_any_name_and_tables_keep_all_rows(spark, tmp_path, out):
+    names = ["a/r [1].csv", "b/100%.csv", "y=1/f.csv", "c/_u.csv", "d/plain.csv", "d/x=1/below.csv", "e/latin.csv"]
+    folders = [name.rpartition("/")[0] for name in names]
+    contents = ["k\ncafé\n".encode("latin-1" if folder == "e" else "utf-8") for folder in folders]
+    existing = [(f"prod/{folder}/old.csv", content) for folder, content in zip(folders, contents)]
+    twins = [(f"prod/{name}", b"k\nstale\n") for name in names]
+    uploads = [(f"staging/{name}", b"k\nnew\n") for name in names]
+    root = write_folder(tmp_path / "lake", lake(*existing, *twins, *uploads))
+
+    verdicts = jobs.ingest_uploads(spark, "", lake_root=root, output_dir=out)
+    assert {row.verdict for row in verdicts.collect()} == {"accepted"}
+    production = {f"prod/{path}": content for path, content in files_in(tmp_path / "lake/prod").items()}
+    assert production == dict(existing) | {path: b'"k"\nnew\n' for path, _ in twins}
+    for table in ("r__1_", "100_", "f", "_u", "plain", "below", "latin"):
+        assert_same_rows(spark.table(f"src_{table}"), [("café",), ("new",)])
+
+
+def test_a_second_run_opens_no_unchanged_production_file(spark, tmp_path, out):
+    objects = lake(("prod/a/old.csv", b"k\n1\n"), ("staging/a/new.csv", b"k\n2\n"))
+    # Only a run that opens the file again can see another header under the same time.
+    runs = [({}, "accepted"), ({"content": b"x\n"}, "accepted"), ({"modified_at": at(-1)}, "prod_header")]
+    for change, verdict in runs:
+        objects[0] |= change
+        verdicts = jobs.ingest_uploads(spark, "", lake_root=write_folder(tmp_path / "lake", objects), output_dir=out)
+        assert verdicts.first().verdict == verdict
+
+
+@pytest.mark.parametrize("in_one_run", [False, True], ids=["a real folder in two runs", "a table of versions"])
+def test_corrected_uploads_are_judged_again_and_blockers_are_named(spark, write_tables, tmp_path, out, in_one_run):
+    objects = lake(
+        *((f"prod/p/{name}.csv", header) for name, header in (("1", b"k"), ("2", b"x"), ("3", b"y"), ("4", b"z"))),
+        ("staging/p/3.csv", b"k\n1\n"),
+        ("staging/a/1.csv", b"k\n1\n"),
+        ("staging/a/2.csv", b"x\n2\n"),
+        ("staging/a/3.csv", b"k\n3\n"),
+        ("staging/a/4.csv", b"y\n4\n"),
+        ("staging/a/2.csv", b"k\n2\n"),
+        ("staging/a/4.csv", b"k\n4\n"),
+        ("staging/a/1.csv", b"k\n5\n6\n"),
+    )
+    options = dict(list_blockers=True, output_dir=out)
+    if in_one_run:
+        verdicts = jobs.ingest_uploads_stream(spark, write_tables(lake_files=objects), batch_bytes=1, **options)
+    else:
+        root = write_folder(tmp_path / "lake", objects[:9])
+        with pytest.raises(RejectedUploads, match=r"a/3.csv \(staging_folder because of staging/a/2.csv\)"):
+            jobs.ingest_uploads_stream(spark, "", lake_root=root, fail_on_rejection=True, **options)
+        write_folder(tmp_path / "lake", objects[9:])
+        verdicts = jobs.ingest_uploads_stream(spark, "", lake_root=root, **options)
 
-    report = jobs.audit_lake(spark, no_tables, lake_root=str(root), ignore_prefixes=["staging/e/"])
-    assert_same_rows(report.drop("detail"), model.findings(files, ("staging/e/",)))
-    assert all((root / item["path"]).read_bytes() == item["content"] for item in files)
-
-    assert_same_rows(jobs.ingest_uploads(spark, no_tables, lake_root=str(root)), model.verdicts(files))
-    assert csv_files(root / "prod/e") == [[["k"], ["1"]], [["k"], ["9"]]]
-    assert_same_rows(spark.table("src_two"), [("1",), ("9",)])
-    assert (root / "staging/e/three.csv").exists()
+    expected = [
+        ("staging/p/3.csv", 1, "prod_folder", 0, ["prod/p/2.csv", "prod/p/4.csv"]),
+        ("staging/a/1.csv", 1, "accepted", 1, []),
+        ("staging/a/2.csv", 1, "staging_header", 0, []),
+        ("staging/a/3.csv", 1, "staging_folder", 0, ["staging/a/2.csv"]),
+        ("staging/a/4.csv", 1, "staging_header", 0, []),
+        ("staging/a/2.csv", 2, "staging_folder", 0, ["staging/a/4.csv"]),
+        ("staging/a/4.csv", 2, "accepted", 1, []),
+        ("staging/a/1.csv", 2, "accepted", 2, []),
+    ]
+    assert_same_rows(verdicts, expected)
+    assert_same_rows(spark.table("src_1"), [("4",), ("5",), ("6",)])
+
+
+def test_cleaning_folders_sets_deviant_and_stray_files_aside(spark, lake_dir, objects, out):
+    uploads = [item for item in objects if item["path"].startswith(("staging/", "prod/"))]
+    findings = model.findings(uploads, jobs.UNAUDITED_PREFIXES)
+    removed = {path: finding for path, finding in findings if finding in ("header_mismatch", "not_csv")}
+    remaining = [item for item in objects if item["path"] not in removed]
+    accepted = [{row[0] for row in model.verdicts(store) if row[1] == "accepted"} for store in (objects, remaining)]
+    folders, expected = defaultdict(set), []
+    for path in (item["path"] for item in uploads):
+        if not path.endswith("/") and not path.startswith(jobs.UNAUDITED_PREFIXES):
+            folders[path.rpartition("/")[0]].add(path)
+    for folder, paths in folders.items():
+        kinds = ("header_mismatch", "not_csv", None)
+        deviant, stray, kept = (sorted(path for path in paths if removed.get(path) == kind) for kind in kinds)
+        verdict = "inconsistent" if deviant else "consistent" if kept else "no_baseline"
+        expected.append((folder, verdict, deviant, stray, len(kept), *(len(paths & passed) for passed in accepted)))
+
+    assert_same_rows(jobs.clean_upload_folders(spark, lake_dir, output_dir=out), expected)
+    cleaned = out / "clean_upload_folders"
+    set_aside = {item["path"]: item["content"] for item in objects if item["path"] in removed}
+    assert files_in(cleaned / "quarantine") == set_aside
+    copy = spark.read.parquet(str(cleaned / "lake_files.parquet"))
+    assert_same_rows(copy, [tuple(item.values()) for item in remaining])
+    again = jobs.clean_upload_folders(spark, str(cleaned), fail_on_inconsistency=True)
+    assert again.where("size(deviant_files) + size(stray_files) > 0").isEmpty()
+
+
+def test_an_inconsistent_folder_can_fail_the_cleaning(spark, write_tables):
+    folder = write_tables(lake_files=lake(("prod/a/1.csv", b"x,y\n"), ("prod/a/2.csv", b"y,x\n")))
+    with pytest.raises(InconsistentFolders, match=r"prod/a \(prod/a/2.csv\)"):
+        jobs.clean_upload_folders(spark, folder, fail_on_inconsistency=True)
 
 
 def test_tied_times_go_to_the_least_path(spark, write_tables):
