@@ -21,12 +21,16 @@ from docketlake.sources.output import Output
 Job = Callable[..., DataFrame]
 
 # How an option's text is read, by its annotation. Options of other types are for callers in Python.
-_JSON_TYPES = ("bool", "Years", "Sequence[str]", "Sequence[int]", "Collection[str]", "Mapping[str, str]")
+_JSON_TYPES = (
+    *("bool", "Years", "Sequence[str]", "Sequence[int]", "Collection[str]"),
+    *("Mapping[str, str]", "Mapping[str, Request]"),
+)
 _READERS: dict[str, Callable[[str], object]] = {
     "str": str,
     "int": int,
     "float": float,
     "date": date.fromisoformat,
+    "Sequence[date]": lambda days: [date.fromisoformat(day) for day in days.split()],
     **dict.fromkeys(_JSON_TYPES, json.loads),
 }
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from docketlake.functions.text import display_header
 from docketlake.operators.csv_files import open_csv_files, read_records, under
 from docketlake.operators.ordering import sort_evenly
-from docketlake.operators.relations import filter_in_place
+from docketlake.operators.relations import filter_in_place, join_lookup
 
 DELIVERED = "delivered"
 KEY = "surrogate_key"
@@ -47,9 +47,15 @@ def delivered_keys(history: DataFrame) -> DataFrame:
     )
 
 
-def exclude_delivered(rows: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The rows whose key is not among those ``delivered``. Null is a key like any other, and repeats stay."""
-    return rows.join(delivered.select(F.col(KEY).alias("_sent")), F.equal_null(KEY, "_sent"), "left_anti")
+def null_safe_key(column: str) -> Column:
+    """A key as text inside the struct ``_key``, so that a join treats null as a key like any other."""
+    return F.struct(F.col(column).cast("string").alias("text")).alias("_key")
+
+
+def exclude_delivered(rows: DataFrame, key: str, delivered: DataFrame, delivered_key: str) -> DataFrame:
+    """The rows whose ``key`` is not among those ``delivered``. Null is a key like any other, and repeats stay."""
+    sent = delivered.select(null_safe_key(delivered_key)).distinct()
+    return join_lookup(rows.select("*", null_safe_key(key)), sent, ["_key"], "left_anti").drop("_key")
 
 
 def flatten_for_delivery(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -73,5 +79,6 @@ def with_display_headers(df: DataFrame) -> DataFrame:
 
 
 def lay_out_delivery(rows: DataFrame, sort_columns: Sequence[str] = SORT_COLUMNS) -> DataFrame:
-    """Rows as a partner receives them: sorted across all files, under display headers."""
-    return with_display_headers(sort_evenly(rows, delivery_order(sort_columns)))
+    """Rows as a partner receives them: sorted across all files by the sort columns they have, under display headers."""
+    order = delivery_order(column for column in sort_columns if column in rows.columns)
+    return with_display_headers(sort_evenly(rows, order) if order else rows)

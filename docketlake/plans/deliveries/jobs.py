@@ -1,41 +1,106 @@
 """Partners use deliveries for outreach, so a record goes to each of them only once.
 
-A delivery is first staged for a person to check, and joins the recipient's history only when it is released.
+A delivery is first staged for a person to check, and joins the recipient's history only when it is released. All jobs
+that are given the same ``output_dir``, the stream included, share that history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docketlake.functions.dates import utc_date
 from docketlake.operators import deliveries
-from docketlake.operators.csv_files import under
-from docketlake.operators.deliveries import DELIVERED, KEY, SORT_COLUMNS
-from docketlake.operators.ordering import number_rows
+from docketlake.operators.deliveries import KEY, SORT_COLUMNS
+from docketlake.operators.ordering import number_slices, sort_into_slices
 from docketlake.operators.relations import union_all
 from docketlake.sources.catalog import find_tables, scan_table
 from docketlake.sources.csv import scan_csv
 from docketlake.sources.output import Output
-from docketlake.sources.recipients import Recipient
-from docketlake.sources.tables import read_table, read_tables
+from docketlake.sources.recipients import ROW_KEY, Subscription
+from docketlake.sources.tables import BATCH_BYTES, SCHEMAS, read_table, stream_table
 from docketlake.streaming.deliveries import RecurringDelivery
-from docketlake.streaming.runner import INSTALLMENTS, backfill
+from docketlake.streaming.runner import source_generation
 from docketlake.workspace import run_together
 
+
+class Request(TypedDict):
+    """A recipient asks for the catalog tables that have ``prefix`` and are ``allowed``, and names their ``keys``."""
+
+    prefix: str
+    allowed: Sequence[str]
+    keys: Mapping[str, str]
+
+
 RUN_DATE = date(2023, 7, 3)
+MISSED_DATES = (date(2023, 6, 26),)
 
-# The table that each recipient has asked for.
+# The warehouse table that each recipient has asked for, and the column that tells each table's records apart.
 REQUESTS = {"aid_north": "evictions", "aid_south": "evictions"}
+TABLE_KEYS = {"evictions": KEY, "court_cases": "case_key"}
 
 # The catalog names under which warehouse tables are offered to data requests.
 REQUEST_VIEWS = {"req_evictions": "evictions", "req_cases": "court_cases", "req_filings": "filings"}
+ALLOWED_VIEWS = ("req_evictions", "req_cases", "req_appeals")
+VIEW_KEYS = {"req_evictions": KEY, "req_cases": "case_key"}
+CATALOG_REQUESTS = {
+    "aid_north": Request(prefix="req_", allowed=ALLOWED_VIEWS, keys=VIEW_KEYS),
+    "aid_south": Request(prefix="req_e", allowed=ALLOWED_VIEWS, keys=VIEW_KEYS),
+}
 
 OUTREACH_COLUMNS = (KEY, "case_number", "county", "defendant_name", "date_filed")
+_LISTED_COLUMNS = ("case_number", "date_filed")
+
+
+def deliver_request_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    requests: Mapping[str, Request] = CATALOG_REQUESTS,
+    missed_dates: Sequence[date] = MISSED_DATES,
+    release: bool = False,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Stage every table of each recipient's request without the keys already sent, and list the rows staged.
+
+    The runs of ``missed_dates`` are caught up first: each gets the rows loaded or updated before it, and is released
+    at once. With ``release``, the files that an earlier call staged for ``run_date`` are released as they are.
+    """
+    _offer_views(spark, data_dir)
+    subscribe = _subscriber(spark, data_dir, output_dir)
+
+    def serve(recipient: str, name: str, key: str) -> DataFrame:
+        subscription, table = subscribe(recipient, REQUEST_VIEWS.get(name, name), key), scan_table(spark, name)
+        for day in sorted(missed_dates):
+            if not subscription.is_released(day):
+                subscription.stage(_known_before(table, day), day)
+                subscription.release(day)
+        if release:
+            subscription.release(run_date)
+        elif not subscription.is_released(run_date):
+            subscription.stage(table, run_date)
+
+        labels = F.lit(recipient).alias("recipient"), F.lit(name).alias("table_name")
+        shown = [F.col(column) if column in table.columns else F.lit(None).alias(column) for column in _LISTED_COLUMNS]
+        columns = *labels, F.col(key).cast("string").alias(ROW_KEY), *shown
+        days = sorted({*missed_dates, run_date})
+        return union_all(subscription.staged(day).select(F.lit(day).alias("run_date"), *columns) for day in days)
+
+    return _gather(
+        spark,
+        (
+            partial(serve, recipient, name, _key_of(name, request["keys"]))
+            for recipient, request in requests.items()
+            for name in _requested_tables(spark, request["prefix"], request["allowed"])
+        ),
+    )
 
 
 def weekly_delivery(
@@ -44,17 +109,23 @@ def weekly_delivery(
     *,
     run_date: date = RUN_DATE,
     requests: Mapping[str, str] = REQUESTS,
+    keys: Mapping[str, str] = TABLE_KEYS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Stage each recipient's dated CSV delivery without the records already sent to them, and return its rows.
+    """Stage each recipient's dated CSV delivery of one warehouse table, without the records already sent to them.
 
-    Deliveries released into the same ``output_dir`` count as sent, and the history itself is left unchanged.
+    The files have all columns of the table. The result has those used for outreach, null where the table lacks one.
+    The history is left unchanged.
     """
+    subscribe = _subscriber(spark, data_dir, output_dir)
+    declared = StructType.fromDDL(SCHEMAS["evictions"])
+    shown = StructType([declared[column] for column in (*OUTREACH_COLUMNS, "judgment")])
 
-    def stage(recipient: Recipient, requested: DataFrame) -> DataFrame:
-        return recipient.stage_delivery(requested, run_date).select(*OUTREACH_COLUMNS, "judgment")
+    def stage(recipient: str, table: str) -> DataFrame:
+        rows = subscribe(recipient, table, _key_of(table, keys)).stage(read_table(spark, data_dir, table), run_date)
+        return rows.to(shown).select(F.lit(recipient).alias("recipient"), "*")
 
-    return _for_each_request(spark, data_dir, requests, output_dir, stage)
+    return _gather(spark, (partial(stage, *request) for request in requests.items()))
 
 
 def release_delivery(
@@ -63,26 +134,28 @@ def release_delivery(
     *,
     run_date: date = RUN_DATE,
     requests: Mapping[str, str] = REQUESTS,
+    keys: Mapping[str, str] = TABLE_KEYS,
     stage_first: bool = True,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Add a date's staged files to each recipient's stored history, once, and return every key now in it.
 
-    Pass ``stage_first=False`` to release exactly the files that ``weekly_delivery`` staged and a person checked.
+    Pass ``stage_first=False`` to release exactly the files that ``weekly_delivery`` staged and a person checked. That
+    is refused if some of their keys have gone out in another way since.
     """
+    subscribe = _subscriber(spark, data_dir, output_dir)
 
-    def release(recipient: Recipient, requested: DataFrame) -> DataFrame:
-        if not recipient.is_released(run_date):
-            if stage_first:
-                recipient.stage_delivery(requested, run_date)
-            recipient.release(run_date)
-        return recipient.history()
-
-    records = _for_each_request(spark, data_dir, requests, output_dir, release)
-    return records.groupBy("recipient", KEY).agg(
-        F.least(utc_date(F.min("modified_at")), F.min("released_on")).alias("first_delivered_on"),
-        F.count_if(F.col("released_on") == F.lit(run_date)).alias("released_rows"),
-    )
+    def release(recipient: str, table: str) -> DataFrame:
+        subscription = subscribe(recipient, table, _key_of(table, keys))
+        if stage_first and not subscription.is_released(run_date):
+            subscription.stage(read_table(spark, data_dir, table), run_date)
+        released = subscription.release(run_date).withColumn("is_released", F.lit(True))
+        records = released.unionByName(subscription.sent(), allowMissingColumns=True)
+        return records.groupBy(F.lit(recipient).alias("recipient"), F.col(ROW_KEY).alias(KEY)).agg(
+            F.min("sent_on").alias("first_delivered_on"), F.count("is_released").alias("released_rows")
+        )
+
+    return _gather(spark, (partial(release, *request) for request in requests.items()))
 
 
 def deliver_once_stream(
@@ -90,16 +163,16 @@ def deliver_once_stream(
     data_dir: str,
     *,
     recipient: str = "aid_north",
-    installments: int = INSTALLMENTS,
+    batch_bytes: int = BATCH_BYTES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Stream the weekly eviction loads to a recipient, never repeating a key, and return all that was sent."""
-    output = Output.of(spark, "deliver_once_stream", output_dir) / f"to-{recipient}"
-    evictions, lake = read_tables(spark, data_dir, "evictions", "lake_files")
-    loads = evictions.select(*OUTREACH_COLUMNS, "loaded_on")
-    earlier = deliveries.history_files(under(lake, f"{DELIVERED}/{recipient}"))
-    delivery = RecurringDelivery(output, loads.schema, deliveries.delivered_records(earlier))
-    backfill(loads, "loaded_on", output, delivery.start, installments)
+    """Stream the weekly eviction loads to a recipient, never repeating a key, and return all that the stream sent."""
+    subscription = _subscriber(spark, data_dir, output_dir)(recipient, "evictions", KEY)
+    evictions = read_table(spark, data_dir, "evictions")
+    loads = stream_table(spark, data_dir, "evictions", batch_bytes).select(*OUTREACH_COLUMNS, "loaded_on")
+    generation = source_generation(evictions, subscription.stream_folder)
+    delivery = RecurringDelivery(subscription, loads.schema, announced=evictions, generation=generation)
+    delivery.start(loads).awaitTermination()
     return delivery.sent()
 
 
@@ -119,27 +192,23 @@ def extract_request_tables(
     data_dir: str,
     *,
     prefix: str = "req_",
-    allowed: Sequence[str] = ("req_evictions", "req_cases", "req_appeals"),
+    allowed: Sequence[str] = ALLOWED_VIEWS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export each catalog table that has ``prefix`` and is ``allowed``, sorted and under display headers.
 
     Returns an index of the exports: for every line its table, number, filing date and case number.
     """
-    for view, table in REQUEST_VIEWS.items():
-        read_table(spark, data_dir, table).createOrReplaceTempView(view)
-    tables = {name: scan_table(spark, name) for name in find_tables(spark, prefix, allowed)}
-    if not tables:
-        raise LookupError(f"None of the tables {list(allowed)} exists with the prefix {prefix!r}.")
+    _offer_views(spark, data_dir)
     output = Output.of(spark, "extract_request_tables", output_dir)
 
     def export(name: str) -> DataFrame:
-        output.export_csv(deliveries.lay_out_delivery(tables[name]), name)
-        lines = tables[name].select(F.lit(name).alias("table_name"), *SORT_COLUMNS)
-        return number_rows(lines, ["table_name"], deliveries.delivery_order(), "line_no")
+        table = scan_table(spark, name)
+        in_order = sort_into_slices(table, deliveries.delivery_order())
+        output.export_csv(deliveries.with_display_headers(in_order.to(table.schema)), name)
+        return number_slices(in_order, [], "line_no").select(F.lit(name).alias("table_name"), "line_no", *SORT_COLUMNS)
 
-    index = union_all(run_together(spark, [partial(export, name) for name in tables]))
-    return index.select("table_name", "line_no", *SORT_COLUMNS)
+    return _gather(spark, (partial(export, name) for name in _requested_tables(spark, prefix, allowed)))
 
 
 def export_parties_csv(
@@ -151,18 +220,38 @@ def export_parties_csv(
     return scan_csv(spark, folder, parties.schema)
 
 
-def _for_each_request(
-    spark: SparkSession,
-    data_dir: str,
-    requests: Mapping[str, str],
-    output_dir: str | None,
-    serve: Callable[[Recipient, DataFrame], DataFrame],
-) -> DataFrame:
-    """Serve all recipients side by side, and gather the results under a ``recipient`` column."""
-    output = Output.of(spark, "deliveries", output_dir)
+def _subscriber(spark: SparkSession, data_dir: str, output_dir: str | None) -> Callable[[str, str, str], Subscription]:
+    """Makes the subscription of a recipient, a table and its key."""
+    lake, output = read_table(spark, data_dir, "lake_files"), Output.of(spark, "deliveries", output_dir)
+    return partial(Subscription, lake=lake, output=output)
+
+
+def _gather(spark: SparkSession, steps: Iterable[Callable[[], DataFrame]]) -> DataFrame:
+    """Run steps side by side, once all of them have been set up without an error, and unite their results."""
+    return union_all(run_together(spark, list(steps)))
+
+
+def _offer_views(spark: SparkSession, data_dir: str) -> None:
+    for view, table in REQUEST_VIEWS.items():
+        read_table(spark, data_dir, table).createOrReplaceTempView(view)
+
+
+def _requested_tables(spark: SparkSession, prefix: str, allowed: Sequence[str]) -> list[str]:
+    if not (tables := find_tables(spark, prefix, allowed)):
+        raise LookupError(f"None of the tables {list(allowed)} exists with the prefix {prefix!r}.")
+    return tables
+
+
+def _key_of(table: str, keys: Mapping[str, str]) -> str:
+    if table not in keys:
+        raise LookupError(f"The request names no key for the table {table}.")
+    return keys[table]
 
-    def serve_one(name: str) -> DataFrame:
-        requested, lake = read_tables(spark, data_dir, requests[name], "lake_files")
-        return serve(Recipient(name, lake, output), requested).select(F.lit(name).alias("recipient"), "*")
 
-    return union_all(run_together(spark, [partial(serve_one, name) for name in requests]))
+def _known_before(table: DataFrame, day: date) -> DataFrame:
+    """The rows that were loaded or last updated before a day. A table that records neither has none for sure."""
+    if "loaded_on" in table.columns:
+        return table.where(F.col("loaded_on") < F.lit(day))
+    if "updated_at" in table.columns:
+        return table.where(utc_date(F.col("updated_at")) < F.lit(day))
+    return table.limit(0)

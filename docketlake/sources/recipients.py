@@ -1,96 +1,131 @@
-"""One recipient's staged deliveries, and the history of those that were released."""
+"""What a recipient gets of one table: staged deliveries, and the one history of all that was sent."""
 
 from __future__ import annotations
 
 import logging
 from datetime import UTC, date, datetime, time
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketlake.functions.dates import utc_date
 from docketlake.functions.paths import file_name
 from docketlake.operators import deliveries
 from docketlake.operators.csv_files import under
 from docketlake.operators.deliveries import DELIVERED, KEY
 from docketlake.sources.output import Output
-from docketlake.sources.state import Versions
+from docketlake.sources.state import ChangeTable, Versions
 from docketlake.sources.tables import SCHEMAS
-from docketlake.workspace import run_together
+from docketlake.workspace import checkpoint, run_together
 
 logger = logging.getLogger(__name__)
 
+ROW_KEY = "row_key"
 
-class Recipient:
-    """Keeps ``to-<name>/staging/<date>`` and ``to-<name>/history``.
+# The table that the delivery files in the lake were made from.
+_TABLE_OF_LAKE_FILES = "evictions"
+_KEYS_SCHEMA = f"{ROW_KEY} string, sent_on date, loaded_on date"
+
+
+class StaleDelivery(Exception):
+    """A staged delivery holds keys that have been sent since, so it has to be staged again."""
 
-    What was sent is the recipient's delivery files in the ``lake`` together with all releases. A release also records
-    its keys as they are, since CSV cannot tell an empty key from a missing one.
-    """
 
-    def __init__(self, name: str, lake: DataFrame, output: Output) -> None:
-        self.name = name
-        self._folder = output / f"to-{name}"
-        self._lake_files = under(lake, f"{DELIVERED}/{name}")
-        self._stored_files = Versions(self._folder / "history" / "files", f"{SCHEMAS['lake_files']}, released boolean")
-        self._released_keys = Versions(self._folder / "history" / "keys", f"{KEY} string, released_on date")
+class Subscription:
+    """Keeps ``to-<recipient>/staging/<date>/<table>`` and ``to-<recipient>/history/<table>``.
+
+    What was sent is the recipient's delivery files in the ``lake``, all releases, and all that a stream delivered.
+    The history records keys as they are, since CSV cannot tell an empty key from a missing one.
+    """
 
-    def stage_delivery(self, requested: DataFrame, run_date: date) -> DataFrame:
+    def __init__(self, recipient: str, table: str, key: str, lake: DataFrame, output: Output) -> None:
+        self.recipient, self.table, self.key = recipient, table, key
+        self._folder = output / f"to-{recipient}"
+        self.stream_folder = self._folder / "stream" / table
+        delivered = under(lake, f"{DELIVERED}/{recipient}").select("path", "modified_at", "content")
+        self._lake_files = delivered if table == _TABLE_OF_LAKE_FILES else delivered.limit(0)
+
+        history = self._folder / "history" / table
+        self._stored_files = Versions(history / "files", f"{SCHEMAS['lake_files']}, released boolean")
+        self._released_keys = Versions(history / "released", _KEYS_SCHEMA)
+        self._streamed_keys = ChangeTable(history / "streamed", _KEYS_SCHEMA)
+
+    def sent(self) -> DataFrame:
+        """Each key sent, as the text ``row_key``, with ``sent_on``, and with ``loaded_on`` if a stream sent it."""
+        records = deliveries.delivered_records(self._earlier_files)
+        earlier = records.select(F.col(KEY).alias(ROW_KEY), utc_date(F.col("modified_at")).alias("sent_on"))
+        recorded = self._released_keys.read_all().unionByName(self._streamed_keys.read())
+        return recorded.unionByName(earlier, allowMissingColumns=True)
+
+    def stage(self, requested: DataFrame, run_date: date) -> DataFrame:
         """Write the ``requested`` rows that were never sent as that date's delivery, and return them.
 
         Beside the ``delivery`` lie its ``row_counts`` and a list of the earlier ``files_without_key``.
         """
         staging = self._staging(run_date)
-        earlier = deliveries.history_files(self._lake_files)
-        sent = deliveries.delivered_records(earlier).select(KEY).union(self._released_keys.read_all().select(KEY))
-        rows = staging.store(deliveries.exclude_delivered(requested, sent.distinct()), "rows")
+        rows = staging.store(deliveries.exclude_delivered(requested, self.key, self.sent(), ROW_KEY), "rows")
 
         def write_delivery() -> None:
             staging.export_csv(deliveries.lay_out_delivery(rows), "delivery")
 
         def report_counts() -> None:
             staged = rows.count()
-            logger.info("Staged %d rows for %s", staged, self.name)
+            logger.info("Staged %d rows of %s for %s", staged, self.table, self.recipient)
             counts = requested.agg(F.count("*").alias("rows_before"), F.lit(staged).alias("rows_after"))
             staging.export_csv(counts, "row_counts")
 
         def report_keyless_files() -> None:
-            staging.export_csv(deliveries.files_without_key(earlier), "files_without_key")
+            staging.export_csv(deliveries.files_without_key(self._earlier_files), "files_without_key")
 
         run_together(staging.spark, [write_delivery, report_counts, report_keyless_files])
         return rows
 
+    def staged(self, run_date: date) -> DataFrame:
+        """The rows that were last staged for that date."""
+        return self._folder.spark.read.parquet(self._staging(run_date).path("rows"))
+
     def is_released(self, run_date: date) -> bool:
         """Whether that date's delivery is wholly in the history."""
         return _release_number(run_date) in self._released_keys.numbers()
 
-    def release(self, run_date: date) -> None:
-        """Add that date's staged files to the history, with any lake files it lacks. Doing so again adds nothing."""
-        spark, staging, number = self._folder.spark, self._staging(run_date), _release_number(run_date)
-        staged_files = (
-            spark.read.format("binaryFile")
-            .load(staging.path("delivery"))
-            .select(
-                F.concat(F.lit(f"{DELIVERED}/{self.name}/{run_date}/"), file_name(F.col("path"))).alias("path"),
-                F.lit(datetime.combine(run_date, time(), UTC)).alias("modified_at"),
-                "content",
-                F.lit(True).alias("released"),
-            )
+    def release(self, run_date: date) -> DataFrame:
+        """Add that date's staged files to the history, once, with any lake files it lacks. Returns their rows' keys."""
+        number = _release_number(run_date)
+        if self.is_released(run_date):
+            return self._released_keys.read([number])
+        keys = self.staged(run_date).select(F.col(self.key).cast("string").alias(ROW_KEY))
+        if not keys.distinct().intersect(self.sent().select(ROW_KEY).distinct()).isEmpty():
+            raise StaleDelivery(f"Keys staged on {run_date} have since gone to {self.recipient}; stage it again.")
+
+        staged_files = self._folder.spark.read.format("binaryFile").load(self._staging(run_date).path("delivery"))
+        released = staged_files.select(
+            F.concat(F.lit(f"{DELIVERED}/{self.recipient}/{run_date}/"), file_name(F.col("path"))).alias("path"),
+            F.lit(datetime.combine(run_date, time(), UTC)).alias("modified_at"),
+            "content",
+            F.lit(True).alias("released"),
         )
-        not_copied = self._lake_files.join(self._stored_files.read_all(), "path", "left_anti")
-        self._stored_files.write_once(number, staged_files.unionByName(not_copied.withColumn("released", F.lit(False))))
-
+        copied = self._not_stored().withColumn("released", F.lit(False))
+        self._stored_files.write_once(number, released.unionByName(copied))
         # The keys go last, because they mark the release as done.
-        keys = spark.read.parquet(staging.path("rows")).select(KEY, F.lit(run_date).alias("released_on"))
-        self._released_keys.write_once(number, keys)
+        return self._released_keys.write_once(number, keys.withColumn("sent_on", F.lit(run_date)))
+
+    def record_streamed(self, rows: DataFrame, batch_id: int) -> None:
+        """Add to the history the keys of a stream's batch, whose rows have ``delivery_date`` and ``loaded_on``."""
+        key, sent_on = F.col(self.key).cast("string").alias(ROW_KEY), F.col("delivery_date").alias("sent_on")
+        self._streamed_keys.apply(rows.select(key, sent_on, "loaded_on").distinct(), batch_id)
+
+    @cached_property
+    def _earlier_files(self) -> DataFrame:
+        """The delivery files from before this history began, decoded once. A release has kept copies of them."""
+        copies = self._stored_files.read_all().where(~F.col("released")).drop("released")
+        return checkpoint(deliveries.history_files(self._not_stored().unionByName(copies)))
 
-    def history(self) -> DataFrame:
-        """The key of each record in the stored history, with its file's ``modified_at`` or its ``released_on``."""
-        copied = deliveries.history_files(self._stored_files.read_all().where(~F.col("released")))
-        earlier = deliveries.delivered_records(copied).select(KEY, "modified_at")
-        return earlier.unionByName(self._released_keys.read_all(), allowMissingColumns=True)
+    def _not_stored(self) -> DataFrame:
+        return self._lake_files.join(self._stored_files.read_all(), ["path", "modified_at"], "left_anti")
 
     def _staging(self, run_date: date) -> Output:
-        return self._folder / "staging" / run_date.isoformat()
+        return self._folder / "staging" / run_date.isoformat() / self.table
 
 
 def _release_number(run_date: date) -> int:

@@ -8,63 +8,76 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from docketlake.functions.text import display_header
-from docketlake.operators.deliveries import KEY, SORT_COLUMNS, delivery_order, with_display_headers
-from docketlake.operators.relations import lookup_table
-from docketlake.sources.output import Output
+from docketlake.operators.deliveries import SORT_COLUMNS, delivery_order, null_safe_key, with_display_headers
+from docketlake.operators.relations import join_lookup, lookup_table
+from docketlake.sources.recipients import ROW_KEY, Subscription
 from docketlake.sources.state import Versions
-from docketlake.streaming.runner import start_query
+from docketlake.streaming.runner import BATCHES_PER_GENERATION, start_query
 
 
 class RecurringDelivery:
-    """Delivers the rows of a key's first load, unless the key is among those ``delivered`` before the stream began.
+    """Delivers the rows of a key's first load, unless the subscription's history has the key from any other delivery.
 
-    The stored rows are the record of what was sent. Spark's streaming deduplication would not do: it also drops
-    repeats within the first load, and with a watermark it forgets keys and sends them again.
+    Spark's streaming deduplication would not do: it also drops repeats within the first load, with a watermark it
+    forgets keys and sends them again, and the weekly deliveries could not share its state.
+
+    Loads have to arrive in order, or else ``announced`` must have the key and ``loaded_on`` of the rows to come.
     """
 
-    def __init__(self, output: Output, schema: StructType, delivered: DataFrame, weekday: str = "Mon") -> None:
-        keys = delivered.select(KEY).distinct()
-        self._output = output
-        self._weekday = weekday
-        self._history = Versions(output / "history", keys.schema).write_once(0, keys)
-        self._sent = Versions(output / "sent", schema)
+    def __init__(
+        self,
+        subscription: Subscription,
+        schema: StructType,
+        announced: DataFrame | None = None,
+        generation: int = 0,
+        weekday: str = "Mon",
+    ) -> None:
+        self._subscription = subscription
+        self._output = subscription.stream_folder
+        self._announced = announced
+        self._generation = generation
+        self._delivery_date = F.next_day("loaded_on", weekday).alias("delivery_date")
+        self._sent = Versions(self._output / "sent", schema)
 
     def start(self, loads: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Handle a stream of rows that come in order of ``loaded_on``."""
-        return start_query(loads.writeStream.foreachBatch(self.handle_batch), self._output, interval)
+        """Handle a stream of rows with their ``loaded_on``."""
+        return start_query(loads, self.handle_batch, self._output, interval, self._generation)
 
     def handle_batch(self, loads: DataFrame, batch_id: int) -> None:
         """Record a batch's new rows and write them as CSV. A batch may hold several loads, or part of one."""
-        is_repeat = F.col("_in_history") | (F.col("_first_load") < F.col("loaded_on"))
-        new = loads.join(self._past_of_keys(loads), F.equal_null(KEY, "_key") & is_repeat, "left_anti")
-        self._export(self._dated(self._sent.write_once(batch_id, new)), batch_id)
-
-    def sent(self) -> DataFrame:
-        """Every row sent so far, with its ``delivery_date``."""
-        return self._dated(self._sent.read_all())
-
-    def _past_of_keys(self, loads: DataFrame) -> DataFrame:
-        """For each key of a batch, its first load and whether it is in the history.
-
-        A small batch's keys are broadcast, so that the ever growing record is scanned but not shuffled.
-        """
-        in_batch = loads.groupBy(KEY).agg(F.min("loaded_on").alias("loaded_on"))
-        recorded = self._sent.read_all().select(KEY, "loaded_on").unionByName(self._history, allowMissingColumns=True)
-        keys = lookup_table(in_batch.select(F.col(KEY).alias("_key")))
-        return (
-            recorded.join(keys, F.equal_null(KEY, "_key"), "left_semi")
-            .unionByName(in_batch)
-            .groupBy(F.col(KEY).alias("_key"))
-            .agg(F.min("loaded_on").alias("_first_load"), F.bool_or(F.isnull("loaded_on")).alias("_in_history"))
-        )
+        keyed = loads.withColumn("_key", null_safe_key(self._subscription.key))
+        due = join_lookup(keyed, self._due_loads(keyed), ["_key", "loaded_on"], "left_semi").select(loads.columns)
+        # A later generation reads rows again that an earlier one has sent.
+        if earlier := [n for n in self._sent.numbers() if n < self._generation * BATCHES_PER_GENERATION]:
+            due = due.exceptAll(self._sent.read(earlier))
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.select(F.next_day("loaded_on", self._weekday).alias("delivery_date"), "*").drop("loaded_on")
-
-    def _export(self, rows: DataFrame, batch_id: int) -> None:
+        rows = self._sent.write_once(batch_id, due).select(self._delivery_date, "*")
+        self._subscription.record_streamed(rows, batch_id)
         (self._output / "deliveries").export_csv(
-            with_display_headers(rows),
+            with_display_headers(rows.drop("loaded_on")),
             f"batch-{batch_id}",
             folder_per=[display_header("delivery_date")],
             order=delivery_order(map(display_header, SORT_COLUMNS)),
         )
+
+    def sent(self) -> DataFrame:
+        """Every row that the stream has sent so far, with its ``delivery_date``."""
+        return self._sent.read_all().select(self._delivery_date, "*").drop("loaded_on")
+
+    def _due_loads(self, keyed: DataFrame) -> DataFrame:
+        """For each key of a batch, the load whose rows go out: the one that the stream began with, or else the first.
+
+        A key that went out in another way has none. A small batch's keys are broadcast, so that the ever growing
+        history is scanned but not shuffled.
+        """
+        in_batch = keyed.select("_key", "loaded_on")
+        sent = self._subscription.sent().select(null_safe_key(ROW_KEY), "loaded_on", F.lit(True).alias("is_sent"))
+        known = sent.unionByName(in_batch, allowMissingColumns=True)
+        if self._announced is not None:
+            coming = self._announced.select(null_safe_key(self._subscription.key), "loaded_on")
+            known = known.unionByName(coming, allowMissingColumns=True)
+        pasts = known.join(lookup_table(in_batch.select("_key").distinct()), "_key", "left_semi").groupBy("_key").agg(
+            F.coalesce(F.min(F.when(F.col("is_sent"), F.col("loaded_on"))), F.min("loaded_on")).alias("loaded_on"),
+            F.count_if(F.col("is_sent") & F.isnull("loaded_on")).alias("other_deliveries"),
+        )
+        return pasts.where(F.col("other_deliveries") == 0).select("_key", "loaded_on")

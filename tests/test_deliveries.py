@@ -5,8 +5,9 @@ import pytest
 
 from docketlake.plans.deliveries import jobs
 from docketlake.plans.deliveries.jobs import OUTREACH_COLUMNS, REQUESTS, RUN_DATE
+from docketlake.sources.recipients import StaleDelivery
 from tests.models import lake as model
-from tests.support import assert_same_rows, csv_files, csv_rows, lake, load, rows_of
+from tests.support import assert_same_rows, at, csv_files, csv_rows, lake, load, rows_of
 
 NEXT_WEEK = RUN_DATE + timedelta(days=7)
 
@@ -35,7 +36,7 @@ def test_weekly_delivery(spark, data_dir, histories, evictions, out, many_partit
     assert_same_rows(jobs.weekly_delivery(spark, data_dir, output_dir=out), expected)
 
     for recipient, rows in unsent.items():
-        folder = out / f"deliveries/to-{recipient}/staging/2023-07-03"
+        folder = out / f"deliveries/to-{recipient}/staging/2023-07-03/evictions"
         lines = csv_rows(folder / "delivery")
         assert Counter(line["Defendant Name"] for line in lines) == Counter(row["defendant_name"] or "" for row in rows)
         assert_sorted_with_nulls_last([line for line in lines if line["Case Number"]])
@@ -91,7 +92,7 @@ def test_repeats_stay_nulls_are_keys_and_only_a_release_changes_history(spark, w
     for day in (RUN_DATE, RUN_DATE, NEXT_WEEK):
         staged = jobs.weekly_delivery(spark, folder, run_date=day, output_dir=out)
         assert_same_rows(staged.select("recipient", "surrogate_key"), expected)
-    north = out / "deliveries/to-aid_north/staging/2023-07-03"
+    north = out / "deliveries/to-aid_north/staging/2023-07-03/evictions"
     assert len(csv_rows(north / "delivery")) == 3
     assert [row["path"] for row in csv_rows(north / "files_without_key")] == ["delivered/aid_north/3.csv"]
 
@@ -107,6 +108,49 @@ def test_an_empty_key_is_released_as_itself(spark, write_tables, out):
     assert jobs.weekly_delivery(spark, folder, **options).isEmpty()
 
 
+def test_a_key_sent_by_a_release_or_by_the_stream_is_never_sent_by_the_other(spark, write_tables, out):
+    def evictions(keys: str) -> str:
+        return write_tables(evictions=[dict(surrogate_key=key, loaded_on=RUN_DATE) for key in keys])
+
+    options = dict(requests={"aid_north": "evictions"}, output_dir=out)
+    jobs.release_delivery(spark, evictions("a"), **options)
+    folder = evictions("ab")
+    jobs.weekly_delivery(spark, folder, run_date=NEXT_WEEK, **options)
+    assert rows_of(jobs.deliver_once_stream(spark, folder, output_dir=out).select("surrogate_key")) == [("b",)]
+    with pytest.raises(StaleDelivery):
+        jobs.release_delivery(spark, folder, run_date=NEXT_WEEK, stage_first=False, **options)
+    staged = jobs.weekly_delivery(spark, evictions("abc"), run_date=NEXT_WEEK, **options)
+    assert rows_of(staged.select("surrogate_key")) == [("c",)]
+
+
+def test_each_table_of_a_request_is_delivered_once_under_its_own_key(spark, data_dir, histories, evictions, out):
+    missed, cases, expected = RUN_DATE - timedelta(days=7), load(data_dir, "court_cases"), []
+    deliveries = [(name, "req_evictions", evictions, "surrogate_key", set(histories[name])) for name in histories]
+    for recipient, table, rows, key, sent in [*deliveries, ("aid_north", "req_cases", cases, "case_key", set())]:
+        early = [row for row in rows if (row.get("loaded_on") or row["updated_at"].date()) < missed]
+        for day, seen in ((missed, early), (RUN_DATE, rows)):
+            staged = [(row[key], row["case_number"], row["date_filed"]) for row in seen if row[key] not in sent]
+            expected += [(day, recipient, table, None if own is None else str(own), *rest) for own, *rest in staged]
+            sent |= {row[0] for row in staged}
+
+    for release in (False, True):
+        assert_same_rows(jobs.deliver_request_tables(spark, data_dir, release=release, output_dir=out), expected)
+    staging = out / "deliveries/to-aid_north/staging"
+    assert sum(len(csv_rows(folder)) for folder in staging.glob("*/court_cases/delivery")) == len(cases)
+    tables = {"aid_north": "court_cases", "aid_south": "evictions"}
+    assert jobs.weekly_delivery(spark, data_dir, run_date=NEXT_WEEK, requests=tables, output_dir=out).isEmpty()
+
+
+def test_any_catalog_table_is_delivered_with_all_its_columns(spark, write_tables, out):
+    spark.createDataFrame([(7, "kept")], "appeal_no int, clerk_note string").createOrReplaceTempView("own_appeals")
+    requests = {"aid": jobs.Request(prefix="own_", allowed=["own_appeals"], keys={"own_appeals": "appeal_no"})}
+    folder = write_tables(court_cases=[dict(case_key=1, case_number="A-1", state="SC", updated_at=at())])
+    jobs.deliver_request_tables(spark, folder, requests=requests, missed_dates=[], output_dir=out)
+    delivered = csv_rows(out / "deliveries/to-aid/staging/2023-07-03/own_appeals/delivery")
+    assert delivered == [{"Appeal No": "7", "Clerk Note": "kept"}]
+    assert jobs.weekly_delivery(spark, folder, requests={"aid": "court_cases"}).first().case_number == "A-1"
+
+
 def test_request_tables_are_sorted_across_their_files(spark, data_dir, out, many_partitions):
     jobs.extract_request_tables(spark, data_dir, output_dir=out)
     folder = out / "extract_request_tables"

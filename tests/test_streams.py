@@ -1,22 +1,23 @@
 """Streams end in the same state wherever batches are cut, and after a crash in the middle of one."""
 
-import os
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from docketlake.plans.deliveries.jobs import deliver_once_stream
 from docketlake.plans.filings.jobs import daily_filings_stream
-from docketlake.plans.scrapes.jobs import land_scrapes_stream
+from docketlake.plans.scrapes.jobs import land_scrapes_stream, upsert_cases_stream
 from docketlake.plans.uploads.jobs import ingest_uploads_stream
 from docketlake.sources.output import Output
 from docketlake.sources.production import ProductionStore
+from docketlake.sources.recipients import Subscription
 from docketlake.sources.state import Versions
-from docketlake.sources.tables import SCHEMAS
+from docketlake.sources.tables import BATCH_BYTES, SCHEMAS
 from docketlake.streaming.deliveries import RecurringDelivery
 from docketlake.streaming.filings import DailyFilingCounts
-from docketlake.streaming.scrapes import CaseUpserts
-from docketlake.streaming.uploads import UploadGate
+from docketlake.streaming.scrapes import CaseUpserts, RawLanding
 from tests.support import assert_same_rows, at, csv_rows, lake, rows_of
 
 THURSDAY = date(2023, 6, 1)
@@ -44,8 +45,8 @@ def feed(spark, output, monkeypatch):
                 doomed = make_job()
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
                     patch.setattr(Versions, "write_once", crash)
-                    doomed.start(landing.stream()).awaitTermination()
-            make_job().start(landing.stream()).awaitTermination()
+                    doomed.start(landing.stream(BATCH_BYTES)).awaitTermination()
+            make_job().start(landing.stream(BATCH_BYTES)).awaitTermination()
         return make_job()
 
     return run
@@ -63,11 +64,64 @@ def filing(day: int, posted: int) -> dict:
     )
 
 
-def test_uploads_are_judged_by_earlier_batches_and_by_production_at_the_start(spark, output, out, feed):
-    production = spark.createDataFrame(
-        lake(("prod/b/1.csv", b"k\n1\n"), ("prod/b/2.csv", b"x\n")), SCHEMAS["lake_files"]
-    )
-    uploads = lake(
+def load(week: int, *keys: str | None) -> list[dict]:
+    return [dict(surrogate_key=key, loaded_on=THURSDAY + timedelta(weeks=week)) for key in keys]
+
+
+# For each job: its table, the first rows, then tied, late, repeated and new rows, and what a column then holds.
+GROWING_TABLES = [
+    (daily_filings_stream, "filings", [filing(1, 0), filing(1, 5)], [filing(1, n) for n in (5, 2, 9)], "filings", [5]),
+    (
+        land_scrapes_stream,
+        "scraped_records",
+        [record(1, 0, "{}", landed=5)],
+        [record(1, 0, "{}", landed=5), record(2, 0, "{}", landed=5), record(3, 0, "{}", landed=1)],
+        "landed",
+        [3],
+    ),
+    (upsert_cases_stream, "scraped_records", [record(1, 0, "{}", landed=5)], [record(2, 1, "{}")], "record_id", [2]),
+    (
+        deliver_once_stream,
+        "evictions",
+        load(2, "a", "a") + load(3, "a"),
+        load(3, "b") + load(1, "c") + load(4, "a", "b"),
+        "surrogate_key",
+        ["a", "a", "b", "c"],
+    ),
+]
+
+
+@pytest.mark.parametrize("is_rewritten", [False, True], ids=["a new file", "a rewritten file"])
+@pytest.mark.parametrize("job, table, first, later, column, expected", GROWING_TABLES)
+def test_a_rerun_handles_tied_late_and_repeated_rows(
+    spark, write_tables, tmp_path, out, job, table, first, later, column, expected, is_rewritten
+):
+    data = tmp_path / "data"
+    (data / f"{table}.parquet").mkdir(parents=True)
+    for name, rows in [("a", first), ("a", first + later) if is_rewritten else ("b", later)]:
+        written = Path(write_tables(**{table: rows}))
+        (written / f"{table}.parquet").replace(data / f"{table}.parquet/{name}.parquet")
+        (written / "lake_files.parquet").replace(data / "lake_files.parquet")
+        result = job(spark, str(data), output_dir=out)
+    assert sorted(value for (value,) in rows_of(result.select(column))) == expected
+
+
+def test_bounded_batches_may_bring_the_loads_in_any_order(spark, write_tables, out):
+    folder = Path(write_tables())
+    (folder / "evictions.parquet").unlink()
+    for rows in (load(2, "a", "b"), load(1, "a"), load(1, "a")):
+        table = spark.createDataFrame(rows, SCHEMAS["evictions"])
+        table.coalesce(1).write.parquet(str(folder / "evictions.parquet"), mode="append")
+    sent = deliver_once_stream(spark, str(folder), batch_bytes=1, output_dir=out)
+    expected = [(date(2023, 6, 12), "a"), (date(2023, 6, 12), "a"), (date(2023, 6, 19), "b")]
+    assert_same_rows(sent.select("delivery_date", "surrogate_key"), expected)
+    assert len(list(out.glob("deliveries/to-aid_north/stream/evictions/sent/v*"))) == 3
+
+
+def test_uploads_are_judged_by_earlier_runs_and_by_production_at_the_start(spark, write_tables, out, monkeypatch):
+    objects = lake(
+        ("prod/b/1.csv", b"k\n1\n"),
+        ("prod/b/2.csv", b"x\n"),
         ("staging/a/1.csv", b"k\n1\n"),
         ("staging/a/2.csv", b"x\n2\n"),
         ("staging/b/2.csv", b"k\n2\n"),
@@ -75,43 +129,34 @@ def test_uploads_are_judged_by_earlier_batches_and_by_production_at_the_start(sp
         ("staging/b/3.csv", b"k\n3\n"),
         ("staging/c/late.csv", b"k\n4\n5\n"),
     )
-    store = ProductionStore(spark, output.path("lake"))
-    UploadGate(output, store).open(production)
-    gate = feed(lambda: UploadGate(output, store), SCHEMAS["lake_files"], uploads[:3], uploads[3:])
-
-    verdicts = ["accepted", "staging_header", "accepted", "staging_folder", "prod_folder", "accepted"]
-    assert_same_rows(gate.verdicts().select("path", "verdict"), zip((item["path"] for item in uploads), verdicts))
-    assert [row["k"] for row in csv_rows(out / "stream/lake/prod")] == ["1", "2", "4", "5"]
-    assert spark.table("src_late").count() == 2
+    promote = ProductionStore.promote
 
+    def crash(*arguments):
+        promote(*arguments)
+        raise RuntimeError("a crash made up for the test")
 
-def test_files_arriving_in_a_real_folder_are_promoted_in_place(spark, write_tables, tmp_path, out):
-    root, no_tables = tmp_path / "real lake", write_tables()
-    for zone in ("staging", "prod"):
-        (root / zone / "a").mkdir(parents=True)
-    (root / "prod/a/old.csv").write_bytes(b"k\r\n0\r\n")
-    for hour, (name, content) in enumerate([("one 100%.csv", "k\n1\n"), ("two.csv", "x\n2\n")]):
-        (root / "staging/a" / name).write_text(content)
-        os.utime(root / "staging/a" / name, (0, at(hour).timestamp()))
-        verdicts = ingest_uploads_stream(spark, no_tables, lake_root=str(root), output_dir=out)
+    ingest_uploads_stream(spark, write_tables(lake_files=objects[:5]), output_dir=out)
+    folder = write_tables(lake_files=objects)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(ProductionStore, "promote", crash)
+        ingest_uploads_stream(spark, folder, output_dir=out)
 
-    assert_same_rows(verdicts, [("staging/a/one 100%.csv", "accepted", 1), ("staging/a/two.csv", "staging_header", 0)])
-    assert_same_rows(spark.table("src_one_100_"), [("0",), ("1",)])
-    assert (root / "prod/a/old.csv").read_bytes() == b"k\r\n0\r\n"
+    verdicts = ["accepted", "staging_header", "accepted", "staging_folder", "prod_folder", "accepted"]
+    found = ingest_uploads_stream(spark, folder, output_dir=out).select("path", "verdict")
+    assert_same_rows(found, zip((item["path"] for item in objects[2:]), verdicts))
+    assert [row["k"] for row in csv_rows(out / "ingest_uploads_stream/lake/prod")] == ["1", "1", "2", "4", "5"]
+    assert spark.table("src_late").count() == 2
 
 
 def test_a_key_goes_out_with_its_first_load_only(spark, output, out, feed):
     loads = spark.createDataFrame([], "surrogate_key string, case_number string, date_filed date, loaded_on date")
-    history = spark.createDataFrame([("old",)], "surrogate_key string")
-
-    def load(week: int, *keys: str | None) -> list[dict]:
-        return [dict(surrogate_key=key, loaded_on=THURSDAY + timedelta(weeks=week)) for key in keys]
-
+    history = spark.createDataFrame(lake(("delivered/aid/1.csv", b"Surrogate Key\nold\n")), SCHEMAS["lake_files"])
+    subscription = Subscription("aid", "evictions", "surrogate_key", history, output)
     batches = [
         load(0, "old", "a", "a", None) + load(1, "a", "b", None),
         load(1, "b") + load(90, "a", "b", "c", None, "old"),
     ]
-    delivery = feed(lambda: RecurringDelivery(output, loads.schema, history), loads.schema, *batches)
+    delivery = feed(lambda: RecurringDelivery(subscription, loads.schema), loads.schema, *batches)
 
     sent = [(0, "a"), (0, "a"), (0, None), (1, "b"), (1, "b"), (90, "c")]
     expected = [(THURSDAY + timedelta(weeks=week, days=4), key) for week, key in sent]
@@ -137,10 +182,11 @@ def test_a_replayed_batch_is_not_counted_twice(output, feed):
     )
 
 
-def test_a_second_backfill_handles_only_what_is_new(spark, write_tables, out):
-    for hours in ([0, 1, 1000], [0, 1, 1000], [0, 1, 1000, 1001, 1001]):
-        folder = write_tables(filings=[filing(1, hour) for hour in hours])
-        assert daily_filings_stream(spark, folder, installments=3, output_dir=out).first().filings == len(hours)
+def test_a_replayed_batch_is_not_landed_twice(spark, output):
+    landing, batch = RawLanding(output), spark.createDataFrame([record(1, 0, "{}")], SCHEMAS["scraped_records"])
+    for _ in range(2):
+        landing.handle_batch(batch, 0)
+    assert landing.records().count() == 1
 
 
 def test_a_record_that_floods_in_and_lands_again_a_year_later_is_stored_once(spark, write_tables, out):
