@@ -8,7 +8,7 @@ cannot fuse unrelated parties.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from docketlake.functions.text import recode
 from docketlake.operators.graphs import claim_in_order, connected_components
 from docketlake.operators.limits import LIMITS, GroupSizes, Limits, measure_groups
 from docketlake.operators.ordering import number_rows
-from docketlake.operators.relations import lookup_table, union_all
-from docketlake.operators.similar_names import ORDER, similar_names, similar_names_between
+from docketlake.operators.relations import join_lookup, lookup_table, union_all
+from docketlake.operators.similar_names import ORDER, NameSearch, similar_names, similar_names_between
 from docketlake.workspace import checkpoint
 
 JURISDICTION = ("jurisdiction",)
@@ -86,21 +86,30 @@ def distinct_names(cleaned: DataFrame) -> DataFrame:
     return checkpoint(merge_exact_names(cleaned).select(*NAME, ORDER))
 
 
+def renumber(names: DataFrame) -> DataFrame:
+    """Replace an order of any type by each distinct name's place in its jurisdiction."""
+    return number_rows(names, JURISDICTION, [ORDER], "_place").withColumn(ORDER, F.col("_place")).drop("_place")
+
+
 def assign_leaders(
-    names: DataFrame, keys: Sequence[str] = JURISDICTION, scorer: Column | str = EDIT, limits: Limits = LIMITS
+    names: DataFrame,
+    keys: Sequence[str] = JURISDICTION,
+    scorer: Column | str = EDIT,
+    limits: Limits = LIMITS,
+    variant: str | None = None,
 ) -> DataFrame:
-    """Add ``leader_name`` and ``leader_row_id`` to distinct names.
+    """Add ``leader_name`` and ``leader_row_id`` to distinct names. ``variant`` is as in ``NameSearch``.
 
     Large groups are resolved in growing waves. The leaders so far first claim their variants from a wave, and only
     the rest are compared with each other. That spares pairing up a known filer's thousands of spellings.
     """
-    claims, leaders = [], []
+    search, claims, leaders = NameSearch(keys, scorer, limits, variant), [], []
     for wave, sizes in _waves(names.select(*keys, "clean_name", ORDER), keys, limits):
         if leaders:
-            matches = similar_names_between(_in_groups_of(wave, union_all(leaders), keys), wave, keys, scorer, limits)
+            matches = search.between(_in_groups_of(wave, union_all(leaders), keys), wave)
             claims.append(checkpoint(_earliest(matches, keys)))
             wave = checkpoint(_unclaimed(wave, claims[-1], keys))
-        links = similar_names(wave, keys, scorer, limits, sizes).drop("matched", "total_length")
+        links = search.within(wave, sizes).drop("matched", "total_length")
         claims.append(checkpoint(_as_claims(claim_in_order(links, keys, limits.local_links), keys)))
         leaders.append(_unclaimed(wave, claims[-1], keys))
     return names.join(union_all(claims), [*keys, "clean_name"], "left").withColumns(
@@ -111,7 +120,7 @@ def assign_leaders(
 def label_rows(cleaned: DataFrame, scorer: str = EDIT, limits: Limits = LIMITS) -> DataFrame:
     """Add to every cleaned party row the leader of its name."""
     assigned = assign_leaders(distinct_names(cleaned), JURISDICTION, scorer, limits)
-    return cleaned.join(lookup_table(assigned.drop(ORDER)), list(NAME))
+    return join_lookup(cleaned, assigned.drop(ORDER), NAME)
 
 
 def roll_up_parties(assigned: DataFrame) -> DataFrame:
@@ -143,16 +152,23 @@ def resolution_stats(assigned: DataFrame, keys: Sequence[str] = JURISDICTION) ->
 def compare_settings(
     rows: DataFrame, settings: Mapping[str, NameRules] = SETTINGS, limits: Limits = LIMITS
 ) -> DataFrame:
-    """``resolution_stats`` under each of ``settings``. The setting is one more group key, so all share one run."""
-    keys = ("setting", *JURISDICTION)
+    """``resolution_stats`` under each of ``settings``, in one run. Settings that clean alike share their search."""
+    cleanings = [replace(rules, scorer=EDIT) for rules in settings.values()]
     spellings = [
-        F.struct(F.lit(setting).alias("setting"), rules.clean(F.col("party_name")).alias("clean_name"))
-        for setting, rules in settings.items()
+        F.struct(
+            F.lit(number).alias("cleaning"),
+            F.lit([setting for setting, own in zip(settings, cleanings) if own == rules]).alias("settings"),
+            rules.clean(F.col("party_name")).alias("clean_name"),
+        )
+        for number, rules in enumerate(cleanings)
+        if cleanings.index(rules) == number
     ]
     cleaned = rows.where(F.isnotnull("party_name")).select("*", F.inline(F.array(*spellings)))
-    names = checkpoint(merge_exact_names(cleaned, keys).select(*keys, "clean_name", ORDER, "source_rows"))
+    merged = merge_exact_names(cleaned, ["cleaning", "settings", *JURISDICTION])
+    names = checkpoint(merged.select("cleaning", F.explode("settings").alias("setting"), *NAME, ORDER, "source_rows"))
     scorer = recode(F.col("setting"), {setting: rules.scorer for setting, rules in settings.items()})
-    return resolution_stats(assign_leaders(names, keys, scorer, limits), keys)
+    assigned = assign_leaders(names, ["cleaning", "setting", *JURISDICTION], scorer, limits, variant="setting")
+    return resolution_stats(assigned, ["setting", *JURISDICTION])
 
 
 def resolve_load(stored: DataFrame | None, cleaned: DataFrame, load: int, limits: Limits = LIMITS) -> DataFrame:
@@ -194,7 +210,7 @@ def chain_groups(names: DataFrame, limits: Limits = LIMITS) -> DataFrame:
         F.count("*").alias("group_size"),
         F.count_if("leads").alias("group_leaders"),
     )
-    described = members.join(lookup_table(groups), [*JURISDICTION, "component"])
+    described = join_lookup(members, groups, [*JURISDICTION, "component"])
     return described.select(*NAME, "group_name", "group_size", "group_leaders")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docketlake.functions.names import ABBREVIATIONS, STOPWORDS
 from docketlake.functions.similarity import EDIT, GESTALT, ratio, whole_percent
 from docketlake.operators import filers, name_bands, resolution, similar_names
-from docketlake.operators.ordering import first_rows
+from docketlake.operators.name_signatures import BANDING, Banding
 from docketlake.operators.resolution import JURISDICTION, NAME, RULES, NameRules
 from docketlake.sources.output import Output
 from docketlake.sources.state import Versions
@@ -33,17 +33,15 @@ def resolve_parties(
     stopwords: Collection[str] = STOPWORDS,
     remove_digits: bool = True,
     scorer: str = EDIT,
-    trial_rows: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Group differently spelled names into parties, each with its aliases, attributes and number of cases.
 
-    Writes the parties as CSV, and in ``merges`` how many rows were merged exactly and by similarity. All rows
-    are resolved, unless ``trial_rows`` asks to try the options on just the first few.
+    Writes the parties as CSV, and in ``merges`` how many rows were merged exactly and by similarity.
     """
-    rows = first_rows(read_for_parsing(spark, data_dir, "party_counts"), ["row_id"], trial_rows)
     rules = NameRules(abbreviations, stopwords, remove_digits, scorer)
-    return _resolve(rows, rules, Output.of(spark, "resolve_parties", output_dir) / scorer)
+    names = resolution.merge_exact_names(_cleaned(spark, data_dir, rules))
+    return _resolve(names, scorer, Output.of(spark, "resolve_parties", output_dir) / scorer)
 
 
 def resolve_parties_gestalt(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -56,7 +54,8 @@ def resolve_case_parties(
 ) -> DataFrame:
     """``resolve_parties`` for each county straight from ``parties`` and ``court_cases``, with no export in between."""
     tallies = filers.build_party_counts(*read_tables(spark, data_dir, "parties", "court_cases"))
-    return _resolve(filers.as_party_rows(tallies), rules, Output.of(spark, "resolve_case_parties", output_dir))
+    names = resolution.merge_exact_names(resolution.clean_party_names(filers.as_party_rows(tallies), rules))
+    return _resolve(resolution.renumber(names), rules.scorer, Output.of(spark, "resolve_case_parties", output_dir))
 
 
 def clean_party_names(spark: SparkSession, data_dir: str, *, rules: NameRules = RULES) -> DataFrame:
@@ -91,9 +90,16 @@ def similar_names_gestalt(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select(*JURISDICTION, "earlier_name", "later_name", score.alias("score"))
 
 
-def similar_names_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs of ``similar_names_edit``, at far less cost for jurisdictions with very many names."""
-    return _with_edit_score(similar_names.similar_names_blocked(_names(spark, data_dir), JURISDICTION))
+def similar_names_blocked(
+    spark: SparkSession, data_dir: str, *, bands: int = BANDING.bands, hashes_per_band: int = BANDING.hashes_per_band
+) -> DataFrame:
+    """Nearly all pairs of ``similar_names_edit``, at far less cost for jurisdictions with very many names.
+
+    Whether a pair is found depends on its two names and the bands alone. For millions of names in a jurisdiction,
+    64 bands of 4 hashes find as many pairs with fewer comparisons.
+    """
+    names, banding = _names(spark, data_dir), Banding(bands, hashes_per_band)
+    return _with_edit_score(similar_names.similar_names_blocked(names, JURISDICTION, banding=banding))
 
 
 def assign_leaders(spark: SparkSession, data_dir: str, *, rules: NameRules = RULES) -> DataFrame:
@@ -114,13 +120,20 @@ def extend_party_resolution(
 ) -> DataFrame:
     """Resolve and store the rows before ``new_from_year``, then fold in the others without moving any earlier name.
 
-    A load that is already stored in ``output_dir`` is not applied again.
+    Each later run into the same ``output_dir`` folds in, as one more load, the rows that no load has covered yet.
     """
-    loads = Versions(Output.of(spark, "extend_party_resolution", output_dir) / "loads", _LOAD_SCHEMA)
-    cleaned = _cleaned(spark, data_dir).withColumn("load", F.when(F.col("year") < new_from_year, 1).otherwise(2))
-    for load in sorted({1, 2} - set(loads.numbers())):
-        stored = loads.read_all() if loads.numbers() else None
-        loads.write_once(load, resolution.resolve_load(stored, cleaned.where(F.col("load") == load), load))
+    output = Output.of(spark, "extend_party_resolution", output_dir)
+    covered, loads = Versions(output / "rows", "row_id bigint"), Versions(output / "loads", _LOAD_SCHEMA)
+    cleaned = _cleaned(spark, data_dir)
+    covered.write_once(1, cleaned.where(F.col("year") < new_from_year).select("row_id"))
+    new = cleaned.select("row_id").join(covered.read_all(), "row_id", "left_anti")
+    if not new.isEmpty():
+        covered.write_next(new)
+
+    # A load's rows are fixed before it is resolved, so a run that stopped in between is finished first.
+    for load in sorted(set(covered.numbers()) - set(loads.numbers())):
+        rows = cleaned.join(covered.read([load]), "row_id", "left_semi")
+        loads.write_once(load, resolution.resolve_load(loads.read_all() if loads.numbers() else None, rows, load))
     return loads.read_all().groupBy(*NAME, "first_load", "leader_name").agg(F.sum("party_count").alias("party_count"))
 
 
@@ -134,14 +147,15 @@ def top_resolved_filers(spark: SparkSession, data_dir: str, *, places: int = 10)
     return filers.top_filers(resolution.label_rows(_cleaned(spark, data_dir)), places)
 
 
-def link_filers_across_jurisdictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_filers_across_jurisdictions(
+    spark: SparkSession, data_dir: str, *, bands: int = BANDING.bands, hashes_per_band: int = BANDING.hashes_per_band
+) -> DataFrame:
     """The plaintiffs that also file in another jurisdiction, under the same or a similar name."""
-    return filers.link_filers(_cleaned(spark, data_dir))
+    return filers.link_filers(_cleaned(spark, data_dir), banding=Banding(bands, hashes_per_band))
 
 
-def _resolve(rows: DataFrame, rules: NameRules, output: Output) -> DataFrame:
-    names = checkpoint(resolution.merge_exact_names(resolution.clean_party_names(rows, rules)))
-    assigned = resolution.assign_leaders(names, scorer=rules.scorer)
+def _resolve(names: DataFrame, scorer: str, output: Output) -> DataFrame:
+    assigned = resolution.assign_leaders(checkpoint(names), scorer=scorer)
     parties, _ = run_together(
         output.spark,
         [

@@ -13,7 +13,7 @@ from docketlake.functions import similarity
 from docketlake.functions.spellings import Spellings
 from docketlake.operators import resolution
 from docketlake.operators.graphs import claim_in_order, connected_components
-from docketlake.operators.limits import LIMITS, Limits
+from docketlake.operators.limits import LIMITS, GroupSizes, Limits
 from docketlake.operators.name_bands import count_band_candidates
 from docketlake.operators.name_signatures import Banding
 from docketlake.operators.resolution import JURISDICTION
@@ -66,13 +66,31 @@ def test_splitting_signatures_does_not_change_blocking(names):
     )
 
 
-@pytest.mark.parametrize("group_size", [1_000_000, 100_000_000])
-def test_the_bandings_for_large_groups_keep_their_recall(spark, data_dir, group_size):
+@pytest.mark.parametrize("banding", [Banding(12, 2), Banding(64, 4)])
+def test_other_bandings_keep_their_recall(spark, data_dir, banding):
     names = resolution.distinct_names(resolution.clean_party_names(read_table(spark, data_dir, "party_counts")))
-    found = similar_names_blocked(names, JURISDICTION, banding=Banding.for_group_of(group_size))
+    found = similar_names_blocked(names, JURISDICTION, banding=banding)
     assert found.count() >= 0.95 * similar_names(names, JURISDICTION).count()
 
 
+def test_blocked_pairs_do_not_depend_on_the_size_of_any_group(names, monkeypatch):
+    among_few = rows_of(similar_names_blocked(names, JURISDICTION))
+    monkeypatch.setattr("docketlake.operators.similar_names.measure_groups", lambda *_: GroupSizes(10**8, 1000))
+    assert_same_rows(similar_names_blocked(names, JURISDICTION), among_few)
+
+
+def test_scorers_that_share_a_search_still_get_their_own_leaders_in_every_wave(spark, rows):
+    settings = {scorer: resolution.NameRules(scorer=scorer) for scorer in ("edit", "gestalt")}
+    expected = [
+        (scorer, jurisdiction, len(set(model.leaders_of(ordered, scorer).values())))
+        for scorer in settings
+        for jurisdiction, ordered in model.names_in_order(rows).items()
+    ]
+    table, limits = spark.createDataFrame(rows, SCHEMAS["party_counts"]), Limits(first_wave=100)
+    stats = resolution.compare_settings(table, settings, limits)
+    assert_same_rows(stats.select("setting", "jurisdiction", "resolved_parties"), expected)
+
+
 def test_waves_choose_the_same_leaders_as_a_scan(names, rows):
     expected = [
         (jurisdiction, name, leader)

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from docketlake.operators.resolution import ATTRIBUTE_LISTS, SETTINGS, NameRules
+from docketlake.operators.resolution import ATTRIBUTE_LISTS, NameRules
 from docketlake.plans.names import jobs
 from docketlake.plans.specs import sql_for
 from tests.models import names as model
@@ -79,8 +79,16 @@ def test_assign_leaders(spark, data_dir, rows):
 
 
 def test_resolution_stats(spark, data_dir, rows):
+    legal_forms = ("llc", "inc", "pllc")
+    settings = {
+        "A": NameRules(stopwords=legal_forms, remove_digits=True, scorer="edit"),
+        "B": NameRules(abbreviations={}, stopwords=legal_forms, remove_digits=True, scorer="edit"),
+        "C": NameRules(abbreviations={}, stopwords=(), remove_digits=True, scorer="edit"),
+        "D": NameRules(abbreviations={}, stopwords=(), remove_digits=False, scorer="edit"),
+        "E": NameRules(stopwords=legal_forms, remove_digits=True, scorer="gestalt"),
+    }
     expected = []
-    for setting, rules in SETTINGS.items():
+    for setting, rules in settings.items():
         for jurisdiction, names in model.names_in_order(rows, rules).items():
             inputs, parties = sum(map(len, names.values())), len(set(model.leaders_of(names, rules.scorer).values()))
             expected.append((setting, jurisdiction, inputs, inputs - len(names), len(names) - parties, parties))
@@ -100,6 +108,22 @@ def test_a_second_load_keeps_earlier_leaders_and_applies_once(spark, data_dir, r
         assert_same_rows(jobs.extend_party_resolution(spark, data_dir, output_dir=out), expected)
 
 
+def test_any_number_of_later_loads_fold_in_without_moving_a_leader(spark, write_tables, out):
+    rows = tallies("abcdefghij", first_id=50, year=2019, party_count=1) + tallies("klmnopqrst", first_id=40, year=2020)
+    third = tallies("abcdefghxy", "zzzzyyyyxx", first_id=30)
+    for later in ([], third, tallies("zzzzyyyyxw", "abcdefghij", party_count=2)):
+        rows += later
+        resolved = jobs.extend_party_resolution(spark, write_tables(party_counts=rows), output_dir=out)
+    expected = [
+        ("abcdefghij", 1, "abcdefghij", 3),
+        ("klmnopqrst", 2, "klmnopqrst", 0),
+        ("abcdefghxy", 3, "abcdefghij", 0),
+        ("zzzzyyyyxx", 3, "zzzzyyyyxx", 0),
+        ("zzzzyyyyxw", 4, "zzzzyyyyxx", 2),
+    ]
+    assert_same_rows(resolved.drop("jurisdiction"), expected)
+
+
 def test_name_chain_groups(spark, data_dir, rows):
     assert_same_rows(jobs.name_chain_groups(spark, data_dir), model.chain_groups(rows))
 
