@@ -53,15 +53,8 @@ def residential_defaults(
     cases: DataFrame, parties: DataFrame, state: str, year: int, certainty: float = CERTAINTY
 ) -> DataFrame:
     """A state's evictions decided by default in ``year`` whose defendants are all certainly people."""
-    defaults = _evictions(cases).where(
-        (F.col("state") == state)
-        & (F.col("disposition") == DEFAULT_DISPOSITION)
-        & in_years(F.col("date_disposed"), year, year)
-    )
-    residential = classify_evictions(parties, certainty).where(
-        (F.col("eviction_type") == "non-commercial") & (F.col("eviction_type_certainty") == "certain")
-    )
-    return defaults.join(residential, "case_key")
+    defaults = _defaults(cases, state, year)
+    return _residential(defaults, parties.join(_keys_of(defaults), "case_key", "left_semi"), certainty)
 
 
 def filter_last_hearing(scrapes: DataFrame, result: str = DEFAULT_HEARING_RESULT, hearing_index: int = -1) -> DataFrame:
@@ -84,9 +77,11 @@ def default_hearing_fees(scrapes: DataFrame) -> DataFrame:
 
 def residential_fees(cases: DataFrame, parties: DataFrame, scrapes: DataFrame, state: str, year: int) -> DataFrame:
     """One row per residential default eviction and distinct positive attorney fee found in its scrapes."""
-    priced = extract_fees(filter_last_hearing(scrapes))
+    defaults = _defaults(cases, state, year)
+    keys = _keys_of(defaults)
+    priced = extract_fees(filter_last_hearing(scrapes.join(keys, "case_key", "left_semi")))
     fees = priced.where(F.col("attorney_fees") > 0).select("case_key", "attorney_fees").distinct()
-    return residential_defaults(cases, parties, state, year).join(fees, "case_key")
+    return _residential(defaults, parties.join(keys, "case_key", "left_semi"), CERTAINTY).join(fees, "case_key")
 
 
 def attorney_fee_cases(cases: DataFrame, parties: DataFrame, scrapes: DataFrame, state: str, year: int) -> DataFrame:
@@ -95,7 +90,7 @@ def attorney_fee_cases(cases: DataFrame, parties: DataFrame, scrapes: DataFrame,
     Lists are built last and only for cases that qualify, so a huge case that fails a test is never collected.
     """
     kept = checkpoint(residential_fees(cases, parties, scrapes, state, year))
-    lists = collect_defendants(parties.join(lookup_table(kept.select("case_key")), "case_key", "left_semi"))
+    lists = collect_defendants(parties.join(_keys_of(kept), "case_key", "left_semi"))
     return kept.join(lists, "case_key").select(
         *cases.columns, "eviction_type", "eviction_type_certainty", *_DEFENDANT_LISTS, "attorney_fees"
     )
@@ -158,6 +153,21 @@ def _evictions(cases: DataFrame) -> DataFrame:
     return cases.where(F.col("clean_case_type") == "eviction")
 
 
+def _defaults(cases: DataFrame, state: str, year: int) -> DataFrame:
+    is_default = (F.col("state") == state) & (F.col("disposition") == DEFAULT_DISPOSITION)
+    return _evictions(cases).where(is_default & in_years(F.col("date_disposed"), year, year))
+
+
+def _keys_of(cases: DataFrame) -> DataFrame:
+    """The keys by which parties and scrapes are thinned out before they are aggregated."""
+    return lookup_table(cases.select("case_key"))
+
+
+def _residential(cases: DataFrame, parties: DataFrame, certainty: float) -> DataFrame:
+    is_residential = (F.col("eviction_type") == "non-commercial") & (F.col("eviction_type_certainty") == "certain")
+    return cases.join(classify_evictions(parties, certainty).where(is_residential), "case_key")
+
+
 def _defendants(parties: DataFrame) -> DataFrame:
     return parties.where(F.col("party_type") == "defendant")
 

@@ -118,3 +118,14 @@ def test_a_later_failure_outranks_an_earlier_match(spark, write_tables):
     folder = write_tables(party_counts=[dict(row_id=1, jurisdiction="j", party_address='"')], geocodes=answers)
     assert rows_of(jobs.geocode_addresses(spark, folder).select("geocoded_at", "tract")) == [(at(1), None)]
     assert rows_of(jobs.geocode_request_batches(spark, folder).drop("batch")) == [(1, "", "", "", "")]
+
+
+def test_only_the_latest_matched_answer_gives_a_defendant_a_tract(spark, write_tables):
+    tenant = dict(jurisdiction="j", party_type="defendant", case_type="eviction", year=2020, party_count=2)
+    changes = [{}, {"party_count": None}, {}, {}, {"year": None}, {"party_type": "plaintiff"}]
+    rows = [tenant | change | {"row_id": number} for number, change in enumerate(changes)]
+    answers = [(0, 0, True, "old"), (0, 1, True, "t"), (0, 1, True, "t"), (1, 0, True, "t")]
+    answers += [(2, 0, True, "t"), (2, 1, False, "t"), (4, 0, True, "t"), (5, 0, True, "t")]
+    geocodes = [dict(row_id=n, geocoded_at=at(hour), matched=found, tract=tract) for n, hour, found, tract in answers]
+    tracts = jobs.evictions_by_tract(spark, write_tables(party_counts=rows, geocodes=geocodes))
+    assert_same_rows(tracts, [("j", "t", 2020, 2, 2), ("j", None, 2020, 2, 4), ("j", "t", None, 1, 2)])

@@ -45,3 +45,17 @@ def test_the_queue_counts_days_in_utc_and_ignores_later_scrapes(spark, write_tab
     scrapes = [scrape(1, 1, hour=23), scrape(2, 2, hour=24), scrape(3, 3, hour=24 * 8), scrape(4, 1, hour=24 * 8)]
     queue = jobs.rescrape_queue(spark, write_tables(court_cases=cases, raw_cases=scrapes), run_date=date(2023, 1, 8))
     assert rows_of(queue.orderBy("queue_no").select("case_key", "stale_days")) == [(3, None), (4, None), (1, 7)]
+
+
+def test_representation_by_state_keeps_unknown_classes_and_negative_lengths(spark, write_tables):
+    def case(key: int, filed: int | None, **changes) -> dict:
+        dates = dict(date_filed=filed and date(2020, 1, filed), date_disposed=date(2020, 1, 10))
+        return dict(case_key=key, state="SC", **dates | changes)
+
+    cases = [case(1, 1, disposition="default judgment"), case(2, 12), case(3, None), case(4, None), case(5, 1)]
+    cases.append(case(6, 1, date_disposed=date(2023, 1, 1)))
+    sides = [("plaintiff", True), ("plaintiff", False), ("defendant", False)]
+    parties = [dict(case_key=key, party_type=side, represented=flag) for key in (1, 2, 3) for side, flag in sides]
+    scrapes = [scrape(key, key, appeal_date=date(2020, 2, 1)) for key in (1, 2, 3, 4, 6)]
+    found = jobs.representation_by_state(spark, write_tables(court_cases=cases, parties=parties, raw_cases=scrapes))
+    assert_same_rows(found, [("SC", None, "Plaintiff represented", 3, 1 / 3, 3.5), ("SC", None, None, 1, 0.0, None)])

@@ -68,3 +68,23 @@ def test_nulls_and_repeats_keep_their_places_in_the_lists(spark, write_tables):
 def test_the_first_hearing_can_be_tested_instead(spark, write_tables):
     folder = write_tables(raw_cases=[scrape(1), scrape(2, hearings=[DEFAULT, CONTINUED])])
     assert filter_last_hearing(read_table(spark, folder, "raw_cases"), hearing_index=1).first().case_key == 2
+
+
+def test_each_step_of_the_funnel_and_each_threshold(spark, write_tables):
+    cases = [*map(case, range(1, 6)), case(6, disposition=None), case(7, date_disposed=None)]
+    cases += [case(8, clean_case_type="debt"), case(9, state="TX", disposition="dismissed")]
+    parties = [party(1), party(1), party(2, party_label=None, party_label_score=None), party(3, party_label_score=0.5)]
+    parties += [party(3), party(4, party_label="entity"), party(4), party(7, party_label_score=nan), party(8)]
+    folder = write_tables(court_cases=cases, parties=parties)
+
+    funnel = jobs.residential_default_funnel(spark, folder)
+    assert_same_rows(funnel, [("SC", 2022, 6, 5, 4, 3, 2), ("TX", 2022, 1, 0, 0, 0, 0)])
+    sweep = jobs.certainty_threshold_sweep(spark, folder, percents=[50, 90, 95])
+    assert_same_rows(sweep, [("SC", 50, 4, 4, 1.0), ("SC", 90, 4, 3, 0.75), ("SC", 95, 4, 2, 0.5)])
+
+
+def test_fees_of_default_hearings_stay_when_they_are_zero_negative_or_unreadable(spark, write_tables):
+    scrapes = [scrape(1), scrape(1), scrape(2, "$ 0", [None, DEFAULT, DEFAULT]), scrape(3, "-1e1")]
+    scrapes += [scrape(4, "($50.00)"), scrape(5, hearings=[DEFAULT, None]), scrape(6, hearings=[])]
+    fees = jobs.default_hearing_fees(spark, write_tables(raw_cases=scrapes))
+    assert_same_rows(fees.drop("costs"), [(100, 1, 2, 1250.5), (200, 2, 3, 0.0), (300, 3, 2, -10.0), (400, 4, 2, None)])

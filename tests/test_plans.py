@@ -3,20 +3,28 @@
 import inspect
 import re
 from functools import partial
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from docketlake.cli import all_jobs, main
-from docketlake.operators.relations import lookup_table
+from docketlake.operators.relations import join_lookup, lookup_table
 from docketlake.workspace import run_together
+from tests.support import assert_same_rows, rows_of
 
 
 def plan_of(df) -> str:
     return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def test_every_job_copes_with_empty_tables(spark, write_tables):
+def test_every_job_copes_with_empty_tables_and_with_a_column_it_does_not_know(spark, write_tables):
     folder = write_tables()
+    for path in Path(folder).iterdir():
+        pq.write_table(pq.read_table(path).append_column("clerk_note", pa.array([], pa.string())), path)
+    assert "clerk_note" in all_jobs()["attorney_fee_cases"](spark, folder).columns
 
     def rows_from(name: str) -> tuple[str, int]:
         return name, all_jobs()[name](spark, folder).count()
@@ -65,6 +73,15 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark):
     assert not is_hinted(100)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_deals_a_hot_key_out_over_tasks(spark, many_partitions, how):
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, 7).when(F.col("id") > 9, F.col("id")))
+    other = spark.range(100).select((F.col("id") % 50).alias("key"), F.col("id").alias("value"))
+    joined = join_lookup(rows, other, ["key"], how, broadcast_bytes=0)
+    assert_same_rows(joined.select(rows.join(other, "key", how).columns), rows_of(rows.join(other, "key", how)))
+    assert re.search(r"keys.*key.*_salt", plan_of(joined))
+
+
 def test_the_command_line_passes_options_and_stores_the_result(spark, data_dir, out, monkeypatch):
     monkeypatch.setattr("docketlake.cli.build_session", lambda _: spark)
     options = ["--years", "[2019, 2019]", "--run-date", "2023-07-03", "--show", "0"]

@@ -3,6 +3,8 @@ from datetime import date
 from math import nan
 from statistics import median
 
+import pytest
+
 from docketlake.plans.reports import jobs
 from tests.support import assert_same_rows, csv_files, csv_rows, load, rows_of
 
@@ -94,3 +96,58 @@ def test_the_full_report_agrees_with_counting_by_hand(spark, data_dir, out):
         present = [[part for part in pair if part is not None and part == part] for pair in parts]
         if amounts := [sum(pair) for pair in present if pair]:
             assert cells[county, "Financials", "by_year", "Total", "median_amount"] == f"${median(amounts):,.2f}"
+
+
+BOTH, LANDLORD, NEITHER = "Both parties represented", "Plaintiff represented", "Neither party represented"
+UNREPRESENTED_IN_2021 = dict(any_plaintiff_represented=False, date_disposed=date(2021, 1, 1))
+SIXTEEN_CLOSED_CASES = [
+    *[eviction(judgment="dismissed")] * 9,
+    eviction(days_disposition_to_writ=0),
+    eviction(days_disposition_to_writ=11, judgment="not found/unserved"),
+    eviction(days_disposition_to_writ=-1, judgment="dismissed"),
+    eviction(any_defendant_represented=True, days_disposition_to_writ=10, judgment=""),
+    eviction(any_defendant_represented=None, days_disposition_to_writ=40),
+    eviction(**UNREPRESENTED_IN_2021, days_disposition_to_writ=30, judgment="b"),
+    eviction(**UNREPRESENTED_IN_2021, judgment="a"),
+]
+WORKED_BY_HAND = {
+    "representation_headline": [(16, 14, 87.5, 1, 6.2, 1, 6.2, 2, 12.5, 12, 75.0, 0, 0.0)],
+    "yearly_representation_long": [
+        (2020, "Landlord", 100.0),
+        (2020, "Tenant", 7.1),
+        (2021, "Landlord", 0.0),
+        (2021, "Tenant", 0.0),
+    ],
+    "writ_time_by_year": [("2020", 4, 10.5, 15.25), ("2021", 1, 30.0, 30.0), ("Total", 5, 11.0, 18.2)],
+    "writ_time_by_year_and_representation": [
+        (2020, LANDLORD, 2, 5.5, 5.5, 1),
+        (2020, BOTH, 1, 10.0, 10.0, 2),
+        (2020, None, 1, 40.0, 40.0, 3),
+        (2021, NEITHER, 1, 30.0, 30.0, 1),
+    ],
+    "judgment_mix": [
+        (BOTH, "", 1, 1.0, 100.0, 1),
+        (LANDLORD, "dismissed", 10, 0.833, 83.3, 2),
+        (NEITHER, "a", 1, 0.5, 50.0, 3),
+        (NEITHER, "b", 1, 0.5, 50.0, 4),
+        (LANDLORD, "appealed", 1, 0.083, 8.3, 5),
+        (LANDLORD, "unserved", 1, 0.083, 8.3, 6),
+    ],
+}
+
+
+@pytest.fixture
+def sixteen_cases(write_tables):
+    left_out = [eviction(county=None), eviction(date_disposed=None, days_disposition_to_writ=1)]
+    return write_tables(evictions=SIXTEEN_CLOSED_CASES + left_out)
+
+
+@pytest.mark.parametrize("job", WORKED_BY_HAND)
+def test_ties_and_nulls_in_tables_worked_by_hand(spark, sixteen_cases, job):
+    assert_same_rows(getattr(jobs, job)(spark, sixteen_cases), [("A", *row) for row in WORKED_BY_HAND[job]])
+
+
+def test_wide_shares_have_a_zero_for_an_absent_class(spark, sixteen_cases):
+    classes = [f"{who}_represented" for who in ("neither_party", "both_parties", "plaintiff", "defendant")]
+    wide = jobs.representation_shares_wide(spark, sixteen_cases).select("measure", *classes, "representation_unknown")
+    assert_same_rows(wide, [("cases", 2.0, 1.0, 12.0, 0.0, 1.0), ("percent", 12.5, 6.2, 75.0, 0.0, 6.2)])
