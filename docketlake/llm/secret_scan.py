@@ -154,6 +154,7 @@ def _features() -> dict[str, Column]:
         "digit_share": rate(r"\d"),
         "letter_digit_transitions": rate(r"[A-Za-z](?=\d)|\d(?=[A-Za-z])"),
         "case_transitions": rate("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
+        "vowel_transitions": rate("(?i)[aeiou](?=[a-z&&[^aeiou]])|[a-z&&[^aeiou]](?=[aeiou])"),
         "symbol_transitions": rate(r"\p{Alnum}(?=\P{Alnum})|\P{Alnum}(?=\p{Alnum})"),
         "repeat_transitions": rate(r"(.)(?=\1)"),
         "dictionary_coverage": F.coalesce("covered", F.lit(0)) / F.greatest(length, F.lit(1)),
