@@ -21,8 +21,8 @@ MAX_VOCABULARY_BYTES = 64 << 20
 
 
 def text_or_empty() -> Column:
-    """A row's text, with null as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """A row's text, with null as the empty text and the replacement character for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def nearest_neighbours(
     probes = probes or calibrate_probes(index, queries, k)
     first_probes = math.ceil(probes / 8)
 
-    unbounded = queries.withColumn("bound", F.lit(-1.0))
+    unbounded = queries.withColumn("bound", F.lit(-math.inf))
     first = scratch_table(_best(_scan(index, unbounded, k, range(first_probes), caution), k))
     bounds = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound"))
     # A query that has fewer than k neighbours by now has seen every list.

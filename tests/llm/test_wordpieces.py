@@ -63,3 +63,9 @@ def test_a_vocabulary_too_large_to_broadcast_is_refused(tmp_path):
         file.truncate(65 << 20)
     with pytest.raises(ValueError, match="larger"):
         load_automaton(str(tmp_path / "huge.txt"))
+
+
+def test_bytes_that_are_not_text_count_as_replacement_characters(spark):
+    # Deliberately corrupted text, made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'78FF2078') AS text")
+    assert rows_of(count_tokens(docs, build_automaton(["x"], ["\ufffd"]))) == [(1, 2, 3, 0)]
