@@ -95,7 +95,9 @@ def describe_rejections(verdicts: DataFrame, staged: DataFrame, production: Data
     rejected = verdicts.where(~F.col("verdict").isin(ACCEPTED, SKIPPED))
     if not (total := rejected.count()):
         return ""
-    first = name_blockers(checkpoint(rejected.orderBy("path").limit(most_named)), staged, production)
+    first = rejected.orderBy("path").limit(most_named)
+    if "blocking_files" not in first.columns:
+        first = name_blockers(checkpoint(first), staged, production)
     blockers = F.array_join(F.slice("blocking_files", 1, most_named), ", ")
     reason = F.concat_ws(" because of ", "verdict", F.when(blockers != "", blockers))
     named = sorted(f"{path} ({why})" for path, why in first.select("path", reason).collect())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from docketlake.sources.lake import HEADER_SCHEMA, HeaderManifest
 from docketlake.sources.production import ProductionStore
 from docketlake.sources.state import ChangeTable, Versions
 from docketlake.streaming.runner import start_query
-from docketlake.workspace import checkpoint
+from docketlake.workspace import checkpoint, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -62,13 +63,20 @@ class UploadGate:
         folders = lookup_table(arrivals.select("folder").distinct())
         staged, production = self._arrivals.read().join(folders, "folder", "left_semi"), self._production.latest()
         verdicts = checkpoint(schema_gate(arrivals, staged, production))
-        is_accepted = F.col("verdict") == ACCEPTED
-        self._store.promote(verdicts.where(is_accepted), production, self._verdicts.read().where(is_accepted))
+        if self._list_blockers:
+            verdicts = checkpoint(name_blockers(verdicts, staged, production))
 
-        if message := describe_rejections(verdicts, staged, production):
-            logger.info(message)
+        is_accepted = F.col("verdict") == ACCEPTED
+        accepted, earlier = verdicts.where(is_accepted), self._verdicts.read().where(is_accepted)
+        steps = [
+            partial(describe_rejections, verdicts, staged, production),
+            partial(self._store.promote, accepted, production, earlier),
+        ]
+        message, _ = run_together(self._store.output.spark, steps)
+        if message:
+            logger.warning(message)
             self.rejections.append(message)
-        self._verdicts.apply(name_blockers(verdicts, staged, production) if self._list_blockers else verdicts, batch_id)
+        self._verdicts.apply(verdicts, batch_id)
 
     def verdicts(self) -> DataFrame:
         """The verdict on every arrival so far. ``attempt`` counts the arrivals under one path, from 1."""
