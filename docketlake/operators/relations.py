@@ -16,7 +16,7 @@ BROADCAST_BYTES = 32 << 20
 
 # A key is hot if it holds more than this share of the rows, which also bounds the number of hot keys.
 _HOT_SHARE = 1e-4
-_FEWEST_HOT_ROWS = 256
+_FEWEST_HOT_ROWS = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
