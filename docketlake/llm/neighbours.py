@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,9 @@ _QUERIES_PER_BLOCK = 256
 _QUERIES_PER_ROUTING = 2048
 # Rotated vectors are single precision, so a distance within this margin of a bound is settled on the originals.
 _ROUNDING_MARGIN = 1e-4
-_VISIT_SCHEMA = "list_id int, parts long, query_ids array<long>, queries binary, bounds array<double>"
+_VISIT_SCHEMA = """
+    first_part long, last_part long, first_list long, query_ids array<long>, queries binary, bounds array<double>,
+    probed binary"""
 _FOUND_SCHEMA = "query_id long, vec_id long, score double, list_id int"
 
 
@@ -79,7 +82,7 @@ def calibrate_probes(
         for row in _rows(batches):
             members = _unpack(row["ids"], row["vectors"])
             distances = 2 - 2 * directions(chosen.matrix) @ directions(members.matrix).T
-            yield _nearest_exactly(chosen, members, distances, k, row["list_id"])
+            yield _nearest_exactly(chosen, members, distances, k, row["list_ids"].values)
 
     truth = _best(index.parts.drop("column_blocks").mapInArrow(compare_all, _FOUND_SCHEMA), k).toArrow()
     if not len(truth):
@@ -122,29 +125,38 @@ def adaptive_distances(
 
 
 def _scan(index: VectorIndex, queries: DataFrame, k: int, probes: range, caution: float) -> DataFrame:
-    """For each query and part of a probed list, up to ``k`` members whose cosine reaches the query's ``bound``."""
+    """For each query and part, up to ``k`` members of probed lists whose cosine reaches the query's ``bound``."""
     rotation = index.rotation
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             asking, members = _unpack(row["query_ids"], row["queries"]), _unpack(row["ids"], row["vectors"])
             rotated = (directions(asking.matrix) @ rotation.value).astype(np.float32)
-            buffers = (np.frombuffer(block.as_buffer(), np.float32) for block in row["column_blocks"])
-            blocks = [buffer.reshape(len(members.ids), -1) for buffer in buffers]
-            distances = adaptive_distances(rotated, blocks, 2 - 2 * row["bounds"].values.to_numpy(), caution)
-            yield _nearest_exactly(asking, members, distances, k, row["list_id"])
+            limits, list_ids = 2 - 2 * row["bounds"].values.to_numpy(), row["list_ids"].values
+            blocks = [_as_rows(block, np.float32, len(members.ids)) for block in row["column_blocks"]]
+            is_probed = _as_rows(row["probed"], bool, len(asking.ids))
+
+            distances = np.full((len(asking.ids), len(members.ids)), np.inf)
+            for list_id, start, size in zip(*np.unique(list_ids.to_numpy(), return_index=True, return_counts=True)):
+                visitors, held = is_probed[:, list_id - row["first_list"].as_py()], slice(start, start + size)
+                columns = [block[held] for block in blocks]
+                distances[visitors, held] = adaptive_distances(rotated[visitors], columns, limits[visitors], caution)
+            yield _nearest_exactly(asking, members, distances, k, list_ids)
 
     visits = scratch_table(_route(index, queries, k, probes))
-    visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return join_salted(visits, index.parts, ["list_id", "part"]).mapInArrow(scan, _FOUND_SCHEMA)
+    visits = visits.withColumn("part", F.explode(F.sequence("first_part", "last_part")))
+    return join_salted(visits, index.parts, ["part"]).mapInArrow(scan, _FOUND_SCHEMA)
 
 
 def _route(index: VectorIndex, queries: DataFrame, k: int, probes: range) -> DataFrame:
-    """For each list, blocks of the queries that have it at one of the places ``probes`` in their order of nearness.
+    """For runs of parts, blocks of the queries that have one of their lists at the places ``probes`` by nearness.
 
     The places that start at zero are stretched, and the others shortened, until the first hold more than ``k`` rows.
     """
-    centroids, sizes, dimension, part_rows = index.centroids, index.list_sizes, index.dimension, index.part_rows
+    centroids, sizes, dimension = index.centroids, index.list_sizes, index.dimension
+    first_parts, last_parts = index.list_parts
+    # Between two of these edges, all parts hold the same lists.
+    edges = np.unique([first_parts, last_parts + 1])
 
     def visits(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids, bounds = batch["vec_id"].to_numpy(), batch["bound"].to_numpy()
@@ -155,12 +167,14 @@ def _route(index: VectorIndex, queries: DataFrame, k: int, probes: range) -> Dat
         is_visited = np.zeros(order.shape, bool)
         np.put_along_axis(is_visited, order, (probes.start <= places) & (places < probes.stop), axis=1)
 
-        for list_id in np.flatnonzero(is_visited.any(axis=0) & (sizes > 0)):
-            target = {"list_id": pa.array([list_id], pa.int32()), "parts": [math.ceil(sizes[list_id] / part_rows)]}
-            visitors = np.flatnonzero(is_visited[:, list_id])
-            for block in np.array_split(visitors, math.ceil(len(visitors) / _QUERIES_PER_BLOCK)):
+        for part, next_part in pairwise(edges):
+            lists = slice(np.searchsorted(last_parts, part), np.searchsorted(first_parts, part, side="right"))
+            target = {"first_part": [part], "last_part": [next_part - 1], "first_list": [lists.start]}
+            visitors = np.flatnonzero(is_visited[:, lists].any(axis=1))
+            for start in range(0, len(visitors), _QUERIES_PER_BLOCK):
+                block = visitors[start : start + _QUERIES_PER_BLOCK]
                 content = {"query_ids": [ids[block]], "queries": [matrix[block].tobytes()], "bounds": [bounds[block]]}
-                yield pa.record_batch(target | content)
+                yield pa.record_batch(target | content | {"probed": [is_visited[block, lists].tobytes()]})
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +185,7 @@ def _route(index: VectorIndex, queries: DataFrame, k: int, probes: range) -> Dat
 
 
 def _nearest_exactly(
-    queries: Vectors, members: Vectors, distances: np.ndarray, k: int, list_id: pa.Scalar
+    queries: Vectors, members: Vectors, distances: np.ndarray, k: int, list_ids: pa.Array
 ) -> pa.RecordBatch:
     """Each query's best ``k`` members by exact cosine, among those whose approximate distance may put them there."""
     distances[queries.ids[:, None] == members.ids] = np.inf
@@ -186,7 +200,7 @@ def _nearest_exactly(
     order = np.lexsort((members.ids[member], -scores, query))
     best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
     found = {"query_id": queries.ids[query[best]], "vec_id": members.ids[member[best]], "score": scores[best]}
-    return pa.record_batch({**found, "list_id": pa.repeat(list_id, len(best))})
+    return pa.record_batch({**found, "list_id": list_ids.take(member[best])})
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -203,4 +217,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
 
 
 def _unpack(ids: pa.ListScalar, matrix: pa.BinaryScalar) -> Vectors:
-    return Vectors(ids.values.to_numpy(), np.frombuffer(matrix.as_buffer()).reshape(len(ids), -1))
+    return Vectors(ids.values.to_numpy(), _as_rows(matrix, np.float64, len(ids)))
+
+
+def _as_rows(content: pa.BinaryScalar, kind: type, rows: int) -> np.ndarray:
+    return np.frombuffer(content.as_buffer(), kind).reshape(rows, -1)

@@ -6,17 +6,18 @@ A message has a ``message_id``, a ``thread`` within which quotes are looked up (
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.llm.corpus import text_or_empty
-from docketlake.operators.relations import join_salted, union_all
-from docketlake.workspace import measured_table, scratch_table
+from docketlake.operators.relations import KeySizes, filter_in_place, join_salted, union_all
+from docketlake.workspace import checkpoint, measured_checkpoint, scratch_table
 
 _QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
 # The line with which a mail program introduces a quote.
 _ATTRIBUTION = r"(?i)(?:wrote|writes|schrieb|a écrit|escribió)[^:]{0,80}:\s*$"
-_SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])"
+_SENTENCE_END = r"[.!?]\s|[。！？]"
+_NOT_A_LETTER = r"[^a-z\p{L}\p{N}]+"
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -33,15 +34,15 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     give no rows.
     """
     parsed = scratch_table(_parse(messages))
-    replies = scratch_table(_replies(_passages(parsed)))
+    replies = checkpoint(_replies(_passages(parsed)))
     own_lines = F.transform(F.filter("lines", lambda line: line["level"] == 0), lambda line: line["body"])
     text = F.btrim(F.regexp_replace(F.array_join(own_lines, "\n"), r"\n{3,}", "\n\n"), F.lit("\n"))
     return (
-        parsed.join(_place_in_conversations(parsed.select("message"), replies), "message")
+        parsed.join(_place_in_conversations(replies), "message", "left")
         .join(replies, "message", "left")
         .select(
-            F.md5(F.to_json("head")).alias("conversation_id"),
-            "turn",
+            F.md5(F.to_json(F.coalesce("head", "message"))).alias("conversation_id"),
+            F.coalesce("turn", F.lit(0)).alias("turn"),
             "message.message_id",
             F.col("parent.message_id").alias("replies_to"),
             "message.thread",
@@ -90,50 +91,56 @@ def _parse(messages: DataFrame) -> DataFrame:
 
 
 def _passages(parsed: DataFrame) -> DataFrame:
-    """Each message's distinct sentences by ``level``, as a ``passage`` hash within the thread and its ``letters``."""
-    lines = parsed.select("message", F.posexplode("lines")).select("message", "pos", "col.*")
-    in_message = Window.partitionBy("message").orderBy("pos")
-    # A quote may be wrapped anew, so lines are joined into paragraphs before they are cut into sentences.
-    starts_paragraph = (F.trim("body") == "") | ~F.lag("level").over(in_message).eqNullSafe(F.col("level"))
-    lines = lines.withColumn("starts", starts_paragraph).withColumn("paragraph", F.count_if("starts").over(in_message))
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("pos", "body")))["body"], " ")
-    paragraphs = lines.groupBy("message", "level", "paragraph").agg(joined.alias("text"))
-
-    sentences = paragraphs.select("message", "level", F.explode(F.split("text", _SENTENCE_END)).alias("text"))
-    plain = sentences.withColumn("text", F.lower(F.regexp_replace("text", r"[^\p{L}\p{N}]+", ""))).distinct()
+    """Each message's sentences by ``level``, as a ``passage`` hash within the thread and its number of ``letters``."""
+
+    # A quote may be wrapped anew, so each paragraph is first put on a line of its own, behind its level.
+    def unwrapped(line: Column, index: Column) -> Column:
+        continues = (F.trim(line["body"]) != "") & (F.get("lines", index - 1)["level"] == line["level"])
+        return F.concat(F.when(continues, " ").otherwise(F.format_string("\n%d ", line["level"])), line["body"])
+
+    paragraphs = F.split(F.array_join(F.transform("lines", unwrapped), ""), "\n")
+    split = parsed.select("message", F.explode(paragraphs).alias("paragraph")).where(F.col("paragraph") != "")
+    level = F.substring_index("paragraph", " ", 1)
+    levelled = split.withColumns({"level": level.cast("int"), "text": F.substr("paragraph", F.length(level) + 1)})
+
+    sentences = levelled.select("message", "level", F.explode(F.split("text", _SENTENCE_END)).alias("text"))
+    plain = sentences.withColumn("text", F.lower(F.regexp_replace(F.replace("text", F.lit(" ")), _NOT_A_LETTER, "")))
     passage = F.struct("message.thread", F.unhex(F.md5("text")).alias("digest")).alias("passage")
-    return scratch_table(
-        plain.where(F.col("text") != "").select("message", "level", passage, F.length("text").alias("letters"))
-    )
+    worded = filter_in_place(plain, F.col("text") != "")
+    return scratch_table(worded.select("message", "level", passage, F.length("text").alias("letters")))
 
 
 def _replies(passages: DataFrame) -> DataFrame:
     """The ``parent`` of each ``message`` that quotes an earlier one."""
-    originals = passages.where(F.col("level") == 0).groupBy("passage").agg(F.min("message").alias("parent"))
-    quotes = join_salted(passages.where(F.col("level") > 0), originals, ["passage"])
-    votes = quotes.where(F.col("parent") < F.col("message")).groupBy("message", "level", "parent").sum("letters")
+    is_quoted = F.col("level") > 0
+    uses = F.min(F.when(~is_quoted, F.col("message"))).alias("parent"), F.count_if(is_quoted).alias("count")
+    originals = KeySizes.of(passages.groupBy("passage").agg(*uses).where(F.col("count") > 0))
+    quotes = join_salted(passages.where(is_quoted), originals.counts, ["passage"], sizes=originals)
+    of_earlier = quotes.where(F.col("parent") < F.col("message")).repartition("message")
+    votes = of_earlier.groupBy("message", "level", "parent").sum("letters")
     best = F.max(F.struct(-F.col("level"), "sum(letters)", "parent"))
     return votes.groupBy("message").agg(best["parent"].alias("parent"))
 
 
-def _place_in_conversations(messages: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each ``message`` with the ``head`` of its chain of first replies and its ``turn``, by pointer jumping.
+def _place_in_conversations(replies: DataFrame) -> DataFrame:
+    """Each first reply to a message, with the ``head`` of its chain of such replies and its ``turn``.
 
-    Every pass doubles the distance that a message has looked back. The chains do not branch, so no two messages
-    look at the same one, and however many replies a message has, no join has a hot key.
+    By pointer jumping, every pass doubles the distance that a message has looked back. The chains do not branch, so
+    no two messages look at the same one, and however many replies a message has, no join has a hot key.
     """
     first_replies = replies.groupBy(F.col("parent").alias("head")).agg(F.min("message").alias("message"))
-    is_head = F.col("head").isNull()
-    state = messages.join(first_replies, "message", "left").withColumns(
-        {"head": F.coalesce("head", "message"), "turn": (~is_head).cast("long"), "is_placed": is_head}
-    )
+    waiting = checkpoint(first_replies.withColumns({"turn": F.lit(1).cast("long"), "is_placed": F.lit(False)}))
     placed = []
     while True:
-        state, counts = measured_table(state, waiting=F.count_if(~F.col("is_placed")))
+        ahead = union_all([*placed, waiting]).select(F.col("message").alias("head"), F.struct("*").alias("ahead"))
+        jumped = waiting.join(ahead, "head", "left").select(
+            "message",
+            F.coalesce("ahead.head", "head").alias("head"),
+            (F.col("turn") + F.coalesce("ahead.turn", F.lit(0))).alias("turn"),
+            F.coalesce("ahead.is_placed", F.lit(True)).alias("is_placed"),
+        )
+        state, counts = measured_checkpoint(jumped, waiting=F.count_if(~F.col("is_placed")))
         placed.append(state.where("is_placed"))
         if not counts["waiting"]:
             return union_all(placed).drop("is_placed")
         waiting = state.where(~F.col("is_placed"))
-        ahead = union_all([*placed, waiting]).select(F.col("message").alias("head"), F.struct("*").alias("ahead"))
-        turn = (F.col("turn") + F.col("ahead.turn")).alias("turn")
-        state = waiting.join(ahead, "head").select("message", "ahead.head", turn, "ahead.is_placed")

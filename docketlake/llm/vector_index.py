@@ -19,15 +19,16 @@ TRAINING_ROWS = 32_768
 _TRAINING_ROWS_PER_LIST = 16
 _CLUSTERING_STEPS = 10
 _ROWS_PER_PRODUCT = 2048
-_PART_SCHEMA = "list_id int, part long, ids array<long>, vectors binary, column_blocks array<binary>"
+_PART_SCHEMA = "part long, list_ids array<int>, ids array<long>, vectors binary, column_blocks array<binary>"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
     """The lists, and the model that leads a vector to them. Only the model, whose size is bounded, is broadcast.
 
-    ``parts`` has a row for each bounded share of a list, so even a list that holds a third of the vectors is spread
-    over tasks: its ``ids``, the original ``vectors`` as doubles, and their rotated directions as ``column_blocks``.
+    The lists are laid end to end and cut into ``parts`` of about ``part_rows``. So a list that holds a third of the
+    vectors is spread over tasks, and a query visits several small lists at once. A part is one row: its members'
+    ``list_ids`` and ``ids``, their original ``vectors`` as doubles, and their rotated directions as ``column_blocks``.
     """
 
     vectors: DataFrame
@@ -41,9 +42,15 @@ class VectorIndex:
     def dimension(self) -> int:
         return len(self.rotation.value)
 
+    @property
+    def list_parts(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each list, the first and the last part that it reaches into."""
+        ends = np.cumsum(self.list_sizes)
+        return (ends - self.list_sizes) // self.part_rows, (ends - 1) // self.part_rows
+
 
 def build_index(
-    embeddings: DataFrame, *, training_rows: int = TRAINING_ROWS, block_columns: int = 16, part_rows: int = 512
+    embeddings: DataFrame, *, training_rows: int = TRAINING_ROWS, block_columns: int = 16, part_rows: int = 4096
 ) -> VectorIndex:
     """Index all the ``usable_vectors`` that have the commonest length, the shorter on a tie.
 
@@ -66,17 +73,19 @@ def build_index(
         return pa.array(_nearest_centroids(directions(as_matrix(column, dimension)), centroids.value), pa.int32())
 
     def lay_out(members: pa.Table) -> pa.Table:
+        members = members.sort_by("list_id")
         originals = as_matrix(members["vector"], dimension)
         rotated = (directions(originals) @ rotation.value).astype(np.float32)
         blocks = [rotated[:, start : start + block_columns].tobytes() for start in range(0, dimension, block_columns)]
         content = {"ids": [members["vec_id"].to_numpy()], "vectors": [originals.tobytes()], "column_blocks": [blocks]}
-        return pa.table({"list_id": members["list_id"][:1], "part": members["part"][:1], **content})
+        return pa.table({"part": members["part"][:1], "list_ids": [members["list_id"].to_numpy()], **content})
 
     assigned = scratch_table(vectors.withColumn("list_id", nearest_list("vector")))
     counts = dict(assigned.groupBy("list_id").count().collect())
     sizes = np.array([counts.get(list_id, 0) for list_id in range(lists)], np.int64)
-    part = F.pmod(F.xxhash64("vec_id"), F.ceil(F.get(F.lit(sizes), "list_id") / part_rows))
-    parts = assigned.withColumn("part", part).groupBy("list_id", "part").applyInArrow(lay_out, _PART_SCHEMA)
+    start, size = (F.get(F.lit(column), "list_id") for column in (np.cumsum(sizes) - sizes, sizes))
+    part = F.floor((start + F.pmod(F.xxhash64("vec_id"), size)) / part_rows)
+    parts = assigned.withColumn("part", part).groupBy("part").applyInArrow(lay_out, _PART_SCHEMA)
     return VectorIndex(vectors, scratch_table(parts), centroids, rotation, sizes, part_rows)
 
 

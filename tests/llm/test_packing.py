@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -48,6 +48,7 @@ def test_encoding_by_distinct_words_equals_encoding_whole_texts(spark, file):
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(AWKWARD_TEXT, min_size=1, max_size=5))
+    @example(["a\n\n", "b  ", "c.\n\nd's!'s", ""])
     def check(texts):
         found = encoder.encode(pa.array(["skipped", *texts])[1:])
         assert found.to_pylist() == [encode(text).tobytes() for text in texts]
