@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docketlake.llm.corpus import text_or_empty
 from docketlake.operators.relations import KeySizes, filter_in_place, join_salted, union_all
-from docketlake.workspace import checkpoint, measured_checkpoint, scratch_table
+from docketlake.workspace import measured_table, scratch_table
 
 _QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
 # The line with which a mail program introduces a quote.
@@ -34,7 +34,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     give no rows.
     """
     parsed = scratch_table(_parse(messages))
-    replies = checkpoint(_replies(_passages(parsed)))
+    replies = scratch_table(_replies(_passages(parsed)))
     own_lines = F.transform(F.filter("lines", lambda line: line["level"] == 0), lambda line: line["body"])
     text = F.btrim(F.regexp_replace(F.array_join(own_lines, "\n"), r"\n{3,}", "\n\n"), F.lit("\n"))
     return (
@@ -129,7 +129,7 @@ def _place_in_conversations(replies: DataFrame) -> DataFrame:
     no two messages look at the same one, and however many replies a message has, no join has a hot key.
     """
     first_replies = replies.groupBy(F.col("parent").alias("head")).agg(F.min("message").alias("message"))
-    waiting = checkpoint(first_replies.withColumns({"turn": F.lit(1).cast("long"), "is_placed": F.lit(False)}))
+    waiting = scratch_table(first_replies.withColumns({"turn": F.lit(1).cast("long"), "is_placed": F.lit(False)}))
     placed = []
     while True:
         ahead = union_all([*placed, waiting]).select(F.col("message").alias("head"), F.struct("*").alias("ahead"))
@@ -139,7 +139,7 @@ def _place_in_conversations(replies: DataFrame) -> DataFrame:
             (F.col("turn") + F.coalesce("ahead.turn", F.lit(0))).alias("turn"),
             F.coalesce("ahead.is_placed", F.lit(True)).alias("is_placed"),
         )
-        state, counts = measured_checkpoint(jumped, waiting=F.count_if(~F.col("is_placed")))
+        state, counts = measured_table(jumped, waiting=F.count_if(~F.col("is_placed")))
         placed.append(state.where("is_placed"))
         if not counts["waiting"]:
             return union_all(placed).drop("is_placed")
