@@ -60,6 +60,15 @@ def test_no_pair_is_missed_or_repeated(names, rows, scorer, limits):
     assert_same_rows(pairs, [pair[:3] for pair in model.similar_pairs(rows, scorer)])
 
 
+def test_no_pair_is_lost_when_a_task_holds_only_a_few_buckets_at_a_time(spark, names, rows, monkeypatch, request):
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    request.addfinalizer(lambda: spark.conf.unset(batch_rows))
+    spark.conf.set(batch_rows, "3")
+    monkeypatch.setattr("docketlake.operators.name_buckets._HELD_AT_A_TIME", 2)
+    pairs = similar_names(names, JURISDICTION).select("jurisdiction", "earlier_name", "later_name")
+    assert_same_rows(pairs, [pair[:3] for pair in model.similar_pairs(rows, "edit")])
+
+
 def test_splitting_signatures_does_not_change_blocking(names):
     assert_same_rows(
         similar_names_blocked(names, JURISDICTION, TINY), rows_of(similar_names_blocked(names, JURISDICTION))
