@@ -131,9 +131,15 @@ def similar_vectors(
     return neighbours.nearest_neighbours(index, embeddings.where(F.col("vec_id") % query_every == 0), k, probes=probes)
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, *, min_words: int = line_dedup.MIN_WORDS) -> DataFrame:
+def deduplicated_lines(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_words: int = line_dedup.MIN_WORDS,
+    min_documents: int = line_dedup.MIN_DOCUMENTS,
+) -> DataFrame:
     """Return every document's text without the runs of lines that repeat an earlier place in the corpus."""
-    return line_dedup.dedupe_lines(_documents(spark, data_dir), min_words)
+    return line_dedup.dedupe_lines(_documents(spark, data_dir), min_words, min_documents)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

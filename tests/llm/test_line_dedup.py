@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -15,8 +16,9 @@ def shared_length(left, right):
     return len(os.path.commonprefix([left, right]))
 
 
-def plain_dedupe(rows, min_words):
-    """Delete the lines of every window with enough words that was seen before; short windows cover the long ones."""
+def plain_dedupe(rows, min_words, min_documents):
+    """Delete every window seen before that has enough words or a common line; short windows cover the long ones."""
+    holders = Counter(line for _, text in rows for line in {line.strip(" \t\r") for line in (text or "").split("\n")})
     seen, results = set(), []
     for doc_id, text in sorted(rows):
         lines = (text or "").split("\n")
@@ -25,7 +27,8 @@ def plain_dedupe(rows, min_words):
         for start in range(len(filled)):
             for end in range(start + 1, min(start + min_words + 1, len(filled)) + 1):
                 window = tuple(line for _, line in filled[start:end])
-                if window in seen and len(" ".join(window).split()) >= min_words:
+                is_common = any(holders[line] >= min_documents for line in window)
+                if window in seen and (is_common or len(" ".join(window).split()) >= min_words):
                     removed.update(range(filled[start][0], filled[end - 1][0] + 1))
                 seen.add(window)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -55,17 +58,28 @@ def test_the_suffix_array_and_its_matches_equal_brute_force(spark, many_partitio
 
 
 def test_the_job_equals_a_scan_of_windows(spark, data_dir):
-    expected = plain_dedupe([(row["doc_id"], row["text"]) for row in load(data_dir, "documents")], 10)
+    expected = plain_dedupe([(row["doc_id"], row["text"]) for row in load(data_dir, "documents")], 3, 3)
     assert any(removed for _, _, removed in expected)
     assert_same_rows(jobs.deduplicated_lines(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("min_words", [1, 7])
-def test_texts_made_of_a_few_very_common_lines_equal_a_scan_of_windows(corpus, min_words):
+# Of the 400 documents, over 200 hold the commonest line. No line is in 401, so there the words alone decide.
+@pytest.mark.parametrize(("min_words", "min_documents"), [(1, 401), (7, 401), (7, 200)])
+def test_texts_made_of_a_few_very_common_lines_equal_a_scan_of_windows(corpus, min_words, min_documents):
     draw = random.Random(5)
     lines = ["home", "home", "home", " home\r", "log in", "", "terms of use", "one two three four five six seven"]
     rows = [(n, "\n".join(draw.choices([*lines, f"own {n}"], k=draw.randint(1, 8)))) for n in range(400)]
-    assert_same_rows(dedupe_lines(corpus(rows), min_words), plain_dedupe(rows, min_words))
+    assert_same_rows(dedupe_lines(corpus(rows), min_words, min_documents), plain_dedupe(rows, min_words, min_documents))
+
+
+def test_short_headers_and_footers_go_between_unique_lines_and_chance_repeats_stay(corpus):
+    # Pages made up for the test.
+    pages = [(n, f"Home\n{prose(n, 20)}\nLog in\n{prose(-n, 20)}\nAll rights reserved.") for n in (1, 2, 3)]
+    pair = [(n, f"{prose(n, 20)}\nPrinted on paper.") for n in (4, 5)]
+    chance = [(6, f"Yes.\n{prose(6, 20)}\nYes."), *[(7, f"{prose(7, 20)}\nYes.")] * 2]
+    untouched = [(*row, 0) for row in [pages[0], pair[0], *chance]]
+    shortened = [(n, f"{prose(n, 20)}\n{prose(-n, 20)}", 3) for n in (2, 3)] + [(5, prose(5, 20), 1)]
+    assert_same_rows(dedupe_lines(corpus(pages + pair + chance)), untouched + shortened)
 
 
 def test_odd_rows_stay_and_later_copies_lose_their_runs(corpus):
