@@ -96,10 +96,11 @@ def contamination(
     *,
     min_tile: int = decontamination.MIN_TILE,
     min_coverage: float = decontamination.MIN_COVERAGE,
+    long_tile: int = decontamination.LONG_TILE,
 ) -> DataFrame:
-    """Tell for every document whether it holds much of a benchmark item, and of which."""
+    """Tell for every document whether it holds a long passage or much of a benchmark item, and of which."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return decontamination.flag_contamination(_documents(spark, data_dir), benchmark, min_tile, min_coverage)
+    return decontamination.flag_contamination(_documents(spark, data_dir), benchmark, min_tile, min_coverage, long_tile)
 
 
 def quality_scores(

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -52,7 +53,9 @@ def test_karp_rabin_tiling_equals_brute_force(pattern, text, min_length):
     assert tiles == plain_tiles(pattern, text, min_length)
 
 
-def test_the_seed_join_misses_no_pair_although_items_share_stock_phrases(spark, corpus, monkeypatch):
+# No item has 100 words, so there the coverage alone decides.
+@pytest.mark.parametrize("long_tile", [5, 100])
+def test_the_seed_join_misses_no_pair_although_items_share_stock_phrases(spark, corpus, monkeypatch, long_tile):
     monkeypatch.setattr(decontamination, "_ITEMS_PER_TASK", 2)
     draw = random.Random(6)
     phrases = [prose(number, draw.randint(2, 7)) for number in range(12)]
@@ -63,9 +66,10 @@ def test_the_seed_join_misses_no_pair_although_items_share_stock_phrases(spark,
     for doc_id, text in rows:
         for item_id, item in items:
             tiles = sorted(plain_tiles(words_of(item), words_of(text), 3))
-            if (coverage := sum(tile[2] for tile in tiles) / len(words_of(item))) >= 0.6:
+            coverage = sum(tile[2] for tile in tiles) / len(words_of(item))
+            if coverage >= 0.6 or any(tile[2] >= long_tile for tile in tiles):
                 expected.append((doc_id, item_id, coverage, tiles))
-    overlaps = benchmark_overlaps(corpus(rows), benchmark_of(spark, items), min_tile=3, min_coverage=0.6).collect()
+    overlaps = benchmark_overlaps(corpus(rows), benchmark_of(spark, items), 3, 0.6, long_tile).collect()
     assert len(expected) > 50
     assert_same_rows([(row.document.doc_id, *row[1:]) for row in overlaps], expected)
 
@@ -79,15 +83,25 @@ def test_reordered_and_restyled_items_are_caught_and_odd_rows_are_clean(spark, c
         (2, f"{second} so {first}"),
         (2, f"{second} so {first}"),
         (None, prose("d", 10)),
+        (5, f"{first} {first} {first}"),
     ]
-    clean = [*odd_rows(), (3, f"{first} {first} {first}"), (4, " ".join(item.split()[::-1])), (2, "x")]
+    clean = [*odd_rows(), (3, " ".join(first.split()[:7] * 3)), (4, " ".join(item.split()[::-1])), (2, "x")]
     docs = corpus(leaks + clean)
 
     flagged = [(1, True, 2, 7, 1.0), (2, True, 2, 7, 2 / 3), (2, True, 2, 7, 2 / 3), (None, True, 1, None, 1.0)]
+    flagged.append((5, True, 2, 7, 1 / 3))
     assert_same_rows(flag_contamination(docs, benchmark), flagged + [(row[0], False, 0, None, 0.0) for row in clean])
     assert_same_rows(kept_rows(drop_contaminated(docs, benchmark), docs), clean)
 
 
+def test_a_long_passage_is_caught_anywhere_in_a_long_item_even_where_items_share_it(spark, corpus):
+    items = [(n, f"a{n} {prose(n, 20)} b{n} {prose('stock', 9)} c{n} {prose(-n, 20)}") for n in (1, 2, 3)]
+    words = words_of(items[0][1])
+    rows = [(start, " ".join(words[start : start + 8])) for start in range(len(words) - 7)]
+    expected = [(start, True, 3 if start in (22, 23) else 1, 1, 8 / len(words)) for start, _ in rows]
+    assert_same_rows(flag_contamination(corpus(rows), benchmark_of(spark, items)), expected)
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark, corpus):
     assert drop_contaminated(corpus([(1, prose(1, 20))]), benchmark_of(spark, [])).count() == 1
 
