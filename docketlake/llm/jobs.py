@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.llm import (
+    clustering,
     decontamination,
+    license_scan,
     line_dedup,
     neighbours,
     packing,
@@ -16,6 +18,7 @@ from docketlake.llm import (
     sharding,
     simhash,
     vector_index,
+    whitening,
     wordpieces,
 )
 from docketlake.llm.corpus import read_vocabulary
@@ -143,5 +146,75 @@ def deduplicated_lines(
     return line_dedup.dedupe_lines(_documents(spark, data_dir), min_words, min_documents)
 
 
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, *, components: int = 4, scale: int = whitening.SCALE, by_count: bool = False
+) -> DataFrame:
+    """Give every embedding its whitened coordinate on each leading component, with figures to judge the fit by.
+
+    ``n`` is the weight of the fit, by default the number of distinct vectors. ``deviation`` is the vector's squared
+    distance from the mean times ``n`` squared: an exact long, and null once it outgrows one, which for vectors of
+    length one happens at about twelve million. ``explained`` is the component's share of the variance, and
+    ``identity_error`` the largest entry by which the covariance of the result misses the identity.
+    """
+    fit = whitening.whiten_embeddings(_embeddings(spark, data_dir), components, scale=scale, by_count=by_count)
+    rows = fit.rows(fit.model.mean.scaled_deviation(F.col("point")).alias("deviation"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.model.mean.weight).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fit.model.explained), "place").alias("explained"),
+        F.lit(fit.identity_error()).alias("identity_error"),
+    )
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, *, clusters: int = 16, dimension: int = 64, iterations: int = 3
+) -> DataFrame:
+    """Give every embedding its cluster and squared distance, with the sums of those and a hash of its centroid.
+
+    ``cluster_inertia`` adds up the cluster's distances and ``inertia`` all; either is null if it outgrows a long.
+    """
+    fit = clustering.cluster_embeddings(_embeddings(spark, data_dir), clusters, dimension, iterations=iterations)
+    spelled = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    summaries = fit.clusters().select("cluster", "inertia", F.sha2(spelled, 256).alias("centroid_sha256"))
+    # There is one summary per centroid, and the operator bounds those.
+    return fit.members.join(F.broadcast(summaries), "cluster").select(
+        *fit.members.columns,
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(fit.inertia).cast("long").alias("inertia"),
+        "centroid_sha256",
+    )
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which licences it names, what ``terms`` they come to and how surely they apply.
+
+    ``n_base`` counts the places that name the MIT, Apache or General Public License in just those words,
+    ``first_word`` and ``last_word`` say where the first and the last begin, and ``base_labels`` which were named.
+    """
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    base = F.filter("notices", lambda notice: notice["phrase"].isin(*license_scan.BASE_NOTICES))
+    return license_scan.scan_licenses(_documents(spark, data_dir)).withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        listed(F.col("base.label")).alias("base_labels"),
+        listed(F.concat("base.label", "labels")).alias("labels"),
+        "score",
+        "terms",
+    )
+
+
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "embeddings")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "documents")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.support import rows_of
 
@@ -48,3 +52,18 @@ def kept_rows(result: DataFrame, docs: DataFrame) -> list[tuple]:
 
 def plan_has(df: DataFrame, nodes: str) -> bool:
     return bool(re.search(nodes, df._jdf.queryExecution().executedPlan().toString()))
+
+
+def embeddings_with_clashes(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Embeddings from ``(vec_id, vector)`` pairs, over several partitions and with extra columns that clash."""
+    rows = list(rows)
+    ids, vectors = zip(*rows) if rows else ((), ())
+    table = pa.table({"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float64()))})
+    clashing = ("point", "count", "weight", "digest", "whitened", "draw", "to_pivots", "cluster", "distance", "a.b c")
+    return spark.createDataFrame(table).repartition(3).select("*", *(F.lit("mine").alias(name) for name in clashing))
+
+
+def unusable_vectors(dimension: int) -> list[tuple[int, list | None]]:
+    """Rows whose vector is null or has a null or non-finite entry."""
+    flawed = [[1.0] * (dimension - 1) + [entry] for entry in (None, math.nan, math.inf, -math.inf)]
+    return list(enumerate([None, *flawed], 9000))
