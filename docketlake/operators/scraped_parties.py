@@ -16,7 +16,14 @@ _VERSUS = r" v\. "
 
 
 def latest_party_lists(records: DataFrame) -> DataFrame:
-    """For each case, its latest usable record with the ``parties`` that have a name there, in their order.
+    """For each case, its latest usable record with its ``parties``."""
+    usable = records.where(F.col("source").isin(*LAYOUTS) & is_json_object(F.col("payload")))
+    lists = with_party_lists(usable).select("case_key", "record_id", "source", "scraped_at", "parties")
+    return latest_per_key(lists, ["case_key"], ["scraped_at", "record_id"])
+
+
+def with_party_lists(records: DataFrame) -> DataFrame:
+    """Add the ``parties`` that have a name in each record, in their order.
 
     The portal lists them, the docket has both sides in the case's title, and other sources have none.
     """
@@ -28,10 +35,7 @@ def latest_party_lists(records: DataFrame) -> DataFrame:
         source == "portal", F.transform(listed, lambda party: _party(party["type"], party["name"]))
     )
     named = F.coalesce(F.filter(parties, lambda party: party["party_name"].isNotNull()), F.array())
-
-    usable = records.where(source.isin(*LAYOUTS) & is_json_object(payload)).withColumn("_sides", sides)
-    lists = usable.select("case_key", "record_id", "source", "scraped_at", named.alias("parties"))
-    return latest_per_key(lists, ["case_key"], ["scraped_at", "record_id"])
+    return records.withColumn("_sides", sides).withColumn("parties", named).drop("_sides")
 
 
 def standard_parties(lists: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,9 @@ from docketlake.operators.ordering import latest_per_key
 
 FIELDS = ("state", "county", "case_number", "case_type", "date_filed", "date_disposed", "principal_amount")
 CASE_COLUMNS = ("state", "county", "case_number", "clean_case_type", "date_filed", "date_disposed", "principal_amount")
+CASE_SCHEMA = """
+    case_key bigint, record_id bigint, scraped_at timestamp, state string, county string, case_number string,
+    clean_case_type string, date_filed date, date_disposed date, principal_amount double"""
 
 UNKNOWN_SOURCE = "unknown_source"
 BAD_PAYLOAD = "bad_payload"
@@ -69,8 +72,8 @@ PORTAL_SCHEMA = """
     hearing_information array<struct<date string, result string>>, parties array<struct<type string, name string>>"""
 
 
-def parse_sources(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """Read each record with its source's layout into ``FIELDS``, as trimmed text.
+def parse_sources(records: DataFrame, layouts: Layouts = LAYOUTS, carried: Sequence[str] = ()) -> DataFrame:
+    """Read each record with its source's layout into ``FIELDS``, as trimmed text, and keep the ``carried`` columns.
 
     A record that cannot be used has a ``reason``, keeps its ``payload`` for inspection, and has no fields.
     """
@@ -86,7 +89,7 @@ def parse_sources(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
         return empty_as_null(F.trim(F.coalesce(*found))).alias(field)
 
     parsed = records.withColumn("reason", reason).withColumns(documents)
-    return parsed.select("record_id", "case_key", "source", "scraped_at", *map(value, FIELDS), *_evidence())
+    return parsed.select("record_id", "case_key", "source", "scraped_at", *map(value, FIELDS), *carried, *_evidence())
 
 
 def standardize_sources(parsed: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:

@@ -24,9 +24,10 @@ from docketlake.sources.catalog import find_tables, scan_table
 from docketlake.sources.csv import scan_csv
 from docketlake.sources.output import Output
 from docketlake.sources.recipients import ROW_KEY, Subscription
-from docketlake.sources.tables import BATCH_BYTES, SCHEMAS, read_table, stream_table
+from docketlake.sources.tables import BATCH_BYTES, SCHEMAS, read_for_parsing, read_table
+from docketlake.sources.weekly_cycle import WeeklyCycle
 from docketlake.streaming.deliveries import RecurringDelivery
-from docketlake.streaming.runner import source_generation
+from docketlake.streaming.feed import TableFeed
 from docketlake.workspace import run_together
 
 
@@ -39,7 +40,8 @@ class Request(TypedDict):
 
 
 RUN_DATE = date(2023, 7, 3)
-MISSED_DATES = (date(2023, 6, 26),)
+# For a run date, the earlier runs that are known to have been missed.
+MISSED_DATES = {RUN_DATE: (date(2023, 6, 26),)}
 
 # The warehouse table that each recipient has asked for, and the column that tells each table's records apart.
 REQUESTS = {"aid_north": "evictions", "aid_south": "evictions"}
@@ -64,15 +66,17 @@ def deliver_request_tables(
     *,
     run_date: date = RUN_DATE,
     requests: Mapping[str, Request] = CATALOG_REQUESTS,
-    missed_dates: Sequence[date] = MISSED_DATES,
+    missed_dates: Sequence[date] | None = None,
     release: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stage every table of each recipient's request without the keys already sent, and list the rows staged.
 
     The runs of ``missed_dates`` are caught up first: each gets the rows loaded or updated before it, and is released
-    at once. With ``release``, the files that an earlier call staged for ``run_date`` are released as they are.
+    at once. Only the default ``run_date`` has any by default. With ``release``, the files that an earlier call staged
+    for ``run_date`` are released as they are.
     """
+    missed_dates = MISSED_DATES.get(run_date, ()) if missed_dates is None else missed_dates
     _offer_views(spark, data_dir)
     subscribe = _subscriber(spark, data_dir, output_dir)
 
@@ -118,8 +122,7 @@ def weekly_delivery(
     The history is left unchanged.
     """
     subscribe = _subscriber(spark, data_dir, output_dir)
-    declared = StructType.fromDDL(SCHEMAS["evictions"])
-    shown = StructType([declared[column] for column in (*OUTREACH_COLUMNS, "judgment")])
+    shown = _eviction_columns(*OUTREACH_COLUMNS, "judgment")
 
     def stage(recipient: str, table: str) -> DataFrame:
         rows = subscribe(recipient, table, _key_of(table, keys)).stage(read_table(spark, data_dir, table), run_date)
@@ -166,16 +169,32 @@ def deliver_once_stream(
     batch_bytes: int = BATCH_BYTES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Stream the weekly eviction loads to a recipient, never repeating a key, and return all that the stream sent."""
+    """Stream the weekly eviction loads to a recipient, never repeating a key, and return all that the stream sent.
+
+    The table may be overwritten, compacted or corrected between runs: a ledger of the rows sent decides what is new.
+    """
     subscription = _subscriber(spark, data_dir, output_dir)(recipient, "evictions", KEY)
-    evictions = read_table(spark, data_dir, "evictions")
-    loads = stream_table(spark, data_dir, "evictions", batch_bytes).select(*OUTREACH_COLUMNS, "loaded_on")
-    generation = source_generation(evictions, subscription.stream_folder)
-    delivery = RecurringDelivery(subscription, loads.schema, announced=evictions, generation=generation)
-    delivery.start(loads).awaitTermination()
+    feed = TableFeed(subscription.stream_folder, data_dir, "evictions", batch_bytes)
+    delivery = RecurringDelivery(subscription, _eviction_columns(*OUTREACH_COLUMNS), feed)
+    feed.run(delivery.start)
     return delivery.sent()
 
 
+def deliver_scraped_evictions(
+    spark: SparkSession, data_dir: str, *, last_monday: date | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Run the weekly cycle: standardize the scrapes landed by Thursday, and deliver each new eviction on Monday.
+
+    Makes every delivery that is still due, up to ``last_monday`` or until all records have been seen, and returns
+    each case ever sent as it was then, with its defendants. A case goes out when its latest record first calls it an
+    eviction, and never again. The output also has the standardized ``cases`` and ``parties`` as the last delivery
+    sees them, and in ``records`` the unusable ones with their reasons.
+    """
+    cycle = WeeklyCycle(Output.of(spark, "deliver_scraped_evictions", output_dir))
+    cycle.catch_up(read_for_parsing(spark, data_dir, "scraped_records"), last_monday)
+    return cycle.sent()
+
+
 def delivered_keys(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The keys of all earlier deliveries per recipient, showing which went out more than once.
 
@@ -226,6 +245,11 @@ def _subscriber(spark: SparkSession, data_dir: str, output_dir: str | None) -> C
     return partial(Subscription, lake=lake, output=output)
 
 
+def _eviction_columns(*names: str) -> StructType:
+    declared = StructType.fromDDL(SCHEMAS["evictions"])
+    return StructType([declared[name] for name in names])
+
+
 def _gather(spark: SparkSession, steps: Iterable[Callable[[], DataFrame]]) -> DataFrame:
     """Run steps side by side, once all of them have been set up without an error, and unite their results."""
     return union_all(run_together(spark, list(steps)))

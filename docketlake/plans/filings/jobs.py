@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from docketlake.operators import caseloads, filings, timeseries
 from docketlake.operators.filings import COUNTY, PROFILES, Profiles
 from docketlake.sources.output import Output
-from docketlake.sources.tables import BATCH_BYTES, read_table, read_tables, stream_table
+from docketlake.sources.tables import BATCH_BYTES, read_table, read_tables
+from docketlake.streaming.feed import TableFeed
 from docketlake.streaming.filings import DailyFilingCounts
-from docketlake.streaming.runner import source_generation
 from docketlake.workspace import checkpoint, run_together
 
 WINDOW_START = date(2020, 2, 22)
@@ -66,10 +66,14 @@ def daily_filings_stream(
     batch_bytes: int = BATCH_BYTES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Stream the filings, however late, into daily eviction counts per county, and return the stored counts."""
+    """Stream the filings, however late, into daily eviction counts per county, and return the stored counts.
+
+    Filings have no key, so a table that has lost or rewritten any file, as in a compaction, is counted anew.
+    """
     output = Output.of(spark, "daily_filings_stream", output_dir)
-    counter = DailyFilingCounts(output, profiles, source_generation(read_table(spark, data_dir, "filings"), output))
-    counter.start(stream_table(spark, data_dir, "filings", batch_bytes)).awaitTermination()
+    feed = TableFeed(output, data_dir, "filings", batch_bytes, restart_on_removal=True)
+    counter = DailyFilingCounts(output, profiles, feed.generation)
+    feed.run(counter.start)
     return counter.counts()
 
 

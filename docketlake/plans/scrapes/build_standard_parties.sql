@@ -28,7 +28,8 @@ named AS (
     FROM listed WHERE trim(name, ' ') <> ''
 )
 SELECT case_key, party_type,
-       row_number() OVER (PARTITION BY case_key, party_type ORDER BY place)::INT AS ordinality_in_party_type, party_name,
+       row_number() OVER (PARTITION BY case_key, party_type ORDER BY place)::INT AS ordinality_in_party_type,
+       party_name,
        CASE WHEN strongest IS NOT NULL THEN 'entity' WHEN len(words) > 0 THEN 'person' END AS party_label,
        IF(len(words) > 0, coalesce(strongest, 0.9), NULL)::DOUBLE AS party_label_score, record_id
 FROM named

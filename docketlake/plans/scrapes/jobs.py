@@ -14,8 +14,8 @@ from docketlake.operators.relations import filter_in_place, lookup_table
 from docketlake.operators.scrapes import LAYOUTS, Layouts
 from docketlake.sources.output import Output
 from docketlake.sources.state import ChangeTable, Versions
-from docketlake.sources.tables import BATCH_BYTES, read_for_parsing, read_table, stream_table
-from docketlake.streaming.runner import source_generation
+from docketlake.sources.tables import BATCH_BYTES, read_for_parsing, read_table
+from docketlake.streaming.feed import TableFeed
 from docketlake.streaming.scrapes import CaseUpserts, RawLanding
 from docketlake.workspace import checkpoint
 
@@ -25,8 +25,9 @@ def land_scrapes_stream(
 ) -> DataFrame:
     """Stream the records into a raw table per source, each exactly once, and count what landed per source and day."""
     output = Output.of(spark, "land_scrapes_stream", output_dir)
-    landing = RawLanding(output, source_generation(_records(spark, data_dir), output))
-    landing.start(stream_table(spark, data_dir, "scraped_records", batch_bytes)).awaitTermination()
+    feed = TableFeed(output, data_dir, "scraped_records", batch_bytes)
+    landing = RawLanding(output, feed.generation)
+    feed.run(landing.start)
     return scrapes.landing_summary(landing.records())
 
 
@@ -83,8 +84,9 @@ def upsert_cases_stream(
 ) -> DataFrame:
     """Stream the records into a case table that ends up as ``build_standard_cases`` would build it."""
     output = Output.of(spark, "upsert_cases_stream", output_dir)
-    upserts = CaseUpserts(output, layouts, source_generation(_records(spark, data_dir), output))
-    upserts.start(stream_table(spark, data_dir, "scraped_records", batch_bytes)).awaitTermination()
+    feed = TableFeed(output, data_dir, "scraped_records", batch_bytes)
+    upserts = CaseUpserts(output, layouts, feed.generation)
+    feed.run(upserts.start)
     return upserts.cases()
 
 

@@ -24,6 +24,12 @@ def move_if_present(spark: SparkSession, path: str, new_path: str) -> None:
             raise OSError(f"Could not move {path} to {new_path}.")
 
 
+def leave_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file at ``path``, unless there is a file already."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, which has to exist, is a folder."""
     file_system, location = _locate(spark, path)

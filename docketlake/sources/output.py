@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from docketlake.functions.paths import folder_label
 from docketlake.operators.ordering import sort_evenly, spread_in_order
 from docketlake.sources.csv import csv_writer
-from docketlake.sources.filesystem import move_if_present
+from docketlake.sources.filesystem import find_paths, move_if_present
 from docketlake.workspace import checkpoint, shared_folder
 
 logger = logging.getLogger(__name__)
@@ -55,6 +55,10 @@ class Output:
             raise ValueError(f"{name!r} cannot name a folder; use letters, digits, '_', '-' and '.'.")
         return f"{self.root}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether Spark has finished writing the subfolder ``name``."""
+        return bool(find_paths(self.spark, f"{self.path(name)}/_SUCCESS"))
+
     @contextmanager
     def replacing(self, name: str) -> Iterator[str]:
         """An unused path to write to. Only when that has succeeded does it take the place of subfolder ``name``."""

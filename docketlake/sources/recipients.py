@@ -8,14 +8,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docketlake.functions.dates import utc_date
 from docketlake.functions.paths import file_name
+from docketlake.functions.text import display_header
 from docketlake.operators import deliveries
-from docketlake.operators.csv_files import under
-from docketlake.operators.deliveries import DELIVERED, KEY
+from docketlake.operators.csv_files import VERSION, under
+from docketlake.operators.deliveries import DELIVERED, KEY, SORT_COLUMNS
+from docketlake.sources.ledger import Ledger
 from docketlake.sources.output import Output
-from docketlake.sources.state import ChangeTable, Versions
+from docketlake.sources.state import Versions
 from docketlake.sources.tables import SCHEMAS
 from docketlake.workspace import checkpoint, run_together
 
@@ -25,7 +28,7 @@ ROW_KEY = "row_key"
 
 # The table that the delivery files in the lake were made from.
 _TABLE_OF_LAKE_FILES = "evictions"
-_KEYS_SCHEMA = f"{ROW_KEY} string, sent_on date, loaded_on date"
+_KEYS_SCHEMA = f"{ROW_KEY} string, sent_on date"
 
 
 class StaleDelivery(Exception):
@@ -46,17 +49,32 @@ class Subscription:
         delivered = under(lake, f"{DELIVERED}/{recipient}").select("path", "modified_at", "content")
         self._lake_files = delivered if table == _TABLE_OF_LAKE_FILES else delivered.limit(0)
 
-        history = self._folder / "history" / table
+        self._history = history = self._folder / "history" / table
         self._stored_files = Versions(history / "files", f"{SCHEMAS['lake_files']}, released boolean")
-        self._released_keys = Versions(history / "released", _KEYS_SCHEMA)
-        self._streamed_keys = ChangeTable(history / "streamed", _KEYS_SCHEMA)
+        self._released_keys = Ledger(history / "released", _KEYS_SCHEMA, [ROW_KEY])
+        self._indexed_keys = Ledger(history / "indexed", _KEYS_SCHEMA, [ROW_KEY])
+        self._indexed_files = Versions(history / "indexed_files", "path string, modified_at timestamp")
 
     def sent(self) -> DataFrame:
-        """Each key sent, as the text ``row_key``, with ``sent_on``, and with ``loaded_on`` if a stream sent it."""
-        records = deliveries.delivered_records(self._earlier_files)
-        earlier = records.select(F.col(KEY).alias(ROW_KEY), utc_date(F.col("modified_at")).alias("sent_on"))
-        recorded = self._released_keys.read_all().unionByName(self._streamed_keys.read())
-        return recorded.unionByName(earlier, allowMissingColumns=True)
+        """Each key sent, as the text ``row_key``, with ``sent_on``."""
+        recorded = self._released_keys.read().unionByName(self.stream_ledger().read())
+        return recorded.unionByName(_keys_in(self._earlier_files))
+
+    def stream_ledger(self, schema: StructType | str = _KEYS_SCHEMA) -> Ledger:
+        """The part of the history that a stream keeps. Its ``schema`` may add to ``row_key`` and ``sent_on``."""
+        return Ledger(self._history / "streamed", schema, [ROW_KEY])
+
+    def index_earlier_files(self) -> None:
+        """Enter in a ledger the keys of any delivery files from the lake that it lacks, so that each is read once."""
+        new = self._earlier_objects().join(self._indexed_files.read_all(), list(VERSION), "left_anti")
+        if not self._indexed_files.numbers() or not new.isEmpty():
+            number = max(self._indexed_keys.batches(), default=-1) + 1
+            self._indexed_keys.apply(_keys_in(deliveries.history_files(new)).distinct(), number)
+            self._indexed_files.write_next(new.select(*VERSION))
+
+    def sent_otherwise(self, wanted: DataFrame) -> DataFrame:
+        """The ``wanted`` keys, as for ``Ledger.look_up``, that a release or an indexed delivery file has sent."""
+        return self._released_keys.look_up(wanted).unionByName(self._indexed_keys.look_up(wanted))
 
     def stage(self, requested: DataFrame, run_date: date) -> DataFrame:
         """Write the ``requested`` rows that were never sent as that date's delivery, and return them.
@@ -87,13 +105,13 @@ class Subscription:
 
     def is_released(self, run_date: date) -> bool:
         """Whether that date's delivery is wholly in the history."""
-        return _release_number(run_date) in self._released_keys.numbers()
+        return self._released_keys.has_batch(_release_number(run_date))
 
     def release(self, run_date: date) -> DataFrame:
         """Add that date's staged files to the history, once, with any lake files it lacks. Returns their rows' keys."""
         number = _release_number(run_date)
         if self.is_released(run_date):
-            return self._released_keys.read([number])
+            return self._released_keys.read_batch(number)
         keys = self.staged(run_date).select(F.col(self.key).cast("string").alias(ROW_KEY))
         if not keys.distinct().intersect(self.sent().select(ROW_KEY).distinct()).isEmpty():
             raise StaleDelivery(f"Keys staged on {run_date} have since gone to {self.recipient}; stage it again.")
@@ -108,18 +126,17 @@ class Subscription:
         copied = self._not_stored().withColumn("released", F.lit(False))
         self._stored_files.write_once(number, released.unionByName(copied))
         # The keys go last, because they mark the release as done.
-        return self._released_keys.write_once(number, keys.withColumn("sent_on", F.lit(run_date)))
-
-    def record_streamed(self, rows: DataFrame, batch_id: int) -> None:
-        """Add to the history the keys of a stream's batch, whose rows have ``delivery_date`` and ``loaded_on``."""
-        key, sent_on = F.col(self.key).cast("string").alias(ROW_KEY), F.col("delivery_date").alias("sent_on")
-        self._streamed_keys.apply(rows.select(key, sent_on, "loaded_on").distinct(), batch_id)
+        self._released_keys.apply(keys.withColumn("sent_on", F.lit(run_date)), number)
+        return self._released_keys.read_batch(number)
 
     @cached_property
     def _earlier_files(self) -> DataFrame:
-        """The delivery files from before this history began, decoded once. A release has kept copies of them."""
+        return checkpoint(deliveries.history_files(self._earlier_objects()))
+
+    def _earlier_objects(self) -> DataFrame:
+        """The delivery files from before this history began. A release has kept copies of them."""
         copies = self._stored_files.read_all().where(~F.col("released")).drop("released")
-        return checkpoint(deliveries.history_files(self._not_stored().unionByName(copies)))
+        return self._not_stored().unionByName(copies)
 
     def _not_stored(self) -> DataFrame:
         return self._lake_files.join(self._stored_files.read_all(), ["path", "modified_at"], "left_anti")
@@ -128,5 +145,21 @@ class Subscription:
         return self._folder / "staging" / run_date.isoformat() / self.table
 
 
+def export_by_delivery_date(rows: DataFrame, folder: Output, name: str) -> None:
+    """Write sorted CSV files with display headers, in a subfolder per ``delivery_date``, unless ``name`` is written.
+
+    A recipient may have fetched those already, and must not find the same rows under new file names.
+    """
+    if not folder.has(name):
+        order = deliveries.delivery_order(map(display_header, SORT_COLUMNS))
+        dated = [display_header("delivery_date")]
+        folder.export_csv(deliveries.with_display_headers(rows), name, folder_per=dated, order=order)
+
+
+def _keys_in(files: DataFrame) -> DataFrame:
+    records = deliveries.delivered_records(files)
+    return records.select(F.col(KEY).alias(ROW_KEY), utc_date(F.col("modified_at")).alias("sent_on"))
+
+
 def _release_number(run_date: date) -> int:
     return int(run_date.strftime("%Y%m%d"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,7 @@ class Versions:
 
     folder: Output
     schema: StructType | str
+    store: Callable[[Output, DataFrame, str], object] = Output.store
 
     def numbers(self) -> list[int]:
         """The finished versions, in ascending order."""
@@ -28,9 +30,7 @@ class Versions:
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given versions; no rows for no versions."""
-        if not numbers:
-            return self.folder.spark.createDataFrame([], self.schema).limit(0)
-        return self.folder.spark.read.schema(self.schema).parquet(*(self.folder.path(f"v{n}") for n in numbers))
+        return _read_folders(self.folder.spark, self.schema, [self.folder.path(f"v{n}") for n in numbers])
 
     def read_all(self) -> DataFrame:
         """The rows of all finished versions, for a table that grows by appending."""
@@ -44,7 +44,7 @@ class Versions:
     def write_once(self, number: int, df: DataFrame) -> DataFrame:
         """Store ``df`` as version ``number`` unless that is finished already, and return the stored version."""
         if number not in self.numbers():
-            self.folder.store(df, f"v{number}")
+            self.store(self.folder, df, f"v{number}")
         return self.read([number])
 
     def latest(self) -> DataFrame:
@@ -60,8 +60,8 @@ class ChangeTable:
     """A table that is updated batch by batch without being rewritten each time.
 
     Each batch stores only its own changes, and ``fold`` reduces any mix of old and new rows to the current ones;
-    without it, all rows stay. Every ``compact_every`` batches the whole table is stored too, which bounds the number
-    of folders that a reader opens.
+    without it, all rows stay. Every ``merge_every`` batches are also stored as one folder, as are every so many of
+    those, and so on. The folders that a reader opens, and the copies of a row, thus grow with the log of the batches.
     """
 
     def __init__(
@@ -69,16 +69,19 @@ class ChangeTable:
         folder: Output,
         schema: StructType | str,
         fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        compact_every: int = 24,
+        merge_every: int = 16,
     ) -> None:
-        self._changes = Versions(folder / "changes", schema)
-        self._snapshots = Versions(folder / "snapshots", schema)
-        self._fold = fold
-        self._compact_every = compact_every
+        self._spark, self._root, self._schema = folder.spark, folder.root, schema
+        self._changes, self._merged = Versions(folder / "changes", schema, self._store), folder / "merged"
+        self._fold, self._merge_every = fold, merge_every
+
+    def batches(self) -> list[int]:
+        """The batches whose changes are stored, in ascending order."""
+        return self._changes.numbers()
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether that batch's changes are stored."""
-        return batch_id in self._changes.numbers()
+        return batch_id in self.batches()
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changes. A replayed batch keeps what it stored the first time."""
@@ -86,14 +89,16 @@ class ChangeTable:
             # Stateful operators upstream only commit their state if the batch is computed.
             changes.write.save(format="noop", mode="append")
         self._changes.write_once(batch_id, changes)
-        if (batch_id + 1) % self._compact_every == 0:
-            self._snapshots.write_once(batch_id, self.read())
+        batches = self.batches()
+        run = batches[-max(size for size in self._run_sizes(batches) if len(batches) % size == 0) :]
+        if len(folders := self._folders(run)) > 1:
+            self._store(self._merged, self._fold(self._scan(folders)), _run_name(run))
 
     def append(self, changes: DataFrame) -> DataFrame:
         """Store ``changes`` as the next batch and return them. If there are none, nothing is written."""
         changes, size = measured_checkpoint(changes, rows=F.count("*"))
         if size["rows"]:
-            self.apply(changes, max(self._changes.numbers(), default=-1) + 1)
+            self.apply(changes, max(self.batches(), default=-1) + 1)
         return changes
 
     def stream(self, batch_bytes: int) -> DataFrame:
@@ -102,6 +107,37 @@ class ChangeTable:
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
-        snapshot = self._snapshots.numbers()[-1:]
-        since = [number for number in self._changes.numbers() if number > max(snapshot, default=-1)]
-        return self._fold(self._snapshots.read(snapshot).unionByName(self._changes.read(since)))
+        return self._fold(self._scan(self._folders(self.batches())))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The changes of one stored batch."""
+        return self._changes.read([batch_id])
+
+    def _folders(self, batches: list[int]) -> list[str]:
+        """The fewest folders that hold just these batches."""
+        merged = {marker.split("/")[-2] for marker in find_paths(self._spark, f"{self._merged.root}/v*/_SUCCESS")}
+        folders = []
+        while batches:
+            size = max((n for n in self._run_sizes(batches) if _run_name(batches[:n]) in merged), default=1)
+            run, batches = batches[:size], batches[size:]
+            folders.append(self._merged.path(_run_name(run)) if size > 1 else self._changes.folder.path(f"v{run[0]}"))
+        return folders
+
+    def _run_sizes(self, batches: Sequence[int]) -> Iterator[int]:
+        return takewhile(lambda size: size <= len(batches), (self._merge_every**level for level in count()))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return _read_folders(self._spark, self._schema, folders)
+
+    def _store(self, folder: Output, rows: DataFrame, name: str) -> None:
+        folder.store(rows, name)
+
+
+def _run_name(batches: Sequence[int]) -> str:
+    return f"v{batches[0]}-to-{batches[-1]}-of-{len(batches)}"
+
+
+def _read_folders(spark: SparkSession, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

@@ -17,6 +17,7 @@ logger = logging.getLogger(__name__)
 
 CATALOG_PREFIX = "catalog:"
 BATCH_BYTES = 16 << 30
+SOURCE_FILE = "source_file"
 
 _SPLIT_BYTES = 32 << 20
 
@@ -79,21 +80,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stored.select(*_converted(stored, declared), *(_quoted(field.name) for field in others))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The declared columns of ``read_table`` as a stream of the table's own files, up to ``batch_bytes`` at a time."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES, with_source: bool = False
+) -> DataFrame:
+    """The declared columns of ``read_table`` as a stream of the table's own files, up to ``batch_bytes`` at a time.
+
+    ``with_source`` adds each row's ``source_file``, as ``table_files`` has it.
+    """
     file_format, location = _locate(spark, data_dir, name)
     declared = StructType.fromDDL(SCHEMAS[name])
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    # By default, Spark passes over a file that is moved in with a time more than a week before the newest.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     if file_format == "catalog":
         stream = reader.table(location)
     else:
         # Spark streams a folder or a pattern, so a single file is named by a pattern that matches nothing else.
         source = location if is_folder(spark, location) else f"{location[:-1]}[{location[-1]}]"
         if file_format == "parquet":
-            return reader.schema(declared).parquet(source).select(*declared.names)
-        schema = scan_csv_as_text(spark, location).schema
-        stream = reader.options(**READ_OPTIONS).csv(source, schema, header=True, enforceSchema=False)
-    return stream.select(*_converted(stream, declared))
+            stream = reader.schema(declared).parquet(source)
+        else:
+            schema = scan_csv_as_text(spark, location).schema
+            stream = reader.options(**READ_OPTIONS).csv(source, schema, header=True, enforceSchema=False)
+    return stream.select(*_converted(stream, declared), *([_source_file()] if with_source else []))
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``modified_at`` and ``bytes`` of a table's files, and as ``source_file`` a hash of all three."""
+    file_format, location = _locate(spark, data_dir, name)
+    if file_format == "catalog":
+        spark.catalog.refreshTable(location)
+        location = [unquote(path) for path in scan_table(spark, location).inputFiles()]
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    described = files.select(_source_file(), "path", "modificationTime", "length")
+    return described.toDF(SOURCE_FILE, "path", "modified_at", "bytes")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -119,6 +138,12 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     return "parquet", f"{path}.parquet"
 
 
+def _source_file() -> Column:
+    # A stream and a listing may spell the same path with different numbers of slashes.
+    path = F.regexp_replace("_metadata.file_path", "/+", "/")
+    return F.xxhash64(path, "_metadata.file_size", "_metadata.file_modification_time").alias(SOURCE_FILE)
+
+
 def _scan(spark: SparkSession, file_format: str, location: str) -> DataFrame:
     if file_format == "parquet":
         return spark.read.parquet(location)

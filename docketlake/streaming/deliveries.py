@@ -2,82 +2,139 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from docketlake.functions.text import display_header
-from docketlake.operators.deliveries import SORT_COLUMNS, delivery_order, null_safe_key, with_display_headers
+from docketlake.operators.deliveries import null_safe_key
 from docketlake.operators.relations import join_lookup, lookup_table
-from docketlake.sources.recipients import ROW_KEY, Subscription
-from docketlake.sources.state import Versions
-from docketlake.streaming.runner import BATCHES_PER_GENERATION, start_query
+from docketlake.sources.ledger import Ledger
+from docketlake.sources.recipients import ROW_KEY, Subscription, export_by_delivery_date
+from docketlake.sources.tables import SOURCE_FILE
+from docketlake.streaming.feed import TableFeed
+from docketlake.streaming.runner import start_query
+from docketlake.workspace import measured_checkpoint, scratch_table
+
+_IDENTITY = (ROW_KEY, "loaded_on", "row")
+_ENTRY_SCHEMA = f"{ROW_KEY} string, sent_on date, loaded_on date, {SOURCE_FILE} bigint, read bigint, sent bigint"
 
 
 class RecurringDelivery:
     """Delivers the rows of a key's first load, unless the subscription's history has the key from any other delivery.
 
+    A ledger holds every distinct row that was due, with how many copies of it were ``read`` and ``sent``. A row that
+    comes again, under whatever file name, is looked up there and stays at home. Only if the table now holds all that
+    a key's load has sent, and more, does the surplus follow. So overwriting, compacting or correcting the table sends
+    nothing twice, and a batch reads just the ledger's buckets for its own keys.
+
     Spark's streaming deduplication would not do: it also drops repeats within the first load, with a watermark it
     forgets keys and sends them again, and the weekly deliveries could not share its state.
 
-    Loads have to arrive in order, or else ``announced`` must have the key and ``loaded_on`` of the rows to come.
+    With a ``feed``, batches may bring the loads in any order. Any other stream has to bring them in order, and each
+    of its rows only once.
     """
 
     def __init__(
-        self,
-        subscription: Subscription,
-        schema: StructType,
-        announced: DataFrame | None = None,
-        generation: int = 0,
-        weekday: str = "Mon",
+        self, subscription: Subscription, schema: StructType, feed: TableFeed | None = None, weekday: str = "Mon"
     ) -> None:
-        self._subscription = subscription
+        self._subscription, self._feed, self._weekday = subscription, feed, weekday
         self._output = subscription.stream_folder
-        self._announced = announced
-        self._generation = generation
-        self._delivery_date = F.next_day("loaded_on", weekday).alias("delivery_date")
-        self._sent = Versions(self._output / "sent", schema)
+        self._generation = feed.generation if feed else 0
+        self._row = StructType([field for field in schema if field.name != "loaded_on"])
+        entry_schema = StructType.fromDDL(_ENTRY_SCHEMA).add("row", self._row)
+        self._ledger = subscription.stream_ledger(entry_schema)
+        # Kept apart, so that the ledger does not grow each time the same table is read anew.
+        self._read_again = Ledger(self._output / f"read-again-{self._generation}", entry_schema, [ROW_KEY])
+        self._first_loads: DataFrame | None = None
 
     def start(self, loads: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Handle a stream of rows with their ``loaded_on``."""
+        """Handle a stream of rows with their ``loaded_on``, after writing any files that a stop has left unwritten."""
+        for batch_id in self._ledger.batches()[-1:]:
+            self._export(batch_id)
+        self._subscription.index_earlier_files()
+        if self._feed and (backlog := self._feed.backlog()) is not None:
+            self._first_loads = scratch_table(_reloaded_keys(backlog.select(self._key(), "loaded_on")))
         return start_query(loads, self.handle_batch, self._output, interval, self._generation)
 
     def handle_batch(self, loads: DataFrame, batch_id: int) -> None:
-        """Record a batch's new rows and write them as CSV. A batch may hold several loads, or part of one."""
-        keyed = loads.withColumn("_key", null_safe_key(self._subscription.key))
-        due = join_lookup(keyed, self._due_loads(keyed), ["_key", "loaded_on"], "left_semi").select(loads.columns)
-        # A later generation reads rows again that an earlier one has sent.
-        if earlier := [n for n in self._sent.numbers() if n < self._generation * BATCHES_PER_GENERATION]:
-            due = due.exceptAll(self._sent.read(earlier))
-
-        rows = self._sent.write_once(batch_id, due).select(self._delivery_date, "*")
-        self._subscription.record_streamed(rows, batch_id)
-        (self._output / "deliveries").export_csv(
-            with_display_headers(rows.drop("loaded_on")),
-            f"batch-{batch_id}",
-            folder_per=[display_header("delivery_date")],
-            order=delivery_order(map(display_header, SORT_COLUMNS)),
-        )
+        """Enter a batch in the ledger, and then write its new rows as CSV. It may hold several loads or part of one."""
+        if not self._ledger.has_batch(batch_id):
+            source = F.col(SOURCE_FILE) if self._feed else F.lit(batch_id).cast("long").alias(SOURCE_FILE)
+            copies = loads.groupBy(self._key(), "loaded_on", F.struct(*self._row.names).alias("row"), source)
+            entries = self._entries(copies.agg(F.count("*").alias("read")), loads.select(self._key()), batch_id)
+            self._ledger.apply(entries.withColumn("sent_on", F.next_day("loaded_on", self._weekday)), batch_id)
+        self._export(batch_id)
 
     def sent(self) -> DataFrame:
         """Every row that the stream has sent so far, with its ``delivery_date``."""
-        return self._sent.read_all().select(self._delivery_date, "*").drop("loaded_on")
+        return _sent_rows(self._ledger.read())
+
+    def _entries(self, arrived: DataFrame, keys: DataFrame, batch_id: int) -> DataFrame:
+        wanted = lookup_table(keys.distinct())
+        entered = self._ledger.look_up(wanted)
+        due_loads = self._due_loads(arrived, entered, self._subscription.sent_otherwise(wanted))
+        due = join_lookup(arrived.select("*", null_safe_key(ROW_KEY)), due_loads, ["_key", "loaded_on"])
+        due, found = measured_checkpoint(due, known=F.count_if("is_known"))
+        new = due.where(~F.col("is_known")).select(*arrived.columns, F.col("read").alias("sent"))
+        if not found["known"]:
+            return new
 
-    def _due_loads(self, keyed: DataFrame) -> DataFrame:
-        """For each key of a batch, the load whose rows go out: the one that the stream began with, or else the first.
+        self._read_again.apply(due.where("is_known").select(arrived.columns), batch_id)
+        entries = entered.unionByName(self._read_again.look_up(wanted))
+        if self._feed:
+            present = self._feed.files().select(SOURCE_FILE, F.lit(1).alias("is_present"))
+            entries = join_lookup(entries, present, [SOURCE_FILE], "left")
+            entries = entries.withColumn("read", F.col("read") * F.col("is_present"))
+        return new.unionByName(_surplus(entries), allowMissingColumns=True)
 
-        A key that went out in another way has none. A small batch's keys are broadcast, so that the ever growing
-        history is scanned but not shuffled.
+    def _due_loads(self, arrived: DataFrame, entered: DataFrame, sent_otherwise: DataFrame) -> DataFrame:
+        """For each key, the load whose rows go out: the one in the ledger if the key ``is_known``, or else the first.
+
+        A key that went out in another way has none.
         """
-        in_batch = keyed.select("_key", "loaded_on")
-        sent = self._subscription.sent().select(null_safe_key(ROW_KEY), "loaded_on", F.lit(True).alias("is_sent"))
-        known = sent.unionByName(in_batch, allowMissingColumns=True)
-        if self._announced is not None:
-            coming = self._announced.select(null_safe_key(self._subscription.key), "loaded_on")
-            known = known.unionByName(coming, allowMissingColumns=True)
-        pasts = known.join(lookup_table(in_batch.select("_key").distinct()), "_key", "left_semi").groupBy("_key").agg(
-            F.coalesce(F.min(F.when(F.col("is_sent"), F.col("loaded_on"))), F.min("loaded_on")).alias("loaded_on"),
-            F.count_if(F.col("is_sent") & F.isnull("loaded_on")).alias("other_deliveries"),
+        mentions = arrived.select(ROW_KEY, "loaded_on")
+        others = [
+            entered.select(ROW_KEY, F.col("loaded_on").alias("entered_load")),
+            sent_otherwise.select(ROW_KEY, F.lit(True).alias("is_barred")),
+        ]
+        for other in others if self._first_loads is None else [*others, self._first_loads]:
+            mentions = mentions.unionByName(other, allowMissingColumns=True)
+        keys = mentions.groupBy(ROW_KEY).agg(
+            F.coalesce(F.min("entered_load"), F.min("loaded_on")).alias("loaded_on"),
+            (F.count("entered_load") > 0).alias("is_known"),
+            F.count("is_barred").alias("other_deliveries"),
         )
-        return pasts.where(F.col("other_deliveries") == 0).select("_key", "loaded_on")
+        return keys.where(F.col("other_deliveries") == 0).select(null_safe_key(ROW_KEY), "loaded_on", "is_known")
+
+    def _export(self, batch_id: int) -> None:
+        rows = _sent_rows(self._ledger.read_batch(batch_id))
+        export_by_delivery_date(rows, self._output / "deliveries", f"batch-{batch_id}")
+
+    def _key(self) -> Column:
+        return F.col(self._subscription.key).cast("string").alias(ROW_KEY)
+
+
+def _reloaded_keys(loads: DataFrame) -> DataFrame:
+    """The first load of each key that has several. For any other key, the batch that brings it knows enough."""
+    spans = loads.groupBy(ROW_KEY).agg(F.min("loaded_on").alias("loaded_on"), F.max("loaded_on").alias("last_load"))
+    return spans.where(F.col("loaded_on") < F.col("last_load")).drop("last_load")
+
+
+def _surplus(entries: DataFrame) -> DataFrame:
+    """The copies that were read beyond those sent, for keys that have lost none of those. Each file counts once."""
+    per_file = entries.groupBy(*_IDENTITY, SOURCE_FILE).agg(F.max("read").alias("read"), F.sum("sent").alias("sent"))
+    unsent = F.sum(F.zeroifnull("read") - F.zeroifnull("sent")).alias("sent")
+    balances, found = measured_checkpoint(per_file.groupBy(*_IDENTITY).agg(unsent), most=F.max("sent"))
+    if found["most"] <= 0:
+        return balances.limit(0)
+    keyed = balances.select("*", null_safe_key(ROW_KEY))
+    corrected = keyed.where(F.col("sent") < 0).select("_key").distinct()
+    return join_lookup(keyed.where(F.col("sent") > 0), corrected, ["_key"], "left_anti").drop("_key")
+
+
+def _sent_rows(entries: DataFrame) -> DataFrame:
+    """Each row as often as it was sent, in runs of a thousand, so that no list grows with the number of copies."""
+    runs = entries.select("sent_on", "row", F.explode(F.sequence("sent", F.lit(1), F.lit(-1000))).alias("left"))
+    copies = runs.select("*", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(1000)))))
+    return copies.select(F.col("sent_on").alias("delivery_date"), "row.*")

@@ -1,19 +1,13 @@
-"""Starting streaming queries, and noticing when their source has been rewritten under them."""
+"""Starting streaming queries."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketlake.sources.output import Output
-from docketlake.sources.state import Versions
-
-logger = logging.getLogger(__name__)
 
 BATCHES_PER_GENERATION = 10**9
 
@@ -49,23 +43,3 @@ def start_query(
     finally:
         for name in added:
             conf.unset(name)
-
-
-def source_generation(table: DataFrame, output: Output) -> int:
-    """How many runs into ``output`` have found one of the table's files rewritten, this one included.
-
-    Spark's file source reads a path only once, so it would never see the rows of a rewritten file. A new generation
-    of the query reads all files again instead.
-    """
-    listings = Versions(output / "source_files", "path string, version string, generation int")
-    previous = listings.latest()
-    generation = previous.first().generation if listings.numbers() else 0
-    paths = [unquote(path) for path in table.inputFiles()]
-    if paths:
-        files = output.spark.read.format("binaryFile").load(paths)
-        current = files.select("path", F.concat_ws("/", F.unix_micros("modificationTime"), "length").alias("version"))
-        if not previous.join(current, "path").where(previous["version"] != current["version"]).isEmpty():
-            logger.warning("A source file of %s was rewritten, so all of them are read again.", output.root)
-            generation += 1
-        listings.write_next(current.withColumn("generation", F.lit(generation)))
-    return generation

@@ -9,49 +9,58 @@ from pyspark.sql.streaming import StreamingQuery
 from docketlake.functions.json_text import is_json_object
 from docketlake.functions.paths import folder_label
 from docketlake.operators.relations import lookup_table
-from docketlake.operators.scrapes import LAYOUTS, Layouts, latest_cases, parse_sources, standardize_sources
+from docketlake.operators.scrapes import CASE_SCHEMA, LAYOUTS, Layouts, latest_cases, parse_sources, standardize_sources
 from docketlake.sources.filesystem import find_paths
+from docketlake.sources.ledger import Ledger
 from docketlake.sources.output import Output
 from docketlake.sources.state import ChangeTable
-from docketlake.sources.tables import SCHEMAS
+from docketlake.sources.tables import SCHEMAS, SOURCE_FILE
 from docketlake.streaming.runner import start_query
 
-_CASE_SCHEMA = """
-    case_key bigint, record_id bigint, scraped_at timestamp, state string, county string, case_number string,
-    clean_case_type string, date_filed date, date_disposed date, principal_amount double"""
-
 
 class RawLanding:
-    """Appends each record once to ``records/zone=raw/by_source=<source>``, or to the quarantine zone if unsound."""
+    """Appends each record once to ``records/zone=raw/by_source=<source>``, or to the quarantine zone if unsound.
+
+    A ledger of the ids that have landed spares a batch from reading the table itself.
+    """
 
     def __init__(self, output: Output, generation: int = 0) -> None:
         self._output = output
         self._generation = generation
         self._path = output.path("records")
+        self._ids = Ledger(output / "ids", "record_id bigint", ["record_id"])
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Handle a stream of scraped records, among which a repeat may come at any time."""
-        return start_query(records, self.handle_batch, self._output, interval, self._generation)
+        return start_query(records.drop(SOURCE_FILE), self.handle_batch, self._output, interval, self._generation)
 
     def handle_batch(self, records: DataFrame, batch_id: int) -> None:
-        """Append the records that the table lacks, so a replay adds only what the stop had kept out.
-
-        A small batch's ids are broadcast, so that the stored ids are scanned but not shuffled.
-        """
-        ids = lookup_table(records.select("record_id").distinct())
-        stored = self.records().select("record_id").join(ids, "record_id", "left_semi")
-        new = records.dropDuplicates(["record_id"]).join(stored, "record_id", "left_anti")
+        """Append the records that the table lacks, and enter them. A replay adds only what the stop had kept out."""
+        if self._ids.has_batch(batch_id):
+            return
+        landed = self._not_entered()
+        if self._ids.batches():
+            landed = landed.unionByName(self._ids.look_up(lookup_table(records.select("record_id").distinct())))
+        new = records.dropDuplicates(["record_id"]).join(landed, "record_id", "left_anti")
         places = {
             "zone": F.when(is_json_object(F.col("payload")), "raw").otherwise("quarantine"),
             "by_source": folder_label(F.col("source")),
+            "batch": F.lit(batch_id),
         }
         new.withColumns(places).write.parquet(self._path, mode="append", partitionBy=list(places))
+        self._ids.apply(self._not_entered(), batch_id)
 
     def records(self) -> DataFrame:
         """All stored records, and whether each is ``sound``."""
-        spark, schema = self._output.spark, f"{SCHEMAS['scraped_records']}, zone string, by_source string"
-        stored = spark.read.schema(schema).parquet(*find_paths(spark, self._path))
-        return stored.withColumn("sound", F.col("zone") == "raw").drop("zone", "by_source")
+        return self._stored().withColumn("sound", F.col("zone") == "raw").drop("zone", "by_source", "batch")
+
+    def _not_entered(self) -> DataFrame:
+        """The ids that have landed since the last batch in the ledger."""
+        return self._stored().where(F.col("batch") > max(self._ids.batches(), default=-1)).select("record_id")
+
+    def _stored(self) -> DataFrame:
+        spark, schema = self._output.spark, f"{SCHEMAS['scraped_records']}, zone string, by_source string, batch bigint"
+        return spark.read.schema(schema).parquet(*find_paths(spark, self._path))
 
 
 class CaseUpserts:
@@ -61,7 +70,7 @@ class CaseUpserts:
         self._output = output
         self._generation = generation
         self._layouts = layouts
-        self._table = ChangeTable(output / "cases", _CASE_SCHEMA, latest_cases)
+        self._table = ChangeTable(output / "cases", CASE_SCHEMA, latest_cases)
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Handle a stream of scraped records."""

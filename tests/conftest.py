@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,13 +48,48 @@ def write_tables(spark, tmp_path):
 
     def write(**tables: list[dict]) -> str:
         for name, schema in {**SCHEMAS, "gazetteer": "tn string, ga string"}.items():
-            table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(schema)))
-            pq.write_table(table, folder / f"{name}.parquet")
+            pq.write_table(_as_arrow(tables.get(name, []), schema), folder / f"{name}.parquet")
         return str(folder)
 
     return write
 
 
+@pytest.fixture
+def save_table(spark, write_tables, tmp_path):
+    """Write one table as Spark does, a file per list of rows, and return the folder. The lake is empty."""
+    folder = tmp_path / "saved tables"
+    folder.mkdir()
+    shutil.copy(f"{write_tables()}/lake_files.parquet", folder)
+
+    def save(name: str, *files: list[dict], mode: str = "overwrite") -> str:
+        for number, rows in enumerate(files):
+            table = spark.createDataFrame(_as_arrow(rows, SCHEMAS[name])).coalesce(1)
+            table.write.parquet(str(folder / f"{name}.parquet"), mode="append" if number else mode)
+        return str(folder)
+
+    return save
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context whose job has to stop at a method's first call, before it or ``after`` it."""
+
+    @contextmanager
+    def stopping(owner: type, method: str, after: bool = False):
+        original = getattr(owner, method)
+
+        def crash(*arguments, **options):
+            if after:
+                original(*arguments, **options)
+            raise RuntimeError("a crash made up for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="a crash made up"):
+            patch.setattr(owner, method, crash)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def out(tmp_path) -> Path:
     return tmp_path / "out"
@@ -65,3 +102,7 @@ def many_partitions(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+def _as_arrow(rows: list[dict], schema: str) -> pa.Table:
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))

@@ -151,6 +151,14 @@ def test_any_catalog_table_is_delivered_with_all_its_columns(spark, write_tables
     assert jobs.weekly_delivery(spark, folder, requests={"aid": "court_cases"}).first().case_number == "A-1"
 
 
+def test_a_run_on_another_date_releases_nothing_without_review(spark, write_tables, out):
+    folder = write_tables(evictions=[dict(surrogate_key="a", loaded_on=RUN_DATE - timedelta(days=30))])
+    requests = {"aid_south": jobs.CATALOG_REQUESTS["aid_south"]}
+    staged = jobs.deliver_request_tables(spark, folder, run_date=NEXT_WEEK, requests=requests, output_dir=out)
+    assert rows_of(staged.select("run_date", "row_key")) == [(NEXT_WEEK, "a")]
+    assert not (out / "deliveries/to-aid_south/history").exists()
+
+
 def test_request_tables_are_sorted_across_their_files(spark, data_dir, out, many_partitions):
     jobs.extract_request_tables(spark, data_dir, output_dir=out)
     folder = out / "extract_request_tables"

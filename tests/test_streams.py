@@ -115,7 +115,7 @@ def test_bounded_batches_may_bring_the_loads_in_any_order(spark, write_tables, o
     sent = deliver_once_stream(spark, str(folder), batch_bytes=1, output_dir=out)
     expected = [(date(2023, 6, 12), "a"), (date(2023, 6, 12), "a"), (date(2023, 6, 19), "b")]
     assert_same_rows(sent.select("delivery_date", "surrogate_key"), expected)
-    assert len(list(out.glob("deliveries/to-aid_north/stream/evictions/sent/v*"))) == 3
+    assert len(list(out.glob("deliveries/to-aid_north/history/evictions/streamed/changes/v*"))) == 3
 
 
 def test_uploads_are_judged_by_earlier_runs_and_by_production_at_the_start(spark, write_tables, out, monkeypatch):
