@@ -34,12 +34,16 @@ def has_prefix(prefixes: Sequence[str]) -> Column:
     return found
 
 
-def open_objects(objects: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``folder``, ``encoding``, ``text`` and ``header``. Only CSV files are decoded."""
+def open_objects(objects: DataFrame, *carried: str) -> DataFrame:
+    """Replace ``content`` by ``folder``, ``encoding``, ``text`` and ``header``, and keep the ``carried`` columns.
+
+    Only CSV files are decoded. Any other object, and one without content, has no encoding.
+    """
     content = F.when(is_csv(F.col("path")), F.col("content"))
     decoded = objects.select(
         "path",
         "modified_at",
+        *carried,
         folder_of(F.col("path")).alias("folder"),
         F.when(content.isNotNull(), csv_text.encoding_of(content)).alias("encoding"),
         csv_text.decode(content).alias("text"),

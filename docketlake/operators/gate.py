@@ -19,6 +19,8 @@ from docketlake.workspace import checkpoint
 CHECKS = ("staging_header", "staging_folder", "prod_header", "prod_folder")
 ACCEPTED = "accepted"
 SKIPPED = "skipped"
+VANISHED = "vanished"
+NOT_WRITTEN = "not_written"
 
 
 class RejectedUploads(Exception):
@@ -55,6 +57,7 @@ def schema_gate(uploads: DataFrame, staged: DataFrame, production: DataFrame) ->
     verdict = (
         F.when(is_folder_marker(F.col("path")), SKIPPED)
         .when(~is_csv(F.col("path")), "not_csv")
+        .when(F.isnull("encoding"), VANISHED)
         .when((F.size("header") == 0) | (F.col("widest") > F.size("header")), "unreadable")
         .when(failed["staging_header"], "staging_header")
         .when(failed["staging_folder"], "staging_folder")
@@ -63,8 +66,15 @@ def schema_gate(uploads: DataFrame, staged: DataFrame, production: DataFrame) ->
         .when(failed["prod_folder"], "prod_folder")
         .otherwise(ACCEPTED)
     )
-    judged = check_incoming_headers(uploads, staged, production).withColumn("verdict", verdict).drop(*CHECKS)
-    return judged.withColumn("rows_written", F.when(F.col("verdict") == ACCEPTED, F.col("records")).otherwise(0))
+    return _with_verdict(check_incoming_headers(uploads, staged, production), verdict).drop(*CHECKS)
+
+
+def confirm_writes(verdicts: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Add to each accepted upload the receipt for its production file. If that has an error, it is ``not_written``."""
+    target = F.when(F.col("verdict") == ACCEPTED, production_twin(F.col("path"))).otherwise(F.col("path"))
+    keyed = verdicts.drop(*receipts.columns[1:]).withColumn("_target", target)
+    confirmed = keyed.join(receipts.withColumnRenamed("path", "_target"), "_target", "left").drop("_target")
+    return _with_verdict(confirmed, F.when(F.isnull("write_error"), F.col("verdict")).otherwise(NOT_WRITTEN))
 
 
 def name_blockers(verdicts: DataFrame, staged: DataFrame, production: DataFrame) -> DataFrame:
@@ -104,9 +114,14 @@ def describe_rejections(verdicts: DataFrame, staged: DataFrame, production: Data
     return f"{total} uploads were rejected, among them: {', '.join(named)}"
 
 
+def _with_verdict(uploads: DataFrame, verdict: Column) -> DataFrame:
+    judged = uploads.withColumn("verdict", verdict)
+    return judged.withColumn("rows_written", F.when(F.col("verdict") == ACCEPTED, F.col("records")).otherwise(0))
+
+
 def _lifetimes(staged: DataFrame) -> DataFrame:
     """Each CSV file's ``folder``, ``header`` and ``age``, and as ``replaced_at`` the age of its successor, if any."""
-    files = staged.where(is_csv(F.col("path"))).select("folder", "header", file_age().alias("age"))
+    files = staged.where(F.isnotnull("encoding")).select("folder", "header", file_age().alias("age"))
     return files.withColumn("replaced_at", F.lead("age").over(Window.partitionBy("age.path").orderBy("age")))
 
 

@@ -24,10 +24,14 @@ from docketlake.operators.csv_files import (
     sanitize_columns,
     scrub_cells,
 )
+from docketlake.operators.ordering import latest_per_key
+from docketlake.operators.reconciliation import UnreconciledUploads, production_receipts
 from docketlake.sources.lake import HeaderManifest, Lake
 from docketlake.sources.output import Output
 from docketlake.sources.production import ProductionStore
+from docketlake.sources.production_copy import ProductionCopy
 from docketlake.sources.tables import read_for_parsing
+from docketlake.sources.vault import Vault
 from docketlake.streaming.uploads import LOG_BYTES_PER_BATCH, UploadGate
 from docketlake.workspace import checkpoint, run_together
 
@@ -53,16 +57,23 @@ def ingest_uploads(
     ``lake_root`` files are promoted in place; otherwise into a copy of their production folders in the output.
     ``table_names`` fixes the tables of some production folders, which are otherwise named after their newest file.
     ``fail_on_rejection`` ends the run with an error after the good files are promoted, so that monitoring sees it.
+
+    An upload is read once, and the bytes that were judged are the ones promoted. One that is removed before that has
+    ``vanished``, and one that passes but cannot be written is ``not_written``. Receipts are stored in ``verdicts``.
     """
     output = Output.of(spark, "ingest_uploads", output_dir)
     lake, known = _lake(spark, data_dir, lake_root), _manifest(spark, data_dir, lake_root, output_dir)
-    staged, existing = run_together(spark, [lambda: _staged(lake), lambda: known.headers_of(_twins(lake))])
-    verdicts = output.store(gate.schema_gate(staged, staged, existing), "verdicts")
-
     store = ProductionStore(lake, output, database, table_names)
-    store.promote(verdicts.where(F.col("verdict") == gate.ACCEPTED), existing)
-    if fail_on_rejection and (message := gate.describe_rejections(verdicts, staged, existing)):
-        raise gate.RejectedUploads(message)
+    staged, existing = run_together(
+        spark, [lambda: checkpoint(store.vault.admit(lake.under(STAGING))), lambda: known.headers_of(_twins(lake))]
+    )
+    judged = checkpoint(gate.schema_gate(staged, staged, existing))
+    receipts = store.promote(judged, existing)
+    verdicts = output.store(gate.confirm_writes(judged, receipts.rows), "verdicts")
+    if fail_on_rejection:
+        messages = [gate.describe_rejections(judged, staged, existing), receipts.describe_failures()]
+        if any(messages):
+            raise gate.RejectedUploads("\n".join(filter(None, messages)))
     return verdicts.select(*_VERDICT_COLUMNS)
 
 
@@ -81,19 +92,56 @@ def ingest_uploads_stream(
     """Judge and promote the staged objects as a stream of arrivals, and return all verdicts so far.
 
     Each run into the same ``output_dir`` handles the objects that are new or were replaced since the last, so a
-    corrected file is judged again. ``list_blockers`` adds each arrival's ``attempt`` and the files that block it.
-    The other options are those of ``ingest_uploads``.
+    corrected file is judged again, and tries again to write what was ``not_written``. ``list_blockers`` adds each
+    arrival's ``attempt`` and the files that block it. The other options are those of ``ingest_uploads``.
     """
     output = Output.of(spark, "ingest_uploads_stream", output_dir)
     store = ProductionStore(_lake(spark, data_dir, lake_root), output, database, table_names)
     uploads = UploadGate(store, list_blockers)
     uploads.log_arrivals(_manifest(spark, data_dir, lake_root, output_dir))
     uploads.start(batch_bytes=batch_bytes).awaitTermination()
-    if fail_on_rejection and uploads.rejections:
-        raise gate.RejectedUploads("\n".join(uploads.rejections))
+    if fail_on_rejection:
+        uploads.raise_on_rejection()
     return uploads.verdicts().select(*(ARRIVAL_COLUMNS if list_blockers else _VERDICT_COLUMNS))
 
 
+def reconcile_production(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_root: str | None = None,
+    fail_on_unrepaired: bool = False,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Compare production with the accepted uploads record by record, repair a copy of it, and account for each file.
+
+    An accepted upload's file is ``found`` ``missing``, ``stale`` or ``current``, with the numbers of records that it
+    lacks and has too many. Any other CSV file there has a ``rejected_upload`` or ``no_upload``. ``header`` and
+    ``records`` are read back after the repair.
+
+    The store itself is not touched, so a rerun finds the same. The output gets the repaired copy as ``lake``, the
+    ``verdicts``, the ``differences`` of the stale files, and the uploads that a second comparison finds still
+    ``unrepaired``. ``fail_on_unrepaired`` makes any of those an error, once all that is written.
+    """
+    output, lake = Output.of(spark, "reconcile_production", output_dir), _lake(spark, data_dir, lake_root)
+    vault, production = Vault(output), lake.under(PRODUCTION).where(~is_folder_marker(F.col("path")))
+    with output.replacing("lake") as root:
+        copy = ProductionCopy(root)
+        staged, held = run_together(
+            spark, [lambda: checkpoint(vault.admit(lake.under(STAGING))), partial(copy.fill, production)]
+        )
+        verdicts = output.store(gate.schema_gate(staged, staged, held).drop("rows_written"), "verdicts")
+        accepted = latest_per_key(verdicts.where(F.col("verdict") == gate.ACCEPTED), ["path"], ["modified_at"])
+        result = copy.reconcile(vault.due_files(accepted), held)
+
+    receipts = production_receipts(result.findings, result.held, staged)
+    reports = {"receipts": receipts, "unrepaired": result.unrepaired, "differences": result.differences}
+    receipts, unrepaired, _ = run_together(spark, [partial(output.store, df, name) for name, df in reports.items()])
+    if fail_on_unrepaired and (first := unrepaired.orderBy("path").first()):
+        raise UnreconciledUploads(f"{unrepaired.count()} files are not as they are due; {first.path} is {first.found}.")
+    return receipts
+
+
 def audit_lake(
     spark: SparkSession,
     data_dir: str,

@@ -58,8 +58,7 @@ class Lake:
 
     def open(self) -> DataFrame:
         """The CSV files, decoded as by ``open_objects``. No other file is ever read."""
-        files = self.csv_files().entries
-        return open_objects(files if self.root is None else read_objects(files, self.root))
+        return open_objects(self.csv_files().as_table())
 
     def with_other_files(self, csv_files: DataFrame) -> DataFrame:
         """Rows that describe the CSV files, and a row with just the listing for every other object."""
@@ -73,8 +72,18 @@ class Lake:
             copy_objects(self.entries, self.root, root)
 
     def as_table(self) -> DataFrame:
-        """Every object with its content, which has to be under 2 GB."""
-        return self.entries.select(*VERSION, "content") if self.root is None else read_objects(self.entries, self.root)
+        """Every object with its present content, which has to be under 2 GB. One that is gone fails the read."""
+        if self.root is None:
+            return self.entries.select(*VERSION, "content")
+        gone = F.raise_error(F.concat("path", F.lit(" was removed after it had been listed; run the job again.")))
+        return read_objects(self.entries, self.root).select(*VERSION, F.coalesce("content", gone).alias("content"))
+
+    def as_found(self) -> DataFrame:
+        """Like ``as_table``, but an object that was replaced has its new time, and one that is gone no content."""
+        if self.root is None:
+            return self.as_table()
+        modified_at = F.coalesce("now", "modified_at").alias("modified_at")
+        return read_objects(self.entries, self.root).select("path", modified_at, "content")
 
 
 class HeaderManifest:

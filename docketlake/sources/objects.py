@@ -6,16 +6,20 @@ writers choose their own file names. So executors list, read and write these fil
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from docketlake.operators.relations import union_all
 from docketlake.workspace import measured_checkpoint
@@ -25,6 +29,25 @@ _LEADS_ELSEWHERE = re.compile(r"(?:^|(?<=/))(?:/|\.(?=\.?/))|\x00")
 # What Hadoop would read as a pattern, a scheme, a partition or a hidden file.
 MISREAD_BY_SPARK = r"(?:^|(?<=/))[._/]|[%:=*?\[\]{}\\\x00-\x1f]"
 
+_BYTES_PER_BATCH = 16 << 20
+_FOUND = pa.schema({"now": pa.timestamp("us", "UTC"), "content": pa.binary()})
+_RECEIPT = pa.schema({"written_bytes": pa.int64(), "written_sha256": pa.string(), "write_error": pa.string()})
+
+
+class Receipts(NamedTuple):
+    """What the executors did with each ``path``: ``written_bytes`` and ``written_sha256``, or a ``write_error``."""
+
+    rows: DataFrame
+    failures: int
+
+    def describe_failures(self, most_named: int = 20) -> str:
+        """A message that names the first few files that were not written, and why; empty if there are none."""
+        if not self.failures:
+            return ""
+        first = self.rows.where(F.isnotnull("write_error")).orderBy("path").take(most_named)
+        named = ", ".join(f"{receipt.path} ({receipt.write_error})" for receipt in first)
+        return f"{self.failures} files could not be written, among them: {named}"
+
 
 def stored_path(root: str, path: str) -> str:
     """Where the object ``path`` is kept below ``root``: under its exact name, unless that would lead elsewhere."""
@@ -63,19 +86,56 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     return union_all(levels)
 
 
-def read_objects(listed: DataFrame, root: str) -> DataFrame:
-    """The ``listed`` files with their ``content``. One changed or removed since is no longer that file."""
+def read_objects(listed: DataFrame, root: str, kept_as: Column | None = None) -> DataFrame:
+    """Add to every ``listed`` row the ``content`` of its file and the time that has ``now``; nulls if it is gone.
+
+    The file is the one of the row's ``path``, unless it is ``kept_as`` another.
+    """
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open_store(root)
         for batch in batches:
-            for row, entry in enumerate(batch.to_pylist()):
-                location = posixpath.join(base, entry["path"])
-                if store.get_file_info(location).mtime == entry["modified_at"]:
-                    with store.open_input_stream(location, compression=None) as stream:
-                        yield batch.slice(row, 1).append_column("content", pa.array([stream.read()], pa.binary()))
+            found, size = [], 0
+            for row, name in enumerate(batch["_file"].to_pylist(), 1):
+                found.append(_read_file(store, stored_path(base, name)))
+                size += len(found[-1].get("content", b""))
+                if size >= _BYTES_PER_BATCH or row == len(batch):
+                    yield _beside(batch[row - len(found) : row].drop_columns("_file"), found, _FOUND)
+                    found, size = [], 0
+
+    located = _spread(listed).withColumn("_file", F.col("path") if kept_as is None else kept_as)
+    return located.mapInArrow(read_files, StructType([*listed.schema, *from_arrow_schema(_FOUND)]))
+
+
+def keep_objects(objects: DataFrame, root: str, kept_as: Column) -> DataFrame:
+    """The same rows, each handed on once a file below ``root`` has its ``content``. None is ever replaced."""
+
+    def keep_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = _open_store(root)
+        for batch in batches:
+            for name, content in zip(batch["_file"].to_pylist(), batch["content"]):
+                if content.is_valid and store.get_file_info(stored_path(base, name)).size != content.as_buffer().size:
+                    with _whole_file(store, stored_path(base, name)) as stream:
+                        stream.write(content.as_buffer())
+            yield batch.drop_columns("_file")
+
+    return objects.withColumn("_file", kept_as).mapInArrow(keep_files, objects.schema)
 
-    return _spread(listed).mapInArrow(read_files, "path string, modified_at timestamp, content binary")
+
+def write_with_receipts(objects: DataFrame, root: str) -> Receipts:
+    """Like ``write_objects``, but a file that cannot be written does not hold up the others."""
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = _open_store(root)
+        for batch in batches:
+            targets = [stored_path(base, path) for path in batch["path"].to_pylist()]
+            receipts = [_write_file(store, target, content) for target, content in zip(targets, batch["content"])]
+            yield _beside(batch.select(["path"]), receipts, _RECEIPT)
+
+    schema = StructType([objects.schema["path"], *from_arrow_schema(_RECEIPT)])
+    receipts = objects.select("path", "content").mapInArrow(write_files, schema)
+    rows, counts = measured_checkpoint(receipts, failures=F.count("write_error"))
+    return Receipts(rows, counts["failures"])
 
 
 def write_objects(objects: DataFrame, root: str, place: Callable[[str, str], str] = stored_path) -> None:
@@ -104,7 +164,36 @@ def copy_objects(listed: DataFrame, root: str, new_root: str) -> None:
                     stream.upload(source)
             yield batch.select(["path"])
 
-    _spread(listed).mapInArrow(copy_files, "path string").write.save(format="noop", mode="append")
+    _spread(listed.select("path")).mapInArrow(copy_files, "path string").write.save(format="noop", mode="append")
+
+
+def _read_file(store: fs.FileSystem, location: str) -> dict:
+    with suppress(FileNotFoundError):
+        if (info := store.get_file_info(location)).is_file:
+            with store.open_input_stream(location, compression=None) as stream:
+                return {"now": info.mtime, "content": stream.read()}
+    return {}
+
+
+def _write_file(store: fs.FileSystem, target: str, content: pa.BinaryScalar) -> dict:
+    if not content.is_valid:
+        return {"write_error": "Its content is lost."}
+    data = content.as_buffer()
+    try:
+        if store.get_file_info(target).type == fs.FileType.Directory:
+            return {"write_error": "A folder has its name."}
+        with _whole_file(store, target) as stream:
+            stream.write(data)
+        if store.get_file_info(target).size != data.size:
+            return {"write_error": "The store does not hold all of it."}
+    except OSError as error:
+        return {"write_error": str(error)}
+    return {"written_bytes": data.size, "written_sha256": hashlib.sha256(data).hexdigest()}
+
+
+def _beside(rows: pa.RecordBatch, added: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    columns = pa.RecordBatch.from_pylist(added, schema).columns
+    return pa.record_batch([*rows.columns, *columns], [*rows.schema.names, *schema.names])
 
 
 @contextmanager
@@ -119,7 +208,7 @@ def _whole_file(store: fs.FileSystem, target: str) -> Iterator[pa.NativeFile]:
 
 
 def _spread(listed: DataFrame) -> DataFrame:
-    return listed.select("path", "modified_at").repartition(listed.sparkSession.sparkContext.defaultParallelism, "path")
+    return listed.repartition(listed.sparkSession.sparkContext.defaultParallelism, "path")
 
 
 def _percent_encoded(found: re.Match) -> str:

@@ -13,14 +13,23 @@ from pyspark.sql import functions as F
 
 from docketlake.functions.csv_text import UTF_8
 from docketlake.functions.paths import ancestors_of, is_csv
-from docketlake.operators.csv_files import PRODUCTION, STAGING, VERSION, scrub_files, transcode_files
-from docketlake.operators.headers import as_promoted, plan_tables, production_twin
+from docketlake.operators.csv_files import PRODUCTION, VERSION, transcode_files
+from docketlake.operators.gate import ACCEPTED, confirm_writes
+from docketlake.operators.headers import as_promoted, plan_tables
 from docketlake.operators.ordering import latest_per_key
 from docketlake.operators.relations import union_all
 from docketlake.sources.catalog import register_csv_table, retire_csv_table, scan_table
 from docketlake.sources.lake import Lake
-from docketlake.sources.objects import MISREAD_BY_SPARK, readable_path, stored_path, write_objects
+from docketlake.sources.objects import (
+    MISREAD_BY_SPARK,
+    Receipts,
+    readable_path,
+    stored_path,
+    write_objects,
+    write_with_receipts,
+)
 from docketlake.sources.output import Output
+from docketlake.sources.vault import Vault
 from docketlake.workspace import checkpoint, measured_checkpoint, run_together
 
 _TABLES_AT_A_TIME = 256
@@ -44,36 +53,37 @@ class ProductionStore:
     def root(self) -> str:
         return self.lake.root or self.output.path("lake")
 
-    def promote(self, accepted: DataFrame, existing: DataFrame, earlier: DataFrame | None = None) -> None:
-        """Write the ``accepted`` uploads, scrubbed, over any files of the same names, and register their tables.
+    @property
+    def vault(self) -> Vault:
+        return Vault(self.output)
 
-        ``existing`` has the headers of the production files. With the uploads that were promoted ``earlier``, files
-        and tables end up as if all had come at once: a table named after one of those gives way to its successor.
-        """
-        accepted = accepted.select(*VERSION, "folder", "header")
-        earlier = accepted.limit(0) if earlier is None else earlier.select(accepted.columns)
-        current = latest_per_key(accepted.unionByName(earlier), ["path"], ["modified_at"])
-        promoted, touched = as_promoted(current), as_promoted(accepted).select("folder").distinct()
+    def promote(self, verdicts: DataFrame, existing: DataFrame, earlier: DataFrame | None = None) -> Receipts:
+        """Write the accepted uploads, scrubbed, over any files of the same names, and register the tables written to.
 
-        def write_uploads() -> None:
-            uploads = self.lake.under(STAGING).among(current.join(accepted, list(VERSION), "left_semi"))
-            write_objects(scrub_files(uploads.open()).withColumn("path", production_twin(F.col("path"))), self.root)
+        The bytes come from the ``vault``, so they are the ones that were judged. ``existing`` has the headers of the
+        production files. With the ``earlier`` verdicts, files and tables end up as if all uploads had come at once: no
+        version replaces a newer one, and a table named after an earlier upload gives way to its successor.
+        """
+        accepted = _accepted(verdicts)
+        earlier = accepted.limit(0) if earlier is None else _accepted(earlier)
+        due = _newest(accepted.withColumn("is_new", F.lit(True)), earlier).where("is_new")
 
         def copy_neighbours() -> None:
-            first_touched = touched.join(as_promoted(earlier), "folder", "left_anti")
-            neighbours = existing.join(first_touched, "folder", "left_semi").join(promoted, "path", "left_anti")
+            twins = as_promoted(accepted)
+            first_touched = twins.select("folder").join(as_promoted(earlier), "folder", "left_anti")
+            neighbours = existing.join(first_touched, "folder", "left_semi").join(twins, "path", "left_anti")
             self.copy_in(self.lake.under(PRODUCTION).among(neighbours))
 
-        steps = [partial(self.output.store, plan_tables(promoted, self.table_names), "tables"), write_uploads]
-        plan, *_ = run_together(self.output.spark, steps if self.lake.root else [*steps, copy_neighbours])
+        def write_uploads() -> Receipts:
+            return write_with_receipts(self.vault.due_files(due), self.root)
 
-        tables, before = _planned(plan), _planned(plan_tables(as_promoted(earlier), self.table_names))
-        unchanged = before.join(touched, "folder", "left_anti")
-        files = existing.join(promoted, "path", "left_anti").unionByName(promoted, allowMissingColumns=True)
-        for batch in self._located(tables.join(unchanged, ["table_name", "folder"], "left_anti"), files):
-            self._register(batch)
-        for table in before.join(tables, "table_name", "left_anti").toLocalIterator():
-            retire_csv_table(self.output.spark, self._name(table))
+        steps = [write_uploads, partial(self._plan, accepted, earlier)]
+        receipts, plan, *_ = run_together(self.output.spark, steps if self.lake.root else [*steps, copy_neighbours])
+        if receipts.failures:
+            accepted = _accepted(confirm_writes(verdicts, receipts.rows))
+            plan = self._plan(accepted, earlier)
+        self._update_tables(plan, accepted, existing, earlier)
+        return receipts
 
     def copy_in(self, files: Lake) -> None:
         """Write production files held in a table to the store, all in UTF-8."""
@@ -90,6 +100,19 @@ class ProductionStore:
         sums = [F.sum("rows").alias("row_count"), F.sum("values").alias("first_column_values")]
         return planned.join(union_all(counts).groupBy("table_name").agg(*sums), "table_name")
 
+    def _plan(self, accepted: DataFrame, earlier: DataFrame) -> DataFrame:
+        return self.output.store(plan_tables(as_promoted(_newest(accepted, earlier)), self.table_names), "tables")
+
+    def _update_tables(self, plan: DataFrame, written: DataFrame, existing: DataFrame, earlier: DataFrame) -> None:
+        tables, before = _planned(plan), _planned(plan_tables(as_promoted(earlier), self.table_names))
+        unchanged = before.join(as_promoted(written), "folder", "left_anti")
+        promoted = as_promoted(_newest(written, earlier))
+        files = existing.join(promoted, "path", "left_anti").unionByName(promoted, allowMissingColumns=True)
+        for batch in self._located(tables.join(unchanged, ["table_name", "folder"], "left_anti"), files):
+            self._register(batch)
+        for table in before.join(tables, "table_name", "left_anti").toLocalIterator():
+            retire_csv_table(self.output.spark, self._name(table))
+
     def _located(self, tables: DataFrame, files: DataFrame) -> Iterator[list[tuple[Row, str]]]:
         """The tables with the folders to read them from, a bounded batch at a time, as the catalog takes them singly.
 
@@ -137,5 +160,13 @@ class ProductionStore:
         return f"{self.database}.{table.table_name}"
 
 
+def _accepted(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(F.col("verdict") == ACCEPTED).select(*VERSION, "folder", "header", "digest")
+
+
+def _newest(uploads: DataFrame, others: DataFrame) -> DataFrame:
+    return latest_per_key(uploads.unionByName(others, allowMissingColumns=True), ["path"], ["modified_at"])
+
+
 def _planned(plan: DataFrame) -> DataFrame:
     return plan.where(F.isnull("skipped")).drop("skipped")

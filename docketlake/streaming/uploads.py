@@ -9,8 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docketlake.operators.csv_files import PRODUCTION, STAGING, VERSION, manifest
-from docketlake.operators.gate import ACCEPTED, describe_rejections, name_blockers, schema_gate
+from docketlake.operators.csv_files import PRODUCTION, STAGING, VERSION
+from docketlake.operators.gate import (
+    ACCEPTED,
+    NOT_WRITTEN,
+    RejectedUploads,
+    confirm_writes,
+    describe_rejections,
+    name_blockers,
+    schema_gate,
+)
 from docketlake.operators.relations import lookup_table
 from docketlake.sources.lake import HEADER_SCHEMA, HeaderManifest
 from docketlake.sources.production import ProductionStore
@@ -23,8 +31,10 @@ logger = logging.getLogger(__name__)
 # The arrivals of a batch take up at most about this much of their log.
 LOG_BYTES_PER_BATCH = 16 << 20
 
-_ARRIVAL_SCHEMA = f"{HEADER_SCHEMA}, records bigint, widest int"
-_VERDICT_SCHEMA = f"{HEADER_SCHEMA}, verdict string, rows_written bigint, blocking_files array<string>"
+_ARRIVAL_SCHEMA = f"{HEADER_SCHEMA}, digest string, records bigint, widest int"
+_VERDICT_SCHEMA = f"""
+    {_ARRIVAL_SCHEMA}, verdict string, rows_written bigint, blocking_files array<string>, written_bytes bigint,
+    written_sha256 string, write_error string"""
 
 
 class UploadGate:
@@ -32,8 +42,11 @@ class UploadGate:
 
     An arrival is a path with its time, so a file that returns corrected is judged again. Spark's file source would
     miss that, and empty and hidden files too. The query therefore reads a log of arrivals, which holds their headers
-    but not their content. ``list_blockers`` stores with each verdict all the files that block it, of which a folder
-    may have many; the message about a batch's rejections names some in any case.
+    and digests. Their bytes go to the store's vault as they are logged, so it does not matter what becomes of a staged
+    file after that, and a verdict is stored only with the receipt for its production file.
+
+    ``list_blockers`` stores with each verdict all the files that block it, of which a folder may have many; the
+    message about a batch's rejections names some in any case.
     """
 
     def __init__(self, store: ProductionStore, list_blockers: bool = False) -> None:
@@ -43,17 +56,25 @@ class UploadGate:
         self._production = Versions(store.output / "production_at_start", HEADER_SCHEMA)
         self._arrivals = ChangeTable(store.output / "arrivals", _ARRIVAL_SCHEMA)
         self._verdicts = ChangeTable(store.output / "verdicts", _VERDICT_SCHEMA)
+        self._written_late = ChangeTable(store.output / "written_late", _VERDICT_SCHEMA)
 
     def log_arrivals(self, headers: HeaderManifest) -> None:
-        """Log the staged objects that are new or have changed. The first call also records production's headers."""
+        """Copy and log the staged objects that are new or changed. The first call also notes production's headers."""
         if not self._production.numbers():
             self._production.write_once(0, headers.headers_of(self._store.lake.under(PRODUCTION)))
         staged = self._store.lake.under(STAGING)
-        new = staged.among(staged.listing().join(self._arrivals.read(), list(VERSION), "left_anti"))
-        self._arrivals.append(new.with_other_files(manifest(new.open())))
+        if self._arrivals.batches():
+            staged = staged.among(staged.listing().join(self._arrivals.read(), list(VERSION), "left_anti"))
+        self._arrivals.append(self._store.vault.admit(staged))
 
     def start(self, interval: str | None = None, batch_bytes: int = LOG_BYTES_PER_BATCH) -> StreamingQuery:
-        """Handle the logged arrivals. The log knows their order, so batches may hold them in any."""
+        """Try again the writes that failed before, and handle the logged arrivals, in batches of any order."""
+        if self._verdicts.batches():
+            unwritten = self._current_verdicts().where(F.col("verdict") == NOT_WRITTEN)
+            if not unwritten.isEmpty():
+                passed = checkpoint(unwritten.withColumn("verdict", F.lit(ACCEPTED)))
+                retried = confirm_writes(passed, self._write(passed))
+                self._written_late.append(retried.where(F.col("verdict") == ACCEPTED))
         return start_query(self._arrivals.stream(batch_bytes), self.handle_batch, self._store.output, interval)
 
     def handle_batch(self, arrivals: DataFrame, batch_id: int) -> None:
@@ -62,23 +83,36 @@ class UploadGate:
             return
         folders = lookup_table(arrivals.select("folder").distinct())
         staged, production = self._arrivals.read().join(folders, "folder", "left_semi"), self._production.latest()
-        verdicts = checkpoint(schema_gate(arrivals, staged, production))
-        if self._list_blockers:
-            verdicts = checkpoint(name_blockers(verdicts, staged, production))
-
-        is_accepted = F.col("verdict") == ACCEPTED
-        accepted, earlier = verdicts.where(is_accepted), self._verdicts.read().where(is_accepted)
-        steps = [
-            partial(describe_rejections, verdicts, staged, production),
-            partial(self._store.promote, accepted, production, earlier),
-        ]
-        message, _ = run_together(self._store.output.spark, steps)
-        if message:
-            logger.warning(message)
-            self.rejections.append(message)
-        self._verdicts.apply(verdicts, batch_id)
+        judged = checkpoint(schema_gate(arrivals, staged, production))
+
+        def explain() -> DataFrame:
+            verdicts = checkpoint(name_blockers(judged, staged, production)) if self._list_blockers else judged
+            self._signal(describe_rejections(verdicts, staged, production))
+            return verdicts
+
+        verdicts, receipts = run_together(self._store.output.spark, [explain, partial(self._write, judged)])
+        self._verdicts.apply(confirm_writes(verdicts, receipts), batch_id)
 
     def verdicts(self) -> DataFrame:
-        """The verdict on every arrival so far. ``attempt`` counts the arrivals under one path, from 1."""
+        """The verdict on every arrival so far, with any receipt. ``attempt`` counts a path's arrivals, from 1."""
         attempt = F.row_number().over(Window.partitionBy("path").orderBy("modified_at"))
-        return self._verdicts.read().withColumn("attempt", attempt)
+        return self._current_verdicts().withColumn("attempt", attempt)
+
+    def raise_on_rejection(self) -> None:
+        """Raise ``RejectedUploads`` with all that this gate has signalled, if it has."""
+        if self.rejections:
+            raise RejectedUploads("\n".join(self.rejections))
+
+    def _current_verdicts(self) -> DataFrame:
+        late = self._written_late.read()
+        return self._verdicts.read().join(late, list(VERSION), "left_anti").unionByName(late)
+
+    def _write(self, verdicts: DataFrame) -> DataFrame:
+        receipts = self._store.promote(verdicts, self._production.latest(), self._current_verdicts())
+        self._signal(receipts.describe_failures())
+        return receipts.rows
+
+    def _signal(self, message: str) -> None:
+        if message:
+            logger.warning(message)
+            self.rejections.append(message)
