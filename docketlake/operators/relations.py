@@ -45,6 +45,12 @@ def lookup_table(df: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataF
     return F.broadcast(saved) if size <= broadcast_bytes else saved
 
 
+def broadcast_if_small(df: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame | None:
+    """A ``lookup_table`` for a join that is only worth making by broadcast; None if it measures too large for that."""
+    saved, size = _with_size(df)
+    return F.broadcast(saved) if size <= broadcast_bytes else None
+
+
 def join_lookup(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

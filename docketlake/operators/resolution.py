@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from docketlake.functions.names import ABBREVIATIONS, STOPWORDS, clean_name
 from docketlake.functions.similarity import EDIT, GESTALT
-from docketlake.functions.text import recode
 from docketlake.operators.graphs import claim_in_order, connected_components
 from docketlake.operators.limits import LIMITS, GroupSizes, Limits, measure_groups
 from docketlake.operators.ordering import number_rows
 from docketlake.operators.relations import join_lookup, lookup_table, union_all
-from docketlake.operators.similar_names import ORDER, NameSearch, similar_names, similar_names_between
+from docketlake.operators.similar_names import ORDER, NameSearch, SharedSearch, similar_names, similar_names_between
 from docketlake.workspace import checkpoint
 
 JURISDICTION = ("jurisdiction",)
@@ -92,29 +91,14 @@ def renumber(names: DataFrame) -> DataFrame:
 
 
 def assign_leaders(
-    names: DataFrame,
-    keys: Sequence[str] = JURISDICTION,
-    scorer: Column | str = EDIT,
-    limits: Limits = LIMITS,
-    variant: str | None = None,
+    names: DataFrame, keys: Sequence[str] = JURISDICTION, scorer: str = EDIT, limits: Limits = LIMITS
 ) -> DataFrame:
-    """Add ``leader_name`` and ``leader_row_id`` to distinct names. ``variant`` is as in ``NameSearch``.
+    """Add ``leader_name`` and ``leader_row_id`` to distinct names.
 
     Large groups are resolved in growing waves. The leaders so far first claim their variants from a wave, and only
     the rest are compared with each other. That spares pairing up a known filer's thousands of spellings.
     """
-    search, claims, leaders = NameSearch(keys, scorer, limits, variant), [], []
-    for wave, sizes in _waves(names.select(*keys, "clean_name", ORDER), keys, limits):
-        if leaders:
-            matches = search.between(_in_groups_of(wave, union_all(leaders), keys), wave)
-            claims.append(checkpoint(_earliest(matches, keys)))
-            wave = checkpoint(_unclaimed(wave, claims[-1], keys))
-        links = search.within(wave, sizes).drop("matched", "total_length")
-        claims.append(checkpoint(_as_claims(claim_in_order(links, keys, limits.local_links), keys)))
-        leaders.append(_unclaimed(wave, claims[-1], keys))
-    return names.join(union_all(claims), [*keys, "clean_name"], "left").withColumns(
-        {"leader_name": F.coalesce("leader_name", "clean_name"), "leader_row_id": F.coalesce("leader_row_id", ORDER)}
-    )
+    return _assign_in_waves(names, NameSearch(keys, scorer, limits))
 
 
 def label_rows(cleaned: DataFrame, scorer: str = EDIT, limits: Limits = LIMITS) -> DataFrame:
@@ -124,18 +108,26 @@ def label_rows(cleaned: DataFrame, scorer: str = EDIT, limits: Limits = LIMITS)
 
 
 def roll_up_parties(assigned: DataFrame) -> DataFrame:
-    """One row per leader, with its aliases, its distinct attributes in order of appearance, and all its cases."""
-    parties = assigned.groupBy("jurisdiction", F.col("leader_name").alias("party_name")).agg(
-        F.sort_array(F.collect_list(F.struct(ORDER, "clean_name", *ATTRIBUTE_LISTS))).alias("names"),
-        F.sum("party_count").alias("party_count"),
+    """One row per leader, with its aliases, its distinct attributes in order of appearance, and all its cases.
+
+    Each value is reduced to its first appearance before any list is gathered, and that work is spread by value. So a
+    leader's row holds no more than it shows, however many aliases repeat the same attributes.
+    """
+    party, lists = ["jurisdiction", "leader_name"], {"clean_name": "names", **ATTRIBUTE_LISTS}
+    listed = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in lists)).alias("listed")
+    values = assigned.groupingSets([[*party, column] for column in lists], *party, *lists).agg(
+        listed, F.min(ORDER).alias(ORDER), F.sum("party_count").alias("party_count")
     )
-    return parties.select(
-        "jurisdiction",
-        "party_name",
-        F.slice("names.clean_name", 2, F.size("names")).alias("aliases"),
-        *(F.array_distinct(F.col("names")[column]).alias(name) for column, name in ATTRIBUTE_LISTS.items()),
-        "party_count",
+
+    def in_order(column: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("listed") == column, F.struct(ORDER, column))))[column]
+
+    parties = values.groupBy(*party).agg(
+        *(in_order(column).alias(name) for column, name in lists.items()),
+        F.sum(F.when(F.col("listed") == "clean_name", F.col("party_count"))).alias("party_count"),
     )
+    named = F.col("leader_name").alias("party_name"), F.slice("names", 2, F.size("names")).alias("aliases")
+    return parties.select("jurisdiction", *named, *ATTRIBUTE_LISTS.values(), "party_count")
 
 
 def resolution_stats(assigned: DataFrame, keys: Sequence[str] = JURISDICTION) -> DataFrame:
@@ -152,7 +144,7 @@ def resolution_stats(assigned: DataFrame, keys: Sequence[str] = JURISDICTION) ->
 def compare_settings(
     rows: DataFrame, settings: Mapping[str, NameRules] = SETTINGS, limits: Limits = LIMITS
 ) -> DataFrame:
-    """``resolution_stats`` under each of ``settings``, in one run. Settings that clean alike share their search."""
+    """``resolution_stats`` under each of ``settings``, in one search that scores each pair of names once."""
     cleanings = [replace(rules, scorer=EDIT) for rules in settings.values()]
     spellings = [
         F.struct(
@@ -165,17 +157,17 @@ def compare_settings(
     ]
     cleaned = rows.where(F.isnotnull("party_name")).select("*", F.inline(F.array(*spellings)))
     merged = merge_exact_names(cleaned, ["cleaning", "settings", *JURISDICTION])
-    names = checkpoint(merged.select("cleaning", F.explode("settings").alias("setting"), *NAME, ORDER, "source_rows"))
-    scorer = recode(F.col("setting"), {setting: rules.scorer for setting, rules in settings.items()})
-    assigned = assign_leaders(names, ["cleaning", "setting", *JURISDICTION], scorer, limits, variant="setting")
-    return resolution_stats(assigned, ["setting", *JURISDICTION])
+    names = checkpoint(merged.select(F.explode("settings").alias("setting"), *NAME, ORDER, "source_rows"))
+    keys, scorers = ["setting", *JURISDICTION], {setting: rules.scorer for setting, rules in settings.items()}
+    return resolution_stats(_assign_in_waves(names, SharedSearch(keys, scorers, limits)), keys)
 
 
 def resolve_load(stored: DataFrame | None, cleaned: DataFrame, load: int, limits: Limits = LIMITS) -> DataFrame:
     """Resolve a load's names against the ``stored`` results of earlier loads, none of which changes.
 
     The result is that load's addition to the store: its names with their ``first_load``, ``first_row_id`` and
-    ``leader_name``, and the ``party_count`` of this load alone.
+    ``leader_name``, and the ``party_count`` of this load alone. ``stored`` need only have the rows of the load's own
+    names and of the leaders that these may match.
     """
     names = checkpoint(merge_exact_names(cleaned).select(*NAME, F.lit(load).alias("first_load"), ORDER, "party_count"))
     columns = [*names.columns, "leader_name"]
@@ -214,6 +206,21 @@ def chain_groups(names: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     return described.select(*NAME, "group_name", "group_size", "group_leaders")
 
 
+def _assign_in_waves(names: DataFrame, search: NameSearch | SharedSearch) -> DataFrame:
+    keys, limits, claims, leaders = search.keys, search.limits, [], []
+    for wave, sizes in _waves(names.select(*keys, "clean_name", ORDER), keys, limits):
+        if leaders:
+            matches = search.between(_in_groups_of(wave, union_all(leaders), keys), wave)
+            claims.append(checkpoint(_earliest(matches, keys)))
+            wave = checkpoint(_unclaimed(wave, claims[-1], keys))
+        links = search.within(wave, sizes).drop("matched", "total_length")
+        claims.append(checkpoint(_as_claims(claim_in_order(links, keys, limits.local_links), keys)))
+        leaders.append(_unclaimed(wave, claims[-1], keys))
+    return names.join(union_all(claims), [*keys, "clean_name"], "left").withColumns(
+        {"leader_name": F.coalesce("leader_name", "clean_name"), "leader_row_id": F.coalesce("leader_row_id", ORDER)}
+    )
+
+
 def _waves(names: DataFrame, keys: Sequence[str], limits: Limits) -> Iterator[tuple[DataFrame, GroupSizes | None]]:
     """Consecutive stretches of every group's names that together cover them all, with their sizes if known."""
     sizes = measure_groups(names, keys)

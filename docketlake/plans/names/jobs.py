@@ -16,14 +16,11 @@ from docketlake.operators import filers, name_bands, resolution, similar_names
 from docketlake.operators.name_signatures import BANDING, Banding
 from docketlake.operators.resolution import JURISDICTION, NAME, RULES, NameRules
 from docketlake.sources.output import Output
+from docketlake.sources.party_index import PartyIndex
 from docketlake.sources.state import Versions
 from docketlake.sources.tables import read_for_parsing, read_tables
 from docketlake.workspace import checkpoint, run_together
 
-_LOAD_SCHEMA = """
-    jurisdiction string, clean_name string, first_load int, first_row_id bigint, party_count bigint,
-    leader_name string"""
-
 
 def resolve_parties(
     spark: SparkSession,
@@ -73,6 +70,14 @@ def count_band_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_bands.count_band_candidates(_names(spark, data_dir))
 
 
+def name_matching_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size a matching run before it is made: per jurisdiction, the rows to shuffle and the pairs to screen.
+
+    ``met_pairs`` are those that the shuffle brings together, and ``screened_pairs`` what the prefix filter leaves.
+    """
+    return similar_names.search_effort(_names(spark, data_dir), JURISDICTION)
+
+
 def fit_position_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the regression of letter sum on name length that sets the weight in the comparison band."""
     return name_bands.fit_position_weight(_cleaned(spark, data_dir).select(*NAME).distinct())
@@ -121,9 +126,10 @@ def extend_party_resolution(
     """Resolve and store the rows before ``new_from_year``, then fold in the others without moving any earlier name.
 
     Each later run into the same ``output_dir`` folds in, as one more load, the rows that no load has covered yet.
+    The stored parties are indexed, so a small load reads and moves only those that it may concern.
     """
     output = Output.of(spark, "extend_party_resolution", output_dir)
-    covered, loads = Versions(output / "rows", "row_id bigint"), Versions(output / "loads", _LOAD_SCHEMA)
+    covered, index = Versions(output / "rows", "row_id bigint"), PartyIndex(output / "parties")
     cleaned = _cleaned(spark, data_dir)
     covered.write_once(1, cleaned.where(F.col("year") < new_from_year).select("row_id"))
     new = cleaned.select("row_id").join(covered.read_all(), "row_id", "left_anti")
@@ -131,10 +137,10 @@ def extend_party_resolution(
         covered.write_next(new)
 
     # A load's rows are fixed before it is resolved, so a run that stopped in between is finished first.
-    for load in sorted(set(covered.numbers()) - set(loads.numbers())):
-        rows = cleaned.join(covered.read([load]), "row_id", "left_semi")
-        loads.write_once(load, resolution.resolve_load(loads.read_all() if loads.numbers() else None, rows, load))
-    return loads.read_all().groupBy(*NAME, "first_load", "leader_name").agg(F.sum("party_count").alias("party_count"))
+    for load in sorted(set(covered.numbers()) - set(index.loads())):
+        rows = checkpoint(cleaned.join(covered.read([load]), "row_id", "left_semi"))
+        index.add(resolution.resolve_load(index.relevant_to(rows), rows, load), load)
+    return index.read().groupBy(*NAME, "first_load", "leader_name").agg(F.sum("party_count").alias("party_count"))
 
 
 def name_chain_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,11 @@ def names(spark, rows):
 
 
 @pytest.mark.parametrize("scorer", ["edit", "gestalt"])
-@pytest.mark.parametrize("limits", [LIMITS, TINY, Limits(crowded_length=0)], ids=["plain", "mixed", "segments"])
+@pytest.mark.parametrize(
+    "limits",
+    [LIMITS, TINY, Limits(crowded_length=0), Limits(shuffled_row_cost=0, prefix_row_cost=0, trial_names=8)],
+    ids=["plain", "mixed", "segments", "counted, with prefixes"],
+)
 def test_no_pair_is_missed_or_repeated(names, rows, scorer, limits):
     pairs = similar_names(names, JURISDICTION, scorer, limits).select("jurisdiction", "earlier_name", "later_name")
     assert_same_rows(pairs, [pair[:3] for pair in model.similar_pairs(rows, scorer)])
@@ -88,12 +92,15 @@ def test_blocked_pairs_do_not_depend_on_the_size_of_any_group(names, monkeypatch
     assert_same_rows(similar_names_blocked(names, JURISDICTION), among_few)
 
 
-def test_scorers_that_share_a_search_still_get_their_own_leaders_in_every_wave(spark, rows):
+def test_settings_that_share_a_search_still_get_their_own_leaders_in_every_wave(spark, rows):
     settings = {scorer: resolution.NameRules(scorer=scorer) for scorer in ("edit", "gestalt")}
+    settings["digits"] = resolution.NameRules(remove_digits=False)
+    # Where digits are removed, these come first and so put half of the names in the opposite order.
+    rows = rows + [{**row, "row_id": -1000 - row["row_id"], "party_name": row["party_name"] + "1"} for row in rows[::2]]
     expected = [
-        (scorer, jurisdiction, len(set(model.leaders_of(ordered, scorer).values())))
-        for scorer in settings
-        for jurisdiction, ordered in model.names_in_order(rows).items()
+        (setting, jurisdiction, len(set(model.leaders_of(ordered, rules.scorer).values())))
+        for setting, rules in settings.items()
+        for jurisdiction, ordered in model.names_in_order(rows, rules).items()
     ]
     table, limits = spark.createDataFrame(rows, SCHEMAS["party_counts"]), Limits(first_wave=100)
     stats = resolution.compare_settings(table, settings, limits)
