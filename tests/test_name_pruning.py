@@ -62,13 +62,15 @@ def test_however_deep_the_prefix_filter_goes_it_loses_no_match(alphabet, length,
 
 def test_four_times_the_names_screen_far_fewer_than_sixteen_times_the_pairs_for_the_same_matches(spark):
     names = name_table(spark, few=made_up_names(5_000), many=made_up_names(20_000))
-    few, many = sorted(similar_names.search_effort(names, JURISDICTION).collect())
+    # Cheaper rows bring the filter within reach of so few names.
+    eager = Limits(prefix_row_cost=4)
+    few, many = sorted(similar_names.search_effort(names, JURISDICTION, eager).collect())
     assert many.met_pairs > 15 * few.met_pairs
     assert many.screened_pairs < 8 * few.screened_pairs
 
     unfiltered = rows_of(similar_names.similar_names(names, JURISDICTION, limits=Limits(prefix_row_cost=math.inf)))
     assert unfiltered
-    assert_same_rows(similar_names.similar_names(names, JURISDICTION), unfiltered)
+    assert_same_rows(similar_names.similar_names(names, JURISDICTION, limits=eager), unfiltered)
 
 
 def test_segments_are_chosen_where_they_spare_candidates_and_not_where_there_are_merely_many_names(spark):
