@@ -22,7 +22,6 @@ AWKWARD_TEXT = st.lists(
 
 def plain_encoder(file="byte_bpe_50k.json"):
     tokenizer = Tokenizer.from_buffer(read_vocabulary(file))
-    tokenizer.encode_special_tokens = True
     return lambda text, *end: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, *end], "<u4")
 
 
@@ -49,6 +48,7 @@ def test_encoding_by_distinct_words_equals_encoding_whole_texts(spark, file):
     @settings(max_examples=300, deadline=None)
     @given(st.lists(AWKWARD_TEXT, min_size=1, max_size=5))
     @example(["a\n\n", "b  ", "c.\n\nd's!'s", ""])
+    @example(["<|endoftext|> first", "hello <|endoftext|> world", "none", "last.<|endoftext|>"])
     def check(texts):
         found = encoder.encode(pa.array(["skipped", *texts])[1:])
         assert found.to_pylist() == [encode(text).tobytes() for text in texts]
