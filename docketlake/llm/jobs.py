@@ -130,9 +130,9 @@ def similar_vectors(
     training_rows: int = vector_index.TRAINING_ROWS,
 ) -> DataFrame:
     """Find the nearest embeddings by cosine for each one whose id is divisible by ``query_every``."""
-    embeddings = read_table(spark, data_dir, "embeddings")
-    index = vector_index.build_index(embeddings, training_rows=training_rows)
-    return neighbours.nearest_neighbours(index, embeddings.where(F.col("vec_id") % query_every == 0), k, probes=probes)
+    embeddings = _embeddings(spark, data_dir)
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return neighbours.search_embeddings(embeddings, queries, k, probes, training_rows)
 
 
 def deduplicated_lines(
@@ -141,9 +141,10 @@ def deduplicated_lines(
     *,
     min_words: int = line_dedup.MIN_WORDS,
     min_documents: int = line_dedup.MIN_DOCUMENTS,
+    min_copies: int = line_dedup.MIN_COPIES,
 ) -> DataFrame:
     """Return every document's text without the runs of lines that repeat an earlier place in the corpus."""
-    return line_dedup.dedupe_lines(_documents(spark, data_dir), min_words, min_documents)
+    return line_dedup.dedupe_lines(_documents(spark, data_dir), min_words, min_documents, min_copies)
 
 
 def whitened_embeddings(

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.llm.corpus import bounded_sample
-from docketlake.llm.vector_index import VectorIndex, as_matrix, directions, usable_vectors
+from docketlake.llm.vector_index import TRAINING_ROWS, VectorIndex, as_matrix, build_index, directions, usable_vectors
 from docketlake.operators.ordering import top_per_group
-from docketlake.operators.relations import join_salted
+from docketlake.operators.relations import join_salted, union_all
 from docketlake.workspace import scratch_table
 
 logger = logging.getLogger(__name__)
@@ -42,6 +42,19 @@ class Vectors(NamedTuple):
     matrix: np.ndarray
 
 
+def search_embeddings(
+    embeddings: DataFrame, queries: DataFrame, k: int = 5, probes: int | None = None, training_rows: int = TRAINING_ROWS
+) -> DataFrame:
+    """The ``nearest_neighbours`` of every usable query, among the embeddings of its own length.
+
+    Vectors of different lengths have no cosine, so each length that a query has gets an index of its own.
+    """
+    lengths = [length for (length,) in queries.select(F.array_size("embedding")).distinct().collect() if length]
+    parts = (embeddings.where(F.size("embedding") == length) for length in sorted(lengths) or [0])
+    indexes = (build_index(part, training_rows=training_rows) for part in parts)
+    return union_all(nearest_neighbours(index, queries, k, probes=probes) for index in indexes)
+
+
 def nearest_neighbours(
     index: VectorIndex, queries: DataFrame, k: int = 5, *, probes: int | None = None, caution: float = 2.1
 ) -> DataFrame:

@@ -16,9 +16,10 @@ def shared_length(left, right):
     return len(os.path.commonprefix([left, right]))
 
 
-def plain_dedupe(rows, min_words, min_documents):
+def plain_dedupe(rows, min_words, min_documents, min_copies):
     """Delete every window seen before that has enough words or a common line; short windows cover the long ones."""
     holders = Counter(line for _, text in rows for line in {line.strip(" \t\r") for line in (text or "").split("\n")})
+    copies = Counter(line.strip(" \t\r") for _, text in rows for line in (text or "").split("\n"))
     seen, results = set(), []
     for doc_id, text in sorted(rows):
         lines = (text or "").split("\n")
@@ -27,8 +28,9 @@ def plain_dedupe(rows, min_words, min_documents):
         for start in range(len(filled)):
             for end in range(start + 1, min(start + min_words + 1, len(filled)) + 1):
                 window = tuple(line for _, line in filled[start:end])
-                is_common = any(holders[line] >= min_documents for line in window)
-                if window in seen and (is_common or len(" ".join(window).split()) >= min_words):
+                is_common = any(holders[line] >= min_documents or copies[line] >= min_copies for line in window)
+                words = sum(max(len(line.split()), len(line) // 6) for line in window)
+                if window in seen and (is_common or words >= min_words):
                     removed.update(range(filled[start][0], filled[end - 1][0] + 1))
                 seen.add(window)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -58,18 +60,18 @@ def test_the_suffix_array_and_its_matches_equal_brute_force(spark, many_partitio
 
 
 def test_the_job_equals_a_scan_of_windows(spark, data_dir):
-    expected = plain_dedupe([(row["doc_id"], row["text"]) for row in load(data_dir, "documents")], 3, 3)
+    expected = plain_dedupe([(row["doc_id"], row["text"]) for row in load(data_dir, "documents")], 3, 3, 4)
     assert any(removed for _, _, removed in expected)
     assert_same_rows(jobs.deduplicated_lines(spark, data_dir), expected)
 
 
 # Of the 400 documents, over 200 hold the commonest line. No line is in 401, so there the words alone decide.
-@pytest.mark.parametrize(("min_words", "min_documents"), [(1, 401), (7, 401), (7, 200)])
-def test_texts_made_of_a_few_very_common_lines_equal_a_scan_of_windows(corpus, min_words, min_documents):
+@pytest.mark.parametrize("floors", [(1, 401, 10_000), (7, 401, 10_000), (7, 200, 10_000)])
+def test_texts_made_of_a_few_very_common_lines_equal_a_scan_of_windows(corpus, floors):
     draw = random.Random(5)
     lines = ["home", "home", "home", " home\r", "log in", "", "terms of use", "one two three four five six seven"]
     rows = [(n, "\n".join(draw.choices([*lines, f"own {n}"], k=draw.randint(1, 8)))) for n in range(400)]
-    assert_same_rows(dedupe_lines(corpus(rows), min_words, min_documents), plain_dedupe(rows, min_words, min_documents))
+    assert_same_rows(dedupe_lines(corpus(rows), *floors), plain_dedupe(rows, *floors))
 
 
 def test_short_headers_and_footers_go_between_unique_lines_and_chance_repeats_stay(corpus):
@@ -82,6 +84,14 @@ def test_short_headers_and_footers_go_between_unique_lines_and_chance_repeats_st
     assert_same_rows(dedupe_lines(corpus(pages + pair + chance)), untouched + shortened)
 
 
+def test_a_short_line_that_floods_one_document_and_a_long_one_without_spaces_go(corpus):
+    # Pages made up for the test.
+    unspaced = "本页内容仅供测试之用" * 3
+    rows = [(1, "\n".join(f"Click here\n{prose(n, 9)}" for n in range(50))), (2, unspaced), (3, f"Intro\n{unspaced}")]
+    once = "\n".join(["Click here", *(prose(n, 9) for n in range(50))])
+    assert_same_rows(dedupe_lines(corpus(rows)), [(1, once, 49), (2, unspaced, 0), (3, "Intro", 1)])
+
+
 def test_odd_rows_stay_and_later_copies_lose_their_runs(corpus):
     passage, chorus = f"{prose('a', 6)}\n\n{prose('b', 6)}", prose("c", 12)
     untouched = [*odd_rows(), (1, f"Title\n{passage}"), (2, f"Title\n{prose('d', 20)}")]
