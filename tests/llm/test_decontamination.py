@@ -68,7 +68,7 @@ def test_the_seed_join_misses_no_pair_although_items_share_stock_phrases(spark,
             tiles = sorted(plain_tiles(words_of(item), words_of(text), 3))
             coverage = sum(tile[2] for tile in tiles) / len(words_of(item))
             if coverage >= 0.6 or any(tile[2] >= long_tile for tile in tiles):
-                expected.append((doc_id, item_id, coverage, tiles))
+                expected.append((doc_id, item_id, coverage, tiles, 0))
     overlaps = benchmark_overlaps(corpus(rows), benchmark_of(spark, items), 3, 0.6, long_tile).collect()
     assert len(expected) > 50
     assert_same_rows([(row.document.doc_id, *row[1:]) for row in overlaps], expected)
@@ -85,12 +85,13 @@ def test_reordered_and_restyled_items_are_caught_and_odd_rows_are_clean(spark, c
         (None, prose("d", 10)),
         (5, f"{first} {first} {first}"),
     ]
-    clean = [*odd_rows(), (3, " ".join(first.split()[:7] * 3)), (4, " ".join(item.split()[::-1])), (2, "x")]
+    clean = [*odd_rows(), (3, " ".join(first.split()[:7] * 3)), (4, " ".join(item.split()[::-1])), (2, "x y")]
     docs = corpus(leaks + clean)
 
     flagged = [(1, True, 2, 7, 1.0), (2, True, 2, 7, 2 / 3), (2, True, 2, 7, 2 / 3), (None, True, 1, None, 1.0)]
     flagged.append((5, True, 2, 7, 1 / 3))
-    assert_same_rows(flag_contamination(docs, benchmark), flagged + [(row[0], False, 0, None, 0.0) for row in clean])
+    verdicts = flagged + [(row[0], False, 0, None, 0.0) for row in clean]
+    assert_same_rows(flag_contamination(docs, benchmark), [(*verdict, 0) for verdict in verdicts])
     assert_same_rows(kept_rows(drop_contaminated(docs, benchmark), docs), clean)
 
 
@@ -98,10 +99,30 @@ def test_a_long_passage_is_caught_anywhere_in_a_long_item_even_where_items_share
     items = [(n, f"a{n} {prose(n, 20)} b{n} {prose('stock', 9)} c{n} {prose(-n, 20)}") for n in (1, 2, 3)]
     words = words_of(items[0][1])
     rows = [(start, " ".join(words[start : start + 8])) for start in range(len(words) - 7)]
-    expected = [(start, True, 3 if start in (22, 23) else 1, 1, 8 / len(words)) for start, _ in rows]
+    expected = [(start, True, 3 if start in (22, 23) else 1, 1, 8 / len(words), 0) for start, _ in rows]
     assert_same_rows(flag_contamination(corpus(rows), benchmark_of(spark, items)), expected)
 
 
+def test_short_items_and_items_without_spaces_are_caught(spark, corpus):
+    # Questions made up for the test.
+    chinese = "如果一列火车每小时行驶六十公里那么它三个小时之后一共走了多远"
+    items = [(1, "Who wrote Moby Dick?"), (2, chinese), (3, "Yes."), (4, prose(4, 20))]
+    leaks = [(1, "Who wrote Moby Dick?"), (2, f"{prose(2, 30)} who WROTE Moby Dick {prose(3, 30)}"), (3, "yes")]
+    leaks += [(4, f"请回答{chinese}谢谢"), (5, f"{prose(4, 20)} Who wrote Moby Dick?")]
+    clean = [(6, "Who wrote Moby? Yes, Dick."), (7, "一列火车")]
+    found = flag_contamination(corpus(leaks + clean), benchmark_of(spark, items)).select("doc_id", "items", "item_id")
+    assert_same_rows(found, [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 2), (5, 2, 1), (6, 0, None), (7, 0, None)])
+
+
+def test_an_instruction_that_all_items_share_is_tiled_once_per_document_and_hides_no_leak(spark, corpus):
+    instruction = prose("instruction", 9)
+    items = [(n, f"{instruction} item{n} {prose(('item', n), 20)}") for n in range(2_000)]
+    rows = [(n, f"{prose(n, 15)} {instruction} doc{n}") for n in range(2_000)] + [(5_000, items[77][1])]
+    overlaps = benchmark_overlaps(corpus(rows), benchmark_of(spark, items))
+    expected = [(doc_id, 0, 2_000) for doc_id, _ in rows] + [(5_000, 77, 2_000)]
+    assert_same_rows(overlaps.select("document.doc_id", "item_id", "stock_items"), expected)
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark, corpus):
     assert drop_contaminated(corpus([(1, prose(1, 20))]), benchmark_of(spark, [])).count() == 1
 
