@@ -14,8 +14,10 @@ from docketlake.operators.relations import KeySizes, filter_in_place, join_salte
 from docketlake.workspace import measured_table, scratch_table
 
 _QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
-# The line with which a mail program introduces a quote.
-_ATTRIBUTION = r"(?i)(?:wrote|writes|schrieb|a écrit|escribió)[^:]{0,80}:\s*$"
+# How the line ends with which a mail program introduces a quote.
+_ATTRIBUTION = r"(?i:wrote|writes|schrieb|a écrit|escribió)[^:\n]{0,80}:[ \t]*+"
+_QUOTED_LINE = r"[ \t]*+>.*+\n?"
+_QUOTE_BLOCK = rf"(?md)^(?:(?=.*+\n\n?[ \t]*+>)(?![ \t]*+>).*{_ATTRIBUTION}\n\n?)?(?:{_QUOTED_LINE})++"
 _SENTENCE_END = r"[.!?]\s|[。！？]"
 _NOT_A_LETTER = r"[^a-z\p{L}\p{N}]+"
 
@@ -26,37 +28,44 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     A quoted sentence belongs to the first message of the thread that has it unquoted, whatever its case, punctuation
     and line breaks. A message replies to the earlier one that it quotes at the shallowest level; of several, to the
     one it quotes most, and then to the latest. The first reply to a message continues its conversation. A later
-    reply, or a message that quotes nothing known, starts a new one at turn 0. So each turn answers the one before it,
-    and each message appears once, with a ``text`` that has neither quotes nor the lines that introduce them.
+    reply, or a message that quotes nothing known, starts a new one at turn 0, and such a reply has the message that
+    it answers as its ``context``. So each turn answers the one before it, and each message has one row.
 
-    A null text is empty, and a null id, thread or role is a value like any other. Messages are ordered by ``sent``,
-    nulls last, then by id. Rows equal in all five columns are one message, other columns are not read, and no rows
-    give no rows.
+    A block of quoted lines is taken out of the ``text``, with the line that introduces it, if it quotes an earlier
+    message. Any other stays, since it may be a prompt, a note or a quote from elsewhere.
+
+    Texts of any length are read whole. A null one is empty, and a null id, thread or role is a value like any other.
+    Messages are ordered by ``sent``, nulls last, then by id. Rows equal in all five columns are one message, other
+    columns are not read, and no rows give no rows.
     """
     parsed = scratch_table(_parse(messages))
     replies = scratch_table(_replies(_passages(parsed)))
-    own_lines = F.transform(F.filter("lines", lambda line: line["level"] == 0), lambda line: line["body"])
-    text = F.btrim(F.regexp_replace(F.array_join(own_lines, "\n"), r"\n{3,}", "\n\n"), F.lit("\n"))
-    return (
-        parsed.join(_place_in_conversations(replies), "message", "left")
-        .join(replies, "message", "left")
-        .select(
-            F.md5(F.to_json(F.coalesce("head", "message"))).alias("conversation_id"),
-            F.coalesce("turn", F.lit(0)).alias("turn"),
-            "message.message_id",
-            F.col("parent.message_id").alias("replies_to"),
-            "message.thread",
-            "role",
-            text.alias("text"),
-        )
+    links = scratch_table(replies.join(_place_in_conversations(replies), "message", "left"))
+
+    def unlinked(block: Column, number: Column) -> Column:
+        return F.when(~F.coalesce(F.array_contains("linked", number), F.lit(False)), block)
+
+    kept = F.zip_with("gaps", F.transform("blocks", unlinked), lambda gap, block: F.concat_ws("", gap, block))
+    text = F.btrim(F.regexp_replace(F.array_join(kept, ""), r"\n{3,}", "\n\n"), F.lit("\n"))
+    turns = parsed.join(links, "message", "left").withColumn("text", text).drop("gaps", "blocks", "linked")
+    return _with_context(scratch_table(turns)).select(
+        F.md5(F.to_json(F.coalesce("head", "message"))).alias("conversation_id"),
+        F.coalesce("turn", F.lit(0)).alias("turn"),
+        "message.message_id",
+        F.col("parent.message_id").alias("replies_to"),
+        "message.thread",
+        "role",
+        "text",
+        "context",
     )
 
 
 def render_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """The linked turns as ChatML: ``conversation_id``, ``part``, ``thread``, ``messages``, ``chat``.
 
-    A conversation of more than ``turns_per_part`` goes on in further rows, so no row grows without bound. A null role
-    is written as "unknown", and a message cannot forge a turn, because ``<|`` in it becomes ``< |``.
+    A branch opens with its context, as turn -1. A conversation of more than ``turns_per_part`` goes on in further
+    rows, so no row grows without bound. A null role is written as "unknown", and a message cannot forge a turn,
+    because ``<|`` in it becomes ``< |``.
     """
 
     def as_chatml(turn: Column) -> Column:
@@ -64,62 +73,79 @@ def render_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
         return F.concat(F.lit("<|im_start|>"), F.replace(content, F.lit("<|"), F.lit("< |")), F.lit("<|im_end|>\n"))
 
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "message_id", "replies_to", "role", "text")))
-    parts = turns.groupBy("conversation_id", part, "thread").agg(in_order.alias("messages"))
+    own = F.struct("turn", "message_id", "replies_to", "role", "text")
+    shown = turns.select("conversation_id", part, "thread", F.explode(F.array("context", own)).alias("shown"))
+    in_order = F.sort_array(F.collect_list("shown"))
+    parts = shown.groupBy("conversation_id", "part", "thread").agg(in_order.alias("messages"))
     return parts.withColumn("chat", F.array_join(F.transform("messages", as_chatml), ""))
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Each distinct ``message``, a key that also orders it, with its ``role`` and its ``lines`` by quote level."""
+    """Each distinct ``message``, a key that also orders it, with its ``role``, quoted ``blocks`` and their ``gaps``."""
     role = F.col("role").cast("string").alias("role")
     digest = F.xxhash64(role.isNull(), role, text_or_empty()).alias("digest")
     message = F.struct(F.col("sent").isNull().alias("undated"), "sent", "message_id", "thread", digest)
+    text = F.replace("text", F.lit("\r\n"), F.lit("\n"))
+    parts = {"gaps": F.split(text, _QUOTE_BLOCK), "blocks": F.regexp_extract_all(text, F.lit(_QUOTE_BLOCK), 0)}
+    return messages.select(message.alias("message"), role, text_or_empty()).distinct().withColumns(parts).drop("text")
+
+
+def _passages(parsed: DataFrame) -> DataFrame:
+    """Each message's sentences by ``block`` and ``level``, as a ``passage`` of its thread, and its ``letters``."""
 
     def as_line(text: Column) -> Column:
-        marks = F.regexp_extract(text, _QUOTE_MARKS, 0)
-        level = F.length(F.translate(marks, " \t", ""))
+        level = F.length(F.translate(F.regexp_extract(text, _QUOTE_MARKS, 0), " \t", ""))
         return F.struct(level.alias("level"), F.regexp_replace(text, _QUOTE_MARKS, "").alias("body"))
 
     def is_content(line: Column, index: Column) -> Column:
         following, after_blank = F.get("lines", index + 1), F.get("lines", index + 2)
         next_level = F.greatest(following["level"], F.when(following["body"] == "", after_blank["level"]))
-        return ~F.coalesce((next_level > line["level"]) & line["body"].rlike(_ATTRIBUTION), F.lit(False))
-
-    distinct = messages.select(message.alias("message"), role, text_or_empty()).distinct()
-    split = distinct.select("message", "role", F.transform(F.split("text", r"\r?\n"), as_line).alias("lines"))
-    return split.withColumn("lines", F.filter("lines", is_content))
-
-
-def _passages(parsed: DataFrame) -> DataFrame:
-    """Each message's sentences by ``level``, as a ``passage`` hash within the thread and its number of ``letters``."""
+        return ~F.coalesce((next_level > line["level"]) & line["body"].rlike(f"{_ATTRIBUTION}$"), F.lit(False))
 
     # A quote may be wrapped anew, so each paragraph is first put on a line of its own, behind its level.
     def unwrapped(line: Column, index: Column) -> Column:
         continues = (F.trim(line["body"]) != "") & (F.get("lines", index - 1)["level"] == line["level"])
         return F.concat(F.when(continues, " ").otherwise(F.format_string("\n%d ", line["level"])), line["body"])
 
-    paragraphs = F.split(F.array_join(F.transform("lines", unwrapped), ""), "\n")
-    split = parsed.select("message", F.explode(paragraphs).alias("paragraph")).where(F.col("paragraph") != "")
+    texts = F.posexplode(F.array_append("blocks", F.array_join("gaps", "\n\n"))).alias("block", "text")
+    lines = parsed.select("message", texts).withColumn("lines", F.transform(F.split("text", "\n"), as_line))
+    paragraphs = F.explode(F.split(F.array_join(F.transform("lines", unwrapped), ""), "\n")).alias("paragraph")
+    split = lines.withColumn("lines", F.filter("lines", is_content)).select("message", "block", paragraphs)
     level = F.substring_index("paragraph", " ", 1)
-    levelled = split.withColumns({"level": level.cast("int"), "text": F.substr("paragraph", F.length(level) + 1)})
+    levelled = split.where(F.col("paragraph") != "").withColumn("level", level.cast("int"))
 
-    sentences = levelled.select("message", "level", F.explode(F.split("text", _SENTENCE_END)).alias("text"))
+    sentence = F.explode(F.split(F.substr("paragraph", F.length(level) + 1), _SENTENCE_END)).alias("text")
+    sentences = levelled.select("message", "block", "level", sentence)
     plain = sentences.withColumn("text", F.lower(F.regexp_replace(F.replace("text", F.lit(" ")), _NOT_A_LETTER, "")))
     passage = F.struct("message.thread", F.unhex(F.md5("text")).alias("digest")).alias("passage")
     worded = filter_in_place(plain, F.col("text") != "")
-    return scratch_table(worded.select("message", "level", passage, F.length("text").alias("letters")))
+    return scratch_table(worded.select("message", "block", "level", passage, F.length("text").alias("letters")))
 
 
 def _replies(passages: DataFrame) -> DataFrame:
-    """The ``parent`` of each ``message`` that quotes an earlier one."""
+    """The ``parent`` of each ``message`` that quotes an earlier one, and the blocks that are ``linked`` to any."""
     is_quoted = F.col("level") > 0
     uses = F.min(F.when(~is_quoted, F.col("message"))).alias("parent"), F.count_if(is_quoted).alias("count")
     originals = KeySizes.of(passages.groupBy("passage").agg(*uses).where(F.col("count") > 0))
     quotes = join_salted(passages.where(is_quoted), originals.counts, ["passage"], sizes=originals)
     of_earlier = quotes.where(F.col("parent") < F.col("message")).repartition("message")
-    votes = of_earlier.groupBy("message", "level", "parent").sum("letters")
-    best = F.max(F.struct(-F.col("level"), "sum(letters)", "parent"))
-    return votes.groupBy("message").agg(best["parent"].alias("parent"))
+    votes = of_earlier.groupBy("message", "level", "parent").agg(
+        F.sum("letters").alias("letters"), F.collect_set("block").alias("blocks")
+    )
+    best = F.max(F.struct(-F.col("level"), "letters", "parent"))
+    linked = F.array_distinct(F.flatten(F.collect_list("blocks")))
+    return votes.groupBy("message").agg(best["parent"].alias("parent"), linked.alias("linked"))
+
+
+def _with_context(turns: DataFrame) -> DataFrame:
+    """Give each reply that starts a branch the turn that it answers. One message may have any number of those."""
+    starts_branch = F.isnotnull("parent") & F.isnull("head")
+    branches, answered = turns.where(starts_branch), F.col("parent.message_id").alias("replies_to")
+    context = F.struct(F.lit(-1).cast("long").alias("turn"), "message.message_id", answered, "role", "text")
+    sizes = KeySizes.of(branches.groupBy("parent").count())
+    contexts = turns.select(F.col("message").alias("parent"), context.alias("context"))
+    opened = join_salted(branches, contexts.join(sizes.counts, "parent", "left_semi"), ["parent"], sizes=sizes)
+    return opened.unionByName(turns.where(~starts_branch), allowMissingColumns=True)
 
 
 def _place_in_conversations(replies: DataFrame) -> DataFrame:
