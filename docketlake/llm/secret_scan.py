@@ -25,14 +25,17 @@ _CONTEXT_CHARACTERS = 48
 _LONG_TOKEN = r"(?<![\w+/-])[\w+/-]{16,}+={0,2}"
 _ASSIGNED_VALUE = (
     r"""(?<=[=:"' ])(?<=[=:][ "']{0,3})(?<=(?i:password|passwd|pwd|secret|token|key)["']? {0,2}[=:] {0,2}["']?)"""
-    r"""[^\s"',;]{8,}+"""
+    r"""[^\s"',;]++"""
 )
-_CANDIDATE = f"{_ASSIGNED_VALUE}|{_LONG_TOKEN}"
+_URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{0,128}:)[^\s/@]++(?=@)"
+_CANDIDATE = f"{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN}"
 _WORD_IN_VALUE = r"\p{Lu}?\p{Ll}{3,}+|\p{Lu}\p{Ll}{2}|\p{Lu}{3,}(?!\p{Ll})"
 
 # Words that announce a credential, and words that announce a harmless identifier or a specimen.
 _CREDENTIAL_WORDS = "access api auth authorization bearer credential key passwd password private pwd secret token"
 _HARMLESS_WORDS = "checksum commit digest dummy etag example hash id md placeholder revision sample sha uuid version"
+# Words that make a key one that unlocks nothing.
+_PLAIN_KEY_WORDS = "cache dedup foreign idempotency lookup partition primary public routing row shard sort"
 # Words in the paths of files that hold settings, specimens and generated content.
 _SETTINGS_PATHS = "conf config credential deploy env ini production properties secret setting toml yaml yml"
 _SPECIMEN_PATHS = "doc example fixture md mock readme sample spec test tutorial"
@@ -67,12 +70,12 @@ def scan_secrets(
 
 
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Every long token, and every value given to a name like "password", as a finding with ``doc_id`` and ``start``.
+    """Every long token, password in a URL and value given to a name like "password", however short, as a finding.
 
-    ``start`` counts the characters before the value. ``path`` names the column that says where a document comes from;
-    without it, or where it is null, the path is empty. Whole texts are searched, and a null or empty one has no
-    candidates. Rows equal in id, path and text count once, a null id is an id like any other, other columns are not
-    read, and no rows give no rows.
+    It has its ``doc_id``, and ``start`` counts the characters before the value. ``path`` names the column that says
+    where a document comes from; without it, or where it is null, the path is empty. Whole texts are searched, and a
+    null or empty one has no candidates. Rows equal in id, path and text count once, a null id is an id like any other,
+    other columns are not read, and no rows give no rows.
     """
     origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
     texts = docs.select(document_key(), origin.alias("path"), text_or_empty()).where(F.col("text").rlike(_CANDIDATE))
@@ -149,6 +152,7 @@ def _features() -> dict[str, Column]:
         return F.regexp_count(spaced, F.lit(rf"(?<!\p{{L}})(?:{words.replace(' ', '|')})s?(?!\p{{L}})"))
 
     nearest_word = F.regexp_extract("before", r"([\p{L}\p{N}_]+)[^\p{L}\p{N}]*$", 1)
+    nearest_words = F.substring_index(F.regexp_replace("before", r"[^\p{L}\p{N}]+$", ""), " ", -2)
     return {
         "characters": length,
         "digit_share": rate(r"\d"),
@@ -163,6 +167,8 @@ def _features() -> dict[str, Column]:
         "generated_path": mentions("path", _GENERATED_PATHS),
         "named_as_credential": mentions(nearest_word, _CREDENTIAL_WORDS),
         "named_as_harmless": mentions(nearest_word, _HARMLESS_WORDS),
+        "named_as_plain_key": mentions(nearest_words, _PLAIN_KEY_WORDS),
+        "is_in_url": F.col("before").contains("://") & F.col("after").startswith("@"),
         "credential_neighbours": mentions(F.concat_ws(" ", "before", "after"), _CREDENTIAL_WORDS),
         "harmless_neighbours": mentions(F.concat_ws(" ", "before", "after"), _HARMLESS_WORDS),
         "is_assigned": F.col("before").rlike(r"""[=:]\s*["']?$"""),
