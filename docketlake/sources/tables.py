@@ -69,10 +69,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     stored = _scan(spark, file_format, location)
     if name not in SCHEMAS:
         return stored
-    declared = StructType.fromDDL(SCHEMAS[name])
-    if missing := REQUIRED_COLUMNS.intersection(declared.names).difference(stored.columns):
-        raise ValueError(f"The table {name} lacks the required columns {sorted(missing)}.")
-
+    declared = _declared_schema(stored, name)
     others = [field for field in stored.schema if field.name.lower() not in declared.names]
     if file_format == "parquet":
         return spark.read.schema(StructType([*declared, *others])).parquet(location)
@@ -88,7 +85,8 @@ def stream_table(
     ``with_source`` adds each row's ``source_file``, as ``table_files`` has it.
     """
     file_format, location = _locate(spark, data_dir, name)
-    declared = StructType.fromDDL(SCHEMAS[name])
+    stored = _scan(spark, file_format, location)
+    declared = _declared_schema(stored, name)
     # By default, Spark passes over a file that is moved in with a time more than a week before the newest.
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     if file_format == "catalog":
@@ -99,8 +97,7 @@ def stream_table(
         if file_format == "parquet":
             stream = reader.schema(declared).parquet(source)
         else:
-            schema = scan_csv_as_text(spark, location).schema
-            stream = reader.options(**READ_OPTIONS).csv(source, schema, header=True, enforceSchema=False)
+            stream = reader.options(**READ_OPTIONS).csv(source, stored.schema, header=True, enforceSchema=False)
     return stream.select(*_converted(stream, declared), *([_source_file()] if with_source else []))
 
 
@@ -138,6 +135,13 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     return "parquet", f"{path}.parquet"
 
 
+def _declared_schema(stored: DataFrame, name: str) -> StructType:
+    declared = StructType.fromDDL(SCHEMAS[name])
+    if missing := REQUIRED_COLUMNS.intersection(declared.names).difference(stored.columns):
+        raise ValueError(f"The table {name} lacks the required columns {sorted(missing)}.")
+    return declared
+
+
 def _source_file() -> Column:
     # A stream and a listing may spell the same path with different numbers of slashes.
     path = F.regexp_replace("_metadata.file_path", "/+", "/")
