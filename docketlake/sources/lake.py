@@ -72,11 +72,12 @@ class Lake:
             copy_objects(self.entries, self.root, root)
 
     def as_table(self) -> DataFrame:
-        """Every object with its present content, which has to be under 2 GB. One that is gone fails the read."""
+        """Every object with its content, which must be under 2 GB. One that is no longer as listed fails the read."""
         if self.root is None:
             return self.entries.select(*VERSION, "content")
-        gone = F.raise_error(F.concat("path", F.lit(" was removed after it had been listed; run the job again.")))
-        return read_objects(self.entries, self.root).select(*VERSION, F.coalesce("content", gone).alias("content"))
+        lost = F.raise_error(F.concat("path", F.lit(" was changed or removed after it was listed; run the job again.")))
+        content = F.when(F.col("now") == F.col("modified_at"), F.col("content")).otherwise(lost)
+        return read_objects(self.entries, self.root).select(*VERSION, content.alias("content"))
 
     def as_found(self) -> DataFrame:
         """Like ``as_table``, but an object that was replaced has its new time, and one that is gone no content."""

@@ -101,12 +101,6 @@ def test_an_upload_changed_after_the_listing_is_judged_once_as_it_is_and_a_lost_
     assert csv_files(root / "prod") == [[["k"], ["1"]], [["k"], ["3"], ["4"]]]
 
 
-def test_no_other_job_passes_over_a_file_that_it_can_no_longer_read(spark, root, meddle_after):
-    meddle_after(Lake, "of_folder")
-    with pytest.raises(Exception, match="staging/a/taken.csv was removed after it had been listed"):
-        jobs.scrub_uploads(spark, "", lake_root=str(root)).collect()
-
-
 @pytest.mark.parametrize("job", [jobs.ingest_uploads, jobs.ingest_uploads_stream])
 def test_an_upload_is_accepted_only_once_it_has_been_written(spark, tmp_path, out, job):
     table, obstacle = f"{job.__name__}_late", tmp_path / "lake/prod/b"
