@@ -1,6 +1,8 @@
 import math
 import zlib
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from docketlake.llm import jobs
@@ -33,6 +35,17 @@ def test_held_out_labels_are_predicted(spark, data_dir):
         assert sum(hits) >= 0.9 * len(hits) > 0
 
 
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path):
+    texts = [prose(n, 30 + n % 50) if n % 2 else junk(n) for n in range(120)]
+    pq.write_table(pa.table({"doc_id": range(120), "text": texts}), tmp_path / "documents.parquet")
+    scores = []
+    for is_flipped in (False, True):
+        quality = [n % 2 ^ (is_flipped and zlib.crc32(str(n).encode()) % 5 == 0) for n in range(120)]
+        pq.write_table(pa.table({"doc_id": range(120), "quality": quality}), tmp_path / "labels.parquet")
+        scores.append(rows_of(jobs.quality_scores(spark, str(tmp_path))))
+    assert_same_rows(*scores)
+
+
 def test_few_rules_learned_from_a_bounded_sample_carry_over_to_new_texts(spark, corpus):
     rows = [(n, prose(n, 30 + n % 50) if n % 2 else junk(n)) for n in range(300)]
     labels = [(n, n % 2) for n in range(200)] + [(0, 0), (None, 1), (201, None), (5000, 0), (901, 0), (907, 1)]
