@@ -6,13 +6,13 @@ the files that its folder held when it arrived. Files are compared with a summar
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.paths import is_csv, is_folder_marker
 from docketlake.operators.csv_files import sanitize_columns, spaces_as_underscores
+from docketlake.operators.folder_history import lifetimes, was_there, with_folder_state
 from docketlake.operators.headers import file_age, find_deviant_files, folder_standards, has_repeats, production_twin
-from docketlake.operators.ordering import top_per_group
 from docketlake.operators.relations import join_lookup
 from docketlake.workspace import checkpoint
 
@@ -33,22 +33,20 @@ def check_incoming_headers(uploads: DataFrame, staged: DataFrame, production: Da
     ``staged`` has the headers of all arrivals in the uploads' folders, their own included, and ``production`` those
     of the files there. Only earlier uploads count against a file, and the production file it replaces does not.
     """
-    twins = folder_standards(production).select(F.col("folder").alias("twin"), F.struct("*").alias("_production"))
-    summaries = _witnesses(staged).withColumn("twin", production_twin(F.col("folder"))).join(twins, "twin", "left")
-    paired = join_lookup(uploads, summaries.drop("twin"), ["folder"], "left")
-    paired = paired.withColumn("_elders", F.filter("_witnesses", _was_there))
-    paired = paired.withColumn("baseline", F.get("_elders", 0)["header"])
+    twins = folder_standards(production).select(F.col("folder").alias("_twin"), F.struct("*").alias("_production"))
+    arrived = with_folder_state(uploads, staged).withColumn("_twin", production_twin(F.col("folder")))
+    paired = join_lookup(arrived, twins, ["_twin"], "left")
 
     header, baseline, there = F.col("header"), F.col("baseline"), F.col("_production")
     has_elder, has_twin = baseline.isNotNull(), there.isNotNull()
     replaces_deviant = there["first_deviant"]["path"] == production_twin(F.col("path"))
     outcomes = (
         _outcome(has_elder, spaces_as_underscores(header) != spaces_as_underscores(baseline)),
-        _outcome(has_elder, F.exists("_elders", lambda elder: elder["header"] != baseline)),
+        _outcome(has_elder, F.col("is_mixed")),
         _outcome(has_twin, sanitize_columns(header) != there["baseline"]),
         _outcome(has_twin, there["more_deviants"] | ~replaces_deviant),
     )
-    return paired.withColumns(dict(zip(CHECKS, outcomes))).drop("_witnesses", "_elders", "_production")
+    return paired.withColumns(dict(zip(CHECKS, outcomes))).drop("is_mixed", "_twin", "_production")
 
 
 def schema_gate(uploads: DataFrame, staged: DataFrame, production: DataFrame) -> DataFrame:
@@ -85,7 +83,7 @@ def name_blockers(verdicts: DataFrame, staged: DataFrame, production: DataFrame)
     keyed = verdicts.withColumn("_standard", checked)
     standards = keyed.select("_standard", "_standard.*").where(in_staging | in_production).distinct()
 
-    staged_deviants = _lifetimes(staged).join(standards, "folder").where(F.col("header") != F.col("baseline"))
+    staged_deviants = lifetimes(staged).join(standards, "folder").where(F.col("header") != F.col("baseline"))
     deviants = find_deviant_files(production).select("folder", file_age().alias("age")).join(standards, "folder")
     lists = (
         staged_deviants.unionByName(deviants, allowMissingColumns=True)
@@ -94,7 +92,7 @@ def name_blockers(verdicts: DataFrame, staged: DataFrame, production: DataFrame)
     )
 
     def blocks(file: Column) -> Column:
-        return F.when(in_staging, _was_there(file)).otherwise(file["age"]["path"] != production_twin(F.col("path")))
+        return F.when(in_staging, was_there(file)).otherwise(file["age"]["path"] != production_twin(F.col("path")))
 
     paths = F.sort_array(F.coalesce(F.filter("_deviants", blocks)["age"]["path"], F.array()))
     return join_lookup(keyed, lists, ["_standard"], "left").select(*verdicts.columns, paths.alias("blocking_files"))
@@ -119,28 +117,6 @@ def _with_verdict(uploads: DataFrame, verdict: Column) -> DataFrame:
     return judged.withColumn("rows_written", F.when(F.col("verdict") == ACCEPTED, F.col("records")).otherwise(0))
 
 
-def _lifetimes(staged: DataFrame) -> DataFrame:
-    """Each CSV file's ``folder``, ``header`` and ``age``, and as ``replaced_at`` the age of its successor, if any."""
-    files = staged.where(F.isnotnull("encoding")).select("folder", "header", file_age().alias("age"))
-    return files.withColumn("replaced_at", F.lead("age").over(Window.partitionBy("age.path").orderBy("age")))
-
-
-def _witnesses(staged: DataFrame) -> DataFrame:
-    """Per folder and oldest first, the files that can decide a check at some moment.
-
-    Those are the ones that were replaced and, of all that stay, the first with each of the two oldest headers.
-    """
-    firsts = _lifetimes(staged).groupBy("folder", "header", "replaced_at").agg(F.min("age").alias("age"))
-    deciding = top_per_group(firsts, ["folder", "replaced_at"], ["age"], 2, "_place")
-    in_order = F.sort_array(F.collect_list(F.struct("age", "replaced_at", "header")))
-    return deciding.groupBy("folder").agg(in_order.alias("_witnesses"))
-
-
-def _was_there(file: Column) -> Column:
-    """Whether a file of ``_lifetimes`` had arrived before the row's own, and had not been replaced by then."""
-    return (file["age"] < file_age()) & F.coalesce(file["replaced_at"] > file_age(), F.lit(True))
-
-
 def _standard(folder: Column, baseline: Column | None = None) -> Column:
     return F.struct(folder.alias("folder"), F.lit(baseline).cast("array<string>").alias("baseline"))
 

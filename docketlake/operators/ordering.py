@@ -71,6 +71,21 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     return linked.where(F.col("_line") >= 0).drop("_slice", "_line")
 
 
+def with_minimum_before(sliced: DataFrame, keys: Sequence[str], value: Column, minimum: str) -> DataFrame:
+    """Add the ``minimum`` of ``value`` over the group's earlier rows; null if none of them has a value.
+
+    ``sort_into_slices`` has to have sorted the table by the keys and then in the wanted order. The slices stay.
+    """
+
+    def least_before(group: Sequence[str], order: str) -> Column:
+        return F.min(minimum).over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    runs = sliced.groupBy(*keys, "_slice").agg(F.min(value).alias(minimum))
+    handed_on = runs.withColumns({minimum: least_before(keys, "_slice"), "_line": F.lit(-1)})
+    rows = sliced.withColumn(minimum, value).unionByName(handed_on, allowMissingColumns=True)
+    return rows.withColumn(minimum, least_before([*keys, "_slice"], "_line")).where(F.col("_line") >= 0)
+
+
 def exact_median(df: DataFrame, keys: Sequence[str], column: str, median: str) -> DataFrame:
     """The median of ``column`` for each group that has a value, for columns with too many values to hold in memory.
 
