@@ -88,3 +88,25 @@ def test_fees_of_default_hearings_stay_when_they_are_zero_negative_or_unreadable
     scrapes += [scrape(4, "($50.00)"), scrape(5, hearings=[DEFAULT, None]), scrape(6, hearings=[])]
     fees = jobs.default_hearing_fees(spark, write_tables(raw_cases=scrapes))
     assert_same_rows(fees.drop("costs"), [(100, 1, 2, 1250.5), (200, 2, 3, 0.0), (300, 3, 2, -10.0), (400, 4, 2, None)])
+
+
+def test_one_entity_or_one_doubtful_label_classifies_a_case(spark, write_tables):
+    parties = [party(1), party(1), party(1, party_type="plaintiff", party_label="entity", party_label_score=0.1)]
+    parties += [party(2), party(2, party_label="entity"), party(3), party(3, party_label_score=0.89)]
+    parties += [party(4, party_label=None, party_label_score=None), party(4, party_label_score=nan)]
+    parties += [party(5, party_label="Entity"), party(6, party_type="Defendant")]
+    result = jobs.classify_evictions(spark, write_tables(parties=parties))
+    assert result.columns == ["case_key", "eviction_type", "eviction_type_certainty"]
+    plain = [(key, "non-commercial", "certain") for key in (1, 4, 5)]
+    assert_same_rows(result, [*plain, (2, "commercial", "certain"), (3, "non-commercial", "uncertain")])
+
+
+def test_defendant_lists_stay_aligned_through_ties_nulls_and_repeats(spark, write_tables):
+    in_order = [(1, "Z", "person", 0.5), (1, "a", "entity", 0.7), (1, "a", "entity", None), (1, "a", None, 0.1)]
+    in_order += [(1, None, "person", 0.2), (2, "B", "person", 0.9), (2, "B", "person", 0.9), (None, "A", None, None)]
+    names = "ordinality_in_party_type", "party_name", "party_label", "party_label_score"
+    parties = [party(1, **dict(zip(names, row))) for row in reversed(in_order)] + [party(2, party_type="plaintiff")]
+    result = jobs.collect_defendants(spark, write_tables(parties=parties))
+    _, *lists = map(list, zip(*in_order))
+    assert result.columns == ["case_key", "defendants", "party_labels", "party_label_scores"]
+    assert rows_of(result) == [(1, *lists)]

@@ -140,3 +140,13 @@ def test_posting_lags_and_the_loads_they_miss(spark, write_tables):
     posted = [(2, 0), (5, 4), (5, 5), (2, 4), (2, 4), (32, 40)]
     filings = [filing(2023, 1, day, posted_at=at(24 * days)) for day, days in posted]
     assert_same_rows(jobs.posting_lag(spark, write_tables(filings=filings)), [("SC", "A", 5, 1.0, 3.0, 1)])
+
+
+def test_courts_are_told_by_the_code_at_its_place_whatever_the_case_type(spark, write_tables):
+    kept = [("DE", "[{case_id=JP13-20-1, type=DEBT}]")] * 2 + [("DE", "[{case_id=JP9-20-2}]"), ("SC", None)]
+    dropped = [("DE", text) for text in ("[{case_id=JP16-20-3}]", " [{case_id=JP13-20-4}]", "[{case_id=jp9", None)]
+    filings = [
+        dict(state=state, county="A", case_description=text, posted_at=at())
+        for state, text in [*kept, *dropped, ("GA", "[{case_id=JP13-20-5}]")]
+    ]
+    assert_same_rows(jobs.filter_courts(spark, write_tables(filings=filings)).select("state", "case_description"), kept)

@@ -196,3 +196,23 @@ def test_a_line_needs_two_lengths_and_a_correlation_two_sums(spark, write_tables
     one_sum = tallies("c", "a b", jurisdiction="one sum", first_id=9)
     fits = jobs.fit_position_weight(spark, write_tables(party_counts=one_length + one_sum))
     assert_same_rows(fits, [("one length", 2, None, None, None), ("one sum", 2, 0, 35.0, None)])
+
+
+def test_equal_names_add_their_counts_and_keep_the_first_row_s_attributes(spark, write_tables):
+    names = "row_id", "jurisdiction", "party_name", "party_type", "party_address", "case_type", "year", "party_count"
+    lines = [
+        (7, "A", "OAK", "plaintiff", "1 Main St", "debt", 2019, 5),
+        (2, "A", "Oak.", None, None, "eviction", 2018, None),
+        (9, "A", "OAK", "plaintiff", "1 Main St", "debt", 2019, 5),
+        (3, "B", "oak", "defendant", None, None, None, None),
+        (4, "A", "123", None, None, None, None, 1),
+        (5, "A", None, None, None, None, None, 8),
+    ]
+    result = jobs.merge_exact_names(spark, write_tables(party_counts=[dict(zip(names, line)) for line in lines]))
+    assert result.columns == ["jurisdiction", "clean_name", "first_row_id", *names[3:], "source_rows"]
+    expected = [
+        ("A", "oak", 2, None, None, "eviction", 2018, 10, 3),
+        ("A", "", 4, None, None, None, None, 1, 1),
+        ("B", "oak", 3, "defendant", None, None, None, 0, 1),
+    ]
+    assert_same_rows(result, expected)

@@ -8,6 +8,8 @@ import pytest
 from docketlake.plans.reports import jobs
 from tests.support import assert_same_rows, csv_files, csv_rows, load, rows_of
 
+PLAINTIFF, NEITHER, BOTH = "Plaintiff represented", "Neither party represented", "Both parties represented"
+
 
 def eviction(**changes) -> dict:
     flags = dict(any_plaintiff_represented=True, any_defendant_represented=False)
@@ -151,3 +153,53 @@ def test_wide_shares_have_a_zero_for_an_absent_class(spark, sixteen_cases):
     classes = [f"{who}_represented" for who in ("neither_party", "both_parties", "plaintiff", "defendant")]
     wide = jobs.representation_shares_wide(spark, sixteen_cases).select("measure", *classes, "representation_unknown")
     assert_same_rows(wide, [("cases", 2.0, 1.0, 12.0, 0.0, 1.0), ("percent", 12.5, 6.2, 75.0, 0.0, 6.2)])
+
+
+@pytest.fixture
+def sixteen_closed_cases(write_tables):
+    """Twelve where only the landlord had a lawyer, two without any, one with two, and one where that is unknown."""
+    days = [(-4, 0), (1, 3), (2, 9), (9, -1), *[(None, None)] * 8]
+    evictions = [eviction(filing_to_judgment=judgment, days_disposition_to_writ=writ) for judgment, writ in days]
+    evictions += [eviction(any_plaintiff_represented=False, date_disposed=date(2022, 12, 31), filing_to_judgment=5)] * 2
+    evictions += [
+        eviction(any_defendant_represented=True, date_disposed=date(2022, 1, 1)),
+        eviction(any_plaintiff_represented=None, days_disposition_to_writ=20),
+        eviction(date_disposed=date(2023, 1, 1)),
+        eviction(date_disposed=None),
+        eviction(county=None),
+    ]
+    return write_tables(evictions=evictions)
+
+
+@pytest.mark.parametrize(
+    ("job", "columns", "expected"),
+    [
+        (
+            jobs.representation_shares,
+            "representation string, cases bigint, percent double, place int",
+            [(PLAINTIFF, 12, 75.0, 1), (NEITHER, 2, 12.5, 2), (BOTH, 1, 6.2, 3), (None, 1, 6.2, 4)],
+        ),
+        (
+            jobs.yearly_representation,
+            "year_disposed string, dispositions bigint, landlords_represented bigint, tenants_represented bigint, "
+            "landlord_rep_rate double, tenant_rep_rate double",
+            [("2020", 13, 12, 0, 92.3, 0.0), ("2022", 3, 1, 1, 33.3, 33.3), ("Total", 16, 13, 1, 81.2, 6.2)],
+        ),
+        (
+            jobs.duration_by_representation,
+            "representation string, cases bigint, median_days double, mean_days double, place int",
+            [(PLAINTIFF, 4, 1.5, 2.0, 1), (NEITHER, 2, 5.0, 5.0, 2)]
+            + [(BOTH, 0, None, None, 3), (None, 0, None, None, 4)],
+        ),
+        (
+            jobs.writ_time_by_representation,
+            "representation string, writs bigint, median_days double, mean_days double",
+            [(PLAINTIFF, 3, 3.0, 4.0), (None, 1, 20.0, 20.0), ("Total", 4, 6.0, 8.0)]
+            + [(empty, 0, None, None) for empty in (NEITHER, BOTH, "Defendant represented")],
+        ),
+    ],
+)
+def test_tables_worked_out_by_hand(spark, sixteen_closed_cases, job, columns, expected):
+    result = job(spark, sixteen_closed_cases)
+    assert ", ".join(map(" ".join, result.dtypes)) == f"county string, {columns}"
+    assert_same_rows(result, [("A", *row) for row in expected])
