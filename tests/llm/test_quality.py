@@ -1,12 +1,15 @@
 import math
+import re
 import zlib
+from itertools import pairwise, zip_longest
+from unicodedata import category
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from docketlake.llm import jobs
-from docketlake.llm.corpus import bounded_sample
+from docketlake.llm.corpus import bounded_sample, texts_of
 from docketlake.llm.quality import RuleEnsemble, drop_low_quality, fit_quality_rules, score_quality, with_statistics
 from tests.llm.support import kept_rows, odd_rows, plan_has, prose
 from tests.support import assert_same_rows, load, rows_of
@@ -23,6 +26,53 @@ def labels_of(spark, rows):
     return spark.createDataFrame([(*row, "mine") for row in rows], "doc_id long, quality int, text string")
 
 
+def plain_statistics(text):
+    """The statistics of one text, counted character by character."""
+    words, lines = re.findall(r"\S+", text, re.ASCII), [line for line in text.split("\n") if line]
+
+    def ratio(part, whole):
+        return part / whole if whole else 0.0
+
+    return dict(
+        log_words=math.log1p(len(words)),
+        characters_per_word=ratio(len(text), len(words)),
+        words_per_line=ratio(len(words), len(lines)),
+        short_word_share=ratio(sum(len(word) <= 3 for word in words), len(words)),
+        distinct_word_share=ratio(len(set(words)), len(words)),
+        vocabulary_growth=ratio(math.log1p(len(set(words))), math.log1p(len(words))),
+        distinct_pair_share=ratio(len(set(zip_longest(words, words[1:]))), len(words)),
+        echoed_word_share=ratio(sum(word == following for word, following in pairwise(words)), len(words)),
+        distinct_line_share=ratio(len(set(lines)), len(lines)),
+        capital_share=ratio(sum(category(mark) == "Lu" for mark in text), len(text)),
+        digit_share=ratio(sum(category(mark)[0] == "N" for mark in text), len(text)),
+        symbol_share=ratio(sum(category(mark)[0] == "S" or mark in "#%&*@\\_" for mark in text), len(text)),
+        full_stops_per_word=ratio(text.count("."), len(words)),
+        commas_per_word=ratio(text.count(","), len(words)),
+        exclamations_per_word=ratio(text.count("!") + text.count("?"), len(words)),
+    )
+
+
+def plain_score(model, statistics):
+    def holds(condition):
+        name, operator, bound = condition.split()
+        return (statistics[name] <= float(bound.removesuffix("D"))) == (operator == "<=")
+
+    fired = [weight for rule, weight in model.weights.items() if all(map(holds, rule.split(" AND ")))]
+    return 1 / (1 + math.exp(-model.intercept - sum(fired)))
+
+
+def test_statistics_and_scores_equal_a_plain_version(spark, corpus):
+    rows = [(n, prose(n, 30 + n % 50) if n % 2 else junk(n)) for n in range(120)]
+    rows += [*odd_rows(), (950, "A 12 € line?\n\nA 12 € line?\nno\u00a0break a_b\\c")]
+    docs, statistics = corpus(rows), [(doc_id, plain_statistics(text or "")) for doc_id, text in rows]
+    assert_same_rows(with_statistics(texts_of(docs)), [(doc_id, *own.values()) for doc_id, own in statistics])
+
+    model = fit_quality_rules(docs, labels_of(spark, [(n, n % 2) for n in range(120)]))
+    scores = [(doc_id, plain_score(model, own)) for doc_id, own in statistics]
+    assert model.weights
+    assert_same_rows(score_quality(docs, model), [(doc_id, score, int(score >= 0.3)) for doc_id, score in scores])
+
+
 def test_held_out_labels_are_predicted(spark, data_dir):
     labels = {row["doc_id"]: row["quality"] for row in load(data_dir, "labels")}
     scores = rows_of(jobs.quality_scores(spark, data_dir))
