@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.operators.filers import plaintiffs
-from docketlake.operators.relations import join_lookup
+from docketlake.operators.relations import join_stored
 from docketlake.operators.representation import TOTAL
 
 AMOUNT_PERCENTILES = (25, 50, 75, 95)
@@ -35,7 +35,7 @@ def distinct_defendants(parties: DataFrame, cases: DataFrame) -> DataFrame:
     defendants = named.select("case_key", F.xxhash64(F.lower(F.trim("party_name"))).alias("name"))
     evictions = cases.where((F.col("clean_case_type") == "eviction") & F.isnotnull("date_filed"))
     years = (
-        join_lookup(defendants, evictions.select("case_key", "state", "date_filed"), ["case_key"])
+        join_stored(defendants, evictions.select("case_key", "state", "date_filed"), ["case_key"])
         .groupBy("state", F.year("date_filed").alias("year"))
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("name", _DISTINCT_PRECISION).alias("sketch"))
     )

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from docketlake.workspace import measured_checkpoint, measured_table
 
@@ -56,9 +57,15 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to ``other``: by broadcast if that measures small enough, else salted."""
     saved, size = _with_size(other)
-    if size <= broadcast_bytes:
-        return rows.join(F.broadcast(saved), list(keys), how)
-    return join_salted(rows, saved, keys, how)
+    return _join_measured(rows, saved, keys, how, size <= broadcast_bytes)
+
+
+def join_stored(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """``join_lookup`` for some rows and columns of a stored ``table``, which are measured in place and not copied."""
+    (size,) = table.agg(_total_bytes(table)).first()
+    return _join_measured(rows, table, keys, how, (size or 0) <= broadcast_bytes)
 
 
 class KeySizes(NamedTuple):
@@ -102,6 +109,18 @@ def join_salted(
     return dealt.join(salted(other, F.explode(F.sequence(F.lit(0), ways - 1))), [*keys, "_salt"], how).drop("_salt")
 
 
+def _join_measured(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, is_small: bool) -> DataFrame:
+    return rows.join(F.broadcast(other), list(keys), how) if is_small else join_salted(rows, other, keys, how)
+
+
 def _with_size(df: DataFrame) -> tuple[DataFrame, int]:
-    saved, size = measured_checkpoint(df, bytes=F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))))
+    saved, size = measured_checkpoint(df, bytes=_total_bytes(df))
     return saved, size["bytes"] or 0
+
+
+def _total_bytes(df: DataFrame) -> Column:
+    """Eight bytes for each row and each field, and the length of every text. A nested value counts as its JSON."""
+    texts = [F.col(field.name) for field in df.schema if isinstance(field.dataType, (StringType, BinaryType))]
+    nested = [field.name for field in df.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
+    lengths = (F.zeroifnull(F.octet_length(text)) for text in [*texts, *map(F.to_json, nested)])
+    return F.sum(sum(lengths, F.lit(8 * (1 + len(df.columns))).cast("long")))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketlake.cli import all_jobs, main
-from docketlake.operators.relations import join_lookup, lookup_table
+from docketlake.operators.relations import broadcast_if_small, join_lookup, join_stored, lookup_table
 from docketlake.workspace import run_together
 from tests.support import assert_same_rows, rows_of
 
@@ -82,6 +82,29 @@ def test_a_lookup_too_large_to_broadcast_deals_a_hot_key_out_over_tasks(spark, m
     assert re.search(r"keys.*key.*_salt", plan_of(joined))
 
 
+def test_the_size_of_a_lookup_counts_texts_bytes_and_nested_values_beside_nulls(spark):
+    text = F.repeat(F.lit("é"), 500)
+    values = [text, text.cast("binary"), F.array(text), F.struct(text), F.create_map(F.lit("key"), text)]
+    columns = {f"column_{number}": F.when(F.col("id") == number, value) for number, value in enumerate(values)}
+    table = spark.range(len(values)).withColumns(columns)
+    assert broadcast_if_small(table, 5_000) is None
+    assert broadcast_if_small(table, 6_000) is not None
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_a_stored_table_is_joined_where_it_lies_and_broadcast_only_within_the_bound(spark, tmp_path, limit):
+    pq.write_table(pa.table({"key": range(50), "value": range(50), "unread": range(50)}), tmp_path / "table.parquet")
+    table = spark.read.parquet(str(tmp_path)).select("key", "value")
+    rows = spark.range(300).withColumn("key", F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id")))
+    joined = join_stored(rows, table, ["key"], broadcast_bytes=limit)
+
+    keys = {number: 7 if number % 3 else number for number in range(300)}
+    assert_same_rows(joined.select("id", "value"), [(number, key) for number, key in keys.items() if key < 50])
+    plan = plan_of(joined)
+    assert "ReadSchema: struct<key:bigint,value:bigint>" in plan and "ExistingRDD" not in plan
+    assert ("_salt" in plan) == (limit == 0)
+
+
 def test_the_command_line_passes_options_and_stores_the_result(spark, data_dir, out, monkeypatch):
     monkeypatch.setattr("docketlake.cli.build_session", lambda _: spark)
     options = ["--years", "[2019, 2019]", "--run-date", "2023-07-03", "--show", "0"]
