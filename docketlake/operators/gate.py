@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from docketlake.functions.paths import is_csv, is_folder_marker
 from docketlake.operators.csv_files import sanitize_columns, spaces_as_underscores
-from docketlake.operators.folder_history import lifetimes, was_there, with_folder_state
+from docketlake.operators.folder_history import lifetimes, with_folder_state
 from docketlake.operators.headers import file_age, find_deviant_files, folder_standards, has_repeats, production_twin
 from docketlake.operators.relations import join_lookup
+from docketlake.operators.spans import list_covering, list_first_covering
 from docketlake.workspace import checkpoint
 
 CHECKS = ("staging_header", "staging_folder", "prod_header", "prod_folder")
@@ -77,25 +78,8 @@ def confirm_writes(verdicts: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def name_blockers(verdicts: DataFrame, staged: DataFrame, production: DataFrame) -> DataFrame:
     """Add ``blocking_files``: for an upload rejected because of other files, all their paths in order."""
-    in_staging, in_production = (F.col("verdict") == check for check in ("staging_folder", "prod_folder"))
-    twin = production_twin(F.col("folder"))
-    checked = F.when(in_staging, _standard(F.col("folder"), F.col("baseline"))).when(in_production, _standard(twin))
-    keyed = verdicts.withColumn("_standard", checked)
-    standards = keyed.select("_standard", "_standard.*").where(in_staging | in_production).distinct()
-
-    staged_deviants = lifetimes(staged).join(standards, "folder").where(F.col("header") != F.col("baseline"))
-    deviants = find_deviant_files(production).select("folder", file_age().alias("age")).join(standards, "folder")
-    lists = (
-        staged_deviants.unionByName(deviants, allowMissingColumns=True)
-        .groupBy("_standard")
-        .agg(F.collect_list(F.struct("age", "replaced_at")).alias("_deviants"))
-    )
-
-    def blocks(file: Column) -> Column:
-        return F.when(in_staging, was_there(file)).otherwise(file["age"]["path"] != production_twin(F.col("path")))
-
-    paths = F.sort_array(F.coalesce(F.filter("_deviants", blocks)["age"]["path"], F.array()))
-    return join_lookup(keyed, lists, ["_standard"], "left").select(*verdicts.columns, paths.alias("blocking_files"))
+    blocked = _blocked_uploads(verdicts)
+    return _with_blockers(verdicts, list_covering(blocked, _obstacles(blocked, staged, production), "standard"))
 
 
 def describe_rejections(verdicts: DataFrame, staged: DataFrame, production: DataFrame, most_named: int = 20) -> str:
@@ -105,13 +89,41 @@ def describe_rejections(verdicts: DataFrame, staged: DataFrame, production: Data
         return ""
     first = rejected.orderBy("path").limit(most_named)
     if "blocking_files" not in first.columns:
-        first = name_blockers(checkpoint(first), staged, production)
+        first = checkpoint(first)
+        blocked = _blocked_uploads(first)
+        # One more than is named, since the production file that an upload replaces may be among them.
+        lists = list_first_covering(blocked, _obstacles(blocked, staged, production), "standard", most_named + 1)
+        first = _with_blockers(first, lists)
     blockers = F.array_join(F.slice("blocking_files", 1, most_named), ", ")
     reason = F.concat_ws(" because of ", "verdict", F.when(blockers != "", blockers))
     named = sorted(f"{path} ({why})" for path, why in first.select("path", reason).collect())
     return f"{total} uploads were rejected, among them: {', '.join(named)}"
 
 
+def _blocked_uploads(verdicts: DataFrame) -> DataFrame:
+    """The ``moment`` of each upload that other files keep out, and the ``standard`` that those fail to meet."""
+    folder, verdict = F.col("folder"), F.col("verdict")
+    in_staging = F.when(verdict == "staging_folder", _standard(folder, F.col("baseline")))
+    standard = in_staging.when(verdict == "prod_folder", _standard(production_twin(folder)))
+    return verdicts.select(standard.alias("standard"), file_age().alias("moment")).where(F.isnotnull("standard"))
+
+
+def _obstacles(blocked: DataFrame, staged: DataFrame, production: DataFrame) -> DataFrame:
+    """The paths of the files that fail each standard, as spans: staged ones while they stay, the others throughout."""
+    standards = blocked.select("standard", "standard.*").distinct()
+    deviants = lifetimes(staged).join(standards, "folder").where(F.col("header") != F.col("baseline"))
+    stays = deviants.selectExpr("standard", "age AS since", "replaced_at AS until", "age.path AS value")
+    lasting = find_deviant_files(production).select("folder", F.col("path").alias("value")).join(standards, "folder")
+    return stays.unionByName(lasting.select("standard", "value"), allowMissingColumns=True)
+
+
+def _with_blockers(verdicts: DataFrame, lists: DataFrame) -> DataFrame:
+    by_moment = lists.select(F.col("moment").alias("_moment"), F.col("values").alias("_paths"))
+    listed = verdicts.withColumn("_moment", file_age()).join(by_moment, "_moment", "left")
+    others = F.array_remove(F.coalesce("_paths", F.array()), production_twin(F.col("path")))
+    return listed.select(*verdicts.columns, others.alias("blocking_files"))
+
+
 def _with_verdict(uploads: DataFrame, verdict: Column) -> DataFrame:
     judged = uploads.withColumn("verdict", verdict)
     return judged.withColumn("rows_written", F.when(F.col("verdict") == ACCEPTED, F.col("records")).otherwise(0))
