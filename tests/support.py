@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import math
 import os
+import tracemalloc
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -90,3 +91,12 @@ def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, (float, int)):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     return left == right
+
+
+def traced_peak(work) -> tuple:
+    """What ``work`` returns, and the most bytes that Python and numpy held for it."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
