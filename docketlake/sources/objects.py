@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import re
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
@@ -29,10 +30,14 @@ _LEADS_ELSEWHERE = re.compile(r"(?:^|(?<=/))(?:/|\.(?=\.?/))|\x00")
 # What Hadoop would read as a pattern, a scheme, a partition or a hidden file.
 MISREAD_BY_SPARK = r"(?:^|(?<=/))[._/]|[%:=*?\[\]{}\\\x00-\x1f]"
 
-_BYTES_PER_BATCH = 16 << 20
+_BYTES_PER_BATCH = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FOUND = pa.schema({"now": pa.timestamp("us", "UTC"), "content": pa.binary()})
 _RECEIPT = pa.schema({"written_bytes": pa.int64(), "written_sha256": pa.string(), "write_error": pa.string()})
 
+_settings_lock = threading.Lock()
+_settings_before: dict[SparkSession, list[str | None]] = {}
+
 
 class Receipts(NamedTuple):
     """What the executors did with each ``path``: ``written_bytes`` and ``written_sha256``, or a ``write_error``."""
@@ -59,6 +64,27 @@ def readable_path(root: str, path: str) -> str:
     return root + "/" + re.sub(MISREAD_BY_SPARK, _percent_encoded, path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """While this lasts, Spark hands Python about a megabyte of rows at a time, and not up to 10,000 whole files.
+
+    A worker holds several copies of its batch. The session gets its own setting back when the last user leaves.
+    """
+    with _settings_lock:
+        _settings_before.setdefault(spark, []).append(spark.conf.get(_BATCH_BYTES_SETTING, None))
+        spark.conf.set(_BATCH_BYTES_SETTING, _BYTES_PER_BATCH)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            if (before := _settings_before[spark].pop()) is None:
+                spark.conf.unset(_BATCH_BYTES_SETTING)
+            else:
+                spark.conf.set(_BATCH_BYTES_SETTING, before)
+            if not _settings_before[spark]:
+                del _settings_before[spark]
+
+
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """The ``path``, relative to ``root``, and ``modified_at`` of every file. Each level is listed in parallel."""
 
@@ -108,7 +134,10 @@ def read_objects(listed: DataFrame, root: str, kept_as: Column | None = None) ->
 
 
 def keep_objects(objects: DataFrame, root: str, kept_as: Column) -> DataFrame:
-    """The same rows, each handed on once a file below ``root`` has its ``content``. None is ever replaced."""
+    """The same rows, each handed on once a file below ``root`` has its ``content``. None is ever replaced.
+
+    Compute the result under ``small_batches``.
+    """
 
     def keep_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open_store(root)
@@ -134,7 +163,8 @@ def write_with_receipts(objects: DataFrame, root: str) -> Receipts:
 
     schema = StructType([objects.schema["path"], *from_arrow_schema(_RECEIPT)])
     receipts = objects.select("path", "content").mapInArrow(write_files, schema)
-    rows, counts = measured_checkpoint(receipts, failures=F.count("write_error"))
+    with small_batches(objects.sparkSession):
+        rows, counts = measured_checkpoint(receipts, failures=F.count("write_error"))
     return Receipts(rows, counts["failures"])
 
 
@@ -149,7 +179,9 @@ def write_objects(objects: DataFrame, root: str, place: Callable[[str, str], str
                     stream.write(content.as_buffer())
             yield batch.select(["path"])
 
-    objects.select("path", "content").mapInArrow(write_files, "path string").write.save(format="noop", mode="append")
+    written = objects.select("path", "content").mapInArrow(write_files, "path string")
+    with small_batches(objects.sparkSession):
+        written.write.save(format="noop", mode="append")
 
 
 def copy_objects(listed: DataFrame, root: str, new_root: str) -> None:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from docketlake.operators.csv_files import VERSION, manifest, open_objects, scrub_files
 from docketlake.operators.headers import production_twin
 from docketlake.sources.lake import Lake
-from docketlake.sources.objects import keep_objects, read_objects
+from docketlake.sources.objects import keep_objects, read_objects, small_batches
 from docketlake.sources.output import Output
+from docketlake.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,8 @@ class Vault:
         """
         found = uploads.csv_files().as_found().withColumn("digest", F.sha2("content", 256))
         kept = keep_objects(found, self.output.path("vault"), _place())
-        return uploads.with_other_files(manifest(open_objects(kept, "digest")))
+        with small_batches(kept.sparkSession):
+            return checkpoint(uploads.with_other_files(manifest(open_objects(kept, "digest"))))
 
     def due_files(self, accepted: DataFrame) -> DataFrame:
         """The production objects that admitted uploads become. One whose copy is lost or damaged has no ``content``."""
