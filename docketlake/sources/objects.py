register_csv_tables: read small CSV files in fewer, lighter tasks

Symptom: Counting through the registered tables took most of the job's CPU, although their files hold only 20 MB.
Evidence: On 0.02 GB, the scans of 9,379 files ran as 2,389 tasks of about four files each and took 40 of the job's 48 JVM CPU seconds; the CSV parser also allocates a 2 MB buffer for every file.
Fix: While the tables are counted, a task takes up to 256 files or 16 MB and the parser's buffer is 64 KB; the session gets its settings back through the helper that already did so for Arrow batches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 917 -> 520 s, shuffle 0.07 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4352 -> 1764 s, shuffle 0.40 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.57 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 905 -> 520 s, shuffle 0.07 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -9,10 +9,9 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import re
-import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from docketlake.operators.relations import union_all
-from docketlake.workspace import measured_checkpoint
+from docketlake.workspace import measured_checkpoint, session_settings
 
 # What a file system would read as the folder itself or the one above, and what it cannot hold.
 _LEADS_ELSEWHERE = re.compile(r"(?:^|(?<=/))(?:/|\.(?=\.?/))|\x00")
@@ -35,9 +34,6 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FOUND = pa.schema({"now": pa.timestamp("us", "UTC"), "content": pa.binary()})
 _RECEIPT = pa.schema({"written_bytes": pa.int64(), "written_sha256": pa.string(), "write_error": pa.string()})
 
-_settings_lock = threading.Lock()
-_settings_before: dict[SparkSession, list[str | None]] = {}
-
 
 class Receipts(NamedTuple):
     """What the executors did with each ``path``: ``written_bytes`` and ``written_sha256``, or a ``write_error``."""
@@ -64,25 +60,12 @@ def readable_path(root: str, path: str) -> str:
     return root + "/" + re.sub(MISREAD_BY_SPARK, _percent_encoded, path)
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """While this lasts, Spark hands Python about a megabyte of rows at a time, and not up to 10,000 whole files.
 
     A worker holds several copies of its batch. The session gets its own setting back when the last user leaves.
     """
-    with _settings_lock:
-        _settings_before.setdefault(spark, []).append(spark.conf.get(_BATCH_BYTES_SETTING, None))
-        spark.conf.set(_BATCH_BYTES_SETTING, _BYTES_PER_BATCH)
-    try:
-        yield
-    finally:
-        with _settings_lock:
-            if (before := _settings_before[spark].pop()) is None:
-                spark.conf.unset(_BATCH_BYTES_SETTING)
-            else:
-                spark.conf.set(_BATCH_BYTES_SETTING, before)
-            if not _settings_before[spark]:
-                del _settings_before[spark]
+    return session_settings(spark, {_BATCH_BYTES_SETTING: _BYTES_PER_BATCH})
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:

@@ -30,11 +30,20 @@ from docketlake.sources.objects import (
 )
 from docketlake.sources.output import Output
 from docketlake.sources.vault import Vault
-from docketlake.workspace import checkpoint, measured_checkpoint, run_together
+from docketlake.workspace import checkpoint, measured_checkpoint, run_together, session_settings
 
 _TABLES_AT_A_TIME = 256
 _TABLES_PER_COUNT = 32
 
+# Uploads are mostly small, but Spark's defaults suit large files: it weighs each as 4 MB more than it is, splits every
+# table over all cores, and gives each file a new buffer of 2 MB. With these, a task reads up to 256 files or 16 MB.
+_SMALL_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": 64 << 10,
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.files.minPartitionNum": 1,
+    "spark.sql.csv.parser.inputBufferSize": 32 << 10,
+}
+
 
 @dataclass(frozen=True)
 class ProductionStore:
@@ -96,7 +105,8 @@ class ProductionStore:
         for batch in self._located(planned, files):
             self._register(batch)
             groups = batched([table for table, _ in batch], _TABLES_PER_COUNT)
-            counts += run_together(self.output.spark, [partial(self._count, group) for group in groups])
+            with session_settings(self.output.spark, _SMALL_FILE_SETTINGS):
+                counts += run_together(self.output.spark, [partial(self._count, group) for group in groups])
         sums = [F.sum("rows").alias("row_count"), F.sum("values").alias("first_column_values")]
         return planned.join(union_all(counts).groupBy("table_name").agg(*sums), "table_name")
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,9 @@ T = TypeVar("T")
 _CONCURRENT_ACTIONS = 8
 _FAST_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
+_settings_lock = threading.Lock()
+_settings_before: dict[tuple[SparkSession, str], list[str | None]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. A single-machine session without one uses its warehouse."""
@@ -59,6 +64,26 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [action.result() for action in running]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply settings that no result depends on. The session gets its own back when the last user leaves."""
+    with _settings_lock:
+        for name, value in settings.items():
+            _settings_before.setdefault((spark, name), []).append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in settings:
+                if (before := _settings_before[spark, name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
+                if not _settings_before[spark, name]:
+                    del _settings_before[spark, name]
+
+
 def _save_and_measure(
     save: Callable[[DataFrame], DataFrame], df: DataFrame, measures: dict[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:

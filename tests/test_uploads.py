@@ -11,6 +11,7 @@ from docketlake.operators.column_types import STATISTICS_SCHEMA
 from docketlake.operators.gate import RejectedUploads
 from docketlake.operators.headers import InconsistentFolders
 from docketlake.plans.uploads import jobs
+from docketlake.sources import production
 from tests.models import lake as model
 from tests.support import assert_same_rows, at, csv_files, files_in, lake, load, rows_of, write_folder
 
@@ -193,6 +194,39 @@ def test_register_csv_tables(spark, lake_dir, objects, out):
     assert skipped.count() == len(folders) - len(expected)
 
 
+def test_the_small_files_of_a_table_are_counted_by_few_tasks(spark, write_tables, monkeypatch):
+    folders = {"few": 20, "many": 600}
+    files = [(f"prod/{name}/{n}.csv", b"x\n%d\n" % n) for name, count in folders.items() for n in range(count)]
+    tasks = {}
+
+    def scan_table(session, name):
+        tasks[name] = session.table(name).rdd.getNumPartitions()
+        return session.table(name)
+
+    monkeypatch.setattr(production, "scan_table", scan_table)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    tables = jobs.register_csv_tables(spark, write_tables(lake_files=lake(*files)))
+    assert_same_rows(tables.select("row_count", "first_column_values"), [(20, 20), (600, 600)])
+    assert tasks == {"default.src_19": 1, "default.src_599": 3}
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+
+
+def test_tables_count_null_repeated_and_very_long_cells_and_files_without_records(spark, write_tables):
+    # Made up for this test: cells that need quoting, in a file far longer than the reader's buffer.
+    cells = [f'{n % 700} "a",\r\n{"é" * (n % 7)}' for n in range(9000)] + ["x" * 100_000, "x" * 100_001]
+    quoted = "".join('"' + cell.replace('"', '""') + '",1\n' for cell in cells)
+    files = lake(
+        ("prod/odd/empty.csv", b""),
+        ("prod/odd/long.csv", f"x,y\n{quoted}".encode()),
+        ("prod/odd/nulls.csv", b'x,y\n,1\n"",2\n\nsame\nsame,3,4\n'),
+        ("prod/odd/odd.csv", b"x,y\n"),
+        ("prod/bare/bare.csv", b"z"),
+    )
+    odd = ("src_odd", "prod/odd", ["x", "y"], len(cells) + 4, len(set(cells)) + 1)
+    tables = jobs.register_csv_tables(spark, write_tables(lake_files=files))
+    assert_same_rows(tables, [odd, ("src_bare", "prod/bare", ["z"], 0, 0)])
+
+
 @pytest.mark.parametrize("job", [jobs.ingest_uploads, jobs.ingest_uploads_stream])
 def test_only_accepted_uploads_reach_production(spark, lake_dir, objects, out, job):
     expected = model.verdicts(objects)
