@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -48,14 +48,24 @@ def delivered_keys(history: DataFrame) -> DataFrame:
 
 
 def null_safe_key(column: str) -> Column:
-    """A key as text inside the struct ``_key``, so that a join treats null as a key like any other."""
-    return F.struct(F.col(column).cast("string").alias("text")).alias("_key")
-
-
-def exclude_delivered(rows: DataFrame, key: str, delivered: DataFrame, delivered_key: str) -> DataFrame:
-    """The rows whose ``key`` is not among those ``delivered``. Null is a key like any other, and repeats stay."""
-    sent = delivered.select(null_safe_key(delivered_key)).distinct()
-    return join_lookup(rows.select("*", null_safe_key(key)), sent, ["_key"], "left_anti").drop("_key")
+    """A key as the text ``_key``: ``=`` and its value, or empty for null, so that a join treats null like any other."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("")).alias("_key")
+
+
+def exclude_delivered(
+    rows: DataFrame, key: str, delivered: DataFrame, delivered_key: str, counts: Observation | None = None
+) -> DataFrame:
+    """The rows whose ``key`` is not among those ``delivered``. Null is a key like any other, and repeats stay.
+
+    The action that computes them also fills ``counts`` with ``rows_before`` and ``rows_after``.
+    """
+    sent = delivered.select(null_safe_key(delivered_key)).distinct().withColumn("_key_was_sent", F.lit(True))
+    marked = join_lookup(rows.select("*", null_safe_key(key)), sent, ["_key"], "left")
+    is_new = F.isnull("_key_was_sent")
+    if counts is not None:
+        # Counted after the join: a stage before a shuffle may be run again, and would then count its rows twice.
+        marked = marked.observe(counts, F.count("*").alias("rows_before"), F.count_if(is_new).alias("rows_after"))
+    return marked.where(is_new).drop("_key", "_key_was_sent")
 
 
 def flatten_for_delivery(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 from datetime import UTC, date, datetime, time
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,11 +54,12 @@ class Subscription:
         self._released_keys = Ledger(history / "released", _KEYS_SCHEMA, [ROW_KEY])
         self._indexed_keys = Ledger(history / "indexed", _KEYS_SCHEMA, [ROW_KEY])
         self._indexed_files = Versions(history / "indexed_files", "path string, modified_at timestamp")
+        self._staged_against: dict[date, tuple[list[int], list[int]]] = {}
 
     def sent(self) -> DataFrame:
         """Each key sent, as the text ``row_key``, with ``sent_on``."""
         recorded = self._released_keys.read().unionByName(self.stream_ledger().read())
-        return recorded.unionByName(_keys_in(self._earlier_files))
+        return recorded.unionByName(self._earlier_keys)
 
     def stream_ledger(self, schema: StructType | str = _KEYS_SCHEMA) -> Ledger:
         """The part of the history that a stream keeps. Its ``schema`` may add to ``row_key`` and ``sent_on``."""
@@ -81,17 +82,18 @@ class Subscription:
 
         Beside the ``delivery`` lie its ``row_counts`` and a list of the earlier ``files_without_key``.
         """
-        staging = self._staging(run_date)
-        rows = staging.store(deliveries.exclude_delivered(requested, self.key, self.sent(), ROW_KEY), "rows")
+        staging, history, counts = self._staging(run_date), self._history_batches(), Observation()
+        rows = staging.store(deliveries.exclude_delivered(requested, self.key, self.sent(), ROW_KEY, counts), "rows")
+        self._staged_against[run_date] = history
 
         def write_delivery() -> None:
             staging.export_csv(deliveries.lay_out_delivery(rows), "delivery")
 
         def report_counts() -> None:
-            staged = rows.count()
-            logger.info("Staged %d rows of %s for %s", staged, self.table, self.recipient)
-            counts = requested.agg(F.count("*").alias("rows_before"), F.lit(staged).alias("rows_after"))
-            staging.export_csv(counts, "row_counts")
+            found = counts.get
+            logger.info("Staged %d rows of %s for %s", found["rows_after"], self.table, self.recipient)
+            columns = [F.lit(found[name]).alias(name) for name in ("rows_before", "rows_after")]
+            staging.export_csv(staging.spark.range(1, numPartitions=1).select(*columns), "row_counts")
 
         def report_keyless_files() -> None:
             staging.export_csv(deliveries.files_without_key(self._earlier_files), "files_without_key")
@@ -113,7 +115,9 @@ class Subscription:
         if self.is_released(run_date):
             return self._released_keys.read_batch(number)
         keys = self.staged(run_date).select(F.col(self.key).cast("string").alias(ROW_KEY))
-        if not keys.distinct().intersect(self.sent().select(ROW_KEY).distinct()).isEmpty():
+        # Staging has just left out all that was sent, unless it was an earlier run's or the history has grown since.
+        may_be_stale = self._staged_against.get(run_date) != self._history_batches()
+        if may_be_stale and not keys.distinct().intersect(self.sent().select(ROW_KEY).distinct()).isEmpty():
             raise StaleDelivery(f"Keys staged on {run_date} have since gone to {self.recipient}; stage it again.")
 
         staged_files = self._folder.spark.read.format("binaryFile").load(self._staging(run_date).path("delivery"))
@@ -133,11 +137,19 @@ class Subscription:
     def _earlier_files(self) -> DataFrame:
         return checkpoint(deliveries.history_files(self._earlier_objects()))
 
+    @cached_property
+    def _earlier_keys(self) -> DataFrame:
+        return checkpoint(_keys_in(self._earlier_files))
+
     def _earlier_objects(self) -> DataFrame:
         """The delivery files from before this history began. A release has kept copies of them."""
         copies = self._stored_files.read_all().where(~F.col("released")).drop("released")
         return self._not_stored().unionByName(copies)
 
+    def _history_batches(self) -> tuple[list[int], list[int]]:
+        """The releases and the stream's batches so far. A stored batch never changes."""
+        return self._released_keys.batches(), self.stream_ledger().batches()
+
     def _not_stored(self) -> DataFrame:
         return self._lake_files.join(self._stored_files.read_all(), ["path", "modified_at"], "left_anti")
 

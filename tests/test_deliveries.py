@@ -1,11 +1,17 @@
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from docketlake.operators import deliveries as operators
+from docketlake.operators import relations
 from docketlake.plans.deliveries import jobs
 from docketlake.plans.deliveries.jobs import OUTREACH_COLUMNS, REQUESTS, RUN_DATE
-from docketlake.sources.recipients import StaleDelivery
+from docketlake.sources.output import Output
+from docketlake.sources.recipients import StaleDelivery, Subscription
+from docketlake.sources.tables import read_table
 from tests.models import lake as model
 from tests.support import assert_same_rows, at, csv_files, csv_rows, lake, load, rows_of
 
@@ -151,6 +157,57 @@ def test_any_catalog_table_is_delivered_with_all_its_columns(spark, write_tables
     assert jobs.weekly_delivery(spark, folder, requests={"aid": "court_cases"}).first().case_number == "A-1"
 
 
+def test_staging_reads_the_requested_rows_once_and_a_subscription_parses_its_history_once(
+    spark, write_tables, out, monkeypatch
+):
+    def counted(rows, tally):
+        return rows.where(F.udf(lambda: tally.add(1) or True, "boolean").asNondeterministic()())
+
+    read, parsed = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    records = operators.delivered_records
+    monkeypatch.setattr(operators, "delivered_records", lambda files: counted(records(files), parsed))
+    history = lake(("delivered/aid/1.csv", b"Surrogate Key\n0\n1\n2\n"))
+    objects = read_table(spark, write_tables(lake_files=history), "lake_files")
+    subscription = Subscription("aid", "evictions", "id", objects, Output.of(spark, "deliveries", out))
+
+    assert subscription.stage(counted(spark.range(10), read), RUN_DATE).count() == 7
+    subscription.release(RUN_DATE)
+    assert subscription.stage(spark.range(12), NEXT_WEEK).count() == 2
+    assert (read.value, parsed.value) == (10, 3)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, relations.BROADCAST_BYTES])
+def test_row_counts_cover_null_empty_and_repeated_keys_and_runs_without_rows(
+    spark, write_tables, out, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(operators, "join_lookup", partial(relations.join_lookup, broadcast_bytes=broadcast_bytes))
+    objects = read_table(spark, write_tables(), "lake_files")
+    subscription = Subscription("aid", "notes", "key", objects, Output.of(spark, "deliveries", out))
+    runs = [([], []), ([None, None, "a"], [None, None, "a"]), ([None, "", "b", "b", *["a"] * 200], ["", "b", "b"])]
+
+    for week, (seen, new) in enumerate([*runs, (["", None], []), ([], [])]):
+        day, requested = RUN_DATE + timedelta(weeks=week), spark.createDataFrame(list(zip(seen)), "key string")
+        assert_same_rows(subscription.stage(requested if seen else requested.limit(0), day), zip(new))
+        counts = csv_files(out / f"deliveries/to-aid/staging/{day}/notes/row_counts")
+        assert counts == [[["rows_before", "rows_after"], [str(len(seen)), str(len(new))]]]
+        subscription.release(day)
+
+
+@pytest.mark.parametrize("sent_by", ["release", "stream"])
+def test_a_release_compares_keys_again_once_the_history_has_grown(spark, write_tables, out, sent_by):
+    objects = read_table(spark, write_tables(), "lake_files")
+    own, other = (Subscription("aid", "notes", "key", objects, Output.of(spark, "deliveries", out)) for _ in range(2))
+    requested = spark.createDataFrame([(None,)], "key string")
+    own.stage(requested, NEXT_WEEK)
+    if sent_by == "release":
+        other.stage(requested, RUN_DATE)
+        other.release(RUN_DATE)
+    else:
+        other.stream_ledger().apply(requested.toDF("row_key").withColumn("sent_on", F.lit(RUN_DATE)), 0)
+    with pytest.raises(StaleDelivery):
+        own.release(NEXT_WEEK)
+
+
 def test_a_run_on_another_date_releases_nothing_without_review(spark, write_tables, out):
     folder = write_tables(evictions=[dict(surrogate_key="a", loaded_on=RUN_DATE - timedelta(days=30))])
     requests = {"aid_south": jobs.CATALOG_REQUESTS["aid_south"]}
