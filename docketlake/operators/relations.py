build_party_counts: shuffle party text fewer times and in narrower rows

Symptom: The job shuffled almost six times its input, and more once court_cases is too large to broadcast.
Evidence: On 0.05 GB it shuffled 75 MB to drop repeated parties, 97 MB to tally and 104 MB to order the export, whose rows carried state and county twice; beyond the broadcast limit the repeats were dropped twice and the rows shuffled once more for the join.
Fix: Folder labels are added after the export's shuffle; a shuffled join counts its keys on the key column and drops repeats in its own shuffle and sort, unless one key could swamp a task. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 653 -> 516 s, shuffle 4.42 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.57 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 2667 -> 1832 s, shuffle 26.61 -> 15.95 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.39 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 352 MB; with hot keys, at 1 GB of input CPU 658 -> 564 s, shuffle 4.08 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.54 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from docketlake.operators.ordering import top_per_group
 from docketlake.workspace import measured_checkpoint, measured_table
 
 BROADCAST_BYTES = 32 << 20
@@ -18,6 +19,8 @@ BROADCAST_BYTES = 32 << 20
 # A key is hot if it holds more than this share of the rows, which also bounds the number of hot keys.
 _HOT_SHARE = 1e-4
 _FEWEST_HOT_ROWS = 64
+# A key could swamp a task if it holds more than this share of an average task's rows.
+_SWAMPING_SHARE = 0.1
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -61,11 +64,23 @@ def join_lookup(
 
 
 def join_stored(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
-    """``join_lookup`` for some rows and columns of a stored ``table``, which are measured in place and not copied."""
+    """``join_lookup`` for some rows and columns of a stored ``table``, which are measured in place and not copied.
+
+    With ``distinct``, repeated ``rows`` are joined once. That takes fewer shuffles than dropping them beforehand.
+    """
     (size,) = table.agg(_total_bytes(table)).first()
-    return _join_measured(rows, table, keys, how, (size or 0) <= broadcast_bytes)
+    is_small = (size or 0) <= broadcast_bytes
+    if distinct and not is_small:
+        return join_salted(rows, table, keys, how, distinct=True)
+    return _join_measured(rows.distinct() if distinct else rows, table, keys, how, is_small)
 
 
 class KeySizes(NamedTuple):
@@ -83,17 +98,31 @@ class KeySizes(NamedTuple):
 
 
 def join_salted(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", sizes: KeySizes | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: KeySizes | None = None,
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that deals the ``rows`` of each hot key out over several tasks.
 
     ``other`` is repeated for each task of a hot key. Only the list of hot keys is broadcast, and by their definition
-    there are fewer than 10,000. A caller that has counted the keys already can pass their ``sizes``.
+    there are fewer than 10,000. A caller that has counted the keys already can pass their ``sizes``. With
+    ``distinct``, repeated ``rows`` are dropped on their way through the join's own shuffle.
     """
     sizes = sizes or KeySizes.of(rows.groupBy(*keys).count())
+    if distinct and _could_swamp_a_task(sizes):
+        # All copies of a row get the same salt, so here they are merged before they are shuffled.
+        rows, distinct = rows.distinct(), False
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return (_distinct_within(left, on) if distinct else left).join(right, on, how)
+
     share = max(math.ceil((sizes.total or 0) * _HOT_SHARE), _FEWEST_HOT_ROWS)
     if (sizes.largest or 0) <= share:
-        return rows.join(other, list(keys), how)
+        return joined(rows, other, list(keys))
 
     key = F.struct(*keys).alias("_hot_key")
     hot = sizes.counts.where(F.col("count") > share).select(key, F.ceil(F.col("count") / share).alias("_ways"))
@@ -106,7 +135,18 @@ def join_salted(
     # The salt comes from a row's content, so a task that is run again deals its rows out in the same way.
     hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
     dealt = salted(rows, F.pmod(F.xxhash64(*hashable), ways))
-    return dealt.join(salted(other, F.explode(F.sequence(F.lit(0), ways - 1))), [*keys, "_salt"], how).drop("_salt")
+    return joined(dealt, salted(other, F.explode(F.sequence(F.lit(0), ways - 1))), [*keys, "_salt"]).drop("_salt")
+
+
+def _distinct_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows, partitioned and sorted by ``keys``, so that a join on those needs no more shuffle or sort."""
+    columns = [*keys, *(column for column in rows.columns if column not in keys)]
+    return top_per_group(rows.repartition(*keys), columns, keys, 1, "_copy").drop("_copy")
+
+
+def _could_swamp_a_task(sizes: KeySizes) -> bool:
+    tasks = int(sizes.counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (sizes.largest or 0) > _SWAMPING_SHARE * (sizes.total or 0) / tasks
 
 
 def _join_measured(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, is_small: bool) -> DataFrame:

@@ -105,8 +105,11 @@ class Output:
         if labels:
             # Many small folders take time out of all proportion to their bytes, so the tasks are not merged.
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            df = df.withColumns(labels)
-            df = df.repartition(tasks, *labels) if small_folders else spread_in_order(df, [*labels, *order], tasks)
+            if small_folders:
+                df = df.withColumns(labels).repartition(tasks, *labels)
+            else:
+                # A label only repeats its column, so it is added after the shuffle.
+                df = spread_in_order(df, [*folder_per, *order], tasks).withColumns(labels)
             df = df.sortWithinPartitions(*labels, *order)
         elif order:
             df = sort_evenly(df, order)

@@ -105,6 +105,21 @@ def test_a_stored_table_is_joined_where_it_lies_and_broadcast_only_within_the_bo
     assert ("_salt" in plan) == (limit == 0)
 
 
+@pytest.mark.parametrize("copies, shuffles, is_salted", [(2, 1, False), (200, 1, True), (10_000, 2, True)])
+def test_repeats_are_dropped_in_the_shuffle_of_the_join_unless_a_key_could_swamp_a_task(
+    spark, many_partitions, copies, shuffles, is_salted
+):
+    rows = spark.range(30_000).select((F.col("id") % 10_000).alias("key"), (F.col("id") % 4_000).alias("payload"))
+    rows = rows.union(spark.range(copies).select(F.lit(7), F.col("id") % 90))
+    table = spark.range(9_000).withColumnRenamed("id", "key")
+    joined = join_stored(rows, table, ["key"], broadcast_bytes=0, distinct=True)
+
+    plan = plan_of(joined)
+    assert len(re.findall(r"\) Exchange\nInput .*payload", plan)) == shuffles
+    assert ("_salt" in plan) == is_salted
+    assert_same_rows(joined, rows_of(rows.distinct().join(table, "key")))
+
+
 def test_the_command_line_passes_options_and_stores_the_result(spark, data_dir, out, monkeypatch):
     monkeypatch.setattr("docketlake.cli.build_session", lambda _: spark)
     options = ["--years", "[2019, 2019]", "--run-date", "2023-07-03", "--show", "0"]
